@@ -1,0 +1,46 @@
+"""Safe use of column names that come from data: they may hold dots, backticks or case twins."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """``name`` as an identifier that Spark takes literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column(name: str) -> Column:
+    """The column called exactly ``name``."""
+    return F.col(quoted(name))
+
+
+def constant_array(values: Iterable, kind: str) -> Column:
+    """A list as an array of the type ``kind``, sent in one piece and folded into one constant."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
+def item_at(values: Iterable, position: Column | str, kind: str) -> Column:
+    """The value at a zero-based position of a list; null outside it."""
+    return F.get(constant_array(values, kind), position)
+
+
+def name_at(names: Iterable[str], position: Column | str) -> Column:
+    """``item_at`` for a list of names."""
+    return item_at(names, position, "string")
+
+
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Suffix ``__2``, ``__3``, ... to names that Spark, ignoring case, could not tell apart."""
+    seen = {name.lower() for name in taken}
+    result = []
+    for name in names:
+        candidate, attempt = name, 1
+        while candidate.lower() in seen:
+            attempt += 1
+            candidate = f"{name}__{attempt}"
+        seen.add(candidate.lower())
+        result.append(candidate)
+    return result
