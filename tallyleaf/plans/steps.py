@@ -57,15 +57,15 @@ def unlabelled_side(spark: SparkSession, data_dir: str) -> DataFrame:
 def categorical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the dictionary makes categorical, as text."""
     survey = Survey(spark, data_dir)
-    names = survey.dictionary.columns(Action.CATEGORICAL)
-    return to_categorical(survey.ruled_forms.select(*_IDS, *names), names)
+    names = _ruled_columns(survey, Action.CATEGORICAL)
+    return to_categorical(survey.forms.select(*_IDS, *names), names)
 
 
 def converted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the dictionary converts to dates, as timestamps."""
     survey = Survey(spark, data_dir)
-    names = survey.dictionary.columns(Action.DATE)
-    return to_timestamp(survey.ruled_forms.select(*_IDS, *names), names)
+    names = _ruled_columns(survey, Action.DATE)
+    return to_timestamp(survey.forms.select(*_IDS, *names), names)
 
 
 def note_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +196,10 @@ def result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_template(survey.template, results).where(F.isnotnull(LINE))
 
 
+def _ruled_columns(survey: Survey, action: Action) -> list[str]:
+    return [n for n in survey.ruled_forms.columns if survey.dictionary.actions.get(n) == action]
+
+
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     survey = Survey(spark, data_dir)
     return survey.dictionary.apply(survey.ruled_forms)
