@@ -1,4 +1,4 @@
-"""Safe use of column names that come from data: they may hold dots, backticks or case twins."""
+"""Building blocks of expressions: awkward column names, constant lists and evaluation order."""
 
 import json
 from collections.abc import Iterable
@@ -32,6 +32,14 @@ def name_at(names: Iterable[str], position: Column | str) -> Column:
     return item_at(names, position, "string")
 
 
+def once(value: Column) -> Column:
+    """``value`` as a one-row generator, which the optimizer does not push filters through.
+
+    A filter on a costly or very wide expression would otherwise get its own copy of it.
+    """
+    return F.explode(F.array(value))
+
+
 def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Suffix ``__2``, ``__3``, ... to names that Spark, ignoring case, could not tell apart."""
     seen = {name.lower() for name in taken}

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyleaf.functions.names import column
+from tallyleaf.functions.basics import column
 
 # Computed numbers that agree to this many decimals count as tied wherever they are ranked.
 TIE_DECIMALS = 9

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyleaf.functions.names import constant_array
+from tallyleaf.functions.basics import constant_array
 from tallyleaf.functions.numbers import TIE_DECIMALS, finite_array, tie_key
 from tallyleaf.functions.ranking import names_of, ranks_to_columns, row_top_k
 from tallyleaf.operators.ordering import running_totals

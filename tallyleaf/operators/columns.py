@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 )
 
 from tallyleaf.functions.dates import parse_timestamp
-from tallyleaf.functions.names import column, quoted
+from tallyleaf.functions.basics import column, quoted
 from tallyleaf.functions.numbers import finite
 from tallyleaf.functions.text import number_as_text, or_fail
 

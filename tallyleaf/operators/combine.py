@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyleaf.functions.names import quoted
+from tallyleaf.functions.basics import quoted
 from tallyleaf.operators.ordering import number_rows
 from tallyleaf.runtime import run_together
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyleaf.functions.dates import is_unreadable_date
-from tallyleaf.functions.names import column
+from tallyleaf.functions.basics import column
 from tallyleaf.functions.numbers import presence_flag
 from tallyleaf.functions.text import clean_label
 from tallyleaf.operators.columns import (

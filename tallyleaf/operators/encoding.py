@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyleaf.functions.names import column, constant_array, distinct_names, quoted
+from tallyleaf.functions.basics import column, constant_array, distinct_names, quoted
 from tallyleaf.functions.text import map_values
 from tallyleaf.operators.columns import (
     as_category,

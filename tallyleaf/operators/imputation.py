@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tallyleaf.functions.names import column
+from tallyleaf.functions.basics import column
 from tallyleaf.functions.numbers import finite, row_total
 from tallyleaf.operators.columns import names_of_type, select_columns
 from tallyleaf.operators.encoding import fill_category

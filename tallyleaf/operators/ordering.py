@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyleaf.functions.names import quoted
+from tallyleaf.functions.basics import quoted
 from tallyleaf.runtime import checkpoint
 
 

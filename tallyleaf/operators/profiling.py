@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyleaf.functions.names import column
+from tallyleaf.functions.basics import column
 from tallyleaf.functions.numbers import clip
 from tallyleaf.operators.columns import observed
 from tallyleaf.operators.ordering import running_totals

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
-from tallyleaf.functions.names import name_at, quoted
+from tallyleaf.functions.basics import name_at, quoted
 from tallyleaf.functions.numbers import finite_array
 
 

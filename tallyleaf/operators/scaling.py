@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyleaf.functions.names import column, item_at
+from tallyleaf.functions.basics import column, item_at
 from tallyleaf.functions.numbers import finite
 from tallyleaf.operators.columns import require_columns
 from tallyleaf.operators.statistics import approximate_quantiles, moments, quantiles

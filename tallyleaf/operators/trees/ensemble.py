@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyleaf.functions.names import quoted
+from tallyleaf.functions.basics import quoted
 from tallyleaf.operators.arrays import to_lists, to_matrix
 from tallyleaf.operators.columns import MissingColumnError, require_columns
 from tallyleaf.operators.trees.tree import Node, Tree

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyleaf.functions.dates import date_month, epoch_seconds, weekday_name
-from tallyleaf.functions.names import column
+from tallyleaf.functions.basics import column
 from tallyleaf.functions.numbers import clip, interaction, offset_from, ratio, row_null_count
 from tallyleaf.functions.text import contains_flag, map_values, scale_total
 from tallyleaf.operators.columns import as_timestamp, names_matching, require_columns

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyleaf.functions.names import name_at
+from tallyleaf.functions.basics import name_at
 from tallyleaf.functions.numbers import finite, row_null_count, row_total, tie_key
 from tallyleaf.functions.ranking import row_top_k
 from tallyleaf.operators.attribution import (

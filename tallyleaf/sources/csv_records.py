@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallyleaf.functions.names import column, quoted
-from tallyleaf.sources.csv_files import null_missing_marks, parse_field, text_schema
+from tallyleaf.functions.basics import column, constant_array, name_at, once, quoted
+from tallyleaf.sources.csv_files import MISSING_MARKS, parse_field, unmarked
 
 REFUSAL_COLUMNS = ("reason", "column_name", "field_text")
 
@@ -21,20 +21,25 @@ REFUSAL_COLUMNS = ("reason", "column_name", "field_text")
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
 
-def is_sound(text: Column, width: int) -> Column:
-    """Whether a record is properly quoted and has exactly ``width`` fields."""
-    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}+\z")
+def split_record(text: Column, width: int) -> Column:
+    """A record's unquoted fields, with null for missing marks.
 
+    The whole array is null unless the quoting is sound and there are exactly ``width`` fields.
+    """
+    marks = constant_array(MISSING_MARKS, "string")
 
-def split_records(df: DataFrame, text_column: str, names: Sequence[str]) -> DataFrame:
-    """Add ``is_sound`` and one text column per field, null if it is missing or the record unsound."""
-    text = column(text_column)
-    checked = df.withColumn("is_sound", F.coalesce(is_sound(text, len(names)), F.lit(False)))
-    fields = F.from_csv(
-        F.when(F.col("is_sound"), text), text_schema(names).toDDL(), {"escape": '"'}
-    )
-    # A generator keeps later filters from being rewritten into one parse per field.
-    return null_missing_marks(checked.select("*", F.inline(F.array(fields))), names)
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    raw = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    fields = F.transform(F.transform(raw, unquoted), lambda field: unmarked(field, marks))
+    return F.when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}+\z"), fields)
+
+
+def with_fields(df: DataFrame, text_column: str, width: int) -> DataFrame:
+    """Add ``fields``, the result of ``split_record``."""
+    return df.select("*", once(split_record(column(text_column), width)).alias("fields"))
 
 
 def parse_records(
@@ -45,29 +50,25 @@ def parse_records(
     ``reason`` is the first that applies of ``empty``, ``malformed``, ``bad_number`` (with the
     leftmost such field's name and text) and the reasons that ``required`` gives for its fields.
     """
-    split = split_records(df, text_column, schema.names)
-    typed = {f.name: f"_typed_{at}" for at, f in enumerate(schema) if f.dataType != StringType()}
-    parsed = split.withColumns(
-        {to: parse_field(column(name), schema[name].dataType) for name, to in typed.items()}
-    )
-    bad_fields = [
-        F.when(F.isnull(to) & F.isnotnull(quoted(name)), F.array(F.lit(name), quoted(name)))
-        for name, to in typed.items()
+    fields = F.col("fields")
+    texts = {name: F.get(fields, at) for at, name in enumerate(schema.names)}
+    values = {f.name: parse_field(texts[f.name], f.dataType) for f in schema}
+    bad_places = [
+        F.when(F.isnotnull(texts[f.name]) & F.isnull(values[f.name]), at)
+        for at, f in enumerate(schema)
+        if f.dataType != StringType()
     ]
-    checked = parsed.withColumn("_bad", F.coalesce(*bad_fields, F.lit(None).cast("array<string>")))
+    first_bad = once(F.coalesce(*bad_places, F.lit(None).cast("int")))
+    checked = with_fields(df, text_column, len(schema)).withColumn("_bad", first_bad)
 
     text = column(text_column)
     reason = (
         F.when(text.isNull() | (text == ""), "empty")
-        .when(~F.col("is_sound"), "malformed")
+        .when(fields.isNull(), "malformed")
         .when(F.isnotnull("_bad"), "bad_number")
     )
     for name, why in required.items():
-        reason = reason.when(column(name).isNull(), why)
-    return checked.select(
-        *map(quoted, df.columns),
-        *[typed.get(name, quoted(name)) for name in schema.names],
-        reason,
-        F.get("_bad", 0),
-        F.get("_bad", 1),
-    ).toDF(*df.columns, *schema.names, *REFUSAL_COLUMNS)
+        reason = reason.when(texts[name].isNull(), why)
+    refusal = [reason, name_at(schema.names, "_bad"), F.get(fields, "_bad")]
+    parsed = checked.select(*map(quoted, df.columns), *values.values(), *refusal)
+    return parsed.toDF(*df.columns, *schema.names, *REFUSAL_COLUMNS)

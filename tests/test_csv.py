@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import LongType, StructType
 
 from tallyleaf.sources.csv_files import MISSING_MARKS, read_csv, write_csv
-from tallyleaf.sources.csv_records import parse_records, split_records
+from tallyleaf.sources.csv_records import parse_records, with_fields
+from tests.compare import values_of
 
 # Deliberately awkward text, made up for these tests.
 AWKWARD = st.text(alphabet='aN A,"\\\n\r\t#\x00é🙂﻿￿', max_size=6)
@@ -39,8 +40,7 @@ def test_records_split_as_they_were_written(spark, rows, quoting):
         return out.getvalue().removesuffix("\r\n")
 
     df = spark.createDataFrame(list(enumerate(map(record, rows))), "id int, text string")
-    found = split_records(df, "text", ["a", "b", "c"]).orderBy("id").drop("id", "text").collect()
-    assert found == [(True, *as_read(fields)) for fields in rows]
+    assert values_of(with_fields(df, "text", 3), "fields") == [list(as_read(row)) for row in rows]
 
 
 def test_records_are_refused_with_the_first_reason(spark):

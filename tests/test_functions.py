@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyleaf.functions import dates, numbers, ranking, text
-from tallyleaf.functions.names import distinct_names, name_at
+from tallyleaf.functions.basics import distinct_names, name_at
 
 
 @pytest.fixture
