@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyleaf.functions.basics import column
+from tallyleaf.functions.basics import quoted
 
 # Computed numbers that agree to this many decimals count as tied wherever they are ranked.
 TIE_DECIMALS = 9
@@ -17,9 +17,14 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def number_array(names: Iterable[str]) -> Column:
+    """The named numeric columns as one ``array<double>``."""
+    return F.array(*map(quoted, names)).cast("array<double>")
+
+
 def finite_array(names: Iterable[str]) -> Column:
-    """The named numeric columns as one ``array<double>`` with null for every missing value."""
-    return F.array(*[finite(column(name)) for name in names]).cast("array<double>")
+    """``number_array`` with null for every missing value."""
+    return F.transform(number_array(names), finite)
 
 
 def offset_from(value: Column, anchor: float) -> Column:

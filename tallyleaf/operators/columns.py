@@ -89,16 +89,19 @@ def pack_columns(df: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFram
     return df.select(*[arrays.get(name, quoted(name)) for name in kept])
 
 
+def is_floating(field: StructField) -> bool:
+    """Whether a column can hold NaN and the infinities."""
+    return isinstance(field.dataType, DoubleType | FloatType)
+
+
 def observed(field: StructField) -> Column:
     """A column's values with NaN and the infinities as null."""
-    value = column(field.name)
-    return finite(value) if isinstance(field.dataType, DoubleType | FloatType) else value
+    return finite(column(field.name)) if is_floating(field) else column(field.name)
 
 
-def null_non_finite(df: DataFrame, excluding: Iterable[str] = ()) -> DataFrame:
-    """Turn NaN and the infinities into null, the only mark of a missing value from here on."""
-    names = names_of_type(df, DoubleType, excluding) + names_of_type(df, FloatType, excluding)
-    return df.withColumns({name: finite(column(name)) for name in names})
+def null_non_finite(df: DataFrame) -> DataFrame:
+    """Turn NaN and the infinities into null in every column."""
+    return df.withColumns({f.name: observed(f) for f in df.schema if is_floating(f)})
 
 
 def has_numeric_levels(field: StructField) -> bool:
@@ -114,20 +117,22 @@ def as_category(field: StructField) -> Column:
     return value if isinstance(field.dataType, StringType) else value.cast("string")
 
 
-def to_categorical(df: DataFrame, names: Sequence[str], missing: str | None = None) -> DataFrame:
-    """Make columns categorical, that is text, optionally with a label in place of null."""
-    require_columns(df, names, "to_categorical")
+def category_column(field: StructField, missing: str | None = None) -> Column:
+    """``as_category`` under the column's name, optionally with a label in place of null."""
+    label = as_category(field)
+    if missing is not None:
+        label = F.coalesce(label, F.lit(missing))
+    if has_numeric_levels(field):
+        return label.alias(field.name, metadata={_FROM_NUMBERS: True})
+    return label.alias(field.name)
 
-    def converted(field: StructField) -> Column:
-        label = as_category(field)
-        if missing is not None:
-            label = F.coalesce(label, F.lit(missing))
-        if has_numeric_levels(field):
-            return label.alias(field.name, metadata={_FROM_NUMBERS: True})
-        return label.alias(field.name)
 
-    chosen = set(names)
-    return df.select(*[converted(f) if f.name in chosen else quoted(f.name) for f in df.schema])
+def to_categorical(df: DataFrame, names: Sequence[str], missing: str | None = None) -> DataFrame:
+    """Replace the named columns by ``category_column``."""
+    require_columns(df, names, "to_categorical")
+    return df.select(
+        *[category_column(f, missing) if f.name in names else quoted(f.name) for f in df.schema]
+    )
 
 
 def as_timestamp(field: StructField, strict: bool = False, pattern: str | None = None) -> Column:

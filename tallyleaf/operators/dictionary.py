@@ -1,4 +1,4 @@
-"""A data dictionary: a small table of per-column rules, applied to a wide table as projections."""
+"""A data dictionary: a small table of per-column rules, applied to a wide table as one projection."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -6,18 +6,19 @@ from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallyleaf.functions.dates import is_unreadable_date
-from tallyleaf.functions.basics import column
+from tallyleaf.functions.basics import column, quoted
 from tallyleaf.functions.numbers import presence_flag
 from tallyleaf.functions.text import clean_label
 from tallyleaf.operators.columns import (
     as_category,
-    drop_columns,
-    null_non_finite,
+    as_timestamp,
+    category_column,
+    is_floating,
+    observed,
     require_columns,
-    to_categorical,
-    to_timestamp,
 )
 from tallyleaf.operators.reshape import melt
 from tallyleaf.runtime import collect_bounded
@@ -96,23 +97,31 @@ class DataDictionary:
         them fail the job. A rule for a column that the table lacks is an error.
         """
         require_columns(df, self.actions, "the data dictionary")
-        answers = {name: self.answer(name) for name in self.columns(Action.CLEAN)}
-        flags = {flag_name(n): presence_flag(column(n)) for n in self.columns(Action.FLAG_AND_DROP)}
-        return (
-            null_non_finite(df)
-            .transform(to_categorical, self.columns(Action.CATEGORICAL, Action.CLEAN))
-            .transform(to_timestamp, self.columns(Action.DATE), strict_dates)
-            .withColumns({**answers, **flags})
-            .transform(drop_columns, self.columns(Action.DROP, Action.FLAG_AND_DROP))
-        )
-
-    def answer(self, name: str) -> Column:
-        """The answer in a text column: pulled out of its markup if its rule says so."""
-        text = column(name)
-        return clean_label(text) if self.actions.get(name) == Action.CLEAN else text
+        dropped = self.columns(Action.DROP, Action.FLAG_AND_DROP)
+        kept = [self._converted(f, strict_dates) for f in df.schema if f.name not in dropped]
+        flags = [
+            presence_flag(observed(df.schema[name])).alias(flag_name(name))
+            for name in self.columns(Action.FLAG_AND_DROP)
+        ]
+        return df.select(*kept, *flags)
+
+    def answers(self, names: Sequence[str]) -> Column:
+        """Text columns as one array, each pulled out of its markup if its rule says so."""
+        marked_up = self.columns(Action.CLEAN)
+        return F.array(*[clean_label(column(n)) if n in marked_up else quoted(n) for n in names])
 
     def unreadable_dates(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The cells that the date rules turn into null: ``keys``, ``column_name``, ``value``."""
         texts = {name: as_category(df.schema[name]) for name in self.columns(Action.DATE)}
         cells = melt(df, texts, keys).withColumn("value", F.col("value").cast("string"))
         return cells.where(is_unreadable_date(F.col("value")))
+
+    def _converted(self, field: StructField, strict_dates: bool) -> Column | str:
+        match self.actions.get(field.name):
+            case Action.CATEGORICAL:
+                return category_column(field)
+            case Action.DATE:
+                return as_timestamp(field, strict_dates).alias(field.name)
+            case Action.CLEAN:
+                return clean_label(as_category(field)).alias(field.name)
+        return observed(field).alias(field.name) if is_floating(field) else quoted(field.name)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyleaf.functions.basics import column, constant_array, distinct_names, quoted
-from tallyleaf.functions.text import map_values
 from tallyleaf.operators.columns import (
     as_category,
     has_numeric_levels,
@@ -58,15 +57,27 @@ class Codebook:
             scales.setdefault(name, {})[answer] = code
         return cls(scales)
 
-    def code(self, name: str, answer: Column | None = None) -> Column:
-        """The rank of a column's answer, null counting as ``missing``; null if it is unlisted."""
-        given = column(name) if answer is None else answer
-        return map_values(F.coalesce(given, F.lit(MISSING)), self.scales.get(name, {}))
+    def code_array(self, names: Sequence[str], answers: Column | None = None) -> Column:
+        """The ranks of the named columns, or of an array with their ``answers``, as one array.
+
+        Null counts as the answer ``missing``, and an unlisted answer gives null. One loop over the
+        array is far faster than dozens of lookups side by side, which outgrow the JIT compiler.
+        """
+        scales = constant_array([self.scales.get(name, {}) for name in names], "map<string,int>")
+        if answers is None:
+            answers = F.array(*map(quoted, names)).cast("array<string>")
+        return F.zip_with(
+            scales,
+            answers,
+            lambda scale, answer: F.try_element_at(scale, F.coalesce(answer, F.lit(MISSING))),
+        )
 
     def transform(self, df: DataFrame, names: Sequence[str]) -> DataFrame:
         """Replace the answers in the named columns by their ranks."""
         require_columns(df, names, "the codebook")
-        return df.withColumns({name: self.code(name) for name in names})
+        coded = df.withColumn("_codes", self.code_array(names))
+        ranks = {name: F.get("_codes", at) for at, name in enumerate(names)}
+        return coded.withColumns(ranks).drop("_codes")
 
 
 class Indicator(NamedTuple):

@@ -5,6 +5,7 @@ the sum of the squared standardised differences over S. It is undefined if S is
 are ranked by squared distance rounded to nine decimals, then by id.
 """
 
-from tallyleaf.operators.neighbours.index import QUERY_ID, DonorIndex, SearchSettings, knn_join
+from tallyleaf.operators.neighbours.index import DonorIndex, SearchSettings, knn_join
+from tallyleaf.operators.neighbours.tasks import QUERY_ID
 
 __all__ = ["QUERY_ID", "DonorIndex", "SearchSettings", "knn_join"]

@@ -114,16 +114,21 @@ def correlations(df: DataFrame, features: Column, names: Sequence[str], label: s
 
     # The average rank of tied values, shifted and scaled so that ranks have mean zero.
     rank = (F.col("n_before") + F.col("n") / 2) / F.col("n_total") - 0.5
-    present = cells.where(F.isnotnull("x"))
-    by_y = present.groupBy("position", "y").agg(F.count("*").alias("n"))
-    y_ranks = running_totals(by_y, "position", ["y"], ["n"]).select("position", "y", rank.alias("v"))
+    by_y = cells.groupBy("position", "y").agg(F.count("x").alias("n"))
+    by_position = F.sort_array(F.collect_list(F.struct("position", rank.alias("rank"))))
+    y_ranks = running_totals(by_y, "position", ["y"], ["n"]).groupBy("y")
+    # Cutting the plan here lets Spark split the join for a very common label.
+    y_ranks = checkpoint(y_ranks.agg(by_position["rank"].alias("y_ranks")))
+    y_rank = F.get("y_ranks", "position")
     by_x = (
-        present.join(y_ranks, ["position", "y"])
+        rows.join(y_ranks.hint("shuffle_hash"), "y")
+        .select("y_ranks", F.posexplode("features").alias("position", "x"))
+        .where(F.isnotnull("x"))
         .groupBy("position", "x")
-        .agg(F.count("*").alias("n"), F.sum("v").alias("v"), F.sum(F.col("v") ** 2).alias("vv"))
+        .agg(F.count("*").alias("n"), F.sum(y_rank).alias("sum"), F.sum(y_rank**2).alias("squares"))
     )
     spearman = F.try_divide(
-        F.sum(rank * F.col("v")), F.sqrt(F.sum(F.col("n") * rank**2) * F.sum("vv"))
+        F.sum(rank * F.col("sum")), F.sqrt(F.sum(F.col("n") * rank**2) * F.sum("squares"))
     )
     ranked = (
         running_totals(by_x, "position", ["x"], ["n"])

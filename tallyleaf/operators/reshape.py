@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
 from tallyleaf.functions.basics import name_at, quoted
-from tallyleaf.functions.numbers import finite_array
+from tallyleaf.functions.numbers import finite, number_array
 
 
 def melt_numbers(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep``, the column's ``position`` in ``names`` and its ``value``, null if missing."""
-    return df.select(*keep, F.posexplode(finite_array(names)).alias("position", "value"))
+    cells = df.select(*keep, F.posexplode(number_array(names)).alias("position", "value"))
+    return cells.withColumn("value", finite(F.col("value")))
 
 
 def melt(df: DataFrame, cells: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyleaf.functions.basics import quoted
+from tallyleaf.functions.numbers import number_array
 from tallyleaf.operators.arrays import to_lists, to_matrix
 from tallyleaf.operators.columns import MissingColumnError, require_columns
 from tallyleaf.operators.trees.tree import Node, Tree
@@ -82,7 +82,7 @@ class TreeEnsemble:
     def inputs(self, df: DataFrame) -> Column:
         """The input array, from columns named after the features."""
         require_columns(df, self.features, "the model")
-        return F.array(*map(quoted, self.features)).cast("array<double>")
+        return number_array(self.features)
 
     def predict(self, inputs: Column) -> Column:
         """The prediction for an input array. Null and non-finite values go left at every split."""

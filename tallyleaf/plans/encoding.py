@@ -22,7 +22,7 @@ from tallyleaf.sources.tables import write_tables
 
 def ordinal_codes(dictionary: DataDictionary, codebook: Codebook) -> Column:
     """The codes of all ordinals of a raw form, as one array."""
-    return F.array(*[codebook.code(name, dictionary.answer(name)) for name in ORDINALS])
+    return codebook.code_array(ORDINALS, dictionary.answers(ORDINALS))
 
 
 def coded_answers(survey: Survey) -> Column:

@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyleaf.functions.basics import constant_array
 from tallyleaf.functions.dates import is_unreadable_date
-from tallyleaf.functions.numbers import finite
+from tallyleaf.functions.numbers import finite, number_array
 from tallyleaf.functions.text import BOLD_OPEN
 from tallyleaf.operators.dictionary import Action
 from tallyleaf.operators.encoding import MISSING
 from tallyleaf.operators.profiling import correlations, drift, estimate_level_counts, missingness
-from tallyleaf.operators.reshape import melt, name_positions
+from tallyleaf.operators.reshape import name_positions
 from tallyleaf.plans.derived import DURATION_RANGE
-from tallyleaf.plans.encoding import coded_answers
+from tallyleaf.plans.encoding import coded_answers, ordinal_codes
 from tallyleaf.plans.inputs import Survey
 from tallyleaf.questionnaire import (
     ANSWERS,
@@ -33,10 +34,12 @@ from tallyleaf.sources.tables import write_table
 def survey_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return ``faults``: every cell that preparation would null, cap or fail to encode."""
     survey = Survey(spark, data_dir)
-    cells = melt(survey.forms, _cell_problems(survey), [SPLIT, KEY]).where(F.isnotnull("value"))
+    problems = F.concat(_date_problems(), _measure_problems(), _answer_problems(survey))
+    cells = survey.forms.select(SPLIT, KEY, F.posexplode(problems).alias("position", "problem"))
+    faulty = name_positions(cells.dropna(), [*DATES, *MEASURES, *ORDINALS], "column_name")
     in_both = survey.train.select(KEY).join(survey.test.select(KEY), KEY)
-    shared_ids = in_both.select(F.explode(F.lit([TRAIN, TEST])), KEY, F.lit(KEY), F.lit("id_in_both"))
-    faults = cells.withColumnRenamed("value", "problem").union(shared_ids)
+    each_side = F.explode(F.lit([TRAIN, TEST]))
+    faults = faulty.union(in_both.select(each_side, KEY, F.lit(KEY), F.lit("id_in_both")))
     return write_table(faults, output_dir or new_folder(spark, "validation"), "faults")
 
 
@@ -49,7 +52,7 @@ def missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def codebook_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every answer that is given or listed, with its code, its counts and the mean score."""
     survey = Survey(spark, data_dir)
-    answers = F.array(*map(survey.dictionary.answer, ORDINALS))
+    answers = survey.dictionary.answers(ORDINALS)
     cells = survey.forms.select(SPLIT, LABEL, F.posexplode(answers).alias("position", "answer"))
     given = (
         cells.fillna(MISSING, "answer")
@@ -76,8 +79,7 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear and rank correlation of every measure and coded answer with the score."""
     survey = Survey(spark, data_dir)
-    coded = spread(survey.train.select(LABEL, coded_answers(survey).alias("answers")))
-    return correlations(coded, F.col("answers"), ANSWERS, LABEL)
+    return correlations(spread(survey.train), coded_answers(survey), ANSWERS, LABEL)
 
 
 def level_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,22 +88,33 @@ def level_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_level_counts(Survey(spark, data_dir).forms, names)
 
 
-def _cell_problems(survey: Survey) -> dict[str, Column]:
-    """For each column that can be faulty, the name of a cell's fault, or null."""
-    problems = {name: F.when(is_unreadable_date(F.col(name)), "unreadable_date") for name in DATES}
-    for name in MEASURES:
-        problems[name] = F.when(F.isnotnull(name) & F.isnull(finite(F.col(name))), "not_finite")
-    for name, is_faulty, problem in (
-        ("teacher_duration", ~F.col("teacher_duration").between(*DURATION_RANGE), "out_of_range"),
-        ("pra_class_size", F.col("pra_class_size") == 0, "zero_divisor"),
-    ):
-        problems[name] = problems[name].when(is_faulty, problem)
+def _date_problems() -> Column:
+    dates = F.array(*DATES)
+    return F.transform(dates, lambda text: F.when(is_unreadable_date(text), "unreadable_date"))
 
+
+def _measure_problems() -> Column:
+    def problem(name: Column, value: Column) -> Column:
+        return (
+            F.when(value.isNotNull() & finite(value).isNull(), "not_finite")
+            .when((name == "teacher_duration") & ~value.between(*DURATION_RANGE), "out_of_range")
+            .when((name == "pra_class_size") & (value == 0), "zero_divisor")
+        )
+
+    return F.zip_with(constant_array(MEASURES, "string"), number_array(MEASURES), problem)
+
+
+def _answer_problems(survey: Survey) -> Column:
     marked_up = survey.dictionary.columns(Action.CLEAN)
-    for name in ORDINALS:
-        problem = F.when(F.isnull(name), None)
-        if name in marked_up:
-            problem = problem.when(~F.col(name).contains(BOLD_OPEN), "no_markup")
-        code = survey.codebook.code(name, survey.dictionary.answer(name))
-        problems[name] = problem.when(code.isNull(), "unlisted_answer")
-    return problems
+    cells = F.arrays_zip(
+        F.array(*ORDINALS).alias("text"),
+        constant_array([name in marked_up for name in ORDINALS], "boolean").alias("is_marked_up"),
+        ordinal_codes(survey.dictionary, survey.codebook).alias("code"),
+    )
+
+    def problem(cell: Column) -> Column:
+        lacks_markup = cell["is_marked_up"] & ~cell["text"].contains(BOLD_OPEN)
+        is_unlisted = cell["text"].isNotNull() & cell["code"].isNull()
+        return F.when(lacks_markup, "no_markup").when(is_unlisted, "unlisted_answer")
+
+    return F.transform(cells, problem)

@@ -28,7 +28,7 @@ class ChildTable:
         unversioned = original.withColumns(
             {EDITED_AT: F.lit(None).cast("timestamp_ntz"), UPDATE_KEY: F.lit(None).cast("bigint")}
         )
-        self._table.commit(0, self._stored(unversioned, is_original=True))
+        self._table.start(self._stored(unversioned, is_original=True))
 
     def apply(self, updates: DataFrame) -> None:
         """Upsert one batch of updates. Those without a child id are ignored."""
@@ -65,7 +65,7 @@ class ResultTable:
             [KEY],
             lambda rows: latest_per_key(rows, KEY, ["revision"]),
         )
-        self._commit(0, self._inputs(original))
+        self._table.start(self._scored(self._inputs(original), revision=0))
 
     def refresh(self, forms: DataFrame) -> None:
         """Score again those of ``forms``, one per child, that are new or whose measures changed."""
@@ -73,7 +73,8 @@ class ResultTable:
         compared = self._inputs(forms).join(known, KEY, "left")
         changed = checkpoint(compared.where(~F.col("inputs").eqNullSafe(F.col("known_inputs"))))
         if not changed.isEmpty():
-            self._commit(self._table.batch_numbers()[-1] + 1, changed)
+            revision = self._table.batch_numbers()[-1] + 1
+            self._table.commit(revision, self._scored(changed, revision))
 
     def read(self) -> DataFrame:
         """Each child's result, and whether it was ``rescored`` since the table was started."""
@@ -83,10 +84,9 @@ class ResultTable:
     def _inputs(self, forms: DataFrame) -> DataFrame:
         return forms.select(KEY, finite_array(self._model.features).alias("inputs"))
 
-    def _commit(self, revision: int, rows: DataFrame) -> None:
+    def _scored(self, rows: DataFrame, revision: int) -> DataFrame:
         rows = rows.withColumn("revision", F.lit(revision))
-        keep = [KEY, "revision", "inputs"]
-        self._table.commit(revision, explained_rows(rows, self._model, keep, F.col("inputs")))
+        return explained_rows(rows, self._model, [KEY, "revision", "inputs"], F.col("inputs"))
 
 
 def arrival_batches(updates: DataFrame, n_batches: int) -> Iterator[DataFrame]:

@@ -36,7 +36,7 @@ def start_statistics(
 
     Every refused record goes to ``quarantine``.
     """
-    statistics_table(train.sparkSession, output_dir).commit(0, moments(train, MEASURES))
+    statistics_table(train.sparkSession, output_dir).start(moments(train, MEASURES))
     is_accepted = F.isnull("reason")
     digest = F.sha2("record_text", 256)
     checked = check_records(records).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyleaf.operators.imputation import KnnImputer, MixedImputer
 from tallyleaf.operators.neighbours import SearchSettings, blocks, knn_join
 from tallyleaf.operators.neighbours.cells import CellTree
-from tallyleaf.operators.neighbours.kernel import nearest_in_block
+from tallyleaf.operators.neighbours.kernel import Rows, nearest_in_block
 from tallyleaf.plans import imputation
 from tallyleaf.questionnaire import MEASURES
 from tallyleaf.sources.tables import read_table
@@ -86,13 +86,12 @@ def test_join_equals_brute_force_and_skips_the_row_itself(spark, search):
     assert sorted(pairs.select("id", "rank_no", "donor_id", "distance").collect()) == expected
 
 
-@pytest.mark.parametrize("broadcast_limit", [1_000, 0], ids=["broadcast", "shuffled"])
-def test_a_hot_group_is_divided_without_losing_donors(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(blocks, "MAX_BROADCAST_CELLS", broadcast_limit)
+@pytest.mark.parametrize("search", [ONE_BLOCK, MANY_BLOCKS], ids=["one block", "many blocks"])
+def test_a_hot_group_is_divided_without_losing_donors(spark, search):
     train = awkward_points(4, 600)
     sites = [None if at % 11 == 0 else "hot" if at % 2 else f"site {at % 40}" for at in range(600)]
     df = as_frame(spark, train, site=sites)
-    imputer = KnnImputer.fit(df, NAMES, "id", within="site", settings=MANY_BLOCKS)
+    imputer = KnnImputer.fit(df, NAMES, "id", within="site", settings=search)
     expected = brute_force.imputed(train, train, may_donate=lambda r, d: sites[r] and sites[r] == sites[d])
     np.testing.assert_allclose(as_points(imputer.transform(df)), expected, rtol=0, atol=1e-9)
 
@@ -148,7 +147,9 @@ def pair_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 @given(seed=st.integers(0, 10**6), shift=st.sampled_from([0, 1e3, 1e7, 1e20]), k=st.integers(1, 7))
 def test_screening_in_single_precision_loses_no_neighbour(seed, shift, k):
     donors, queries = awkward_points(seed, 1500) + shift, awkward_points(seed + 1, 30) + shift
-    (found,) = nearest_in_block(queries, np.isnan(queries), np.full(30, np.inf), donors, ~np.isnan(donors), k)
+    asking = Rows(queries, np.isnan(queries), np.zeros(len(queries)))
+    giving = Rows(donors, ~np.isnan(donors), np.zeros(len(donors)))
+    (found,) = nearest_in_block(asking, np.full(len(queries), np.inf), giving, k)
     distances = pair_distances(queries, donors).round(9)
     for query, slot in np.argwhere(np.isnan(queries)):
         eligible = np.flatnonzero(~np.isnan(distances[query] + donors[:, slot]))
