@@ -28,8 +28,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_folder = [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]
-                if takes_folder and not name.startswith("_"):
+                leading = list(inspect.signature(function).parameters)[:2]
+                if leading == ["spark", "data_dir"] and not name.startswith("_"):
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 

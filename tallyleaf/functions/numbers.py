@@ -55,22 +55,20 @@ def presence_flag(value: Column) -> Column:
 def row_total(values: Sequence[Column]) -> Column:
     """The sum of a row's non-null values; 0 if there are none."""
     zero = F.lit(0)
-    return _add_up([F.coalesce(value, zero) for value in values])
+    return sum((F.coalesce(value, zero) for value in values), zero)
 
 
-def row_null_count(values: Sequence[Column]) -> Column:
+def row_null_count(values: Sequence[Column | str]) -> Column:
     """How many of a row's values are null."""
-    return _add_up([value.isNull().cast("int") for value in values])
+    flags = F.array(*map(F.isnull, values)).cast("array<boolean>")
+    return F.size(F.filter(flags, lambda is_null: is_null))
+
+
+def missing_count(names: Iterable[str]) -> Column:
+    """How many of the named numeric columns are missing in a row."""
+    return F.size(F.filter(number_array(names), lambda value: finite(value).isNull()))
 
 
 def tie_key(value: Column) -> Column:
     """A sort key that orders like the value rounded to ``TIE_DECIMALS``."""
     return F.rint(value * 10.0**TIE_DECIMALS)
-
-
-def _add_up(terms: Sequence[Column]) -> Column:
-    """Add by halves: a chain over hundreds of columns would nest too deeply to analyse."""
-    if len(terms) <= 1:
-        return terms[0] if terms else F.lit(0)
-    middle = len(terms) // 2
-    return _add_up(terms[:middle]) + _add_up(terms[middle:])

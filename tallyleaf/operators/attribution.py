@@ -87,7 +87,8 @@ def estimate_importance(
     while True:
         sample = spread(df.where(F.pmod(F.xxhash64(*keys), max(n_rows, 1)) < n_drawn))
         by_feature = melt_contributions(model.explain(sample)).groupBy("position")
-        found = by_feature.agg(F.count("*"), F.avg(size).alias("mean"), F.stddev_pop(size)).collect()
+        summary = by_feature.agg(F.count("*"), F.avg(size).alias("mean"), F.stddev_pop(size))
+        found = summary.collect()
         if n_drawn >= n_rows or (found and all(is_settled(*row) for row in found)):
             break
         n_drawn *= 4
@@ -148,8 +149,9 @@ def floor_effects(
         .select(*keys, (model.predict(raised_inputs) - F.col("before")).alias("change"))
     )
     # Each scenario also enters once without a change, so that one raising nobody keeps its row.
+    unchanged = df.sparkSession.range(1).select(each_scenario)
     effects = (
-        changes.unionByName(df.sparkSession.range(1).select(each_scenario), allowMissingColumns=True)
+        changes.unionByName(unchanged, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
             F.count("change").alias("n_raised"),

@@ -37,7 +37,9 @@ def cluster_rows(df: DataFrame, key: str, point: str, k: int, seed: int = 1) ->
         (cluster, number, [row.mean for row in summary if row.cluster == cluster])
         for number, (_, _, cluster) in enumerate(order, 1)
     ]
-    means = small_table(df.sparkSession, clusters, "cluster int, cluster_no int, mean array<double>")
+    means = small_table(
+        df.sparkSession, clusters, "cluster int, cluster_no int, mean array<double>"
+    )
     squares = F.zip_with("point", "mean", lambda value, mean: (value - mean) ** 2)
     sq_distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
     joined = assigned.join(F.broadcast(means), "cluster")

@@ -1,4 +1,4 @@
-"""Putting tables together: stacked under a tag, side by side by key, or paired by position."""
+"""Putting tables together (by tag, key or position) and picking rows per key."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyleaf.functions.basics import quoted
 from tallyleaf.operators.ordering import number_rows
-from tallyleaf.runtime import run_together
+from tallyleaf.runtime import checkpoint, parallelism, run_together
+
+HOT_KEY_ROWS = 1000
+
+# Any key that is not among this many most frequent ones holds under a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
 
 
 def tagged_union(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
@@ -30,6 +35,29 @@ def bind_columns(tables: Sequence[DataFrame], key: str) -> DataFrame:
     return reduce(lambda left, right: left.join(right, key, "full"), tables)
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
+) -> DataFrame:
+    """Left-join ``rows`` to a large ``table`` that is unique in ``keys``, salting hot keys.
+
+    The rows of the most frequent keys are spread over all cores by a hash of ``salt_by``,
+    and only those keys' entries in the table are copied. The table is computed once, right away.
+    """
+    spark, key = rows.sparkSession, F.xxhash64(*keys)
+    frequent = rows.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS)
+    hottest, table = run_together(
+        spark,
+        frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect,
+        partial(checkpoint, table),
+    )
+    if not hottest:
+        return rows.join(table, list(keys), "left")
+    n_salts = F.when(key.isin([row[0] for row in hottest]), parallelism(spark)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(key, *map(quoted, salt_by)), n_salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], "left").drop("_salt")
+
+
 def zip_by_position(left: DataFrame, right: DataFrame, order_by: str) -> DataFrame:
     """Pair the n-th rows of two tables, each ordered by its own unique column ``order_by``.
 

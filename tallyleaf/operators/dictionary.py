@@ -1,4 +1,4 @@
-"""A data dictionary: a small table of per-column rules, applied to a wide table as one projection."""
+"""A data dictionary: per-column rules, applied to a wide table as one projection."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tallyleaf.functions.dates import is_unreadable_date
 from tallyleaf.functions.basics import column, quoted
+from tallyleaf.functions.dates import is_unreadable_date
 from tallyleaf.functions.numbers import presence_flag
 from tallyleaf.functions.text import clean_label
 from tallyleaf.operators.columns import (

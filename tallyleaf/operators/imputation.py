@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tallyleaf.functions.basics import column
-from tallyleaf.functions.numbers import finite, row_total
+from tallyleaf.functions.numbers import finite, number_array, row_total
 from tallyleaf.operators.columns import names_of_type, select_columns
 from tallyleaf.operators.encoding import fill_category
 from tallyleaf.operators.neighbours import QUERY_ID, DonorIndex, SearchSettings
 from tallyleaf.operators.reshape import melt_numbers, name_positions
-from tallyleaf.runtime import checkpoint
 
 NEIGHBOURS = 5
 
@@ -52,29 +51,26 @@ class KnnImputer:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """``df`` with the fitted columns as complete doubles. Runs the search."""
-        by_position = F.map_from_entries(F.collect_list(F.struct("position", "filled")))
-        # Cutting the plan here also lets Spark split the join for a row with very many copies.
-        fills = checkpoint(self._fills(df).groupBy(*QUERY_ID).agg(by_position.alias("_fills")))
-        found = F.col("_fills")
-        completed = {
-            name: F.coalesce(finite(column(name)), F.try_element_at(found, F.lit(at)), F.lit(mean))
-            for at, (name, (mean, _)) in enumerate(self.index.scaler.scales.items())
-        }
-        joined = self.index.identify(df).join(fills, QUERY_ID, "left")
-        return select_columns(joined.withColumns(completed), df.columns)
+        completed = {name: F.get("_complete", at) for at, name in enumerate(self.names)}
+        return self.with_complete_array(df, "_complete").withColumns(completed).drop("_complete")
+
+    def with_complete_array(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the completed values as one array, leaving the columns alone. Runs the search."""
+
+        def complete(value: Column, position: Column) -> Column:
+            return F.coalesce(finite(value), self._fill_at(position)[0])
+
+        values = F.transform(number_array(self.names), complete)
+        return self._with_fills(df).withColumn(name, values).drop("_fills")
 
     def filled_cells(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per gap: ``keys``, ``feature``, ``filled`` and ``n_donors``. Runs the search."""
-        cells = melt_numbers(self.index.identify(df), self.names, [*keys, *QUERY_ID])
-        gaps = cells.where(F.isnull("value"))
-        mean, _ = self.index.scaler.scale_at(F.col("position"))
-        filled = gaps.join(checkpoint(self._fills(df)), [*QUERY_ID, "position"], "left").select(
-            *keys,
-            "position",
-            F.coalesce("filled", mean).alias("filled"),
-            F.coalesce("n_donors", F.lit(0)).alias("n_donors"),
+        cells = melt_numbers(self._with_fills(df), self.names, [*keys, "_fills"])
+        filled, n_donors = self._fill_at(F.col("position"))
+        gaps = cells.where(F.isnull("value")).select(
+            *keys, "position", filled.alias("filled"), n_donors.alias("n_donors")
         )
-        return name_positions(filled, self.names)
+        return name_positions(gaps, self.names)
 
     def recovery_errors(self, df: DataFrame, name: str, ks: Sequence[int]) -> DataFrame:
         """Hide the known values of one column, fill them again, and measure the error for each k.
@@ -101,21 +97,29 @@ class KnnImputer:
                 F.sqrt(F.avg((mean - F.col("_truth")) ** 2)).alias("baseline_rmse"),
             )
 
-        joined = self.index.identify(hidden).join(checkpoint(nearest), QUERY_ID, "left")
+        joined = self.index.attach(hidden, nearest)
         return joined.agg(F.array(*map(errors, ks)).alias("by_k")).select(F.inline("by_k"))
 
-    def _fills(self, df: DataFrame) -> DataFrame:
-        """The fill of each gap of each distinct row. Adding in rank order makes it reproducible."""
-        rank, value = F.col("rank_no"), F.col("value")
-        ranked = [F.max(F.when(rank == place + 1, value)) for place in range(self.index.k)]
-        return (
+    def _with_fills(self, df: DataFrame) -> DataFrame:
+        """Add ``_fills``, a map from the position of each gap that found donors to their mean."""
+        # Adding in rank order makes the mean the same to the last bit in every run.
+        rank, n_donors = F.col("rank_no"), F.count("*").cast("int")
+        ranked = [F.max(F.when(rank == n + 1, F.col("value"))) for n in range(self.index.k)]
+        fill = F.struct((row_total(ranked) / n_donors).alias("mean"), n_donors.alias("n_donors"))
+        fills = (
             self.index.search(df, self.names)
             .groupBy(*QUERY_ID, "position")
-            .agg(
-                (row_total(ranked) / F.count("*")).alias("filled"),
-                F.count("*").cast("int").alias("n_donors"),
-            )
+            .agg(fill.alias("fill"))
+            .groupBy(*QUERY_ID)
+            .agg(F.map_from_entries(F.collect_list(F.struct("position", "fill"))).alias("_fills"))
         )
+        return self.index.attach(df, fills)
+
+    def _fill_at(self, position: Column) -> tuple[Column, Column]:
+        """The value for a gap at a position, and how many donors it comes from."""
+        fill = F.try_element_at("_fills", position)
+        training_mean, _ = self.index.scaler.scale_at(position)
+        return F.coalesce(fill["mean"], training_mean), F.coalesce(fill["n_donors"], F.lit(0))
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Cutting the space of rows into cells, so that a query is shuffled only to cells that matter.
 
 Every cut has three sides: at most the median, above it, and missing. A cell therefore tells which
-columns its rows must have or lack, and that gives a true lower bound on the distance to any of them.
+columns its rows must have or lack, which gives a true lower bound on the distance to any of them.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ _FLOORS_PER_STEP = 1 << 20
 
 @dataclass(frozen=True)
 class CellTree:
-    """Node arrays for routing a row to its cell, and cell-by-column arrays of each cell's bounds."""
+    """Arrays by node, which route a row to its cell, and by cell, which give its bounds."""
 
     column: np.ndarray
     threshold: np.ndarray
@@ -50,7 +50,8 @@ class CellTree:
                 (rows[values > threshold], np.where(here, threshold, low), high, absent),
                 (rows[np.isnan(values)], low, high, absent | here),
             ]
-        return cls(*map(np.array, zip(*nodes, strict=True)), *map(np.array, zip(*cells, strict=True)))
+        arrays = [*zip(*nodes, strict=True), *zip(*cells, strict=True)]
+        return cls(*map(np.array, arrays))
 
     def __len__(self) -> int:
         return len(self.low)

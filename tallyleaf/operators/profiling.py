@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyleaf.functions.basics import column
 from tallyleaf.functions.numbers import clip
 from tallyleaf.operators.columns import observed
+from tallyleaf.operators.combine import look_up
 from tallyleaf.operators.ordering import running_totals
 from tallyleaf.operators.reshape import melt_numbers, name_positions
 from tallyleaf.operators.statistics import moments
@@ -18,7 +19,7 @@ _SKETCH_BITS = 15
 
 
 def missingness(df: DataFrame, names: Sequence[str], by: str, unit: str) -> DataFrame:
-    """For each value of ``by`` and each column: missing cells, and units that skipped it entirely."""
+    """For each value of ``by`` and each column: missing cells, and units with no answer at all."""
     answered = F.array(*[F.count(observed(df.schema[name])) for name in names])
     per_unit = df.groupBy(by, column(unit).alias("_unit")).agg(
         F.count("*").alias("n"), answered.alias("answered")
@@ -36,14 +37,15 @@ def missingness(df: DataFrame, names: Sequence[str], by: str, unit: str) -> Data
 
 def estimate_level_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each column's exact ``n_present`` and its distinct values ``n_levels``, from a sketch."""
-    # Hashing gives all columns one type, and keeps empty text, which the sketch would skip.
-    hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in map(column, names)]
+    texts = F.array(*[column(name).cast("string") for name in names])
+    # The sketch would skip empty text, but not its hash.
+    hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
     counts = (
-        df.select(F.posexplode(F.array(*hashes)).alias("position", "value"))
+        df.select(F.posexplode(texts).alias("position", "value"))
         .groupBy("position")
         .agg(
             F.count("value").alias("n_present"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value", _SKETCH_BITS)).alias("n_levels"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("n_levels"),
         )
     )
     return name_positions(counts, names, "column_name")
@@ -97,13 +99,15 @@ def drift(train: DataFrame, test: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def correlations(df: DataFrame, features: Column, names: Sequence[str], label: str) -> DataFrame:
+def correlations(
+    df: DataFrame, key: str, features: Column, names: Sequence[str], label: str
+) -> DataFrame:
     """The ``pearson`` and ``spearman`` correlation of each entry of an array with a label.
 
     Each feature is ranked, and so is the label, within the rows where that feature is not null.
     Ranks are computed per distinct value and joined back, so no column is sorted in one task.
     """
-    rows = checkpoint(df.select(F.col(label).alias("y"), features.alias("features")))
+    rows = checkpoint(df.select(key, F.col(label).alias("y"), features.alias("features")))
     cells = rows.select("y", F.posexplode("features").alias("position", "x"))
     paired_y = F.when(F.isnotnull("x"), F.col("y"))
     varies = (F.min("x") < F.max("x")) & (F.min(paired_y) < F.max(paired_y))
@@ -116,12 +120,11 @@ def correlations(df: DataFrame, features: Column, names: Sequence[str], label: s
     rank = (F.col("n_before") + F.col("n") / 2) / F.col("n_total") - 0.5
     by_y = cells.groupBy("position", "y").agg(F.count("x").alias("n"))
     by_position = F.sort_array(F.collect_list(F.struct("position", rank.alias("rank"))))
-    y_ranks = running_totals(by_y, "position", ["y"], ["n"]).groupBy("y")
-    # Cutting the plan here lets Spark split the join for a very common label.
-    y_ranks = checkpoint(y_ranks.agg(by_position["rank"].alias("y_ranks")))
+    ranked_y = running_totals(by_y, "position", ["y"], ["n"])
+    y_ranks = ranked_y.groupBy("y").agg(by_position["rank"].alias("y_ranks"))
     y_rank = F.get("y_ranks", "position")
     by_x = (
-        rows.join(y_ranks.hint("shuffle_hash"), "y")
+        look_up(rows, y_ranks, ["y"], salt_by=[key])
         .select("y_ranks", F.posexplode("features").alias("position", "x"))
         .where(F.isnotnull("x"))
         .groupBy("position", "x")

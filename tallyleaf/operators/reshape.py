@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
-from tallyleaf.functions.basics import name_at, quoted
+from tallyleaf.functions.basics import constant_array, name_at, quoted
 from tallyleaf.functions.numbers import finite, number_array
 
 
@@ -31,23 +31,21 @@ def melt_by_type(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ())
 
     The cell is in ``num_value``, ``text_value`` or ``time_value``, and the other two are null.
     """
-    kinds = {"num_value": "double", "text_value": "string", "time_value": "timestamp_ntz"}
-    members: dict[str, list[str]] = {target: [] for target in kinds}
-    for name in names:
-        kind = df.schema[name].dataType
-        is_number, is_time = isinstance(kind, NumericType), isinstance(kind, TimestampNTZType)
-        members["num_value" if is_number else "time_value" if is_time else "text_value"].append(name)
-    packed = df.select(
-        *keep,
-        *[F.array(*map(quoted, members[t])).cast(f"array<{kinds[t]}>").alias(t) for t in kinds],
-    )
-    ordered, values = [], {}
-    for target, group in members.items():
+    numbers = [n for n in names if isinstance(df.schema[n].dataType, NumericType)]
+    times = [n for n in names if isinstance(df.schema[n].dataType, TimestampNTZType)]
+    groups = {
+        "num_value": ("double", numbers),
+        "text_value": ("string", [n for n in names if n not in numbers + times]),
+        "time_value": ("timestamp_ntz", times),
+    }
+    ordered, arrays, values = [], [], {}
+    for target, (kind, group) in groups.items():
+        arrays.append(F.array(*map(quoted, group)).cast(f"array<{kind}>").alias(target))
         values[target] = F.get(target, F.col("position") - len(ordered))
         ordered += group
-    cells = packed.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(len(ordered)))))
-    cells = cells.withColumns(values).select(*keep, "position", *kinds).dropna("all", subset=[*kinds])
-    return name_positions(cells, ordered, "column_name")
+    position = F.explode(constant_array(range(len(ordered)), "int")).alias("position")
+    cells = df.select(*keep, *arrays).select(*keep, position, *groups).withColumns(values)
+    return name_positions(cells.dropna("all", subset=list(groups)), ordered, "column_name")
 
 
 def name_positions(df: DataFrame, names: Sequence[str], to: str = "feature") -> DataFrame:

@@ -68,7 +68,9 @@ class Scaler:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per column, for storing."""
         rows = [(at, name, *scale) for at, (name, scale) in enumerate(self.scales.items())]
-        return small_table(spark, rows, "position int, feature string, centre double, spread double")
+        return small_table(
+            spark, rows, "position int, feature string, centre double, spread double"
+        )
 
     @property
     def names(self) -> list[str]:

@@ -105,7 +105,8 @@ class TreeEnsemble:
             parts = [pa.array(self._predict(columns)), to_lists(totals.T)]
             return pa.StructArray.from_arrays(parts, ["prediction", "contributions"])
 
-        explained = df.withColumn("_explained", explain(self.inputs(df) if inputs is None else inputs))
+        inputs = self.inputs(df) if inputs is None else inputs
+        explained = df.withColumn("_explained", explain(inputs))
         return explained.select("*", "_explained.*").drop("_explained")
 
     def staged_errors(self, df: DataFrame, inputs: Column, label: Column) -> DataFrame:
@@ -120,7 +121,8 @@ class TreeEnsemble:
                 for place, tree in enumerate(self.trees.values()):
                     residual -= tree.predict(columns)
                     squares[place] += residual @ residual
-            sums = [np.arange(1, len(self) + 1, dtype=np.int32), squares, np.full(len(self), n_rows)]
+            n_trees = np.arange(1, len(self) + 1, dtype=np.int32)
+            sums = [n_trees, squares, np.full(len(self), n_rows)]
             yield pa.record_batch(sums, ["n_trees", "squares", "n_rows"])
 
         return (

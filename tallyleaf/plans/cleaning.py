@@ -53,7 +53,9 @@ def apply_dictionary(
 def parse_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each form's dates as timestamps, and how many were unreadable; ``strict`` stops at one."""
     unreadable = row_total([is_unreadable_date(F.col(name)).cast("int") for name in DATES])
-    dates = Survey(spark, data_dir).forms.select(SPLIT, KEY, *DATES, unreadable.alias("n_unreadable"))
+    dates = Survey(spark, data_dir).forms.select(
+        SPLIT, KEY, *DATES, unreadable.alias("n_unreadable")
+    )
     return to_timestamp(dates, DATES, strict)
 
 
@@ -61,9 +63,14 @@ def presence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each form and each column that the dictionary flags: whether anything was entered."""
     survey = Survey(spark, data_dir)
     forms, flagged = survey.forms, survey.dictionary.columns(Action.FLAG_AND_DROP)
-    flags = {flag_name(f.name): presence_flag(observed(f)) for f in forms.schema if f.name in flagged}
+    flags = {
+        flag_name(f.name): presence_flag(observed(f)) for f in forms.schema if f.name in flagged
+    }
     return melt(forms, flags, [SPLIT, KEY]).select(
-        SPLIT, KEY, F.col("column_name").alias("flag_name"), F.col("value").cast("int").alias("flag")
+        SPLIT,
+        KEY,
+        F.col("column_name").alias("flag_name"),
+        F.col("value").cast("int").alias("flag"),
     )
 
 

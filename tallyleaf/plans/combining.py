@@ -11,7 +11,7 @@ from tallyleaf.sources.tables import write_tables
 
 
 def tagged_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stack both tables of forms under ``split``, and write them split again as ``child_<side>``."""
+    """Stack both tables of forms under ``split``, and write them apart as ``child_<side>``."""
     forms = Survey(spark, data_dir).forms
     write_tables(unstack_forms(forms, "child"), output_dir or new_folder(spark, "forms"))
     return compact(forms)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyleaf.functions.basics import quoted
 from tallyleaf.functions.dates import date_month, epoch_seconds, weekday_name
-from tallyleaf.functions.basics import column
 from tallyleaf.functions.numbers import clip, interaction, offset_from, ratio, row_null_count
 from tallyleaf.functions.text import contains_flag, map_values, scale_total
 from tallyleaf.operators.columns import as_timestamp, names_matching, require_columns
@@ -48,7 +48,7 @@ DATE_FEATURES = {
 def family_nulls(forms: DataFrame, family: str) -> Column:
     """How many of a questionnaire's columns are null in a form."""
     names = [name for name in names_matching(forms, f"{family}_") if name not in BOOKKEEPING]
-    return row_null_count([column(name) for name in names])
+    return row_null_count([quoted(name) for name in names])
 
 
 def add_row_features(cleaned: DataFrame) -> DataFrame:

@@ -15,7 +15,16 @@ from tallyleaf.operators.encoding import (
 from tallyleaf.operators.ordering import number_rows
 from tallyleaf.operators.reshape import melt
 from tallyleaf.plans.inputs import Survey, unstack_forms
-from tallyleaf.questionnaire import KEY, MEASURES, NOMINALS, ORDINALS, SPLIT, TEST, TRAIN, UPDATE_KEY
+from tallyleaf.questionnaire import (
+    KEY,
+    MEASURES,
+    NOMINALS,
+    ORDINALS,
+    SPLIT,
+    TEST,
+    TRAIN,
+    UPDATE_KEY,
+)
 from tallyleaf.runtime import new_folder
 from tallyleaf.sources.tables import write_tables
 
@@ -52,7 +61,7 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``encoded_train`` and ``encoded_test`` with equal indicators; return those that are 1."""
+    """Write ``encoded_train`` and ``encoded_test`` with the same indicators; return the 1s."""
     forms = fill_category(Survey(spark, data_dir).forms.select(SPLIT, KEY, *NOMINALS), NOMINALS)
     encoder = OneHotEncoder.fit(forms, NOMINALS)
     encoded = unstack_forms(encoder.transform(forms), "encoded")
@@ -75,7 +84,9 @@ def one_hot_train_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def _encoded_cells(forms: DataFrame, encoder: OneHotEncoder, keys: list[str]) -> DataFrame:
     """One row per form and column, with the name of the indicator that is 1, if any."""
     cells = {
-        name: F.struct(F.col(name).alias("level_text"), encoder.level_index(name).alias("level_index"))
+        name: F.struct(
+            F.col(name).alias("level_text"), encoder.level_index(name).alias("level_index")
+        )
         for name in encoder.levels
     }
     feature = F.when(F.col("level_index") > 0, F.concat_ws("_", "column_name", "level_text"))

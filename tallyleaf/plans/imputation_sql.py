@@ -39,7 +39,8 @@ completed AS (
     SELECT split, child_id, place, feature, value IS NULL AS was_missing,
         coalesce(value, list_avg(nearest), centre) AS filled,
         coalesce(len(nearest), 0)::INT AS n_donors
-    FROM measured JOIN scales USING (place, feature) LEFT JOIN donated USING (split, child_id, place)
+    FROM measured JOIN scales USING (place, feature)
+    LEFT JOIN donated USING (split, child_id, place)
 )"""
 
 FILLED_MEASURES = each("max(filled) FILTER (feature = '@') AS @", MEASURES)
@@ -68,7 +69,8 @@ labelled AS (
 
 NEAREST_CHILDREN = f"""WITH {FORMS}, {MEASURED}, {distances()}
 SELECT split, child_id,
-    row_number() OVER (PARTITION BY split, child_id ORDER BY round(sq, 9), donor_id)::INT AS rank_no,
+    row_number() OVER (PARTITION BY split, child_id ORDER BY round(sq, 9), donor_id)::INT
+        AS rank_no,
     donor_id, sqrt(sq) AS distance
 FROM distances WHERE split = 'test' OR child_id <> donor_id QUALIFY rank_no <= 5"""
 
@@ -88,7 +90,8 @@ donated AS (
 ),
 ks AS (SELECT unnest([1, 3, 5, 10, 20]) AS k),
 errors AS (
-    SELECT k, value, centre - value AS plain, coalesce(list_avg(nearest[:k]), centre) - value AS miss
+    SELECT k, value, centre - value AS plain,
+        coalesce(list_avg(nearest[:k]), centre) - value AS miss
     FROM ks, heights JOIN scales USING (feature) LEFT JOIN donated USING (child_id)
     WHERE split = 'test'
 )

@@ -29,8 +29,8 @@ record_fields AS (
         regexp_full_match(field, '[+-]?\d+') AND try_cast(field AS BIGINT) IS NOT NULL AS is_whole,
         regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             AND coalesce(isfinite(try_cast(field AS DOUBLE)), false) AS is_number,
-        field IS NOT NULL AND (kind = 'bigint' AND NOT is_whole OR kind = 'double' AND NOT is_number)
-            AS is_bad
+        field IS NOT NULL
+            AND (kind = 'bigint' AND NOT is_whole OR kind = 'double' AND NOT is_number) AS is_bad
     FROM raw_fields
 ),
 sound AS (

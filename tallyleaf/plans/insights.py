@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyleaf.functions.basics import name_at
-from tallyleaf.functions.numbers import finite, row_null_count, row_total, tie_key
+from tallyleaf.functions.numbers import missing_count, row_total, tie_key
 from tallyleaf.functions.ranking import row_top_k
 from tallyleaf.operators.attribution import (
     dependence_bands,
@@ -109,14 +109,14 @@ def lowest_scores_by_district(spark: SparkSession, data_dir: str, k: int = 20) -
     model, children = survey.stored_model, survey.test.select("district_code", KEY, *MEASURES)
     scored = children.withColumn("score", tie_key(model.predict(model.inputs(children))))
     lowest = first_rows(scored, ["district_code"], ["score", KEY], k)
-    n_missing = row_null_count([finite(F.col(name)) for name in MEASURES]).alias("n_missing")
+    n_missing = missing_count(MEASURES).alias("n_missing")
     return model.explain(lowest).select(
         "district_code", "rank_no", KEY, "prediction", *_extreme("worst", MEASURES), n_missing
     )
 
 
 def explanation_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    """Group the test children whose predictions have similar causes, to plan one measure per group."""
+    """Group test children whose predictions have similar causes, to plan help for each group."""
     return cluster_rows(explained_test_forms(Survey(spark, data_dir)), KEY, "contributions", k)
 
 

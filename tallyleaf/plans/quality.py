@@ -31,8 +31,10 @@ from tallyleaf.runtime import new_folder, spread
 from tallyleaf.sources.tables import write_table
 
 
-def survey_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return ``faults``: every cell that preparation would null, cap or fail to encode."""
+def survey_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write and return ``faults``: each cell that preparation would null, cap or not encode."""
     survey = Survey(spark, data_dir)
     problems = F.concat(_date_problems(), _measure_problems(), _answer_problems(survey))
     cells = survey.forms.select(SPLIT, KEY, F.posexplode(problems).alias("position", "problem"))
@@ -79,7 +81,7 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear and rank correlation of every measure and coded answer with the score."""
     survey = Survey(spark, data_dir)
-    return correlations(spread(survey.train), coded_answers(survey), ANSWERS, LABEL)
+    return correlations(spread(survey.train), KEY, coded_answers(survey), ANSWERS, LABEL)
 
 
 def level_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:

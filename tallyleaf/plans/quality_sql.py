@@ -6,7 +6,7 @@ from tallyleaf.questionnaire import DATES, FORM_COLUMNS, MEASURES, ORDINALS
 FAULTS = f"""WITH {FORMS}, {CODED},
 checked AS (
     SELECT split, child_id, feature AS column_name,
-        CASE WHEN value IS NOT NULL AND {moment("value")} IS NULL THEN 'unreadable_date' END AS problem
+        if(value IS NOT NULL AND {moment("value")} IS NULL, 'unreadable_date', NULL) AS problem
     FROM (SELECT split, child_id, {unnested(DATES, "@")} FROM forms)
     UNION ALL
     SELECT split, child_id, feature,
@@ -33,7 +33,8 @@ MISSINGNESS = f"""WITH {FORMS},
 by_facility AS (
     SELECT split, column_name, id_facility, count(*) AS n,
         count(*) FILTER (
-            value IS NULL OR column_name IN {texts(MEASURES)} AND NOT isfinite(try_cast(value AS DOUBLE))
+            value IS NULL
+            OR column_name IN {texts(MEASURES)} AND NOT isfinite(try_cast(value AS DOUBLE))
         ) AS gaps
     FROM (
         SELECT split, id_facility, {unnested(FORM_COLUMNS, "@::VARCHAR", "column_name")} FROM forms
@@ -41,7 +42,8 @@ by_facility AS (
     GROUP BY ALL
 )
 SELECT split, column_name, sum(n)::BIGINT AS n_rows, sum(gaps)::BIGINT AS n_missing,
-    sum(gaps) / sum(n) AS missing_share, count(id_facility) FILTER (gaps = n) AS n_facilities_skipped
+    sum(gaps) / sum(n) AS missing_share,
+    count(id_facility) FILTER (gaps = n) AS n_facilities_skipped
 FROM by_facility GROUP BY split, column_name"""
 
 CODEBOOK_COVERAGE = f"""WITH {FORMS}, {CODED}
@@ -52,14 +54,16 @@ WHERE variable_name IN {texts(ORDINALS)} GROUP BY ALL"""
 
 DRIFT = f"""WITH {FORMS}, {MEASURED}, {SCALES},
 sides AS (
-    SELECT feature, value, if(split = 'train', value, NULL) AS a, if(split = 'test', value, NULL) AS b
+    SELECT feature, value,
+        if(split = 'train', value, NULL) AS a, if(split = 'test', value, NULL) AS b
     FROM measured
 ),
 shares AS (
     SELECT *, b < min(a) OVER whole OR b > max(a) OVER whole AS is_outside,
         count(a) OVER up_to / nullif(count(a) OVER whole, 0)
             - count(b) OVER up_to / nullif(count(b) OVER whole, 0) AS gap
-    FROM sides WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value)
+    FROM sides
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value)
 )
 SELECT feature, count(a) AS n_train, count(b) AS n_test, (avg(b) - centre) / spread AS mean_shift,
     max(abs(gap)) AS max_gap, sum(is_outside::INT)::BIGINT AS n_outside

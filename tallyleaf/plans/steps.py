@@ -205,13 +205,17 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey.dictionary.apply(survey.ruled_forms)
 
 
-def _row_step(spark: SparkSession, data_dir: str, inputs: list[str], outputs: list[str]) -> DataFrame:
+def _row_step(
+    spark: SparkSession, data_dir: str, inputs: list[str], outputs: list[str]
+) -> DataFrame:
     entered = F.struct(*[F.col(name).alias(f"entered_{name}") for name in inputs])
     forms = _cleaned(spark, data_dir).withColumn("_entered", entered)
     return add_row_features(forms).select(*_IDS, "_entered.*", *outputs)
 
 
 def _date_step(spark: SparkSession, data_dir: str, wanted_part) -> DataFrame:
-    sources = {name: source for name, (part, source) in DATE_FEATURES.items() if part is wanted_part}
+    sources = {
+        name: source for name, (part, source) in DATE_FEATURES.items() if part is wanted_part
+    }
     forms = add_date_features(Survey(spark, data_dir).forms)
     return forms.select(*_IDS, *sources.values(), *sources)

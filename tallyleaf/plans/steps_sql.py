@@ -36,7 +36,7 @@ UNLABELLED_SIDE = f"SELECT child_id, {each(finite('@') + ' AS @', MEASURES)} FRO
 CATEGORICAL_CODES = _per_form(each("@::VARCHAR AS @", CODES))
 CONVERTED_DATES = _per_form(each(moment("@") + " AS @", DATES))
 NOTE_FLAGS = _per_form(each(_FLAG, NOTES))
-UNDROPPED_COLUMNS = f"WITH {FORMS} SELECT * EXCLUDE (id_facility, {each('@', NOTES)}) FROM {_OBSERVED}"
+UNDROPPED_COLUMNS = _per_form(f"* EXCLUDE (split, child_id, id_facility, {each('@', NOTES)})")
 ANONYMOUS_FORMS = f"WITH {FORMS} SELECT * EXCLUDE (child_id, {each('@', DATES)}) FROM {_OBSERVED}"
 PRACTITIONER_COLUMNS = _per_form("COLUMNS('pra_')")
 NUMERIC_COLUMNS = _per_form(f"{each('@', MEASURES)}, {each(_FLAG, NOTES[:3])}")

@@ -22,7 +22,7 @@ def explained_test_forms(survey: Survey) -> DataFrame:
 
 
 def ranked_contributions(explained: DataFrame, absolute: bool = False) -> DataFrame:
-    """A row for each of a child's top measures, adding ``rank_no``, ``position``, ``contribution``."""
+    """A row per child and top measure, adding ``rank_no``, ``position`` and ``contribution``."""
     top = row_top_k(F.col("contributions"), TOP_FEATURES, absolute)
     return explained.select("*", F.posexplode_outer(top).alias("rank_no", "position")).withColumns(
         {"rank_no": F.col("rank_no") + 1, "contribution": F.get("contributions", "position")}
@@ -50,7 +50,11 @@ def top_features_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
     explained = explained_test_forms(Survey(spark, data_dir))
     with_values = explained.select(KEY, "contributions", finite_array(MEASURES).alias("values"))
     top = ranked_contributions(with_values, absolute=True).select(
-        KEY, "rank_no", "position", "contribution", F.get("values", "position").alias("feature_value")
+        KEY,
+        "rank_no",
+        "position",
+        "contribution",
+        F.get("values", "position").alias("feature_value"),
     )
     return name_positions(top, MEASURES)
 
@@ -65,7 +69,7 @@ def stored_model_result_file(
 
 
 def model_error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model's error on the labelled children: overall and by each of ``ERROR_GROUPS``."""
+    """The stored model's error on labelled children: overall, by province, gender and facility."""
     survey = Survey(spark, data_dir)
     model, error = survey.stored_model, F.col("error")
     errors = survey.train.select(

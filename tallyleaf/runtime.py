@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, and wide projections soon generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site per expression dominates planning on tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -56,13 +58,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_by_key(df: DataFrame, key: str) -> DataFrame:
-    """``checkpoint`` with the rows laid out by their unique key.
+    """``checkpoint`` with the rows laid out by their unique key, in one partition per core.
 
     MLlib draws its samples by partition. This makes what it learns independent of how the input
     happened to be split into files and tasks.
     """
-    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return checkpoint(df.repartition(n_parts, key).sortWithinPartitions(key))
+    return checkpoint(df.repartition(parallelism(df.sparkSession), key).sortWithinPartitions(key))
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -71,12 +72,18 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan of a few files, ahead of costly per-row work.
+    """Give every core a share of a small scan, ahead of costly per-row work.
 
-    A table of many files is already split well enough and is not shuffled.
+    A table of many files or of many splits keeps all cores busy as it is, and is not shuffled.
     """
     cores = parallelism(df.sparkSession)
-    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
+    is_small = len(df.inputFiles()) < cores and scan_splits(df) <= 2 * cores
+    return df.repartition(cores) if is_small else df
+
+
+def scan_splits(df: DataFrame) -> int:
+    """How many tasks a scan of files is planned with."""
+    return df.select().rdd.getNumPartitions()
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

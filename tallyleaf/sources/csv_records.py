@@ -5,11 +5,11 @@ that a damaged one is refused with a reason instead of loading with shifted fiel
 projections and work on streams too.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tallyleaf.functions.basics import column, constant_array, name_at, once, quoted
 from tallyleaf.sources.csv_files import MISSING_MARKS, parse_field, unmarked
@@ -52,23 +52,32 @@ def parse_records(
     """
     fields = F.col("fields")
     texts = {name: F.get(fields, at) for at, name in enumerate(schema.names)}
-    values = {f.name: parse_field(texts[f.name], f.dataType) for f in schema}
-    bad_places = [
-        F.when(F.isnotnull(texts[f.name]) & F.isnull(values[f.name]), at)
-        for at, f in enumerate(schema)
-        if f.dataType != StringType()
-    ]
-    first_bad = once(F.coalesce(*bad_places, F.lit(None).cast("int")))
+    values = [texts[field.name].try_cast(field.dataType.simpleString()) for field in schema]
+    first_bad = once(_first_bad_place(fields, schema))
     checked = with_fields(df, text_column, len(schema)).withColumn("_bad", first_bad)
 
     text = column(text_column)
     reason = (
         F.when(text.isNull() | (text == ""), "empty")
         .when(fields.isNull(), "malformed")
-        .when(F.isnotnull("_bad"), "bad_number")
+        .when(F.col("_bad") >= 0, "bad_number")
     )
     for name, why in required.items():
         reason = reason.when(texts[name].isNull(), why)
     refusal = [reason, name_at(schema.names, "_bad"), F.get(fields, "_bad")]
-    parsed = checked.select(*map(quoted, df.columns), *values.values(), *refusal)
+    parsed = checked.select(*map(quoted, df.columns), *values, *refusal)
     return parsed.toDF(*df.columns, *schema.names, *REFUSAL_COLUMNS)
+
+
+def _first_bad_place(fields: Column, schema: StructType) -> Column:
+    """The position of the leftmost field that is not a value of its type, or -1."""
+    kinds = [field.dataType for field in schema]
+
+    def is_bad(text: Column, kind_name: Column) -> Column:
+        bad = F.when(text.isNull(), False)
+        for kind in dict.fromkeys(kinds):
+            bad = bad.when(kind_name == kind.simpleString(), parse_field(text, kind).isNull())
+        return bad
+
+    kind_names = constant_array([kind.simpleString() for kind in kinds], "string")
+    return F.array_position(F.zip_with(fields, kind_names, is_bad), True).cast("int") - 1

@@ -117,5 +117,6 @@ def stream_daily_drift(
     """Gaps in the arriving forms and their distance from the training statistics, day by day."""
     survey, folder = Survey(spark, data_dir), output_dir or new_folder(spark, "drift")
     scaler = Scaler.fit_standard(survey.train, MEASURES)
-    start_daily_drift(replay(survey.updates, RECEIVED_AT, folder), scaler, folder).awaitTermination()
+    updates = replay(survey.updates, RECEIVED_AT, folder)
+    start_daily_drift(updates, scaler, folder).awaitTermination()
     return daily_drift_table(spark, folder).read()

@@ -21,7 +21,9 @@ def ranked_donors(row: np.ndarray, train: np.ndarray) -> list[tuple[int, float]]
 def imputed(rows: np.ndarray, train: np.ndarray, k: int = 5, may_donate=None) -> np.ndarray:
     result = rows.copy()
     for at, row in enumerate(rows):
-        ranked = [d for d, _ in ranked_donors(row, train) if may_donate is None or may_donate(at, d)]
+        ranked = [
+            d for d, _ in ranked_donors(row, train) if may_donate is None or may_donate(at, d)
+        ]
         for column in np.flatnonzero(np.isnan(row)):
             values = train[ranked, column]
             values = values[~np.isnan(values)][:k]
@@ -42,7 +44,8 @@ def tree_output(tree: Tree, row, known, number: int = 1) -> float:
         side = 0 if goes_left(row[node.feature], node.threshold) else 1
         return tree_output(tree, row, known, 2 * number + side)
     children = (2 * number, 2 * number + 1)
-    return sum(tree.nodes[c].cover * tree_output(tree, row, known, c) for c in children) / node.cover
+    weighted = [tree.nodes[c].cover * tree_output(tree, row, known, c) for c in children]
+    return sum(weighted) / node.cover
 
 
 def shapley_values(tree: Tree, row) -> np.ndarray:
@@ -80,7 +83,9 @@ def stumps(values: np.ndarray, labels: np.ndarray, count: int) -> list[tuple]:
         for at, column in enumerate(values.T):
             for threshold in np.unique(column[np.isfinite(column)])[:-1]:
                 sides = residuals[column <= threshold], residuals[column > threshold]
-                candidates.append((sum(s.var() * len(s) for s in sides) / len(labels), at, threshold))
+                candidates.append(
+                    (sum(s.var() * len(s) for s in sides) / len(labels), at, threshold)
+                )
         lowest = min(candidates)[0]
         at, threshold = min(c[1:] for c in candidates if c[0] <= lowest + 1e-9)
         left = values[:, at] <= threshold

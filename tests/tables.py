@@ -25,7 +25,7 @@ STRANGE_VALUES = {
     **dict.fromkeys(MEASURES[:-1], [math.nan, math.inf, -math.inf, -0.0, 123456.789]),
     **dict.fromkeys(CATEGORIES, ["", "NA", "missing", "a.b", "`", "\U0001f642", "～"]),
     **dict.fromkeys(NOTES, ["", '"', "a\r\nb", "ends in \\", "null", " x ", "y" * 30_000]),
-    **dict.fromkeys(MARKED_UP, ["<b>", "<b>missing</b>", "<b>　Fair ", "</b>"]),
+    **dict.fromkeys(MARKED_UP, ["<b>", "<b>missing</b>", "<b>\u3000Fair\u2028", "</b>"]),
     **dict.fromkeys(
         DATES,
         [

@@ -13,7 +13,7 @@ from tallyleaf.sources.csv_records import parse_records, with_fields
 from tests.compare import values_of
 
 # Deliberately awkward text, made up for these tests.
-AWKWARD = st.text(alphabet='aN A,"\\\n\r\t#\x00é🙂﻿￿', max_size=6)
+AWKWARD = st.text(alphabet='aN A,"\\\n\r\t#\x00é🙂\ufeff\uffff', max_size=6)
 ROWS = st.lists(st.tuples(AWKWARD, AWKWARD, AWKWARD), min_size=40, max_size=60)
 
 
@@ -25,10 +25,15 @@ def as_read(fields):
 @given(rows=ROWS)
 def test_files_come_back_unchanged(spark, tmp_path_factory, rows):
     path = str(tmp_path_factory.mktemp("csv") / "table.csv")
-    df = spark.createDataFrame([(a, at, b, c) for at, (a, b, c) in enumerate(rows)], "a string, id bigint, b string, c string")
+    df = spark.createDataFrame(
+        [(a, at, b, c) for at, (a, b, c) in enumerate(rows)],
+        "a string, id bigint, b string, c string",
+    )
     write_csv(df, path)
-    assert read_csv(spark, path, df.schema).orderBy("id").drop("id").collect() == [*map(as_read, rows)]
-    assert read_csv(spark, path, df.schema, missing_marks=()).orderBy("id").drop("id").collect() == rows
+    marked = read_csv(spark, path, df.schema)
+    assert marked.orderBy("id").drop("id").collect() == [as_read(row) for row in rows]
+    verbatim = read_csv(spark, path, df.schema, missing_marks=())
+    assert verbatim.orderBy("id").drop("id").collect() == rows
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -67,7 +72,9 @@ def test_records_are_refused_with_the_first_reason(spark):
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     path = tmp_path / "table.csv"
-    path.write_text("whole,decimal,text,day,blank\n" + "1,2,3,2021-01-01,\n" * 3000 + "NA,.5,None,,N/A\n")
+    path.write_text(
+        "whole,decimal,text,day,blank\n" + "1,2,3,2021-01-01,\n" * 3000 + "NA,.5,None,,N/A\n"
+    )
     df = read_csv(spark, str(path), multi_line=False)
     assert [kind for _, kind in df.dtypes] == ["bigint", "double", "string", "string", "double"]
     assert df.where("whole IS NULL").collect() == [(None, 0.5, "None", None, None)]

@@ -36,7 +36,8 @@ def test_markup_is_stripped_before_it_is_cut(evaluate):
 def test_contains_flag_is_zero_for_null(evaluate):
     values = ["en+fr", "en", None]
     assert evaluate(lambda c: text.contains_flag(c, "+"), "string", values) == [1, 0, 0]
-    assert evaluate(lambda c: text.contains_flag(c, "n$", regex=True), "string", values) == [0, 1, 0]
+    by_pattern = evaluate(lambda c: text.contains_flag(c, "n$", regex=True), "string", values)
+    assert by_pattern == [0, 1, 0]
 
 
 def test_labels_are_matched_exactly(evaluate):
@@ -63,7 +64,8 @@ def test_numbers_are_parsed_strictly(evaluate):
 
 def test_whole_numbers_become_plain_digits(evaluate):
     values = [3.0, 2.5, 7e9, -0.0, math.nan, None]
-    assert evaluate(text.number_as_text, "double", values) == ["3", "2.5", "7000000000", "0", None, None]
+    expected = ["3", "2.5", "7000000000", "0", None, None]
+    assert evaluate(text.number_as_text, "double", values) == expected
 
 
 def test_clip_and_finite_keep_null(evaluate):
@@ -98,7 +100,9 @@ def test_only_exact_real_dates_are_read(evaluate):
 
 def test_dates_in_another_layout(evaluate):
     found = evaluate(
-        lambda c: dates.parse_timestamp(c, "dd/MM/yyyy"), "string", ["31/03/2021", "31/02/2021", "x"]
+        lambda c: dates.parse_timestamp(c, "dd/MM/yyyy"),
+        "string",
+        ["31/03/2021", "31/02/2021", "x"],
     )
     assert found == [datetime(2021, 3, 31), None, None]
 
@@ -106,7 +110,9 @@ def test_dates_in_another_layout(evaluate):
 def test_date_parts_ignore_the_session_zone(evaluate):
     def parts(value):
         moment = dates.parse_timestamp(value)
-        return F.struct(dates.date_month(moment), dates.weekday_name(moment), dates.epoch_seconds(moment))
+        return F.struct(
+            dates.date_month(moment), dates.weekday_name(moment), dates.epoch_seconds(moment)
+        )
 
     cases = {
         "2021-03-01": (3, "Monday", 1614556800),

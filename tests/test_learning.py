@@ -25,7 +25,9 @@ def labelled(folder: str) -> tuple[list[dict], np.ndarray]:
 
 def staged_errors(nodes: list[dict], rows: list[dict]) -> np.ndarray:
     outputs, _ = brute_force.route(nodes, rows)
-    return np.array([rms(stage - [row["target"] for row in rows]) for stage in outputs.cumsum(axis=0)])
+    return np.array(
+        [rms(stage - [row["target"] for row in rows]) for stage in outputs.cumsum(axis=0)]
+    )
 
 
 def assert_covers_count(nodes: list[dict], rows: list[dict]) -> None:
@@ -51,7 +53,9 @@ def test_stumps_equal_brute_force(spark, awkward_dir):
     values = np.array([[row[name] for name in MEASURES] for row in rows], dtype=float)
     found = sorted(learning.boosted_stumps(spark, awkward_dir).collect())
     as_numbers = [(MEASURES.index(row.feature), *row[2:]) for row in found]
-    np.testing.assert_allclose(as_numbers, brute_force.stumps(values, labels, 10), rtol=0, atol=1e-9)
+    np.testing.assert_allclose(
+        as_numbers, brute_force.stumps(values, labels, 10), rtol=0, atol=1e-9
+    )
 
 
 def test_stumps_break_ties_by_column_and_need_a_candidate(spark):
@@ -91,7 +95,9 @@ def test_continued_boosting_resumes_after_a_stop(spark, awkward_dir, tmp_path, m
 
     extended = learning.continue_boosting(spark, awkward_dir, str(tmp_path))
     assert_same_rows(extended.where("tree_id <= 83").drop("is_new"), finished)
-    assert_same_rows(extended.where("NOT is_new").drop("is_new"), read_table(spark, awkward_dir, "tree_nodes"))
+    assert_same_rows(
+        extended.where("NOT is_new").drop("is_new"), read_table(spark, awkward_dir, "tree_nodes")
+    )
     rows, nodes = labelled(awkward_dir)[0], extended.toArrow().to_pylist()
     added = [node for node in nodes if node["is_new"]]
     assert sorted(node["tree_id"] for node in added if node["node_no"] == 1) == list(range(81, 91))
@@ -114,11 +120,11 @@ def test_a_folds_labels_do_not_reach_its_predictions(spark, awkward_dir, tmp_pat
         return [r | {"target": 1.0} if (r["id_facility"] or 0) % 5 == 3 else r for r in rows]
 
     first, second = (
-        learning.cross_validation(spark, folder, settings=FEW_TREES).where("fold = 3").drop("target")
+        learning.cross_validation(spark, folder, settings=FEW_TREES).where("fold = 3")
         for folder in (awkward_dir, copy_tables(awkward_dir, tmp_path, child_train=relabel))
     )
     assert first.count() > 0
-    assert_same_rows(first, second)
+    assert_same_rows(first.drop("target"), second.drop("target"))
 
 
 def test_tuning_keeps_the_depth_with_the_lowest_error(spark, medium_dir, tmp_path):
@@ -135,7 +141,8 @@ def test_tuning_keeps_the_depth_with_the_lowest_error(spark, medium_dir, tmp_pat
 
 
 def test_elimination_shortens_the_questionnaire_until_error_suffers(spark, medium_dir):
-    steps = [step for _, step in learning.feature_elimination(spark, medium_dir).toPandas().groupby("step_no")]
+    found = learning.feature_elimination(spark, medium_dir).toPandas()
+    steps = [step for _, step in found.groupby("step_no")]
     for before, after in zip(steps, steps[1:], strict=False):
         assert set(after.feature) == set(before[before.rank_no <= len(after)].feature)
     (chosen,) = [step for step in steps if step.chosen.all()]

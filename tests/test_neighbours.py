@@ -92,12 +92,16 @@ def test_a_hot_group_is_divided_without_losing_donors(spark, search):
     sites = [None if at % 11 == 0 else "hot" if at % 2 else f"site {at % 40}" for at in range(600)]
     df = as_frame(spark, train, site=sites)
     imputer = KnnImputer.fit(df, NAMES, "id", within="site", settings=search)
-    expected = brute_force.imputed(train, train, may_donate=lambda r, d: sites[r] and sites[r] == sites[d])
+    expected = brute_force.imputed(
+        train, train, may_donate=lambda r, d: sites[r] and sites[r] == sites[d]
+    )
     np.testing.assert_allclose(as_points(imputer.transform(df)), expected, rtol=0, atol=1e-9)
 
 
 def test_no_group_outgrows_its_block(spark):
-    rows = spark.range(6000).withColumn("cell", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 99))
+    rows = spark.range(6000).withColumn(
+        "cell", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 99)
+    )
     paired = blocks.pair_by_cell(rows, F.xxhash64("id"), rows.select("*"), F.xxhash64("id"), 500)
 
     def sizes(queries: pa.Table, donors: pa.Table) -> pa.Table:

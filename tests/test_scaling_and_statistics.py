@@ -68,7 +68,7 @@ def test_profiles_are_null_where_they_are_undefined(train):
     by_name = {row.feature: row for row in drift(train, train.where("id > 0"), NAMES).collect()}
     assert by_name["empty"] == ("empty", 0, 0, None, None, None)
     assert by_name["x"].max_gap == pytest.approx(0.25)
-    found = correlations(train, finite_array(NAMES), NAMES, "id").collect()
+    found = correlations(train, "id", finite_array(NAMES), NAMES, "id").collect()
     assert sorted(found)[:2] == [("constant", 7, None, None), ("empty", 0, None, None)]
     assert max(found).spearman == pytest.approx(1.0)
 

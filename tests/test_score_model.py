@@ -111,7 +111,9 @@ def test_every_way_of_running_the_model_agrees(spark, awkward_dir, tmp_path):
 def test_new_forms_are_scored_once_each_and_independently(spark, awkward_dir, tmp_path):
     updates = Survey(spark, awkward_dir).updates
     scored = score_model.score_new_forms(spark, awkward_dir, str(tmp_path / "all"), FEW_TREES)
-    assert_same_rows(scored.select("update_id", "child_id"), updates.select("update_id", "child_id").distinct())
+    assert_same_rows(
+        scored.select("update_id", "child_id"), updates.select("update_id", "child_id").distinct()
+    )
     assert scored.dropna(subset=["target", *RANKS]).count() == scored.count()
 
     moved = shutil.copytree(tmp_path / "all" / "model", tmp_path / "moved")
@@ -127,7 +129,8 @@ def test_matrix_job_writes_features_and_labels_apart(spark, awkward_dir, tmp_pat
     )
     assert np.stack(train.features).shape == (300, len(layout))
     assert np.stack(test.features).shape == (130, len(layout))
-    assert list(labels.columns) == ["child_id", "target"] and set(labels.child_id) == set(train.child_id)
+    assert list(labels.columns) == ["child_id", "target"]
+    assert set(labels.child_id) == set(train.child_id)
     assert not {"child_id", "line_no", "target", "child_date"} & set(layout.source_column)
 
 
@@ -150,4 +153,6 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "knn_impute: All measures" in capsys.readouterr().out
     cli.main(["run", "survey_validation", small_dir, str(tmp_path)])
-    assert_same_rows(*(read_table(spark, str(tmp_path), n) for n in ("survey_validation", "faults")))
+    assert_same_rows(
+        *(read_table(spark, str(tmp_path), n) for n in ("survey_validation", "faults"))
+    )

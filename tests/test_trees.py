@@ -49,7 +49,9 @@ def random_tree(chance: random.Random, n_features: int) -> Tree:
 
 
 def test_contributions_and_rankings_of_a_known_tree(spark):
-    df = spark.createDataFrame([(0, 0, 0, 1), (1, 0, 1, 1), (2, 1, 0, 1), (3, 1, 1, 1)], ["id", *"abc"])
+    df = spark.createDataFrame(
+        [(0, 0, 0, 1), (1, 0, 1, 1), (2, 1, 0, 1), (3, 1, 1, 1)], ["id", *"abc"]
+    )
     explained = MODEL.explain(df)
     assert MODEL.base_value == 19
     assert values_of(explained, "prediction") == [0, 10, 20, 50]
@@ -94,7 +96,9 @@ def test_broken_models_and_absent_features_are_named(spark):
 
 
 def test_importance_from_a_sample_is_close_and_repeatable(spark):
-    df = spark.range(200_000).selectExpr("id", "id % 2 AS a", "CAST(id % 7 = 0 AS INT) AS b", "0 AS c")
+    df = spark.range(200_000).selectExpr(
+        "id", "id % 2 AS a", "CAST(id % 7 = 0 AS INT) AS b", "0 AS c"
+    )
     exact = {row.feature: row.mean_abs for row in importance(MODEL.explain(df), "abc").collect()}
     estimates = estimate_importance(df, ["id"], MODEL, first_sample=2_000).collect()
     assert estimates == estimate_importance(df, ["id"], MODEL, first_sample=2_000).collect()
@@ -106,7 +110,10 @@ def test_importance_from_a_sample_is_close_and_repeatable(spark):
 def test_importance_job_covers_both_tables(spark, awkward_dir):
     survey = Survey(spark, awkward_dir)
     model = survey.stored_model
-    exact = {r.feature: r.mean_abs for r in importance(model.explain(survey.forms), model.features).collect()}
+    exact = {
+        r.feature: r.mean_abs
+        for r in importance(model.explain(survey.forms), model.features).collect()
+    }
     rows = insights.global_importance_approx(spark, awkward_dir).collect()
     assert {row.n_children for row in rows} == {430}
     assert {row.feature: row.mean_abs for row in rows} == pytest.approx(exact, rel=0.05)
@@ -121,15 +128,22 @@ def test_explanations_fall_into_six_tight_clusters(spark, medium_dir):
     assert len(sizes) == 6 and sizes[-1] > 0 and list(sizes) == sorted(sizes, reverse=True)
     means = np.array([points[cluster == number].mean(axis=0) for number in range(6)])
     squares = ((points[:, None] - means) ** 2).sum(axis=2)
-    np.testing.assert_allclose(found.sq_distance, squares[np.arange(len(points)), cluster], atol=1e-9)
+    np.testing.assert_allclose(
+        found.sq_distance, squares[np.arange(len(points)), cluster], atol=1e-9
+    )
     assert (squares.argmin(axis=1) == cluster).mean() >= 0.95
     assert found.sq_distance.sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
 @pytest.mark.parametrize(
     ("values", "sizes"),
-    [([0.1] * 7 + [5.0] * 2, [7, 2]), ([0.0] * 50 + [1e-9, 1e-6, 1e-3, 1.0, 1e6], [50, 1, 1, 1, 1, 1])],
+    [
+        ([0.1] * 7 + [5.0] * 2, [7, 2]),
+        ([0.0] * 50 + [1e-9, 1e-6, 1e-3, 1.0, 1e6], [50, 1, 1, 1, 1, 1]),
+    ],
 )
 def test_clusters_are_fewer_only_if_distinct_points_are(spark, values, sizes):
-    df = spark.createDataFrame([(at, [x]) for at, x in enumerate(values)], "id int, p array<double>")
+    df = spark.createDataFrame(
+        [(at, [x]) for at, x in enumerate(values)], "id int, p array<double>"
+    )
     assert list(np.bincount(values_of(cluster_rows(df, "id", "p", 6), "cluster_no"))[1:]) == sizes

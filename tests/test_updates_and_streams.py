@@ -99,14 +99,19 @@ def test_a_stream_stopped_after_a_write_loses_and_repeats_nothing(
 
     quarantine = BatchTable(spark, f"{tmp_path}/quarantine")
     if job is forms.stream_latest_forms:
-        expected = run_sql("SELECT DISTINCT * FROM child_updates WHERE child_id IS NULL", awkward_dir)
+        expected = run_sql(
+            "SELECT DISTINCT * FROM child_updates WHERE child_id IS NULL", awkward_dir
+        )
         assert_same_rows(quarantine.read(), expected)
     if job is monitoring.stream_training_statistics:
-        assert_same_rows(quarantine.read().drop("record_text"), rejected_records(spark, awkward_dir))
+        assert_same_rows(
+            quarantine.read().drop("record_text"), rejected_records(spark, awkward_dir)
+        )
 
 
 def test_a_restarted_stream_remembers_what_was_delivered(spark, awkward_dir, tmp_path):
-    survey, landing, output = Survey(spark, awkward_dir), str(tmp_path / "in"), str(tmp_path / "out")
+    survey = Survey(spark, awkward_dir)
+    landing, output = str(tmp_path / "in"), str(tmp_path / "out")
     for arrivals in (survey.updates.where("update_id % 2 = 0"), survey.updates):
         arrivals.write.mode("append").parquet(landing)
         feed = read_feed(spark, landing, arrivals.schema, files_per_batch=10)
