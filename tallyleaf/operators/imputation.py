@@ -34,12 +34,11 @@ class KnnImputer:
         names: Sequence[str],
         key: str,
         k: int = NEIGHBOURS,
-        within: str | None = None,
         settings: SearchSettings = SearchSettings(),
         allow_empty: bool = False,
     ) -> "KnnImputer":
         """Keep ``train`` as donors. A column without any value is an error, unless allowed."""
-        index = DonorIndex.fit(train, names, key, k, within, settings)
+        index = DonorIndex.fit(train, names, key, k, settings)
         if not allow_empty:
             index.scaler.require_values()
         return cls(index)

@@ -26,7 +26,7 @@ class CellTree:
     sample_share: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, rows_per_cell: int) -> "CellTree":
+    def fit(cls, sample: np.ndarray, rows_per_cell: int, max_cells: int) -> "CellTree":
         """Cut until no cell holds more than ``rows_per_cell`` distinct rows of ``sample``.
 
         The sample only balances the cells; their bounds hold for every possible row.
@@ -37,7 +37,8 @@ class CellTree:
         while len(nodes) < len(regions):
             rows, low, high, absent = regions[len(nodes)]
             regions[len(nodes)] = None
-            cut = _best_cut(rows) if len(rows) > rows_per_cell else None
+            may_cut = len(rows) > rows_per_cell and len(regions) + 2 < max_cells
+            cut = _best_cut(rows) if may_cut else None
             if cut is None:
                 nodes.append((0, 0.0, 0, len(cells)))
                 cells.append((low, high, absent, len(rows) / max(len(sample), 1)))

@@ -117,7 +117,7 @@ def correlations(
     )
 
     # The average rank of tied values, shifted and scaled so that ranks have mean zero.
-    rank = (F.col("n_before") + F.col("n") / 2) / F.col("n_total") - 0.5
+    rank = F.try_divide(F.col("n_before") + F.col("n") / 2, "n_total") - 0.5
     by_y = cells.groupBy("position", "y").agg(F.count("x").alias("n"))
     by_position = F.sort_array(F.collect_list(F.struct("position", rank.alias("rank"))))
     ranked_y = running_totals(by_y, "position", ["y"], ["n"])

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -49,6 +50,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tallyleaf/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed again at the end of the block."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files, path = hadoop_path(spark, folder)
+        files.delete(path, True)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop ``FileSystem`` and ``Path`` through which Spark itself reaches ``path``."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     context = df.sparkSession.sparkContext

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyleaf.runtime import run_together, small_table
+from tallyleaf.runtime import hadoop_path, run_together, small_table
 
 
 def table_path(folder: str, name: str) -> str:
@@ -42,9 +42,8 @@ def write_marked(df: DataFrame, path: str) -> None:
 
 def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob pattern and whose write ran to its end."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return [marker.getPath().getParent().toString() for marker in found or []]
+    files, markers = hadoop_path(spark, f"{pattern}/_SUCCESS")
+    return [marker.getPath().getParent().toString() for marker in files.globStatus(markers) or []]
 
 
 def write_document(spark: SparkSession, content: Any, folder: str, name: str) -> None:

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -91,7 +93,7 @@ def test_a_hot_group_is_divided_without_losing_donors(spark, search):
     train = awkward_points(4, 600)
     sites = [None if at % 11 == 0 else "hot" if at % 2 else f"site {at % 40}" for at in range(600)]
     df = as_frame(spark, train, site=sites)
-    imputer = KnnImputer.fit(df, NAMES, "id", within="site", settings=search)
+    imputer = KnnImputer.fit(df, NAMES, "id", settings=replace(search, within="site"))
     expected = brute_force.imputed(
         train, train, may_donate=lambda r, d: sites[r] and sites[r] == sites[d]
     )
@@ -164,7 +166,7 @@ def test_screening_in_single_precision_loses_no_neighbour(seed, shift, k):
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)
 @given(seed=st.integers(0, 10**6))
 def test_no_row_of_a_cell_is_nearer_than_its_floor(seed):
-    tree = CellTree.fit(awkward_points(seed, 200), 10)
+    tree = CellTree.fit(awkward_points(seed, 200), 10, max_cells=1000)
     donors, queries = awkward_points(seed + 1, 400), awkward_points(seed + 2, 40)
     ((_, order, floors),) = tree.ranked(queries, None)
     floors = np.take_along_axis(floors, np.argsort(order), axis=1)[:, tree.locate(donors)]

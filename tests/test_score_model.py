@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyleaf import cli
 from tallyleaf.operators.columns import MissingColumnError
+from tallyleaf.operators.neighbours import SearchSettings
 from tallyleaf.operators.trees.boosting import BoostingSettings
 from tallyleaf.plans import preparation, score_model, stored_model
 from tallyleaf.plans.ingest import CSV_TABLES
 from tallyleaf.plans.inputs import Survey
+from tallyleaf.plans.preparation import FormPreparation
 from tallyleaf.plans.score_model import ModelSettings
 from tallyleaf.sources.tables import read_table
 from tests.compare import assert_same_rows, rms, run_sql
@@ -121,6 +123,21 @@ def test_new_forms_are_scored_once_each_and_independently(spark, awkward_dir, tm
     assert_same_rows(some, scored.where("update_id % 4 = 0"))
 
 
+def test_donors_can_be_limited_to_a_column_that_the_dictionary_drops(spark, small_dir, tmp_path):
+    survey = Survey(spark, small_dir)
+    by_site = survey.forms.withColumn("obs_books", F.col("obs_books") * 0 + F.col("id_facility"))
+    fitted, _ = FormPreparation.fit_transform(
+        by_site, survey.dictionary, survey.codebook, SearchSettings(within="id_facility")
+    )
+    fitted.save(str(tmp_path))
+    books = F.get("features", fitted.feature_names.index("obs_books"))
+    filled = FormPreparation.load(spark, str(tmp_path)).transform(by_site)
+    donating = by_site.where("split = 'train' AND obs_books = id_facility")
+    rows = filled.join(by_site, ["split", "child_id"]).join(donating, "id_facility", "left_semi")
+    assert rows.where("obs_books IS NULL").count() > 0
+    assert rows.where(books != F.col("id_facility")).count() == 0
+
+
 def test_matrix_job_writes_features_and_labels_apart(spark, awkward_dir, tmp_path):
     preparation.feature_matrix(spark, awkward_dir, str(tmp_path))
     layout, labels, train, test = (
