@@ -1,5 +1,6 @@
 """From categories to numbers: ranks from a codebook, and indicators from fitted levels."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -37,9 +38,9 @@ def level_order(df: DataFrame, names: Sequence[str]) -> list[Column]:
     """Sort keys for ``melt_levels``: numbers by size and ahead of any text, text by code point."""
     numeric = F.col("column_name").isin([n for n in names if has_numeric_levels(df.schema[n])])
     number = F.when(numeric, F.col("level_text"))
+    size = F.coalesce(number.try_cast("double"), F.lit(math.inf))
     # The bigint separates large codes that are equal as doubles.
-    by_size = [number.try_cast(kind).asc_nulls_last() for kind in ("double", "bigint")]
-    return [*by_size, F.col("level_text")]
+    return [size, F.coalesce(number.try_cast("bigint"), F.lit(0)), F.col("level_text")]
 
 
 @dataclass(frozen=True)
@@ -111,12 +112,12 @@ class OneHotEncoder:
         """
         require_columns(df, names, "the one-hot encoder")
         found = melt_levels(df, names).distinct()
-        rows = found.orderBy(*level_order(df, names)).limit(max_levels + 1).collect()
+        rows = found.select("column_name", *level_order(df, names)).limit(max_levels + 1).collect()
         if len(rows) > max_levels:
             widest, count = found.groupBy("column_name").count().orderBy(F.desc("count")).first()
             raise ValueError(f"over {max_levels:,} levels to encode; {widest} has {count:,}")
         levels: dict[str, list[str]] = {name: [] for name in names}
-        for name, level in rows:
+        for name, *_, level in sorted(rows):
             levels[name].append(level)
         return cls(levels)
 

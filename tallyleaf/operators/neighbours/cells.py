@@ -4,12 +4,11 @@ Every cut has three sides: at most the median, above it, and missing. A cell the
 columns its rows must have or lack, which gives a true lower bound on the distance to any of them.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-_FLOORS_PER_STEP = 1 << 20
+HOME = -1.0
 
 
 @dataclass(frozen=True)
@@ -67,24 +66,21 @@ class CellTree:
             node[moving] = self.first_child[at] + side
         return self.cell[node]
 
-    def ranked(
-        self, queries: np.ndarray, wanted: np.ndarray | None
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For slices of the queries: all cells, most promising first, and their distance floors.
+    def floors(self, queries: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
+        """By query and cell, a squared distance that no row of the cell can fall below.
 
-        The floor is NaN for a cell that shares no column with the query or lacks all it wants.
+        It is NaN for a cell that shares no column with the query or lacks all that it wants. Of the
+        cells that touch the query, the one with most on offer is marked ``HOME`` instead of 0.
         """
-        step = max(_FLOORS_PER_STEP // len(self), 1)
         may_have = (~self.absent).T.astype(np.float64)
-        for start in range(0, len(queries), step):
-            part = slice(start, start + step)
-            shared = ~np.isnan(queries[part]) @ may_have
-            floors = self._gaps(queries[part]) * queries.shape[1] / np.maximum(shared, 1)
-            floors[shared == 0] = np.nan
-            on_offer = np.ones_like(floors) if wanted is None else wanted[part] @ may_have
-            floors[on_offer == 0] = np.nan
-            order = np.lexsort((-(on_offer + self.sample_share), floors))
-            yield part, order, np.take_along_axis(floors, order, axis=1)
+        shared = ~np.isnan(queries) @ may_have
+        on_offer = np.ones_like(shared) if wanted is None else wanted @ may_have
+        floors = self._gaps(queries) * queries.shape[1] / np.maximum(shared, 1)
+        floors[(shared == 0) | (on_offer == 0)] = np.nan
+        touched = np.flatnonzero((floors == 0).any(axis=1))
+        merit = np.where(floors == 0, on_offer + self.sample_share, 0.0)
+        floors[touched, merit[touched].argmax(axis=1)] = HOME
+        return floors
 
     def _gaps(self, queries: np.ndarray) -> np.ndarray:
         """The summed squares by which each query lies outside each cell's bounds."""

@@ -49,6 +49,7 @@ def parse_records(
 
     ``reason`` is the first that applies of ``empty``, ``malformed``, ``bad_number`` (with the
     leftmost such field's name and text) and the reasons that ``required`` gives for its fields.
+    The typed fields of a refused record mean nothing.
     """
     fields = F.col("fields")
     texts = {name: F.get(fields, at) for at, name in enumerate(schema.names)}

@@ -168,8 +168,7 @@ def test_screening_in_single_precision_loses_no_neighbour(seed, shift, k):
 def test_no_row_of_a_cell_is_nearer_than_its_floor(seed):
     tree = CellTree.fit(awkward_points(seed, 200), 10, max_cells=1000)
     donors, queries = awkward_points(seed + 1, 400), awkward_points(seed + 2, 40)
-    ((_, order, floors),) = tree.ranked(queries, None)
-    floors = np.take_along_axis(floors, np.argsort(order), axis=1)[:, tree.locate(donors)]
+    floors = tree.floors(queries, None)[:, tree.locate(donors)]
     distances = pair_distances(queries, donors)
     defined = ~np.isnan(distances)
     assert (floors[defined] <= distances[defined] * (1 + 1e-12)).all()
