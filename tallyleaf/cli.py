@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
         for name, job in find_jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}".replace("``", ""))
         return
     logging.basicConfig()
     logging.getLogger("tallyleaf").setLevel(logging.INFO)

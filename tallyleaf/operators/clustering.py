@@ -32,10 +32,10 @@ def cluster_rows(df: DataFrame, key: str, point: str, k: int, seed: int = 1) ->
         assigned = assigned.withColumn("cluster", F.coalesce(moved, "cluster"))
         summary = _summarise(assigned)
 
-    order = sorted({(-row.size, row.first_key, row.cluster) for row in summary})
+    sizes = assigned.groupBy("cluster").agg(-F.count("*"), F.min(key)).collect()
     clusters = [
         (cluster, number, [row.mean for row in summary if row.cluster == cluster])
-        for number, (_, _, cluster) in enumerate(order, 1)
+        for number, (cluster, _, _) in enumerate(sorted(sizes, key=lambda row: row[1:]), 1)
     ]
     means = small_table(
         df.sparkSession, clusters, "cluster int, cluster_no int, mean array<double>"
@@ -48,11 +48,8 @@ def cluster_rows(df: DataFrame, key: str, point: str, k: int, seed: int = 1) ->
 
 def _summarise(assigned: DataFrame) -> list[Row]:
     """One row per cluster and axis, in that order."""
-    key = assigned.columns[0]
-    cells = assigned.select(key, "cluster", F.posexplode("point").alias("axis", "value"))
+    cells = assigned.select("cluster", F.posexplode("point").alias("axis", "value"))
     summary = cells.groupBy("cluster", "axis").agg(
-        F.count("*").alias("size"),
-        F.min(key).alias("first_key"),
         F.avg("value").alias("mean"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),

@@ -100,7 +100,7 @@ def spread(df: DataFrame) -> DataFrame:
     A table of many files or of many splits keeps all cores busy as it is, and is not shuffled.
     """
     cores = parallelism(df.sparkSession)
-    is_small = len(df.inputFiles()) < cores and scan_splits(df) <= 2 * cores
+    is_small = scan_splits(df) <= 2 * cores and len(df.inputFiles()) < cores
     return df.repartition(cores) if is_small else df
 
 

@@ -56,7 +56,7 @@ def start_statistics(
             lambda: quarantine.commit(number, refused_records(batch)),
         )
 
-    return for_each_batch(checked.dropDuplicates(["identity"]), output_dir, update, interval)
+    return for_each_batch(first_deliveries(checked, "identity"), output_dir, update, interval)
 
 
 def daily_drift_table(spark: SparkSession, output_dir: str) -> BatchTable:

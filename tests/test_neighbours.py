@@ -100,6 +100,15 @@ def test_a_hot_group_is_divided_without_losing_donors(spark, search):
     np.testing.assert_allclose(as_points(imputer.transform(df)), expected, rtol=0, atol=1e-9)
 
 
+def test_many_large_groups_are_sharded_without_losing_donors(spark):
+    train = awkward_points(6, 780)
+    df = as_frame(spark, train, site=np.arange(780) % 13)
+    imputer = KnnImputer.fit(df, NAMES, "id", settings=SearchSettings(block_rows=16, within="site"))
+    assert imputer.index.layout.tree is None
+    expected = brute_force.imputed(train, train, may_donate=lambda r, d: r % 13 == d % 13)
+    np.testing.assert_allclose(as_points(imputer.transform(df)), expected, rtol=0, atol=1e-9)
+
+
 def test_no_group_outgrows_its_block(spark):
     rows = spark.range(6000).withColumn(
         "cell", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 99)

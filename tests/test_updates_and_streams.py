@@ -10,7 +10,7 @@ from tallyleaf.plans.inputs import Survey, compact
 from tallyleaf.sources.batch_table import BatchTable
 from tallyleaf.sources.tables import read_table
 from tallyleaf.streaming import forms, forms_sql, monitoring, monitoring_sql
-from tallyleaf.streaming.feed import read_feed
+from tallyleaf.streaming.feed import append_rows, first_deliveries, read_feed
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -118,3 +118,14 @@ def test_a_restarted_stream_remembers_what_was_delivered(spark, awkward_dir, tmp
         forms.start_explaining(feed, survey.stored_model, output).awaitTermination()
     expected = run_sql(forms_sql.EXPLAINED_FORMS, awkward_dir)
     assert_same_rows(read_table(spark, output, "explained_forms"), expected)
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS update_id")
+    rows.write.parquet(str(tmp_path / "in"))
+    feed = read_feed(spark, str(tmp_path / "in"), rows.schema, files_per_batch=1000)
+    query = append_rows(first_deliveries(feed), str(tmp_path), "once")
+    query.awaitTermination()
+    assert_same_rows(read_table(spark, str(tmp_path), "once"), rows.distinct())
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 300
