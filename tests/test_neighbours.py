@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyleaf.operators.imputation import KnnImputer, MixedImputer
 from tallyleaf.operators.neighbours import SearchSettings, blocks, knn_join
 from tallyleaf.operators.neighbours.cells import CellTree
-from tallyleaf.operators.neighbours.kernel import Rows, nearest_in_block
+from tallyleaf.operators.neighbours.kernel import Matches, Rows, nearest_in_block
 from tallyleaf.plans import imputation
 from tallyleaf.questionnaire import MEASURES
 from tallyleaf.sources.tables import read_table
@@ -164,7 +164,8 @@ def test_screening_in_single_precision_loses_no_neighbour(seed, shift, k):
     donors, queries = awkward_points(seed, 1500) + shift, awkward_points(seed + 1, 30) + shift
     asking = Rows(queries, np.isnan(queries), np.zeros(len(queries)))
     giving = Rows(donors, ~np.isnan(donors), np.zeros(len(donors)))
-    (found,) = nearest_in_block(asking, np.full(len(queries), np.inf), giving, k)
+    parts = nearest_in_block(asking, np.full(len(queries), np.inf), giving, k)
+    found = Matches(*map(np.concatenate, zip(*parts, strict=True)))
     distances = pair_distances(queries, donors).round(9)
     for query, slot in np.argwhere(np.isnan(queries)):
         eligible = np.flatnonzero(~np.isnan(distances[query] + donors[:, slot]))
@@ -196,6 +197,14 @@ def test_approximate_join_finds_most_neighbours_with_true_distances(spark, mediu
     np.testing.assert_allclose(common.distance_x, common.distance_y)
 
 
+def test_approximate_search_is_exact_for_rows_with_many_copies(spark):
+    train, rows = awkward_points(7, 900), np.tile(awkward_points(8, 40), (10, 1))
+    careless = replace(MANY_BLOCKS, recall=0.1)
+    imputer = KnnImputer.fit(as_frame(spark, train), NAMES, "id", settings=careless)
+    filled = as_points(imputer.transform(as_frame(spark, rows)))
+    np.testing.assert_allclose(filled, brute_force.imputed(rows, train), rtol=0, atol=1e-9)
+
+
 def test_approximate_fills_are_much_nearer_than_the_mean(spark, medium_dir):
     def fills(search):
         cells = imputation.knn_impute_approx(spark, medium_dir, search).toPandas()
