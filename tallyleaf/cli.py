@@ -14,8 +14,8 @@ from tallyleaf.operators.neighbours import SearchSettings
 from tallyleaf.operators.trees.boosting import BoostingSettings
 from tallyleaf.plans.ingest import CsvSurvey
 from tallyleaf.plans.inputs import Survey
+from tallyleaf.plans.preparation import fitted_csv_types
 from tallyleaf.plans.score_model import ModelSettings, explain_csv_folder, fit_model, score_forms
-from tallyleaf.questionnaire import COLUMN_TYPES
 from tallyleaf.runtime import build_session
 from tallyleaf.sources.csv_files import read_csv
 from tallyleaf.sources.tables import write_table
@@ -56,8 +56,10 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    path = options.forms
-    forms = read_csv(spark, path, COLUMN_TYPES) if options.csv else spark.read.parquet(path)
+    if options.csv:
+        forms = read_csv(spark, options.forms, fitted_csv_types(spark, options.model_dir))
+    else:
+        forms = spark.read.parquet(options.forms)
     score_forms(forms, options.model_dir, options.output_dir)
 
 

@@ -92,10 +92,11 @@ def estimate_importance(
         if n_drawn >= n_rows or (found and all(is_settled(*row) for row in found)):
             break
         n_drawn *= 4
-    found.sort(key=lambda row: (-row.mean, row.position))
+    # Rounding removes the noise of summation order, so equal inputs give equal estimates.
+    ranked = sorted((-round(row.mean, TIE_DECIMALS), row.position) for row in found)
     return small_table(
         df.sparkSession,
-        [(model.features[r.position], n_rows, r.mean, rank) for rank, r in enumerate(found, 1)],
+        [(model.features[at], n_rows, -mean, rank) for rank, (mean, at) in enumerate(ranked, 1)],
         "feature string, n_rows bigint, mean_abs double, rank_no int",
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,6 @@ from tallyleaf.operators.dictionary import DataDictionary
 from tallyleaf.operators.encoding import Codebook
 from tallyleaf.operators.trees.ensemble import TreeEnsemble
 from tallyleaf.questionnaire import BOOKKEEPING, LABEL, MEASURES, ORDINALS, SPLIT, TEST, TRAIN
-from tallyleaf.runtime import run_together
 from tallyleaf.sources.tables import read_table
 
 
@@ -40,8 +39,7 @@ class Survey:
     @cached_property
     def forms(self) -> DataFrame:
         """Both of those, stacked under ``split``."""
-        sides = run_together(self.spark, *[partial(getattr, self, side) for side in (TRAIN, TEST)])
-        return stack_forms(*sides)
+        return stack_forms(self.train, self.test)
 
     @cached_property
     def ruled_forms(self) -> DataFrame:

@@ -94,3 +94,10 @@ def test_writing_replaces_earlier_files(spark, tmp_path):
     write_csv(spark.range(100), path)
     write_csv(spark.range(3), path)
     assert sorted(read_csv(spark, path).collect()) == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_spreadsheets_byte_order_mark_and_line_ends_are_not_data(spark, tmp_path, multi_line):
+    path = tmp_path / "table.csv"
+    path.write_bytes("a,b\r\n1,x\r\n".encode("utf-8-sig"))
+    assert read_csv(spark, str(path), multi_line=multi_line).first().asDict() == {"a": 1, "b": "x"}

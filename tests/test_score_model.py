@@ -152,18 +152,26 @@ def test_matrix_job_writes_features_and_labels_apart(spark, awkward_dir, tmp_pat
 
 
 def test_command_line_reads_plain_spreadsheet_files(spark, small_dir, tmp_path):
-    """Single files without line numbers, with an unknown column and a spreadsheet's header."""
+    """Single files without line numbers, with codes like 8.0, other columns and other headers."""
     for name in CSV_TABLES:
         order = "" if name == "codebook" else "ORDER BY line_no"
-        table = run_sql(f"FROM {name} {order}", small_dir).to_pandas(types_mapper=pd.ArrowDtype)
+        table = run_sql(f"FROM {name} {order}", small_dir).to_pandas()
         table = table.drop(columns="line_no", errors="ignore")
         if name == "variable_rules":
             table.columns = ["Variable Name", "Transformations", "Ideas"]
         if name.startswith("child"):
             table["siblings"] = np.arange(len(table)) % 3
+            table["pri_subsidy"] = "Yes" if name == "child_train" else None
         table.to_csv(tmp_path / f"{name}.csv", index=False)
     cli.main(["explain", str(tmp_path), str(tmp_path / "out"), "--trees", "3"])
-    assert [row["child_id"] for row in result_file(tmp_path / "out")] == template_ids(small_dir)
+    written = {row["child_id"]: row["target"] for row in result_file(tmp_path / "out")}
+    assert list(written) == template_ids(small_dir)
+
+    model_dir, forms = str(tmp_path / "model"), str(tmp_path / "child_test.csv")
+    cli.main(["fit", "--csv", str(tmp_path), model_dir, "--trees", "3"])
+    cli.main(["score", "--csv", model_dir, forms, str(tmp_path)])
+    for row in read_table(spark, str(tmp_path), "scored_forms").collect():
+        assert row.child_id not in written or row.target == float(written[row.child_id])
 
 
 def test_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
