@@ -1,21 +1,15 @@
 """From categories to numbers: ranks from a codebook, and indicators from fitted levels."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyleaf.functions.basics import column, constant_array, distinct_names, quoted
-from tallyleaf.operators.columns import (
-    as_category,
-    has_numeric_levels,
-    require_columns,
-    to_categorical,
-)
-from tallyleaf.operators.reshape import melt
+from tallyleaf.operators.columns import require_columns, to_categorical
+from tallyleaf.operators.levels import LevelTable, level_order, melt_levels
 from tallyleaf.runtime import collect_bounded
 
 MISSING = "missing"
@@ -28,21 +22,6 @@ def fill_category(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return to_categorical(df, names, missing=MISSING)
 
 
-def melt_levels(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """``keep``, ``column_name`` and ``level_text`` for every non-null cell of these columns."""
-    cells = melt(df, {name: as_category(df.schema[name]) for name in names}, keep)
-    return cells.withColumnRenamed("value", "level_text").where(F.isnotnull("level_text"))
-
-
-def level_order(df: DataFrame, names: Sequence[str]) -> list[Column]:
-    """Sort keys for ``melt_levels``: numbers by size and ahead of any text, text by code point."""
-    numeric = F.col("column_name").isin([n for n in names if has_numeric_levels(df.schema[n])])
-    number = F.when(numeric, F.col("level_text"))
-    size = F.coalesce(number.try_cast("double"), F.lit(math.inf))
-    # The bigint separates large codes that are equal as doubles.
-    return [size, F.coalesce(number.try_cast("bigint"), F.lit(0)), F.col("level_text")]
-
-
 @dataclass(frozen=True)
 class Codebook:
     """The rank of every answer of every ordinal column. Nothing is fitted."""
@@ -108,7 +87,7 @@ class OneHotEncoder:
         """Find the levels of all columns in one pass.
 
         More than ``max_levels`` in all is an error that names the widest column: it is most likely
-        an id or free text, and would give a feature per row.
+        an id or free text, and would give a feature per row. ``LevelTable`` has no such limit.
         """
         require_columns(df, names, "the one-hot encoder")
         found = melt_levels(df, names).distinct()
@@ -116,6 +95,17 @@ class OneHotEncoder:
         if len(rows) > max_levels:
             widest, count = found.groupBy("column_name").count().orderBy(F.desc("count")).first()
             raise ValueError(f"over {max_levels:,} levels to encode; {widest} has {count:,}")
+        return cls._from_rows(names, rows)
+
+    @classmethod
+    def from_levels(cls, table: LevelTable) -> "OneHotEncoder":
+        """The encoder for levels that are already fitted."""
+        rows = collect_bounded(table.levels, MAX_LEVELS, "the table of levels")
+        return cls._from_rows(table.names, rows)
+
+    @classmethod
+    def _from_rows(cls, names: Sequence[str], rows: Sequence[Row]) -> "OneHotEncoder":
+        """Each row holds a column's name, sort keys and a level."""
         levels: dict[str, list[str]] = {name: [] for name in names}
         for name, *_, level in sorted(rows):
             levels[name].append(level)

@@ -5,15 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyleaf.functions.numbers import finite_array
 from tallyleaf.operators.dictionary import DataDictionary
-from tallyleaf.operators.encoding import (
-    Codebook,
-    OneHotEncoder,
-    fill_category,
-    level_order,
-    melt_levels,
-)
-from tallyleaf.operators.ordering import number_rows
-from tallyleaf.operators.reshape import melt
+from tallyleaf.operators.encoding import Codebook, OneHotEncoder, fill_category
+from tallyleaf.operators.levels import LevelTable, numbered_levels
 from tallyleaf.plans.inputs import Survey, unstack_forms
 from tallyleaf.questionnaire import (
     KEY,
@@ -49,46 +42,38 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted levels of each categorical column, with their counts in either table."""
-    forms = Survey(spark, data_dir).forms
-    counts = (
-        melt_levels(forms, NOMINALS, [SPLIT])
-        .groupBy("column_name", "level_text")
-        .agg(*[F.count_if(F.col(SPLIT) == side).alias(f"n_{side}") for side in (TRAIN, TEST)])
-    )
-    return number_rows(counts, level_order(forms, NOMINALS), "level_no", "column_name").select(
-        "column_name", F.col("level_no").cast("int"), "level_text", "n_train", "n_test"
-    )
+    counts = [F.count_if(F.col(SPLIT) == side).alias(f"n_{side}") for side in (TRAIN, TEST)]
+    return numbered_levels(Survey(spark, data_dir).forms, NOMINALS, [SPLIT], counts)
+
 
+def one_hot_encode(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_columns: int = 1000
+) -> DataFrame:
+    """Encode both tables' categories with the same indicators, and return those that are 1.
 
-def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``encoded_train`` and ``encoded_test`` with the same indicators; return the 1s."""
+    Writes the ``levels``, and ``encoded_<side>`` with one column per indicator. If those would be
+    too wide, it writes ``sparse_<side>`` instead, with the rows that are returned.
+    """
     forms = fill_category(Survey(spark, data_dir).forms.select(SPLIT, KEY, *NOMINALS), NOMINALS)
-    encoder = OneHotEncoder.fit(forms, NOMINALS)
-    encoded = unstack_forms(encoder.transform(forms), "encoded")
-    write_tables(encoded, output_dir or new_folder(spark, "encoded"))
-    cells = _encoded_cells(forms, encoder, [SPLIT, KEY]).where(F.col("level_index") > 0)
-    number = F.col("level_index").alias("indicator_no")
-    return cells.select(SPLIT, KEY, "column_name", "feature", number)
+    fitted = LevelTable.fit(forms, NOMINALS)
+    ones = (
+        fitted.encode(forms, [SPLIT, KEY])
+        .where(F.isnotnull("feature"))
+        .select(SPLIT, KEY, "column_name", "feature", (F.col("level_no") - 1).alias("indicator_no"))
+    )
+    if fitted.n_levels <= max_columns:
+        tables = unstack_forms(OneHotEncoder.from_levels(fitted).transform(forms), "encoded")
+    else:
+        tables = unstack_forms(ones, "sparse")
+    write_tables({**tables, "levels": fitted.levels}, output_dir or new_folder(spark, "encoded"))
+    return ones
 
 
 def one_hot_train_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode later forms with the training table's levels, marking levels that it never had."""
     survey = Survey(spark, data_dir)
-    encoder = OneHotEncoder.fit(fill_category(survey.train.select(*NOMINALS), NOMINALS), NOMINALS)
+    fitted = LevelTable.fit(fill_category(survey.train.select(*NOMINALS), NOMINALS), NOMINALS)
     updates = fill_category(survey.updates.select(UPDATE_KEY, *NOMINALS).distinct(), NOMINALS)
-    unseen = (F.col("level_index") < 0).alias("unseen")
-    cells = _encoded_cells(updates, encoder, [UPDATE_KEY])
-    return cells.select(UPDATE_KEY, "column_name", "level_text", unseen, "feature")
-
-
-def _encoded_cells(forms: DataFrame, encoder: OneHotEncoder, keys: list[str]) -> DataFrame:
-    """One row per form and column, with the name of the indicator that is 1, if any."""
-    cells = {
-        name: F.struct(
-            F.col(name).alias("level_text"), encoder.level_index(name).alias("level_index")
-        )
-        for name in encoder.levels
-    }
-    feature = F.when(F.col("level_index") > 0, F.concat_ws("_", "column_name", "level_text"))
-    long = melt(forms, cells, keys).select(*keys, "column_name", "value.*")
-    return long.withColumn("feature", feature)
+    return fitted.encode(updates, [UPDATE_KEY]).select(
+        UPDATE_KEY, "column_name", "level_text", F.isnull("level_no").alias("unseen"), "feature"
+    )

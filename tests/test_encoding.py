@@ -1,10 +1,11 @@
 import pytest
 
+from tallyleaf.operators import levels
 from tallyleaf.operators.columns import to_categorical
 from tallyleaf.operators.encoding import Codebook, OneHotEncoder, fill_category
-from tallyleaf.plans import encoding
+from tallyleaf.plans import encoding, encoding_sql
 from tallyleaf.sources.tables import read_table
-from tests.compare import values_of
+from tests.compare import assert_same_rows, run_sql, values_of
 
 
 def one_column(spark, kind, values):
@@ -60,3 +61,11 @@ def test_encoding_job_writes_equal_indicators_for_both_tables(spark, awkward_dir
     train, test = (read_table(spark, str(tmp_path), f"encoded_{s}") for s in ("train", "test"))
     assert train.columns == test.columns
     assert sum(sum(row[1:]) for row in train.union(test).collect()) == set_indicators.count()
+
+
+def test_very_many_levels_are_encoded_by_a_shuffled_join(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(levels, "MAX_BROADCAST_BYTES", 0)
+    ones = encoding.one_hot_encode(spark, awkward_dir, str(tmp_path), max_columns=10)
+    assert_same_rows(ones, run_sql(encoding_sql.SET_INDICATORS, awkward_dir))
+    stored = read_table(spark, str(tmp_path), "sparse_test")
+    assert_same_rows(stored, ones.where("split = 'test'").drop("split"))
