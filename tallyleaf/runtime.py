@@ -38,6 +38,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has chosen one."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``."""
     context = spark.sparkContext

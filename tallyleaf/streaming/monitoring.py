@@ -38,13 +38,9 @@ def start_statistics(
     """
     statistics_table(train.sparkSession, output_dir).start(moments(train, MEASURES))
     is_accepted = F.isnull("reason")
-    digest = F.sha2("record_text", 256)
-    checked = check_records(records).select(
-        F.when(is_accepted, digest).otherwise(F.col("record_id").cast("string")).alias("identity"),
-        F.when(~is_accepted, F.col("record_text")).alias("record_text"),
-        "record_id",
-        *REFUSAL_COLUMNS,
-        *MEASURES,
+    identity = F.when(is_accepted, F.col("digest")).otherwise(F.col("record_id").cast("string"))
+    checked = check_records(records.withColumn("digest", F.sha2("record_text", 256))).select(
+        identity.alias("identity"), "record_id", "record_text", *REFUSAL_COLUMNS, *MEASURES
     )
 
     def update(batch: DataFrame, number: int) -> None:
@@ -106,7 +102,7 @@ def stream_training_statistics(
 ) -> DataFrame:
     """The scaling statistics of the training table together with all usable raw records."""
     survey, folder = Survey(spark, data_dir), output_dir or new_folder(spark, "statistics")
-    records = replay(survey.records, "record_id", folder)
+    records = replay(survey, "survey_records", folder)
     start_statistics(records, survey.train, folder).awaitTermination()
     return statistics_table(spark, folder).read()
 
@@ -117,6 +113,6 @@ def stream_daily_drift(
     """Gaps in the arriving forms and their distance from the training statistics, day by day."""
     survey, folder = Survey(spark, data_dir), output_dir or new_folder(spark, "drift")
     scaler = Scaler.fit_standard(survey.train, MEASURES)
-    updates = replay(survey.updates, RECEIVED_AT, folder)
+    updates = replay(survey, "child_updates", folder)
     start_daily_drift(updates, scaler, folder).awaitTermination()
     return daily_drift_table(spark, folder).read()

@@ -21,6 +21,13 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(cluster_session())
 
 
+def test_a_default_setting_is_temporary_and_yields_to_the_session(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"
+    with runtime.default_setting(spark, chosen, "3"), runtime.default_setting(spark, unset, "3"):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "3")
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+
+
 def test_a_scratch_folder_is_gone_after_use(spark):
     with runtime.scratch_folder(spark, "test") as folder:
         spark.range(1).write.parquet(folder)

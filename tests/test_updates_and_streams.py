@@ -8,7 +8,7 @@ from tallyleaf.plans import updates, updates_sql
 from tallyleaf.plans.ingest import rejected_records
 from tallyleaf.plans.inputs import Survey, compact
 from tallyleaf.sources.batch_table import BatchTable
-from tallyleaf.sources.tables import read_table
+from tallyleaf.sources.tables import read_table, write_table
 from tallyleaf.streaming import forms, forms_sql, monitoring, monitoring_sql
 from tallyleaf.streaming.feed import append_rows, first_deliveries, read_feed
 from tests.compare import assert_same_rows, run_sql
@@ -129,3 +129,10 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
     assert_same_rows(read_table(spark, str(tmp_path), "once"), rows.distinct())
     (state,) = query.lastProgress.stateOperators
     assert state.customMetrics["numDroppedDuplicateRows"] < 300
+
+
+def test_a_feed_of_many_files_is_streamed_in_place_in_any_order(spark, awkward_dir, tmp_path):
+    write_table(Survey(spark, awkward_dir).updates.repartition(5), str(tmp_path), "child_updates")
+    latest = forms.stream_latest_forms(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(latest, run_sql(forms_sql.LATEST_FORMS, awkward_dir))
+    assert not (tmp_path / "out" / "feed").exists()
