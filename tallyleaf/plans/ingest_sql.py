@@ -11,7 +11,7 @@ _TYPED_FIELDS = ", ".join(
     for place, (name, kind) in enumerate(_KINDS.items(), 1)
 )
 _UNMARKED = f"CASE WHEN NOT list_contains({texts(MISSING_MARKS)}, @) THEN @ END"
-_AS_READ_BACK = (
+AS_READ_BACK = (
     f"* REPLACE ({each(finite('@') + ' AS @', MEASURES)}, "
     f"{each(_UNMARKED + ' AS @', (KEY, *DATES, *CATEGORIES, *ORDINALS, *NOTES))})"
 )
@@ -68,6 +68,4 @@ SELECT column_no::INT AS column_no, column_name,
 FROM record_fields GROUP BY 1, 2"""
 
 TEST_FORMS_READ_BACK = f"""
-SELECT child_id, line_no, {PACKED_FORM} FROM (SELECT {_AS_READ_BACK} FROM child_test)"""
-
-TRAIN_FORMS_READ_BACK = f"SELECT {_AS_READ_BACK} FROM child_train"
+SELECT child_id, line_no, {PACKED_FORM} FROM (SELECT {AS_READ_BACK} FROM child_test)"""

@@ -9,7 +9,7 @@ from tallyleaf.operators.statistics import approximate_quantiles
 from tallyleaf.plans.inputs import Survey, unstack_forms
 from tallyleaf.questionnaire import KEY, MEASURES, SPLIT
 from tallyleaf.runtime import new_folder, small_table
-from tallyleaf.sources.tables import write_table, write_tables
+from tallyleaf.sources.tables import read_table, write_table, write_tables
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,14 +19,16 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaler.transform(survey.forms.select(SPLIT, KEY, *MEASURES))
 
 
-def inverse_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the training statistics as ``scales``, and restore standardised test values from it."""
-    survey = Survey(spark, data_dir)
-    fitted = Scaler.fit_standard(survey.train, MEASURES)
-    standardised = fitted.transform(survey.test.select(KEY, *MEASURES))
-    folder = output_dir or new_folder(spark, "scales")
-    stored = Scaler.from_table(write_table(fitted.to_table(spark).coalesce(1), folder, "scales"))
+def fit_scales(train: DataFrame, scales_dir: str) -> Scaler:
+    """Fit the standard scaler for the measures, and write it as the table ``scales``."""
+    scaler = Scaler.fit_standard(train, MEASURES)
+    write_table(scaler.to_table(train.sparkSession).coalesce(1), scales_dir, "scales")
+    return scaler
+
 
+def restore_measures(standardised: DataFrame, scales_dir: str) -> DataFrame:
+    """Each standardised cell back in its original unit, from what ``fit_scales`` wrote alone."""
+    stored = Scaler.from_table(read_table(standardised.sparkSession, scales_dir, "scales"))
     centre, spread = stored.scale_at(F.col("position"))
     restored = stored.inverse_transform(standardised.withColumn("z_values", F.array(*MEASURES)))
     cells = restored.select(

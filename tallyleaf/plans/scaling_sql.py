@@ -16,8 +16,3 @@ scales AS (
         coalesce(nullif(quantile_cont(value, 0.75) - quantile_cont(value, 0.25), 0), 1) AS spread
     FROM measured WHERE split = 'train' GROUP BY ALL
 ) {_SCALED}"""
-
-RESTORED = f"""WITH {FORMS}, {MEASURED}, {SCALES}
-SELECT child_id, feature, centre, spread, (value - centre) / spread AS z_value,
-    z_value * spread + centre AS restored
-FROM measured JOIN scales USING (place, feature) WHERE split = 'test'"""

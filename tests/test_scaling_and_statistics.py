@@ -8,9 +8,11 @@ from hypothesis import strategies as st
 
 from tallyleaf.functions.numbers import finite_array
 from tallyleaf.operators.profiling import correlations, drift, estimate_level_counts
+from tallyleaf.operators.reshape import melt_numbers, name_positions
 from tallyleaf.operators.scaling import Scaler
 from tallyleaf.operators.statistics import merge_moments, moments, quantiles
 from tallyleaf.plans import quality, scaling
+from tallyleaf.plans.inputs import Survey
 from tallyleaf.sources.tables import read_table
 from tests.compare import assert_same_rows, values_of
 
@@ -73,6 +75,14 @@ def test_profiles_are_null_where_they_are_undefined(train):
     assert max(found).spearman == pytest.approx(1.0)
 
 
+def test_measures_are_restored_from_the_written_scales(spark, awkward_dir, tmp_path):
+    survey = Survey(spark, awkward_dir)
+    scaler = scaling.fit_scales(survey.train, str(tmp_path))
+    restored = scaling.restore_measures(scaler.transform(survey.test), str(tmp_path))
+    entered = name_positions(melt_numbers(survey.test, scaler.names, ["child_id"]), scaler.names)
+    assert_same_rows(restored.selectExpr("child_id", "feature", "restored AS value"), entered)
+
+
 def test_sketched_quartiles_are_within_their_rank_error(spark, medium_dir, tmp_path):
     train = pq.read_table(f"{medium_dir}/child_train.parquet")
     rows = scaling.robust_scale_approx(spark, medium_dir, str(tmp_path)).collect()
