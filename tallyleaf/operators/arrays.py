@@ -1,5 +1,7 @@
 """Moving batches of equal-length arrays between Arrow and NumPy, inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -11,6 +13,11 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
 
 
+def steps(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """An array in consecutive parts of at most ``size`` rows."""
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
 def to_lists(matrix: np.ndarray, keep: np.ndarray | None = None) -> pa.Array:
     """The rows of a matrix as an array column, optionally only the entries marked in ``keep``."""
     if keep is None:

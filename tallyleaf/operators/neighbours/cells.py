@@ -1,27 +1,59 @@
-"""Cutting the space of rows into cells, so that a query is shuffled only to cells that matter.
+"""Cutting the space of rows into cells, so that a query is compared only with cells that matter.
 
-Every cut has three sides: at most the median, above it, and missing. A cell therefore tells which
+Every cut has three sides: at most a threshold, above it, and missing. A cell therefore tells which
 columns its rows must have or lack, which gives a true lower bound on the distance to any of them.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 HOME = -1.0
 
 
+class Bounds(NamedTuple):
+    """By region and column: the range that all its rows lie in, and whether all lack the column.
+
+    A column that only some of the rows have has an infinite range.
+    """
+
+    low: np.ndarray
+    high: np.ndarray
+    absent: np.ndarray
+
+    @classmethod
+    def around(cls, rows: np.ndarray, starts: np.ndarray) -> "Bounds":
+        """The tightest bounds of the runs of rows that begin at ``starts``."""
+        low, high = np.minimum.reduceat(rows, starts), np.maximum.reduceat(rows, starts)
+        absent = np.logical_and.reduceat(np.isnan(rows), starts)
+        return cls(np.fmax(low, -np.inf), np.fmin(high, np.inf), absent)
+
+    def floors(self, queries: np.ndarray) -> np.ndarray:
+        """By region and query, a squared distance that no row of the region can fall below.
+
+        It is NaN for a region that shares no column with the query.
+        """
+        total = np.zeros((len(self.low), len(queries)))
+        for low, high, values in zip(self.low.T, self.high.T, queries.T.copy(), strict=True):
+            bounded = np.flatnonzero(np.isfinite(low) | np.isfinite(high))
+            gaps = np.clip(values, low[bounded, None], high[bounded, None])
+            gaps -= values
+            gaps[:, np.isnan(values)] = 0.0
+            total[bounded] += np.square(gaps, out=gaps)
+        shared = (~self.absent).astype(np.float64) @ ~np.isnan(queries.T)
+        return total * queries.shape[1] / np.where(shared, shared, np.nan)
+
+
 @dataclass(frozen=True)
 class CellTree:
-    """Arrays by node, which route a row to its cell, and by cell, which give its bounds."""
+    """Arrays by node, which route a row to its cell, and by cell, which describe it."""
 
     column: np.ndarray
     threshold: np.ndarray
     first_child: np.ndarray
     cell: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    absent: np.ndarray
+    bounds: Bounds
     sample_share: np.ndarray
 
     @classmethod
@@ -50,11 +82,11 @@ class CellTree:
                 (rows[values > threshold], np.where(here, threshold, low), high, absent),
                 (rows[np.isnan(values)], low, high, absent | here),
             ]
-        arrays = [*zip(*nodes, strict=True), *zip(*cells, strict=True)]
-        return cls(*map(np.array, arrays))
+        *bounds, shares = map(np.array, zip(*cells, strict=True))
+        return cls(*map(np.array, zip(*nodes, strict=True)), Bounds(*bounds), shares)
 
     def __len__(self) -> int:
-        return len(self.low)
+        return len(self.sample_share)
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """The cell that each row lies in."""
@@ -67,40 +99,27 @@ class CellTree:
         return self.cell[node]
 
     def floors(self, queries: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
-        """By query and cell, a squared distance that no row of the cell can fall below.
+        """``Bounds.floors`` by query and cell, also NaN for a cell that lacks all that is wanted.
 
-        It is NaN for a cell that shares no column with the query or lacks all that it wants. Of the
-        cells that touch the query, the one with most on offer is marked ``HOME`` instead of 0.
+        Of the cells that touch a query, the one with most on offer is marked ``HOME`` instead of 0.
         """
-        may_have = (~self.absent).T.astype(np.float64)
-        shared = ~np.isnan(queries) @ may_have
-        on_offer = np.ones_like(shared) if wanted is None else wanted @ may_have
-        floors = self._gaps(queries) * queries.shape[1] / np.maximum(shared, 1)
-        floors[(shared == 0) | (on_offer == 0)] = np.nan
+        floors = self.bounds.floors(queries).T
+        may_have = (~self.bounds.absent).T.astype(np.float64)
+        on_offer = np.ones_like(floors) if wanted is None else wanted @ may_have
+        floors[on_offer == 0] = np.nan
         touched = np.flatnonzero((floors == 0).any(axis=1))
         merit = np.where(floors == 0, on_offer + self.sample_share, 0.0)
         floors[touched, merit[touched].argmax(axis=1)] = HOME
         return floors
 
-    def _gaps(self, queries: np.ndarray) -> np.ndarray:
-        """The summed squares by which each query lies outside each cell's bounds."""
-        total = np.zeros((len(queries), len(self)))
-        for column in np.unique(self.column[self.cell < 0]):
-            values = queries[:, column, None]
-            outside = np.maximum(self.low[:, column] - values, values - self.high[:, column])
-            total += np.square(np.fmax(outside, 0.0))
-        return total
-
 
 def _best_cut(rows: np.ndarray) -> tuple[int, float] | None:
-    """The column with the most spread, strongly preferring those that few rows lack."""
-    best, best_score = None, 0.0
-    for column, values in enumerate(rows.T):
-        values = np.sort(values[~np.isnan(values)])
-        if not len(values) or values[0] == values[-1]:
-            continue
-        median = min(values[(len(values) - 1) // 2], values[values < values[-1]][-1])
-        score = np.abs(values - median).mean() * (len(values) / len(rows)) ** 4
-        if score > best_score:
-            best, best_score = (column, float(median)), score
-    return best
+    """The median of the column with the most spread, strongly preferring one that few rows lack."""
+    ordered, columns = np.sort(rows, axis=0), np.arange(rows.shape[1])
+    counts = np.count_nonzero(~np.isnan(rows), axis=0)
+    below_highest = np.count_nonzero(ordered < ordered[counts - 1, columns], axis=0)
+    medians = ordered[np.minimum((counts - 1) // 2, below_highest - 1), columns]
+    spread = np.nansum(np.abs(ordered - medians), axis=0)
+    scores = np.where(below_highest > 0, spread * (counts / len(rows)) ** 5, 0.0)
+    best = int(scores.argmax())
+    return (best, float(medians[best])) if scores[best] > 0 else None

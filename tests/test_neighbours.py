@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyleaf.operators.imputation import KnnImputer, MixedImputer
-from tallyleaf.operators.neighbours import SearchSettings, blocks, knn_join
+from tallyleaf.operators.neighbours import SearchSettings, blocks, index, knn_join
+from tallyleaf.operators.neighbours.boxes import Rows
 from tallyleaf.operators.neighbours.cells import CellTree
-from tallyleaf.operators.neighbours.kernel import Matches, Rows, nearest_in_block
+from tallyleaf.operators.neighbours.kernel import Matches, nearest_in_block
 from tallyleaf.plans import imputation
 from tallyleaf.questionnaire import MEASURES
 from tallyleaf.sources.tables import read_table
@@ -100,6 +101,17 @@ def test_a_hot_group_is_divided_without_losing_donors(spark, search):
     np.testing.assert_allclose(as_points(imputer.transform(df)), expected, rtol=0, atol=1e-9)
 
 
+@pytest.mark.parametrize("many_cells", [1, 10**6], ids=["three passes", "two passes"])
+def test_the_number_of_passes_changes_no_fill(spark, monkeypatch, many_cells):
+    monkeypatch.setattr(index, "_MANY_CELLS", many_cells)
+    train = awkward_points(9, 200)
+    df = as_frame(spark, train)
+    imputer = KnnImputer.fit(df, NAMES, "id", settings=MANY_BLOCKS)
+    assert imputer.index.layout.tree is not None
+    expected = brute_force.imputed(train, train)
+    np.testing.assert_allclose(as_points(imputer.transform(df)), expected, rtol=0, atol=1e-9)
+
+
 def test_many_large_groups_are_sharded_without_losing_donors(spark):
     train = awkward_points(6, 780)
     df = as_frame(spark, train, site=np.arange(780) % 13)
@@ -124,8 +136,8 @@ def test_no_group_outgrows_its_block(spark):
 
 
 def test_copies_are_kept_only_as_often_as_they_can_be_chosen(spark):
-    index = KnnImputer.fit(as_frame(spark, np.ones((1000, 5))), NAMES, "id").index
-    assert sorted(row.donor_id for row in index.donors.collect()) == [0, 1, 2, 3, 4]
+    donors = KnnImputer.fit(as_frame(spark, np.ones((1000, 5))), NAMES, "id").index.donors
+    assert sorted(row.donor_id for row in donors.collect()) == [0, 1, 2, 3, 4]
 
 
 def test_complete_and_empty_tables_pass_through(spark):
@@ -173,6 +185,44 @@ def test_screening_in_single_precision_loses_no_neighbour(seed, shift, k):
         assert list(found.donor[(found.query == query) & (found.slot == slot)]) == list(expected)
 
 
+def search_block(queries, query_groups, donors, donor_groups, k, effort=1.0) -> Matches:
+    asking = Rows(queries, np.isnan(queries), query_groups)
+    giving = Rows(donors, ~np.isnan(donors), donor_groups)
+    parts = nearest_in_block(asking, np.full(len(queries), np.inf), giving, k, effort)
+    return Matches(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(seed=st.integers(0, 10**6), decimals=st.integers(0, 3))
+def test_skipping_boxes_loses_no_neighbour_in_groups_of_any_size(seed, decimals):
+    donors = awkward_points(seed, 9000).round(decimals)
+    groups = np.sort(np.random.default_rng(seed).zipf(1.7, len(donors)) * 37 % 101)
+    queries, query_groups = donors[1::40], groups[1::40]
+    found = search_block(queries, query_groups, donors, groups, 5)
+    distances = pair_distances(queries, donors).round(9)
+    distances[query_groups[:, None] != groups] = np.nan
+    for query, slot in np.argwhere(np.isnan(queries)):
+        eligible = np.flatnonzero(~np.isnan(distances[query] + donors[:, slot]))
+        expected = eligible[np.argsort(distances[query, eligible], kind="stable")][:5]
+        assert list(found.donor[(found.query == query) & (found.slot == slot)]) == list(expected)
+    assert (found.floor <= found.sq_distance + 1e-9).all()
+
+
+def test_the_least_effort_misses_neighbours_but_leaves_no_ranking_short():
+    donors, queries = awkward_points(10, 20_000), awkward_points(11, 600)
+    exact, hasty = (
+        search_block(queries, np.zeros(600), donors, np.zeros(20_000), 5, effort)
+        for effort in (1.0, 1e-9)
+    )
+    assert sorted(zip(*exact[:3], strict=True)) == sorted(zip(*hasty[:3], strict=True))
+    assert hasty.sq_distance.sum() > exact.sq_distance.sum()
+
+
+def test_recall_must_be_a_share():
+    with pytest.raises(ValueError, match="not 90"):
+        SearchSettings(recall=90)
+
+
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)
 @given(seed=st.integers(0, 10**6))
 def test_no_row_of_a_cell_is_nearer_than_its_floor(seed):
