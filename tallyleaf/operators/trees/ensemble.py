@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyleaf.functions.numbers import number_array
 from tallyleaf.operators.arrays import to_lists, to_matrix
 from tallyleaf.operators.columns import MissingColumnError, require_columns
+from tallyleaf.operators.trees.shapley import ShapleyTables
 from tallyleaf.operators.trees.tree import Node, Tree
 from tallyleaf.runtime import collect_bounded, small_table
 
@@ -22,6 +24,9 @@ NODE_SCHEMA = (
 # The model travels to every task. This bound, about 8,000 full trees of depth 6, is some 40 MB.
 MAX_NODES = 1_000_000
 
+# A task keeps the Shapley tables of this many nodes, some 30 MB, and makes the others per batch.
+_TABULATED_NODES = 8_000
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -95,15 +100,18 @@ class TreeEnsemble:
 
     def explain(self, df: DataFrame, inputs: Column | None = None) -> DataFrame:
         """Add ``prediction`` and ``contributions``, an array with each feature's Shapley value."""
+        trees = list(self.trees.values())
+        n_kept = sum(n <= _TABULATED_NODES for n in accumulate(len(tree.nodes) for tree in trees))
 
         @F.arrow_udf("prediction double, contributions array<double>")
-        def explain(batch: pa.Array) -> pa.Array:
-            columns = self._columns(batch)
-            totals = np.zeros_like(columns)
-            for tree in self.trees.values():
-                tree.add_contributions(columns, totals)
-            parts = [pa.array(self._predict(columns)), to_lists(totals.T)]
-            return pa.StructArray.from_arrays(parts, ["prediction", "contributions"])
+        def explain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            kept = [*map(ShapleyTables, trees[:n_kept])]
+            for columns in map(self._columns, batches):
+                totals = np.zeros_like(columns)
+                for tables in chain(kept, map(ShapleyTables, trees[n_kept:])):
+                    tables.add_contributions(columns, totals)
+                parts = [pa.array(self._predict(columns)), to_lists(totals.T)]
+                yield pa.StructArray.from_arrays(parts, ["prediction", "contributions"])
 
         inputs = self.inputs(df) if inputs is None else inputs
         explained = df.withColumn("_explained", explain(inputs))

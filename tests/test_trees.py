@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyleaf.operators.attribution import estimate_importance, importance, top_feature_columns
 from tallyleaf.operators.clustering import cluster_rows
 from tallyleaf.operators.columns import MissingColumnError
+from tallyleaf.operators.trees import ensemble
 from tallyleaf.operators.trees.ensemble import TreeEnsemble
 from tallyleaf.operators.trees.tree import Node, Tree
 from tallyleaf.plans import insights
@@ -81,6 +82,16 @@ def test_contributions_equal_shapley_values_by_enumeration(spark):
         assert all(np.abs(row.contributions) <= model.contribution_limits())
 
 
+def test_contributions_do_not_depend_on_batches_or_kept_tables(spark, session_conf, monkeypatch):
+    chance = random.Random(4)
+    model = TreeEnsemble(tuple("abc"), {}).extended([random_tree(chance, 3) for _ in range(9)])
+    df = spark.range(60, numPartitions=1).selectExpr("id", "id % 3 a", "id % 4 - 2 b", "id % 5 c")
+    at_once = model.explain(df).collect()
+    session_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr(ensemble, "_TABULATED_NODES", 100)
+    assert model.explain(df).collect() == at_once
+
+
 def test_a_stored_model_comes_back_equal(spark, tmp_path):
     write_ensemble(spark, MODEL, str(tmp_path))
     assert read_ensemble(spark, str(tmp_path)) == MODEL
