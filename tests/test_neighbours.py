@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyleaf.operators.imputation import KnnImputer, MixedImputer
-from tallyleaf.operators.neighbours import SearchSettings, blocks, index, knn_join
+from tallyleaf.operators.neighbours import SearchSettings, blocks, index, kernel, knn_join
 from tallyleaf.operators.neighbours.boxes import Rows
 from tallyleaf.operators.neighbours.cells import CellTree
+from tallyleaf.operators.neighbours.distances import sq_distances
 from tallyleaf.operators.neighbours.kernel import Matches, nearest_in_block
 from tallyleaf.plans import imputation
 from tallyleaf.questionnaire import MEASURES
@@ -218,6 +219,22 @@ def test_the_least_effort_misses_neighbours_but_leaves_no_ranking_short():
     assert hasty.sq_distance.sum() > exact.sq_distance.sum()
 
 
+def test_copies_with_different_gaps_are_not_all_measured_against_each_other(monkeypatch):
+    random, measured = np.random.default_rng(12), []
+    rows = np.where(random.random((8000, 24)) < 0.2, np.nan, random.normal(size=24))
+
+    def counting(left, right):
+        measured.append(len(left))
+        return sq_distances(left, right)
+
+    monkeypatch.setattr(kernel, "sq_distances", counting)
+    found = search_block(rows[:1000], np.zeros(1000), rows, np.zeros(8000), 5)
+    first_donors = np.array([np.flatnonzero(~np.isnan(values))[:5] for values in rows.T])
+    assert len(found.donor) == 5 * np.isnan(rows[:1000]).sum()
+    assert np.array_equal(found.donor, first_donors[found.slot, found.rank - 1])
+    assert sum(measured) < 1000 * 8000 / 10
+
+
 def test_recall_must_be_a_share():
     with pytest.raises(ValueError, match="not 90"):
         SearchSettings(recall=90)
