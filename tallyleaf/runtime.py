@@ -1,5 +1,6 @@
 """Session settings, shared scratch space and small helpers for running Spark jobs."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -29,6 +30,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Some 100 MB for rows of a hundred features.
+ROWS_PER_PARTITION = 125_000
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run in any other session."""
@@ -94,12 +98,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_by_key(df: DataFrame, key: str) -> DataFrame:
-    """``checkpoint`` with the rows laid out by their unique key, in one partition per core.
+    """``checkpoint`` with the rows laid out by their unique key, in partitions of bounded size.
 
     MLlib draws its samples by partition. This makes what it learns independent of how the input
     happened to be split into files and tasks.
     """
-    return checkpoint(df.repartition(parallelism(df.sparkSession), key).sortWithinPartitions(key))
+    cores = parallelism(df.sparkSession)
+    per_core = max(math.ceil(df.count() / ROWS_PER_PARTITION / cores), 1)
+    return checkpoint(df.repartition(cores * per_core, key).sortWithinPartitions(key))
 
 
 def parallelism(spark: SparkSession) -> int:

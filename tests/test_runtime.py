@@ -49,6 +49,14 @@ def test_only_scans_of_few_files_are_spread(spark, small_dir, tmp_path):
     assert runtime.spread(many_files) is many_files
 
 
+def test_stored_examples_get_more_partitions_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_PARTITION", 100)
+    cores = runtime.parallelism(spark)
+    for n_rows, n_partitions in ((10, cores), (250 * cores, 3 * cores)):
+        stored = runtime.checkpoint_by_key(spark.range(n_rows), "id")
+        assert (stored.count(), stored.rdd.getNumPartitions()) == (n_rows, n_partitions)
+
+
 def test_a_finished_search_needs_nothing_that_executors_hold(spark, small_dir):
     result = imputation.knn_impute(spark, small_dir)
     for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
