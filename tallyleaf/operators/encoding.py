@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyleaf.functions.basics import column, constant_array, distinct_names, quoted
 from tallyleaf.operators.columns import require_columns, to_categorical
+from tallyleaf.operators.combine import first_rows
 from tallyleaf.operators.levels import LevelTable, level_order, melt_levels
 from tallyleaf.runtime import collect_bounded
 
@@ -17,6 +18,10 @@ MAX_CODEBOOK_ROWS = 100_000
 MAX_LEVELS = 50_000
 
 
+class TooManyLevelsError(ValueError):
+    """Columns have more levels than can each be given a place in every row."""
+
+
 def fill_category(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Make columns categorical, with the level ``missing`` for null. Empty text stays."""
     return to_categorical(df, names, missing=MISSING)
@@ -71,6 +76,13 @@ class Indicator(NamedTuple):
         return f"{self.source}_{self.level}"
 
 
+class CommonLevels(NamedTuple):
+    """Each column's ``leading`` levels, and of the others those with at least ``min_rows`` rows."""
+
+    min_rows: int
+    leading: int = 1
+
+
 @dataclass(frozen=True)
 class OneHotEncoder:
     """The sorted levels of each categorical column. All but the first get an indicator.
@@ -82,19 +94,28 @@ class OneHotEncoder:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, names: Sequence[str], max_levels: int = MAX_LEVELS
+        cls,
+        df: DataFrame,
+        names: Sequence[str],
+        max_levels: int = MAX_LEVELS,
+        only: CommonLevels | None = None,
     ) -> "OneHotEncoder":
-        """Find the levels of all columns in one pass.
+        """Find the levels of all columns in one pass, optionally ``only`` the common ones.
 
         More than ``max_levels`` in all is an error that names the widest column: it is most likely
         an id or free text, and would give a feature per row. ``LevelTable`` has no such limit.
         """
         require_columns(df, names, "the one-hot encoder")
-        found = melt_levels(df, names).distinct()
-        rows = found.select("column_name", *level_order(df, names)).limit(max_levels + 1).collect()
+        order = level_order(df, names)
+        found = melt_levels(df, names).groupBy("column_name", "level_text").count()
+        if only:
+            is_common = F.col("count") >= only.min_rows
+            leading = first_rows(found, ["column_name"], order, only.leading).drop("rank_no")
+            found = found.where(is_common).union(leading.where(~is_common))
+        rows = found.select("column_name", *order).limit(max_levels + 1).collect()
         if len(rows) > max_levels:
-            widest, count = found.groupBy("column_name").count().orderBy(F.desc("count")).first()
-            raise ValueError(f"over {max_levels:,} levels to encode; {widest} has {count:,}")
+            widest, n = found.groupBy("column_name").count().orderBy(F.desc("count")).first()
+            raise TooManyLevelsError(f"over {max_levels:,} levels to encode; {widest} has {n:,}")
         return cls._from_rows(names, rows)
 
     @classmethod

@@ -11,10 +11,11 @@ from tallyleaf import cli
 from tallyleaf.operators.columns import MissingColumnError
 from tallyleaf.operators.neighbours import SearchSettings
 from tallyleaf.operators.trees.boosting import BoostingSettings
-from tallyleaf.plans import preparation, score_model, stored_model
+from tallyleaf.plans import preparation, preparation_sql, score_model, stored_model
 from tallyleaf.plans.ingest import CSV_TABLES
 from tallyleaf.plans.inputs import Survey
 from tallyleaf.plans.preparation import FormPreparation
+from tallyleaf.plans.results import explained_rows
 from tallyleaf.plans.score_model import ModelSettings
 from tallyleaf.sources.tables import read_table
 from tests.compare import assert_same_rows, rms, run_sql
@@ -36,6 +37,16 @@ def template_ids(folder: str) -> list[str]:
     return run_sql("SELECT child_id FROM result_template ORDER BY line_no", folder)[0].to_pylist()
 
 
+@pytest.fixture(scope="module")
+def many_levels_dir(awkward_dir, tmp_path_factory) -> str:
+    """Tables whose dictionary leaves a date and a note as text, with a level for most children."""
+
+    def forget(rules):
+        return [rule for rule in rules if rule["variable_name"] not in ("child_dob", "child_notes")]
+
+    return copy_tables(awkward_dir, tmp_path_factory.mktemp("levels"), variable_rules=forget)
+
+
 def test_whole_job_fills_the_template(spark, medium_dir, tmp_path):
     found = score_model.explained_predictions(spark, medium_dir, str(tmp_path)).toPandas()
     written = result_file(tmp_path)
@@ -151,6 +162,29 @@ def test_matrix_job_writes_features_and_labels_apart(spark, awkward_dir, tmp_pat
     assert not {"child_id", "line_no", "target", "child_date"} & set(layout.source_column)
 
 
+def test_a_matrix_with_many_levels_keeps_its_indicators_sparse(spark, many_levels_dir, tmp_path):
+    cells = preparation.feature_matrix(spark, many_levels_dir, str(tmp_path), max_dense_levels=200)
+    assert_same_rows(cells, run_sql(preparation_sql.FEATURE_MATRIX, many_levels_dir))
+    layout = read_table(spark, str(tmp_path), "feature_layout")
+    assert_same_rows(layout, run_sql(preparation_sql.FEATURE_LAYOUT, many_levels_dir))
+    width = len(read_table(spark, str(tmp_path), "matrix_test").first().features)
+    assert width == layout.where("kind != 'indicator'").count()
+
+
+def test_leaving_out_rare_levels_changes_no_result(spark, many_levels_dir, monkeypatch):
+    def learn_and_explain():
+        survey = Survey(spark, many_levels_dir)
+        model, examples = score_model.learn(survey, survey.forms, FEW_TREES)
+        rows = explained_rows(examples, model.trees, ["split", "child_id"], F.col("features"))
+        return len(model.trees.features), rows
+
+    n_usable, narrow = learn_and_explain()
+    monkeypatch.setattr(score_model, "CommonLevels", lambda **_: None)
+    n_features, wide = learn_and_explain()
+    assert n_usable < n_features - 150
+    assert_same_rows(narrow, wide)
+
+
 def test_command_line_reads_plain_spreadsheet_files(spark, small_dir, tmp_path):
     """Single files without line numbers, with codes like 8.0, other columns and other headers."""
     for name in CSV_TABLES:
