@@ -1,11 +1,12 @@
 """Cleaning, matching and scoring of text answers. Matching is always exact."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyleaf.functions.basics import quoted
 from tallyleaf.functions.numbers import finite, row_total
 
 # The characters with the Unicode White_Space property.
@@ -23,6 +24,11 @@ _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
+def text_array(names: Iterable[str]) -> Column:
+    """The named columns as one ``array<string>``."""
+    return F.array(*map(quoted, names)).cast("array<string>")
+
+
 def extract_between(text: Column, opening: str = BOLD_OPEN, closing: str = BOLD_CLOSE) -> Column:
     """The text from the first opening tag to the closing tag; null without an opening tag.
 
@@ -78,7 +84,7 @@ def parse_decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
-def or_fail(parsed: Column, text: Column, complaint: str) -> Column:
+def or_fail(parsed: Column, text: Column, complaint: Column | str) -> Column:
     """``parsed``, failing the job with ``complaint`` and the text where parsing made it null."""
-    error = F.raise_error(F.concat(F.lit(f"{complaint}: "), text))
+    error = F.raise_error(F.concat(F.lit(complaint), F.lit(": "), text))
     return F.coalesce(parsed, F.when(text.isNotNull(), error))

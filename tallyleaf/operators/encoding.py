@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyleaf.functions.basics import column, constant_array, distinct_names, quoted
+from tallyleaf.functions.text import text_array
 from tallyleaf.operators.columns import require_columns, to_categorical
 from tallyleaf.operators.combine import first_rows
 from tallyleaf.operators.levels import LevelTable, level_order, melt_levels
@@ -50,7 +51,7 @@ class Codebook:
         """
         scales = constant_array([self.scales.get(name, {}) for name in names], "map<string,int>")
         if answers is None:
-            answers = F.array(*map(quoted, names)).cast("array<string>")
+            answers = text_array(names)
         return F.zip_with(
             scales,
             answers,
@@ -137,19 +138,14 @@ class OneHotEncoder:
         """All indicators, by column and then by level."""
         return [Indicator(n, level) for n, levels in self.levels.items() for level in levels[1:]]
 
-    def level_index(self, name: str) -> Column:
-        """The place of a text column's value among its levels, from 0; -1 if it is unseen."""
-        levels = constant_array(self.levels[name], "string")
-        return F.array_position(levels, column(name)).cast("int") - 1
-
     def indicator_array(self) -> Column:
         """All indicators of a row of text columns as one ``array<double>``, however many."""
 
-        def block(name: str) -> Column:
-            levels = constant_array(self.levels[name][1:], "string")
-            return F.transform(levels, lambda level: level.eqNullSafe(column(name)).cast("double"))
+        def block(levels: Column, value: Column) -> Column:
+            return F.transform(levels, lambda level: level.eqNullSafe(value).cast("double"))
 
-        return F.concat(F.array().cast("array<double>"), *map(block, self.levels))
+        indicated = constant_array([levels[1:] for levels in self.levels.values()], "array<string>")
+        return F.flatten(F.zip_with(indicated, text_array(self.levels), block))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the categorical columns by 0/1 columns ``<column>_<level>``, placed last.
