@@ -140,12 +140,11 @@ class OneHotEncoder:
 
     def indicator_array(self) -> Column:
         """All indicators of a row of text columns as one ``array<double>``, however many."""
-
-        def block(levels: Column, value: Column) -> Column:
-            return F.transform(levels, lambda level: level.eqNullSafe(value).cast("double"))
-
-        indicated = constant_array([levels[1:] for levels in self.levels.values()], "array<string>")
-        return F.flatten(F.zip_with(indicated, text_array(self.levels), block))
+        # Two flat loops: Spark can fail to plan a Python function whose input nests one in another.
+        widths = constant_array([len(levels[1:]) for levels in self.levels.values()], "int")
+        given = F.flatten(F.zip_with(text_array(self.levels), widths, F.array_repeat))
+        indicated = constant_array([indicator.level for indicator in self.indicators], "string")
+        return F.zip_with(given, indicated, lambda a, b: a.eqNullSafe(b).cast("double"))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the categorical columns by 0/1 columns ``<column>_<level>``, placed last.
