@@ -1,8 +1,8 @@
 """Exact Shapley values of a tree's features, tabulated so that a row costs only a few look-ups.
 
 In the game, features in the coalition follow the row and other splits average their branches by
-cover (Lundberg, Erion and Lee 2018). The part of a few adjacent leaves depends on a row only through
-its turns at a few splits, so it is worked out once for every set of turns (after Yang 2021).
+cover (Lundberg, Erion and Lee 2018). The part of a few adjacent leaves depends on a row only
+through its turns at a few splits, so it is worked out once for each set of turns (after Yang 2021).
 """
 
 import math

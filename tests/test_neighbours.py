@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyleaf.operators.imputation import KnnImputer, MixedImputer
 from tallyleaf.operators.neighbours import SearchSettings, blocks, index, kernel, knn_join
 from tallyleaf.operators.neighbours.boxes import Rows
-from tallyleaf.operators.neighbours.cells import CellTree
+from tallyleaf.operators.neighbours.cells import HOME, CellTree
 from tallyleaf.operators.neighbours.distances import sq_distances
 from tallyleaf.operators.neighbours.kernel import Matches, nearest_in_block
 from tallyleaf.plans import imputation
@@ -90,7 +90,11 @@ def test_join_equals_brute_force_and_skips_the_row_itself(spark, search):
     assert sorted(pairs.select("id", "rank_no", "donor_id", "distance").collect()) == expected
 
 
-@pytest.mark.parametrize("search", [ONE_BLOCK, MANY_BLOCKS], ids=["one block", "many blocks"])
+@pytest.mark.parametrize(
+    "search",
+    [ONE_BLOCK, SearchSettings(block_rows=400), MANY_BLOCKS],
+    ids=["one block", "a block of its own", "many blocks"],
+)
 def test_a_hot_group_is_divided_without_losing_donors(spark, search):
     train = awkward_points(4, 600)
     sites = [None if at % 11 == 0 else "hot" if at % 2 else f"site {at % 40}" for at in range(600)]
@@ -102,9 +106,9 @@ def test_a_hot_group_is_divided_without_losing_donors(spark, search):
     np.testing.assert_allclose(as_points(imputer.transform(df)), expected, rtol=0, atol=1e-9)
 
 
-@pytest.mark.parametrize("many_cells", [1, 10**6], ids=["three passes", "two passes"])
-def test_the_number_of_passes_changes_no_fill(spark, monkeypatch, many_cells):
-    monkeypatch.setattr(index, "_MANY_CELLS", many_cells)
+@pytest.mark.parametrize("floors", [(), (HOME,), (HOME, 0.0)], ids=["one", "two", "three"])
+def test_the_number_of_passes_changes_no_fill(spark, monkeypatch, floors):
+    monkeypatch.setattr(index, "_EARLY_PASSES", [(floor, 0) for floor in floors])
     train = awkward_points(9, 200)
     df = as_frame(spark, train)
     imputer = KnnImputer.fit(df, NAMES, "id", settings=MANY_BLOCKS)
