@@ -1,0 +1,77 @@
+"""Columns of numbers packed into binary values, for shuffles that carry one entry per token.
+
+A Spark row of three numbers takes some 36 bytes. Sorted and packed, the same entry takes about 4.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from tallyleaf.llm.common.arrays import runs
+
+MAIL = "address long, sender long, parcel binary"
+
+_HEADER = np.dtype([("width", "<u1"), ("is_sorted", "?"), ("length", "<u4")])
+
+
+def pack(columns: Sequence[np.ndarray]) -> bytes:
+    """Equally long integer columns as one value. It is smallest if the first column is sorted.
+
+    The bytes of equal significance are stored together, leaving out those that are always zero.
+    """
+    matrix = np.array(columns, "<i8", order="C")
+    is_sorted = bool(np.all(matrix[0, 1:] >= matrix[0, :-1]))
+    if is_sorted:
+        matrix[0] = np.diff(matrix[0], prepend=0)
+    used = [(int(row.max(initial=0)).bit_length() + 7) // 8 for row in matrix.view("<u8")]
+    as_bytes = matrix.view(np.uint8).reshape(*matrix.shape, 8)
+    planes = b"".join(column[:, :n].T.tobytes() for column, n in zip(as_bytes, used, strict=True))
+    header = np.array((len(matrix), is_sorted, matrix.shape[1]), _HEADER)
+    return header.tobytes() + bytes(used) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(parcel: bytes) -> np.ndarray:
+    """The columns that ``pack`` was given, as the rows of an ``int64`` matrix."""
+    width, is_sorted, length = np.frombuffer(parcel, _HEADER, 1).item()
+    used = parcel[_HEADER.itemsize : _HEADER.itemsize + width]
+    content = pa.decompress(parcel[_HEADER.itemsize + width :], sum(used) * length, "zstd")
+    planes = iter(np.frombuffer(content, np.uint8).reshape(sum(used), length))
+    as_bytes = np.zeros((width, length, 8), np.uint8)
+    for column, n in zip(as_bytes, used, strict=True):
+        for byte in range(n):
+            column[:, byte] = next(planes)
+    matrix = as_bytes.view("<i8").reshape(width, length)
+    if is_sorted:
+        np.cumsum(matrix[0], out=matrix[0])
+    return matrix
+
+
+def unpack_all(parcels: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    """``unpack`` for each value of an Arrow column."""
+    return [unpack(parcel.as_py()) for parcel in parcels]
+
+
+def address_order(address: np.ndarray) -> np.ndarray:
+    """The rows in the order in which ``pack_by`` packs them."""
+    return np.argsort(address.astype(np.min_scalar_type(address.max(initial=0))), kind="stable")
+
+
+def pack_by(address: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[tuple[int, bytes]]:
+    """Each address with a parcel of the rows that go there, in their present order."""
+    order = address_order(address)
+    for start, length in zip(*runs(address[order]), strict=True):
+        rows = order[start : start + length]
+        yield int(address[rows[0]]), pack([values[rows] for values in columns])
+
+
+def mail(sender: int, parcels: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
+    """Addressed parcels as rows of the schema ``MAIL``."""
+    addressed = list(parcels)
+    return pa.record_batch(
+        {
+            "address": pa.array([address for address, _ in addressed], pa.int64()),
+            "sender": pa.array([sender] * len(addressed), pa.int64()),
+            "parcel": pa.array([parcel for _, parcel in addressed], pa.binary()),
+        }
+    )
