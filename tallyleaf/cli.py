@@ -72,7 +72,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _settings(options: argparse.Namespace) -> ModelSettings:
     boosting = BoostingSettings(options.trees, options.max_depth, options.learning_rate)
-    return ModelSettings(SearchSettings(recall=options.recall, within=options.within), boosting)
+    return ModelSettings(SearchSettings(probes=options.probes, within=options.within), boosting)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         learning.add_argument("--trees", type=int, default=defaults.trees)
         learning.add_argument("--max-depth", type=int, default=defaults.max_depth)
         learning.add_argument("--learning-rate", type=float, default=defaults.learning_rate)
-        learning.add_argument("--recall", type=float, help="search donors approximately, e.g. 0.9")
+        learning.add_argument("--probes", type=int, help="search only this many cells, e.g. 12")
         learning.add_argument("--within", help="take donors only from equal values of this column")
     for reading in (fit, score):
         reading.add_argument("--csv", action="store_true", help="read CSV instead of Parquet")

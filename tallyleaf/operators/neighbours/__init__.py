@@ -4,9 +4,9 @@ With S the columns that two rows both have, out of p, their squared distance is
 the sum of the squared standardised differences over S. It is undefined if S is empty. Neighbours
 are ranked by squared distance rounded to nine decimals, then by id.
 
-``index`` holds the Spark jobs, ``layout`` and ``cells`` decide where each donor is kept, and
-``blocks`` brings queries and donors together in groups of bounded size. ``tasks`` hands one such
-group to ``kernel``, which ranks its donors with the help of ``boxes`` and ``distances``.
+``index`` holds the Spark jobs. ``layout`` and ``cells`` decide where each donor is kept,
+``regions`` where a query has to look, and ``blocks`` brings the two together in bounded blocks.
+``tasks`` hands a block to ``kernel``, which ranks its donors using ``boxes`` and ``distances``.
 """
 
 from tallyleaf.operators.neighbours.index import DonorIndex, SearchSettings, knn_join

@@ -9,8 +9,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-HOME = -1.0
-
 
 class Bounds(NamedTuple):
     """By region and column: the range that all its rows lie in, and whether all lack the column.
@@ -47,46 +45,37 @@ class Bounds(NamedTuple):
 
 @dataclass(frozen=True)
 class CellTree:
-    """Arrays by node, which route a row to its cell, and by cell, which describe it."""
+    """Arrays by node, which route a row to its cell. Cells are numbered from left to right."""
 
     column: np.ndarray
     threshold: np.ndarray
     first_child: np.ndarray
     cell: np.ndarray
-    bounds: Bounds
-    sample_share: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, rows_per_cell: int, max_cells: int) -> "CellTree":
-        """Cut until no cell holds more than ``rows_per_cell`` distinct rows of ``sample``.
-
-        The sample only balances the cells; their bounds hold for every possible row.
-        """
-        width = sample.shape[1]
-        regions = [(sample, np.full(width, -np.inf), np.full(width, np.inf), np.zeros(width, bool))]
-        nodes, cells = [], []
-        while len(nodes) < len(regions):
-            rows, low, high, absent = regions[len(nodes)]
-            regions[len(nodes)] = None
-            may_cut = len(rows) > rows_per_cell and len(regions) + 2 < max_cells
+        """Cut until no cell holds more than ``rows_per_cell`` distinct rows of ``sample``."""
+        parts, nodes, leaves = [(sample, ())], [], []
+        while len(nodes) < len(parts):
+            rows, path = parts[len(nodes)]
+            parts[len(nodes)] = None
+            may_cut = len(rows) > rows_per_cell and len(parts) + 2 < max_cells
             cut = _best_cut(rows) if may_cut else None
             if cut is None:
-                nodes.append((0, 0.0, 0, len(cells)))
-                cells.append((low, high, absent, len(rows) / max(len(sample), 1)))
+                leaves.append((path, len(nodes)))
+                nodes.append((0, 0.0, 0))
                 continue
             column, threshold = cut
-            nodes.append((column, threshold, len(regions), -1))
-            values, here = rows[:, column], np.arange(width) == column
-            regions += [
-                (rows[values <= threshold], low, np.where(here, threshold, high), absent),
-                (rows[values > threshold], np.where(here, threshold, low), high, absent),
-                (rows[np.isnan(values)], low, high, absent | here),
-            ]
-        *bounds, shares = map(np.array, zip(*cells, strict=True))
-        return cls(*map(np.array, zip(*nodes, strict=True)), Bounds(*bounds), shares)
+            nodes.append((column, threshold, len(parts)))
+            values = rows[:, column]
+            sides = values <= threshold, values > threshold, np.isnan(values)
+            parts += [(rows[side], (*path, turn)) for turn, side in enumerate(sides)]
+        cell = np.full(len(nodes), -1)
+        cell[[node for _, node in sorted(leaves)]] = np.arange(len(leaves))
+        return cls(*map(np.array, zip(*nodes, strict=True)), cell)
 
     def __len__(self) -> int:
-        return len(self.sample_share)
+        return int(self.cell.max()) + 1
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """The cell that each row lies in."""
@@ -98,20 +87,6 @@ class CellTree:
             node[moving] = self.first_child[at] + side
         return self.cell[node]
 
-    def floors(self, queries: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
-        """``Bounds.floors`` by query and cell, also NaN for a cell that lacks all that is wanted.
-
-        Of the cells that touch a query, the one with most on offer is marked ``HOME`` instead of 0.
-        """
-        floors = self.bounds.floors(queries).T
-        may_have = (~self.bounds.absent).T.astype(np.float64)
-        on_offer = np.ones_like(floors) if wanted is None else wanted @ may_have
-        floors[on_offer == 0] = np.nan
-        touched = np.flatnonzero((floors == 0).any(axis=1))
-        merit = np.where(floors == 0, on_offer + self.sample_share, 0.0)
-        floors[touched, merit[touched].argmax(axis=1)] = HOME
-        return floors
-
 
 def _best_cut(rows: np.ndarray) -> tuple[int, float] | None:
     """The median of the column with the most spread, strongly preferring one that few rows lack."""

@@ -1,7 +1,7 @@
 """Parquet tables and JSON documents, addressed as a folder and a name."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -20,10 +20,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(
+    df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write a table in place of any earlier one, and return a scan of what was written."""
     path = table_path(folder, name)
-    write_marked(df, path)
+    write_marked(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -34,9 +36,11 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, run_together(spark, *writes), strict=True))
 
 
-def write_marked(df: DataFrame, path: str) -> None:
+def write_marked(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet files and, last of all, the marker that ``completed_folders`` looks for."""
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").parquet(path)
 
 

@@ -1,3 +1,4 @@
+import logging
 from dataclasses import replace
 
 import numpy as np
@@ -8,11 +9,19 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyleaf.operators.imputation import KnnImputer, MixedImputer
-from tallyleaf.operators.neighbours import SearchSettings, blocks, index, kernel, knn_join
+from tallyleaf.operators.neighbours import (
+    DonorIndex,
+    SearchSettings,
+    blocks,
+    index,
+    kernel,
+    knn_join,
+    layout,
+)
 from tallyleaf.operators.neighbours.boxes import Rows
-from tallyleaf.operators.neighbours.cells import HOME, CellTree
 from tallyleaf.operators.neighbours.distances import sq_distances
-from tallyleaf.operators.neighbours.kernel import Matches, nearest_in_block
+from tallyleaf.operators.neighbours.kernel import Block, Matches
+from tallyleaf.operators.neighbours.tasks import space_of
 from tallyleaf.plans import imputation
 from tallyleaf.questionnaire import MEASURES
 from tallyleaf.sources.tables import read_table
@@ -106,38 +115,66 @@ def test_a_hot_group_is_divided_without_losing_donors(spark, search):
     np.testing.assert_allclose(as_points(imputer.transform(df)), expected, rtol=0, atol=1e-9)
 
 
-@pytest.mark.parametrize("floors", [(), (HOME,), (HOME, 0.0)], ids=["one", "two", "three"])
-def test_the_number_of_passes_changes_no_fill(spark, monkeypatch, floors):
-    monkeypatch.setattr(index, "_EARLY_PASSES", [(floor, 0) for floor in floors])
+@pytest.mark.parametrize("cells_per_probe", [1, 3, 100], ids=["all", "some", "one"])
+def test_the_number_of_probes_changes_no_exact_fill(spark, monkeypatch, cells_per_probe):
+    monkeypatch.setattr(index, "_CELLS_PER_PROBE", cells_per_probe)
     train = awkward_points(9, 200)
     df = as_frame(spark, train)
     imputer = KnnImputer.fit(df, NAMES, "id", settings=MANY_BLOCKS)
-    assert imputer.index.layout.tree is not None
+    assert imputer.index.layout.regions is not None
     expected = brute_force.imputed(train, train)
     np.testing.assert_allclose(as_points(imputer.transform(df)), expected, rtol=0, atol=1e-9)
 
 
-def test_many_large_groups_are_sharded_without_losing_donors(spark):
+@pytest.mark.parametrize("max_cells", [1000, 4], ids=["cut", "sharded"])
+def test_many_large_groups_lose_no_donors(spark, monkeypatch, max_cells):
+    monkeypatch.setattr(index, "_MAX_CELLS", max_cells)
     train = awkward_points(6, 780)
     df = as_frame(spark, train, site=np.arange(780) % 13)
     imputer = KnnImputer.fit(df, NAMES, "id", settings=SearchSettings(block_rows=16, within="site"))
-    assert imputer.index.layout.tree is None
+    regions = imputer.index.layout.regions
+    assert regions is None if max_cells == 4 else len(set(regions.group)) == 13
     expected = brute_force.imputed(train, train, may_donate=lambda r, d: r % 13 == d % 13)
     np.testing.assert_allclose(as_points(imputer.transform(df)), expected, rtol=0, atol=1e-9)
 
 
-def test_no_group_outgrows_its_block(spark):
-    rows = spark.range(6000).withColumn(
-        "cell", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 99)
-    )
-    paired = blocks.pair_by_cell(rows, F.xxhash64("id"), rows.select("*"), F.xxhash64("id"), 500)
+def test_no_block_outgrows_its_bound_and_every_pair_meets_once(spark):
+    cell = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 99)
+    rows, salt = spark.range(6000).withColumns({"cell": cell, "group": F.lit(0)}), F.xxhash64("id")
+    counts = dict(rows.groupBy("cell").count().collect())
+    paired = blocks.pair_by_cell(rows, salt, rows.select("*"), salt, counts, 500)
+    sizes = np.array(sorted(paired.rows.groupBy("part").count().collect()))[:, 1]
+    donors, queries = sizes.reshape(-1, 2).T
+    assert donors.max() < 600
+    assert donors @ queries == sum(n**2 for n in counts.values())
+
+
+def test_further_passes_cut_cells_until_they_fit_and_bound_their_donors(spark, monkeypatch):
+    monkeypatch.setattr(layout, "_PARTS_PER_PASS", 2)
+    fitted = DonorIndex.fit(as_frame(spark, awkward_points(1, 1500)), NAMES, "id", 5, MANY_BLOCKS)
+    assert max(fitted.layout.sizes.values()) <= 30
+    space, regions, donors = space_of(fitted.scaler), fitted.layout.regions, fitted.donors.toArrow()
+    queries = awkward_points(2, 200)
+    firsts = np.unique(regions.cell, return_index=True)[1]
+    floors = np.fmin.reduceat(regions.floors(queries), firsts, axis=1)[:, donors["cell"].to_numpy()]
+    distances = pair_distances(queries, space.standardised(donors["point"]))
+    defined = ~np.isnan(distances)
+    assert (floors[defined] <= distances[defined] * (1 + 1e-12)).all()
+    assert (floors[defined] > 0).mean() > 0.3
 
-    def sizes(queries: pa.Table, donors: pa.Table) -> pa.Table:
-        return pa.table({"queries": [len(queries)], "donors": [len(donors)]})
 
-    found = np.array(paired.groups.applyInArrow(sizes, "queries long, donors long").collect())
-    assert found.max() < 600
-    assert found.prod(axis=1).sum() == sum(n**2 for _, n in rows.groupBy("cell").count().collect())
+def test_a_stored_index_reads_only_the_cells_that_it_visits(spark, tmp_path):
+    train = np.arange(600.0)[:, None] * [1, 2, 3, 4, 5]
+    DonorIndex.fit(as_frame(spark, train), NAMES, "id", 5, MANY_BLOCKS).save(str(tmp_path))
+    cells = list((tmp_path / "donors.parquet").glob("cell=*"))
+    assert len(cells) >= 20
+    for folder in (folder for folder in cells if folder.name not in ("cell=0", "cell=1")):
+        for part in folder.glob("*.parquet"):
+            # Deliberately corrupted for the test: reading a far cell would fail.
+            part.write_bytes(b"unreadable")
+    rows = np.array([[3, 6, np.nan, 12, np.nan]])
+    filled = KnnImputer(DonorIndex.load(spark, str(tmp_path))).transform(as_frame(spark, rows))
+    np.testing.assert_allclose(as_points(filled), brute_force.imputed(rows, train))
 
 
 def test_copies_are_kept_only_as_often_as_they_can_be_chosen(spark):
@@ -179,10 +216,7 @@ def pair_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 @given(seed=st.integers(0, 10**6), shift=st.sampled_from([0, 1e3, 1e7, 1e20]), k=st.integers(1, 7))
 def test_screening_in_single_precision_loses_no_neighbour(seed, shift, k):
     donors, queries = awkward_points(seed, 1500) + shift, awkward_points(seed + 1, 30) + shift
-    asking = Rows(queries, np.isnan(queries), np.zeros(len(queries)))
-    giving = Rows(donors, ~np.isnan(donors), np.zeros(len(donors)))
-    parts = nearest_in_block(asking, np.full(len(queries), np.inf), giving, k)
-    found = Matches(*map(np.concatenate, zip(*parts, strict=True)))
+    found = search_block(queries, np.zeros(len(queries)), donors, np.zeros(len(donors)), k)
     distances = pair_distances(queries, donors).round(9)
     for query, slot in np.argwhere(np.isnan(queries)):
         eligible = np.flatnonzero(~np.isnan(distances[query] + donors[:, slot]))
@@ -190,10 +224,10 @@ def test_screening_in_single_precision_loses_no_neighbour(seed, shift, k):
         assert list(found.donor[(found.query == query) & (found.slot == slot)]) == list(expected)
 
 
-def search_block(queries, query_groups, donors, donor_groups, k, effort=1.0) -> Matches:
+def search_block(queries, query_groups, donors, donor_groups, k) -> Matches:
     asking = Rows(queries, np.isnan(queries), query_groups)
     giving = Rows(donors, ~np.isnan(donors), donor_groups)
-    parts = nearest_in_block(asking, np.full(len(queries), np.inf), giving, k, effort)
+    parts = Block(giving).nearest(asking, np.full(queries.shape, np.inf), k)
     return Matches(*map(np.concatenate, zip(*parts, strict=True)))
 
 
@@ -210,17 +244,6 @@ def test_skipping_boxes_loses_no_neighbour_in_groups_of_any_size(seed, decimals)
         eligible = np.flatnonzero(~np.isnan(distances[query] + donors[:, slot]))
         expected = eligible[np.argsort(distances[query, eligible], kind="stable")][:5]
         assert list(found.donor[(found.query == query) & (found.slot == slot)]) == list(expected)
-    assert (found.floor <= found.sq_distance + 1e-9).all()
-
-
-def test_the_least_effort_misses_neighbours_but_leaves_no_ranking_short():
-    donors, queries = awkward_points(10, 20_000), awkward_points(11, 600)
-    exact, hasty = (
-        search_block(queries, np.zeros(600), donors, np.zeros(20_000), 5, effort)
-        for effort in (1.0, 1e-9)
-    )
-    assert sorted(zip(*exact[:3], strict=True)) == sorted(zip(*hasty[:3], strict=True))
-    assert hasty.sq_distance.sum() > exact.sq_distance.sum()
 
 
 def test_copies_with_different_gaps_are_not_all_measured_against_each_other(monkeypatch):
@@ -239,27 +262,14 @@ def test_copies_with_different_gaps_are_not_all_measured_against_each_other(monk
     assert sum(measured) < 1000 * 8000 / 10
 
 
-def test_recall_must_be_a_share():
-    with pytest.raises(ValueError, match="not 90"):
-        SearchSettings(recall=90)
-
-
-@settings(max_examples=25, deadline=None, database=None, derandomize=True)
-@given(seed=st.integers(0, 10**6))
-def test_no_row_of_a_cell_is_nearer_than_its_floor(seed):
-    tree = CellTree.fit(awkward_points(seed, 200), 10, max_cells=1000)
-    donors, queries = awkward_points(seed + 1, 400), awkward_points(seed + 2, 40)
-    floors = tree.floors(queries, None)[:, tree.locate(donors)]
-    distances = pair_distances(queries, donors)
-    defined = ~np.isnan(distances)
-    assert (floors[defined] <= distances[defined] * (1 + 1e-12)).all()
-    assert (floors[defined] > 0).mean() > 0.3
+def test_a_search_needs_a_probe():
+    with pytest.raises(ValueError, match="not 0"):
+        SearchSettings(probes=0)
 
 
 def test_approximate_join_finds_most_neighbours_with_true_distances(spark, medium_dir):
     exact = imputation.knn_join(spark, medium_dir).toPandas()
-    search = SearchSettings(block_rows=200, recall=imputation.APPROXIMATE.recall)
-    near = imputation.knn_join(spark, medium_dir, search).toPandas()
+    near = imputation.knn_join_approx(spark, medium_dir).toPandas()
     keys = ["split", "child_id"]
     assert near.groupby(keys).size().equals(exact.groupby(keys).size())
     limits = near.join(exact.groupby(keys).distance.max().rename("limit"), on=keys)
@@ -268,12 +278,20 @@ def test_approximate_join_finds_most_neighbours_with_true_distances(spark, mediu
     np.testing.assert_allclose(common.distance_x, common.distance_y)
 
 
-def test_approximate_search_is_exact_for_rows_with_many_copies(spark):
-    train, rows = awkward_points(7, 900), np.tile(awkward_points(8, 40), (10, 1))
-    careless = replace(MANY_BLOCKS, recall=0.1)
-    imputer = KnnImputer.fit(as_frame(spark, train), NAMES, "id", settings=careless)
-    filled = as_points(imputer.transform(as_frame(spark, rows)))
-    np.testing.assert_allclose(filled, brute_force.imputed(rows, train), rtol=0, atol=1e-9)
+def test_probes_bound_the_routed_rows_and_leave_no_ranking_short(spark, caplog):
+    train, rows = awkward_points(7, 4000), awkward_points(8, 600)
+    fitted = DonorIndex.fit(as_frame(spark, train), NAMES, "id", 5, SearchSettings(probes=3))
+    imputer, df = KnnImputer(fitted), as_frame(spark, rows)
+    with caplog.at_level(logging.DEBUG, blocks.__name__):
+        cells = imputer.filled_cells(df, ["id"]).toPandas()
+    routed = [record.args[0] for record in caplog.records if record.name == blocks.__name__]
+    assert 400 < sum(routed) <= 3.2 * 400 < len(fitted.layout.sizes) * 400 / 4
+    has_values = ~np.isnan(rows).all(axis=1)
+    assert set(cells.n_donors[has_values[cells.id]]) == {5}
+
+    together = as_points(imputer.transform(df))
+    assert not np.allclose(together, brute_force.imputed(rows, train))
+    assert np.array_equal(as_points(imputer.transform(df.where("id % 50 = 1"))), together[1::50])
 
 
 def test_approximate_fills_are_much_nearer_than_the_mean(spark, medium_dir):
@@ -282,7 +300,7 @@ def test_approximate_fills_are_much_nearer_than_the_mean(spark, medium_dir):
         return cells.sort_values(["split", "child_id", "feature"], ignore_index=True)
 
     exact = fills(ONE_BLOCK)
-    near = fills(SearchSettings(block_rows=200, recall=imputation.APPROXIMATE.recall))
+    near = fills(imputation.APPROXIMATE)
     train = read_table(spark, medium_dir, "child_train").select(*MEASURES).toPandas()
     mean, deviation = exact.feature.map(train.mean()), exact.feature.map(train.std().replace(0, 1))
     assert near.n_donors.equals(exact.n_donors)
