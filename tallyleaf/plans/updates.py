@@ -31,8 +31,16 @@ class ChildTable:
         self._table.start(self._stored(unversioned, is_original=True))
 
     def apply(self, updates: DataFrame) -> None:
-        """Upsert one batch of updates. Those without a child id are ignored."""
-        self._table.append(self._stored(updates.where(F.isnotnull(KEY)), is_original=False))
+        """Upsert one batch of updates. Those without a child id are ignored.
+
+        A batch is known by the ids of its updates, so one that is replayed is not stored again.
+        """
+        named = updates.where(F.isnotnull(KEY))
+        checksum = F.sum(F.xxhash64(UPDATE_KEY).cast("decimal(38, 0)"))
+        n_rows, total = named.agg(F.count("*"), checksum).first()
+        if n_rows:
+            batch_id = f"{n_rows}x{int(total) % 2**64:016x}"
+            self._table.append(self._stored(named, is_original=False), batch_id)
 
     def read(self) -> DataFrame:
         """Each child's current form, the ``update_id`` it came from and the ``outcome``."""

@@ -55,6 +55,8 @@ def test_updates_apply_in_any_order_and_again(spark, awkward_dir, tmp_path):
         children = updates.ChildTable(str(tmp_path), survey.test)
         children.apply(batch)
     assert_same_rows(compact(children.read()), run_sql(updates_sql.MERGED_FORMS, awkward_dir))
+    updates.merge_updates(spark, awkward_dir, str(tmp_path))
+    assert len(list((tmp_path / "children").iterdir())) == 1 + len(batches)
 
 
 def test_updates_without_a_child_are_set_aside(spark, awkward_dir, tmp_path):
@@ -120,6 +122,17 @@ def test_a_restarted_stream_remembers_what_was_delivered(spark, awkward_dir, tmp
     assert_same_rows(read_table(spark, output, "explained_forms"), expected)
 
 
+def test_an_encoding_stream_resumes_without_loss_or_repeats(spark, awkward_dir, tmp_path):
+    forms.stream_encode_forms(spark, awkward_dir, str(tmp_path))
+    # A stop between the last write and its acknowledgement, and then every form delivered again.
+    for acknowledgement in ("2", ".2.crc"):
+        (tmp_path / "checkpoint" / "commits" / acknowledgement).unlink()
+    Survey(spark, awkward_dir).updates.write.mode("append").parquet(str(tmp_path / "feed"))
+    encoded = forms.stream_encode_forms(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(encoded, run_sql(forms_sql.ENCODED_FORMS, awkward_dir))
+    assert (tmp_path / "checkpoint" / "commits" / "3").exists()
+
+
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
     rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS update_id")
     rows.write.parquet(str(tmp_path / "in"))
