@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,8 @@ NODE_SCHEMA = (
 # The model travels to every task. This bound, about 8,000 full trees of depth 6, is some 40 MB.
 MAX_NODES = 1_000_000
 
-# A task keeps the Shapley tables of this many nodes, some 30 MB, and makes the others per batch.
-_TABULATED_NODES = 8_000
+# A task gathers this many input values, 100 MB, and builds each tree's tables once for all of them.
+_VALUES_AT_ONCE = 12_000_000
 
 
 @dataclass(frozen=True)
@@ -50,14 +49,17 @@ class TreeEnsemble:
             trees.setdefault(tree_id, {})[number] = node
         return cls(tuple(features), {tree_id: Tree(tree) for tree_id, tree in trees.items()})
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per node. A leaf has an empty feature name."""
-        rows = [
+    def rows(self) -> list[tuple]:
+        """One row of ``NODE_SCHEMA`` per node. A leaf has an empty feature name."""
+        return [
             (tree_id, number, at is None, "" if at is None else self.features[at], *numbers)
             for tree_id, tree in self.trees.items()
             for number, (at, *numbers) in sorted(tree.nodes.items())
         ]
-        return small_table(spark, rows, NODE_SCHEMA)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Those rows as a table."""
+        return small_table(spark, self.rows(), NODE_SCHEMA)
 
     def extended(self, trees: Sequence[Tree]) -> "TreeEnsemble":
         """This model followed by more trees, numbered after its highest id."""
@@ -100,23 +102,27 @@ class TreeEnsemble:
 
     def explain(self, df: DataFrame, inputs: Column | None = None) -> DataFrame:
         """Add ``prediction`` and ``contributions``, an array with each feature's Shapley value."""
-        trees = list(self.trees.values())
-        n_kept = sum(n <= _TABULATED_NODES for n in accumulate(len(tree.nodes) for tree in trees))
 
         @F.arrow_udf("prediction double, contributions array<double>")
         def explain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            kept = [*map(ShapleyTables, trees[:n_kept])]
-            for columns in map(self._columns, batches):
-                totals = np.zeros_like(columns)
-                for tables in chain(kept, map(ShapleyTables, trees[n_kept:])):
-                    tables.add_contributions(columns, totals)
-                parts = [pa.array(self._predict(columns)), to_lists(totals.T)]
-                yield pa.StructArray.from_arrays(parts, ["prediction", "contributions"])
+            yield from self.explain_batches(batches)
 
         inputs = self.inputs(df) if inputs is None else inputs
         explained = df.withColumn("_explained", explain(inputs))
         return explained.select("*", "_explained.*").drop("_explained")
 
+    def explain_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """What a task of ``explain`` does. It holds the tables of only one tree at a time."""
+        pending = map(self._columns, batches)
+        while gathered := _gather(pending):
+            pairs = [(columns, np.zeros_like(columns)) for columns in gathered]
+            for tables in map(ShapleyTables, self.trees.values()):
+                for columns, totals in pairs:
+                    tables.add_contributions(columns, totals)
+            for columns, totals in pairs:
+                parts = [pa.array(self._predict(columns)), to_lists(totals.T)]
+                yield pa.StructArray.from_arrays(parts, ["prediction", "contributions"])
+
     def staged_errors(self, df: DataFrame, inputs: Column, label: Column) -> DataFrame:
         """``rmse`` against ``label`` of the first ``n_trees`` trees, for every such number."""
 
@@ -150,3 +156,11 @@ class TreeEnsemble:
         for tree in self.trees.values():
             total += tree.predict(columns)
         return total
+
+
+def _gather(batches: Iterator[np.ndarray]) -> list[np.ndarray]:
+    gathered, size = [], 0
+    while size < _VALUES_AT_ONCE and (columns := next(batches, None)) is not None:
+        gathered.append(columns)
+        size += columns.size
+    return gathered

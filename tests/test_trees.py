@@ -2,14 +2,17 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyleaf.operators.arrays import to_lists
 from tallyleaf.operators.attribution import estimate_importance, importance, top_feature_columns
 from tallyleaf.operators.clustering import cluster_rows
 from tallyleaf.operators.columns import MissingColumnError
 from tallyleaf.operators.trees import ensemble
 from tallyleaf.operators.trees.ensemble import TreeEnsemble
+from tallyleaf.operators.trees.shapley import ShapleyTables
 from tallyleaf.operators.trees.tree import Node, Tree
 from tallyleaf.plans import insights
 from tallyleaf.plans.inputs import Survey
@@ -82,16 +85,35 @@ def test_contributions_equal_shapley_values_by_enumeration(spark):
         assert all(np.abs(row.contributions) <= model.contribution_limits())
 
 
-def test_contributions_do_not_depend_on_batches_or_kept_tables(spark, session_conf, monkeypatch):
+def test_contributions_do_not_depend_on_batches(spark, session_conf, monkeypatch):
     chance = random.Random(4)
     model = TreeEnsemble(tuple("abc"), {}).extended([random_tree(chance, 3) for _ in range(9)])
     df = spark.range(60, numPartitions=1).selectExpr("id", "id % 3 a", "id % 4 - 2 b", "id % 5 c")
     at_once = model.explain(df).collect()
     session_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    monkeypatch.setattr(ensemble, "_TABULATED_NODES", 100)
+    monkeypatch.setattr(ensemble, "_VALUES_AT_ONCE", 50)
     assert model.explain(df).collect() == at_once
 
 
+def test_a_thousand_deep_trees_are_tabulated_once_for_many_batches(spark, tmp_path, monkeypatch):
+    chance = random.Random(5)
+    trees = [random_tree(chance, 4) for _ in range(1000)]
+    write_ensemble(spark, TreeEnsemble(tuple("abcd"), {}).extended(trees), str(tmp_path))
+    model, tabulated = read_ensemble(spark, str(tmp_path)), []
+    assert max(tree.depth for tree in trees) == 6
+
+    def counting(tree):
+        tabulated.append(tree)
+        return ShapleyTables(tree)
+
+    monkeypatch.setattr(ensemble, "ShapleyTables", counting)
+    batches = np.random.default_rng(5).normal(size=(12, 50, 4))
+    explained = pa.concat_arrays([*model.explain_batches(map(to_lists, batches))]).to_pylist()
+    assert (len(tabulated), len(explained)) == (1000, 600)
+    totals = [model.base_value + sum(row["contributions"]) for row in explained]
+    np.testing.assert_allclose(totals, [row["prediction"] for row in explained], atol=1e-8)
+
+
 def test_a_stored_model_comes_back_equal(spark, tmp_path):
     write_ensemble(spark, MODEL, str(tmp_path))
     assert read_ensemble(spark, str(tmp_path)) == MODEL
