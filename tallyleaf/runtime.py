@@ -97,14 +97,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_by_key(df: DataFrame, key: str) -> DataFrame:
+def checkpoint_by_key(df: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:
     """``checkpoint`` with the rows laid out by their unique key, in partitions of bounded size.
 
     MLlib draws its samples by partition. This makes what it learns independent of how the input
-    happened to be split into files and tasks.
+    happened to be split into files and tasks. Give ``n_rows`` if ``df`` is costly to count.
     """
     cores = parallelism(df.sparkSession)
-    per_core = max(math.ceil(df.count() / ROWS_PER_PARTITION / cores), 1)
+    n_rows = df.count() if n_rows is None else n_rows
+    per_core = max(math.ceil(n_rows / ROWS_PER_PARTITION / cores), 1)
     return checkpoint(df.repartition(cores * per_core, key).sortWithinPartitions(key))
 
 
