@@ -10,12 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyleaf import plans, streaming
+from tallyleaf.functions.dates import DateRules
 from tallyleaf.operators.neighbours import SearchSettings
 from tallyleaf.operators.trees.boosting import BoostingSettings
 from tallyleaf.plans.ingest import CsvSurvey
 from tallyleaf.plans.inputs import Survey
-from tallyleaf.plans.preparation import fitted_csv_types
+from tallyleaf.plans.preparation import FormSettings, fitted_csv_types
 from tallyleaf.plans.score_model import ModelSettings, explain_csv_folder, fit_model, score_forms
+from tallyleaf.questionnaire import ORDINALS
 from tallyleaf.runtime import build_session
 from tallyleaf.sources.csv_files import read_csv
 from tallyleaf.sources.tables import write_table
@@ -47,17 +49,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
-    explain_csv_folder(spark, options.input_dir, options.output_dir, _settings(options))
+    folders = options.input_dir, options.output_dir
+    explain_csv_folder(spark, *folders, _settings(options), multi_line=not options.splittable)
 
 
 def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
-    survey = (CsvSurvey if options.csv else Survey)(spark, options.input_dir)
+    if options.csv:
+        survey = CsvSurvey(spark, options.input_dir, multi_line=not options.splittable)
+    else:
+        survey = Survey(spark, options.input_dir)
     fit_model(survey, options.model_dir, _settings(options))
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.csv:
-        forms = read_csv(spark, options.forms, fitted_csv_types(spark, options.model_dir))
+        types = fitted_csv_types(spark, options.model_dir)
+        forms = read_csv(spark, options.forms, types, multi_line=not options.splittable)
     else:
         forms = spark.read.parquet(options.forms)
     score_forms(forms, options.model_dir, options.output_dir)
@@ -72,7 +79,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _settings(options: argparse.Namespace) -> ModelSettings:
     boosting = BoostingSettings(options.trees, options.max_depth, options.learning_rate)
-    return ModelSettings(SearchSettings(probes=options.probes, within=options.within), boosting)
+    search = SearchSettings(probes=options.probes, within=options.within)
+    ranked = [name for name in (*ORDINALS, *options.ranked) if name not in options.unranked]
+    forms = FormSettings(DateRules(options.date_pattern, options.strict_dates), ranked)
+    return ModelSettings(search, boosting, forms)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,13 +104,23 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, "run one job and write its result", "data_dir", "output_dir")
     command("jobs", None, "list the jobs")
 
-    defaults = BoostingSettings()
+    defaults = ModelSettings().boosting
     for learning in (explain, fit):
         learning.add_argument("--trees", type=int, default=defaults.trees)
         learning.add_argument("--max-depth", type=int, default=defaults.max_depth)
         learning.add_argument("--learning-rate", type=float, default=defaults.learning_rate)
         learning.add_argument("--probes", type=int, help="search only this many cells, e.g. 12")
         learning.add_argument("--within", help="take donors only from equal values of this column")
+        learning.add_argument("--strict-dates", action="store_true", help="stop at a bad date")
+        for name, summary in (
+            ("--date-pattern", "a further layout of dates, e.g. dd/MM/yyyy"),
+            ("--ranked", "a further column to rank by the codebook"),
+            ("--unranked", "a ranked column to give indicators instead"),
+        ):
+            learning.add_argument(name, action="append", default=[], help=f"{summary}; repeatable")
+    for reading in (explain, fit, score):
+        summary = "no CSV field holds a line break, so tasks can share a large file"
+        reading.add_argument("--splittable", action="store_true", help=summary)
     for reading in (fit, score):
         reading.add_argument("--csv", action="store_true", help="read CSV instead of Parquet")
     return parser

@@ -1,5 +1,8 @@
 """Zone-less dates and their parts. No result depends on the session's time zone or locale."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +26,24 @@ def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
     return F.when(readable, F.to_timestamp_ntz(text, F.lit(pattern)))
 
 
-def is_unreadable_date(text: Column) -> Column:
-    """Whether something was entered that ``parse_timestamp`` cannot read."""
-    return text.isNotNull() & parse_timestamp(text).isNull()
+@dataclass(frozen=True)
+class DateRules:
+    """Spark datetime ``patterns`` to try, in order, on text that is not in the ISO layout.
+
+    With ``strict``, a date that none of them reads stops the job instead of becoming null.
+    """
+
+    patterns: Sequence[str] = ()
+    strict: bool = False
+
+    def parse(self, text: Column) -> Column:
+        """The first reading that names a real moment; null if there is none."""
+        return F.coalesce(*[parse_timestamp(text, pattern) for pattern in (None, *self.patterns)])
+
+
+def is_unreadable_date(text: Column, rules: DateRules = DateRules()) -> Column:
+    """Whether something was entered that cannot be read."""
+    return text.isNotNull() & rules.parse(text).isNull()
 
 
 def date_month(moment: Column) -> Column:

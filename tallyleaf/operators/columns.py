@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 )
 
 from tallyleaf.functions.basics import column, quoted
-from tallyleaf.functions.dates import parse_timestamp
+from tallyleaf.functions.dates import DateRules
 from tallyleaf.functions.numbers import finite
 from tallyleaf.functions.text import number_as_text, or_fail
 
@@ -135,21 +135,25 @@ def to_categorical(df: DataFrame, names: Sequence[str], missing: str | None = No
     )
 
 
-def as_timestamp(field: StructField, strict: bool = False, pattern: str | None = None) -> Column:
+def as_timestamp(field: StructField, rules: DateRules = DateRules()) -> Column:
     """A column's values as zone-less timestamps.
 
-    Unreadable text becomes null. With ``strict`` it fails the job instead, naming the column.
+    Unreadable text becomes null. Under strict rules it fails the job instead, naming the column.
     """
-    if isinstance(field.dataType, DateType | TimestampNTZType | TimestampType):
+    if holds_moments(field):
         return column(field.name).cast("timestamp_ntz")
     text = as_category(field)
-    moment = parse_timestamp(text, pattern)
-    return or_fail(moment, text, f"unreadable date in column {field.name}") if strict else moment
+    if rules.strict:
+        return or_fail(rules.parse(text), text, f"unreadable date in column {field.name}")
+    return rules.parse(text)
 
 
-def to_timestamp(
-    df: DataFrame, names: Sequence[str], strict: bool = False, pattern: str | None = None
-) -> DataFrame:
+def holds_moments(field: StructField) -> bool:
+    """Whether a column has a date or timestamp type already."""
+    return isinstance(field.dataType, DateType | TimestampNTZType | TimestampType)
+
+
+def to_timestamp(df: DataFrame, names: Sequence[str], rules: DateRules = DateRules()) -> DataFrame:
     """Replace the named columns by ``as_timestamp``."""
     require_columns(df, names, "to_timestamp")
-    return df.withColumns({name: as_timestamp(df.schema[name], strict, pattern) for name in names})
+    return df.withColumns({name: as_timestamp(df.schema[name], rules) for name in names})

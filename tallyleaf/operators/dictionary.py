@@ -8,19 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tallyleaf.functions.basics import column, quoted
-from tallyleaf.functions.dates import is_unreadable_date
+from tallyleaf.functions.basics import column, constant_array, quoted
+from tallyleaf.functions.dates import DateRules, is_unreadable_date
 from tallyleaf.functions.numbers import presence_flag
 from tallyleaf.functions.text import clean_label
 from tallyleaf.operators.columns import (
     as_category,
     as_timestamp,
     category_column,
+    holds_moments,
     is_floating,
     observed,
     require_columns,
 )
-from tallyleaf.operators.reshape import melt
 from tallyleaf.runtime import collect_bounded
 
 MAX_RULES = 100_000
@@ -90,15 +90,15 @@ class DataDictionary:
         """The columns with any of these actions, in file order."""
         return [name for name, action in self.actions.items() if action in actions]
 
-    def apply(self, df: DataFrame, strict_dates: bool = False) -> DataFrame:
+    def apply(self, df: DataFrame, dates: DateRules = DateRules()) -> DataFrame:
         """Recast, clean, flag and drop columns. Flags come last, in rule order.
 
-        NaN and infinite numbers become null. So do unreadable dates, unless ``strict_dates`` makes
-        them fail the job. A rule for a column that the table lacks is an error.
+        NaN and infinite numbers become null. So do unreadable dates, unless strict ``dates``
+        make them fail the job. A rule for a column that the table lacks is an error.
         """
         require_columns(df, self.actions, "the data dictionary")
         dropped = self.columns(Action.DROP, Action.FLAG_AND_DROP)
-        kept = [self._converted(f, strict_dates) for f in df.schema if f.name not in dropped]
+        kept = [self._converted(f, dates) for f in df.schema if f.name not in dropped]
         flags = [
             presence_flag(observed(df.schema[name])).alias(flag_name(name))
             for name in self.columns(Action.FLAG_AND_DROP)
@@ -110,18 +110,30 @@ class DataDictionary:
         marked_up = self.columns(Action.CLEAN)
         return F.array(*[clean_label(column(n)) if n in marked_up else quoted(n) for n in names])
 
-    def unreadable_dates(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The cells that the date rules turn into null: ``keys``, ``column_name``, ``value``."""
-        texts = {name: as_category(df.schema[name]) for name in self.columns(Action.DATE)}
-        cells = melt(df, texts, keys).withColumn("value", F.col("value").cast("string"))
-        return cells.where(is_unreadable_date(F.col("value")))
+    def unreadable_cells(self, df: DataFrame, dates: DateRules = DateRules()) -> Column:
+        """The cells of a row that the date rules make null, as ``column_name`` and ``value``."""
+        require_columns(df, self.actions, "the data dictionary")
+        names = [name for name in self.columns(Action.DATE) if not holds_moments(df.schema[name])]
+        texts = F.array(*[as_category(df.schema[name]) for name in names]).cast("array<string>")
+        cells = F.zip_with(
+            constant_array(names, "string"),
+            texts,
+            lambda name, text: F.struct(name.alias("column_name"), text.alias("value")),
+        )
+        return F.filter(cells, lambda cell: is_unreadable_date(cell.value, dates))
+
+    def unreadable_dates(
+        self, df: DataFrame, keys: Sequence[str], dates: DateRules = DateRules()
+    ) -> DataFrame:
+        """``keys`` and one of the ``unreadable_cells`` per row."""
+        return df.select(*keys, F.inline(self.unreadable_cells(df, dates)))
 
-    def _converted(self, field: StructField, strict_dates: bool) -> Column | str:
+    def _converted(self, field: StructField, dates: DateRules) -> Column | str:
         match self.actions.get(field.name):
             case Action.CATEGORICAL:
                 return category_column(field)
             case Action.DATE:
-                return as_timestamp(field, strict_dates).alias(field.name)
+                return as_timestamp(field, dates).alias(field.name)
             case Action.CLEAN:
                 return clean_label(as_category(field)).alias(field.name)
         return observed(field).alias(field.name) if is_floating(field) else quoted(field.name)

@@ -4,14 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyleaf.functions.basics import column, constant_array, distinct_names, quoted
 from tallyleaf.functions.text import text_array
 from tallyleaf.operators.columns import require_columns, to_categorical
-from tallyleaf.operators.combine import first_rows
-from tallyleaf.operators.levels import LevelTable, level_order, melt_levels
+from tallyleaf.operators.levels import level_order, melt_levels
 from tallyleaf.runtime import collect_bounded
 
 MISSING = "missing"
@@ -77,13 +76,6 @@ class Indicator(NamedTuple):
         return f"{self.source}_{self.level}"
 
 
-class CommonLevels(NamedTuple):
-    """Each column's ``leading`` levels, and of the others those with at least ``min_rows`` rows."""
-
-    min_rows: int
-    leading: int = 1
-
-
 @dataclass(frozen=True)
 class OneHotEncoder:
     """The sorted levels of each categorical column. All but the first get an indicator.
@@ -95,39 +87,19 @@ class OneHotEncoder:
 
     @classmethod
     def fit(
-        cls,
-        df: DataFrame,
-        names: Sequence[str],
-        max_levels: int = MAX_LEVELS,
-        only: CommonLevels | None = None,
+        cls, df: DataFrame, names: Sequence[str], max_levels: int = MAX_LEVELS
     ) -> "OneHotEncoder":
-        """Find the levels of all columns in one pass, optionally ``only`` the common ones.
+        """Find the levels of all columns in one pass.
 
-        More than ``max_levels`` in all is an error that names the widest column: it is most likely
-        an id or free text, and would give a feature per row. ``LevelTable`` has no such limit.
+        Each indicator becomes a column, so more than ``max_levels`` in all is an error that names
+        the widest column. ``LevelTable``, which the survey jobs use, has no such limit.
         """
         require_columns(df, names, "the one-hot encoder")
-        order = level_order(df, names)
-        found = melt_levels(df, names).groupBy("column_name", "level_text").count()
-        if only:
-            is_common = F.col("count") >= only.min_rows
-            leading = first_rows(found, ["column_name"], order, only.leading).drop("rank_no")
-            found = found.where(is_common).union(leading.where(~is_common))
-        rows = found.select("column_name", *order).limit(max_levels + 1).collect()
+        found = melt_levels(df, names).distinct()
+        rows = found.select("column_name", *level_order(df, names)).limit(max_levels + 1).collect()
         if len(rows) > max_levels:
             widest, n = found.groupBy("column_name").count().orderBy(F.desc("count")).first()
             raise TooManyLevelsError(f"over {max_levels:,} levels to encode; {widest} has {n:,}")
-        return cls._from_rows(names, rows)
-
-    @classmethod
-    def from_levels(cls, table: LevelTable) -> "OneHotEncoder":
-        """The encoder for levels that are already fitted."""
-        rows = collect_bounded(table.levels, MAX_LEVELS, "the table of levels")
-        return cls._from_rows(table.names, rows)
-
-    @classmethod
-    def _from_rows(cls, names: Sequence[str], rows: Sequence[Row]) -> "OneHotEncoder":
-        """Each row holds a column's name, sort keys and a level."""
         levels: dict[str, list[str]] = {name: [] for name in names}
         for name, *_, level in sorted(rows):
             levels[name].append(level)
@@ -138,14 +110,6 @@ class OneHotEncoder:
         """All indicators, by column and then by level."""
         return [Indicator(n, level) for n, levels in self.levels.items() for level in levels[1:]]
 
-    def indicator_array(self) -> Column:
-        """All indicators of a row of text columns as one ``array<double>``, however many."""
-        # Two flat loops: Spark can fail to plan a Python function whose input nests one in another.
-        widths = constant_array([len(levels[1:]) for levels in self.levels.values()], "int")
-        given = F.flatten(F.zip_with(text_array(self.levels), widths, F.array_repeat))
-        indicated = constant_array([indicator.level for indicator in self.indicators], "string")
-        return F.zip_with(given, indicated, lambda a, b: a.eqNullSafe(b).cast("double"))
-
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the categorical columns by 0/1 columns ``<column>_<level>``, placed last.
 

@@ -4,7 +4,7 @@ Batches come as ``columns``, a feature-by-row matrix in which a missing value is
 so goes left at every split.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -48,6 +48,12 @@ class Tree:
         leaves = [node for node in self.nodes.values() if node.feature is None]
         return sum(leaf.value * leaf.cover for leaf in leaves) / self.nodes[1].cover
 
+    def renumbered(self, positions: Mapping[int, int] | Sequence[int]) -> "Tree":
+        """The same tree for inputs that hold feature ``n`` at ``positions[n]``."""
+        splits = {n: node for n, node in self.nodes.items() if node.feature is not None}
+        moved = {n: node._replace(feature=positions[node.feature]) for n, node in splits.items()}
+        return Tree({**self.nodes, **moved})
+
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row reaches."""
         feature, threshold, left, value = self._arrays

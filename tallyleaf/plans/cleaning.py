@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyleaf.functions.dates import is_unreadable_date
+from tallyleaf.functions.dates import DateRules, is_unreadable_date
 from tallyleaf.functions.numbers import presence_flag, row_total
 from tallyleaf.functions.text import extract_between, strip_chars
 from tallyleaf.operators.columns import observed, to_timestamp
@@ -33,30 +33,33 @@ def dictionary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_dictionary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict_dates: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: DateRules = DateRules(),
 ) -> DataFrame:
     """Write ``cleaned_train``, ``cleaned_test`` and ``unreadable_dates``; return every filled cell.
 
-    With ``strict_dates`` an unreadable date stops the job instead of becoming null.
+    With strict ``dates`` an unreadable date stops the job instead of becoming null.
     """
     survey = Survey(spark, data_dir)
     forms = survey.ruled_forms
     tables = {
-        **unstack_forms(survey.dictionary.apply(forms, strict_dates), "cleaned"),
-        "unreadable_dates": survey.dictionary.unreadable_dates(forms, [SPLIT, KEY]),
+        **unstack_forms(survey.dictionary.apply(forms, dates), "cleaned"),
+        "unreadable_dates": survey.dictionary.unreadable_dates(forms, [SPLIT, KEY], dates),
     }
     written = write_tables(tables, output_dir or new_folder(spark, "cleaned"))
     cleaned = stack_forms(written["cleaned_train"], written["cleaned_test"])
     return melt_by_type(cleaned, [n for n in cleaned.columns if n not in BOOKKEEPING], [SPLIT, KEY])
 
 
-def parse_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Each form's dates as timestamps, and how many were unreadable; ``strict`` stops at one."""
-    unreadable = row_total([is_unreadable_date(F.col(name)).cast("int") for name in DATES])
+def parse_dates(spark: SparkSession, data_dir: str, rules: DateRules = DateRules()) -> DataFrame:
+    """Each form's dates as timestamps, and how many were unreadable; strict rules stop at one."""
+    unreadable = row_total([is_unreadable_date(F.col(name), rules).cast("int") for name in DATES])
     dates = Survey(spark, data_dir).forms.select(
         SPLIT, KEY, *DATES, unreadable.alias("n_unreadable")
     )
-    return to_timestamp(dates, DATES, strict)
+    return to_timestamp(dates, DATES, rules)
 
 
 def presence_flags(spark: SparkSession, data_dir: str) -> DataFrame:

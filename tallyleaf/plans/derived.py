@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyleaf.functions.basics import quoted
-from tallyleaf.functions.dates import date_month, epoch_seconds, weekday_name
+from tallyleaf.functions.dates import DateRules, date_month, epoch_seconds, weekday_name
 from tallyleaf.functions.numbers import clip, interaction, offset_from, ratio, row_null_count
 from tallyleaf.functions.text import contains_flag, map_values, scale_total
 from tallyleaf.operators.columns import as_timestamp, names_matching, require_columns
@@ -77,19 +77,21 @@ def add_row_features(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def add_date_features(forms: DataFrame) -> DataFrame:
+def add_date_features(forms: DataFrame, dates: DateRules = DateRules()) -> DataFrame:
     """Add the ``DATE_FEATURES``. The dates may still be text, and are left as they are."""
     sources = [source for _, source in DATE_FEATURES.values()]
     require_columns(forms, sources, "a derived feature")
-    moments = {source: as_timestamp(forms.schema[source]) for source in sources}
+    moments = {source: as_timestamp(forms.schema[source], dates) for source in sources}
     return forms.withColumns(
         {name: part(moments[source]) for name, (part, source) in DATE_FEATURES.items()}
     )
 
 
-def clean_and_derive(forms: DataFrame, dictionary: DataDictionary) -> DataFrame:
+def clean_and_derive(
+    forms: DataFrame, dictionary: DataDictionary, dates: DateRules = DateRules()
+) -> DataFrame:
     """Every step before imputation: the dictionary, then row features, then date features."""
-    derived = add_date_features(add_row_features(dictionary.apply(forms)))
+    derived = add_date_features(add_row_features(dictionary.apply(forms, dates)), dates)
     return derived.drop(*dictionary.columns(Action.DROP, Action.FLAG_AND_DROP))
 
 

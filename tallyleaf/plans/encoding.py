@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyleaf.functions.numbers import finite_array
+from tallyleaf.functions.vectors import feature_vector
 from tallyleaf.operators.dictionary import DataDictionary
-from tallyleaf.operators.encoding import Codebook, OneHotEncoder, fill_category
+from tallyleaf.operators.encoding import Codebook, fill_category
 from tallyleaf.operators.levels import LevelTable, numbered_levels
 from tallyleaf.plans.inputs import Survey, unstack_forms
 from tallyleaf.questionnaire import (
@@ -46,27 +47,24 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_levels(Survey(spark, data_dir).forms, NOMINALS, [SPLIT], counts)
 
 
-def one_hot_encode(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_columns: int = 1000
-) -> DataFrame:
+def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode both tables' categories with the same indicators, and return those that are 1.
 
-    Writes the ``levels``, and ``encoded_<side>`` with one column per indicator. If those would be
-    too wide, it writes ``sparse_<side>`` instead, with the rows that are returned.
+    Writes the ``levels``, their ``indicators`` by position, and ``encoded_<side>`` with one row per
+    child, whose ``features`` are a vector of all those indicators.
     """
     forms = fill_category(Survey(spark, data_dir).forms.select(SPLIT, KEY, *NOMINALS), NOMINALS)
     fitted = LevelTable.fit(forms, NOMINALS)
-    ones = (
+    vector = feature_vector(fitted.n_indicators, F.array().cast("array<double>"), F.col("ones"))
+    encoded = fitted.with_ones(forms, "ones", salt_by=[KEY])
+    tables = unstack_forms(encoded.select(SPLIT, KEY, vector.alias("features")), "encoded")
+    described = {"levels": fitted.levels, "indicators": fitted.indicators()}
+    write_tables({**tables, **described}, output_dir or new_folder(spark, "encoded"))
+    return (
         fitted.encode(forms, [SPLIT, KEY])
         .where(F.isnotnull("feature"))
         .select(SPLIT, KEY, "column_name", "feature", (F.col("level_no") - 1).alias("indicator_no"))
     )
-    if fitted.n_levels <= max_columns:
-        tables = unstack_forms(OneHotEncoder.from_levels(fitted).transform(forms), "encoded")
-    else:
-        tables = unstack_forms(ones, "sparse")
-    write_tables({**tables, "levels": fitted.levels}, output_dir or new_folder(spark, "encoded"))
-    return ones
 
 
 def one_hot_train_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tallyleaf.runtime import build_session
-from tests.tables import write_awkward_tables
+from tests.tables import copy_tables, write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +44,19 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def wide_dir(awkward_dir, tmp_path_factory) -> str:
+    """The awkward tables with 2,600 test children, each at a made-up facility type of their own."""
+
+    def widen(rows: list[dict]) -> list[dict]:
+        return [
+            row | {"child_id": f"{row['child_id']}-{at}", "facility_type": f"type {at}"}
+            for at, row in enumerate(rows * 20)
+        ]
+
+    return copy_tables(awkward_dir, tmp_path_factory.mktemp("wide"), child_test=widen)
+
+
 @pytest.fixture
 def session_conf(spark):
     """Change session settings for the length of one test."""

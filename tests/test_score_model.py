@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyleaf import cli
+from tallyleaf.functions.vectors import dense_features
 from tallyleaf.operators.columns import MissingColumnError
 from tallyleaf.operators.neighbours import SearchSettings
-from tallyleaf.operators.trees.boosting import BoostingSettings
+from tallyleaf.operators.trees.boosting import BoostingSettings, boost
 from tallyleaf.plans import preparation, preparation_sql, score_model, stored_model
 from tallyleaf.plans.ingest import CSV_TABLES
 from tallyleaf.plans.inputs import Survey
@@ -83,6 +84,17 @@ def test_held_out_children_are_predicted_better_than_by_the_mean(spark, medium_d
     assert report == pytest.approx((len(found), *errors))
 
 
+def test_the_default_model_fits_its_training_children(spark, medium_dir):
+    found = score_model.train_and_predict(spark, medium_dir).where("split = 'train'").toPandas()
+    assert rms(found.prediction - found.target) <= 0.8 * found.target.std(ddof=0)
+
+
+def test_later_forms_score_near_the_training_mean(spark, medium_dir):
+    scored = score_model.score_new_forms(spark, medium_dir).toPandas()
+    labels = pd.read_parquet(f"{medium_dir}/child_train.parquet").target
+    assert abs(scored.target.mean() - labels.mean()) <= 0.25 * labels.std()
+
+
 def test_held_out_labels_change_no_prediction(spark, awkward_dir, tmp_path):
     def relabel(rows):
         return [row | {"target": 0.0} if row["line_no"] % 5 == 0 else row for row in rows]
@@ -137,11 +149,11 @@ def test_new_forms_are_scored_once_each_and_independently(spark, awkward_dir, tm
 def test_donors_can_be_limited_to_a_column_that_the_dictionary_drops(spark, small_dir, tmp_path):
     survey = Survey(spark, small_dir)
     by_site = survey.forms.withColumn("obs_books", F.col("obs_books") * 0 + F.col("id_facility"))
-    fitted, _ = FormPreparation.fit_transform(
+    fitted, _ = FormPreparation.fit(
         by_site, survey.dictionary, survey.codebook, SearchSettings(within="id_facility")
     )
     fitted.save(str(tmp_path))
-    books = F.get("features", fitted.feature_names.index("obs_books"))
+    books = F.get("features.values", fitted.roles.valued.index("obs_books"))
     filled = FormPreparation.load(spark, str(tmp_path)).transform(by_site)
     donating = by_site.where("split = 'train' AND obs_books = id_facility")
     rows = filled.join(by_site, ["split", "child_id"]).join(donating, "id_facility", "left_semi")
@@ -149,40 +161,95 @@ def test_donors_can_be_limited_to_a_column_that_the_dictionary_drops(spark, smal
     assert rows.where(books != F.col("id_facility")).count() == 0
 
 
-def test_matrix_job_writes_features_and_labels_apart(spark, awkward_dir, tmp_path):
-    preparation.feature_matrix(spark, awkward_dir, str(tmp_path))
-    layout, labels, train, test = (
-        pd.read_parquet(tmp_path / f"{name}.parquet")
-        for name in ("feature_layout", "labels", "matrix_train", "matrix_test")
-    )
-    assert np.stack(train.features).shape == (300, len(layout))
-    assert np.stack(test.features).shape == (130, len(layout))
-    assert list(labels.columns) == ["child_id", "target"]
-    assert set(labels.child_id) == set(train.child_id)
-    assert not {"child_id", "line_no", "target", "child_date"} & set(layout.source_column)
-
-
-def test_a_matrix_with_many_levels_keeps_its_indicators_sparse(spark, many_levels_dir, tmp_path):
-    cells = preparation.feature_matrix(spark, many_levels_dir, str(tmp_path), max_dense_levels=200)
+def test_matrices_have_one_form_at_any_width(spark, awkward_dir, wide_dir, tmp_path):
+    names = ["feature_layout", "labels", "matrix_test", "matrix_train"]
+    for folder, n_test in ((awkward_dir, 130), (wide_dir, 2600), (awkward_dir, 130)):
+        cells = preparation.feature_matrix(spark, folder, str(tmp_path)).toPandas()
+        assert sorted(path.stem for path in tmp_path.iterdir()) == names
+        layout, labels, test, train = (pd.read_parquet(tmp_path / f"{n}.parquet") for n in names)
+        assert (len(layout) > 2600) == (folder == wide_dir)
+        assert [vector["size"] for vector in train.features] == [len(layout)] * 300
+        assert [vector["size"] for vector in test.features] == [len(layout)] * n_test
+        n_values = (layout.kind != "indicator").sum()
+        assert {len(vector["values"]) for vector in test.features} == {n_values}
+        ones = cells[(cells.split == "test") & (cells.feature_no > n_values)]
+        stored = {(row.child_id, at) for row in test.itertuples() for at in row.features["ones"]}
+        assert stored == set(zip(ones.child_id, ones.feature_no - 1, strict=True))
+        assert list(labels.columns) == ["child_id", "target"]
+        assert set(labels.child_id) == set(train.child_id)
+        assert not {"child_id", "line_no", "target", "child_date"} & set(layout.source_column)
+
+
+def test_dates_and_notes_left_as_text_get_indicators(spark, many_levels_dir, tmp_path):
+    cells = preparation.feature_matrix(spark, many_levels_dir, str(tmp_path))
     assert_same_rows(cells, run_sql(preparation_sql.FEATURE_MATRIX, many_levels_dir))
     layout = read_table(spark, str(tmp_path), "feature_layout")
     assert_same_rows(layout, run_sql(preparation_sql.FEATURE_LAYOUT, many_levels_dir))
-    width = len(read_table(spark, str(tmp_path), "matrix_test").first().features)
-    assert width == layout.where("kind != 'indicator'").count()
 
 
-def test_leaving_out_rare_levels_changes_no_result(spark, many_levels_dir, monkeypatch):
-    def learn_and_explain():
-        survey = Survey(spark, many_levels_dir)
-        model, examples = score_model.learn(survey, survey.forms, FEW_TREES)
-        rows = explained_rows(examples, model.trees, ["split", "child_id"], F.col("features"))
-        return len(model.trees.features), rows
+def test_the_model_is_that_of_the_whole_layout(spark, many_levels_dir, tmp_path):
+    survey, folder = Survey(spark, many_levels_dir), str(tmp_path)
+    settings = ModelSettings(boosting=BoostingSettings(trees=12))
+    model, examples = score_model.learn(survey, survey.forms, settings, folder)
+    model.save(spark, folder)
+    layout = run_sql(preparation_sql.FEATURE_LAYOUT, many_levels_dir).sort_by("feature_no")
+    assert_same_rows(read_table(spark, folder, "feature_names"), layout)
+    names, nodes = layout["feature"].to_pylist(), read_table(spark, folder, "tree_nodes")
+    splits = nodes.where("NOT is_leaf").collect()
+    assert all(names[node.feature_no - 1] == node.feature for node in splits)
+
+    every_indicator = range(len(model.preparation.roles.valued), len(names))
+    assert any(node.feature_no - 1 in every_indicator for node in splits)
+    dense = examples.withColumn("features", dense_features(F.col("features"), every_indicator))
+    plain = boost(dense.where("split = 'train'"), names, settings.boosting)
+    assert_same_rows(nodes.drop("feature_no"), plain.to_table(spark))
+    assert_same_rows(
+        score_model.ScoreModel.load(spark, folder).explain(examples, ["split", "child_id"]),
+        explained_rows(dense, plain, ["split", "child_id"], F.col("features")),
+    )
+
 
-    n_usable, narrow = learn_and_explain()
-    monkeypatch.setattr(score_model, "CommonLevels", lambda **_: None)
-    n_features, wide = learn_and_explain()
-    assert n_usable < n_features - 150
-    assert_same_rows(narrow, wide)
+def test_command_line_takes_date_layouts_and_ranked_columns(spark, small_dir, tmp_path, caplog):
+    # Made-up dates: one in either further layout, and one in none.
+    written = ["03/04/2021", "25/04/2021", "31/31/2021"]
+
+    def redate(rows):
+        return [row | {"child_date": written[at % 3]} for at, row in enumerate(rows)]
+
+    def add_scale(rows):
+        return [*rows, {"variable_name": "pra_training", "answer": "Yes", "code": 7}]
+
+    data = copy_tables(small_dir, tmp_path / "data", child_test=redate, codebook=add_scale)
+    model_dir, test = str(tmp_path / "model"), Survey(spark, data).test
+    options = "--trees 1 --date-pattern MM/dd/yyyy --date-pattern dd/MM/yyyy".split()
+    options += "--ranked pra_training --unranked pra_previous".split()
+    cli.main(["fit", data, model_dir, *options])
+    reported = read_table(spark, model_dir, "unreadable_dates")
+    own = reported.where("split = 'test' AND column_name = 'child_date'")
+    assert [row.value for row in own.collect()] == [written[2]] * 43
+    assert "unreadable dates" in caplog.text and "child_date" in caplog.text
+
+    fitted = FormPreparation.load(spark, model_dir)
+    kinds = {row.source_column: row.kind for row in fitted.layout.collect()}
+    assert (kinds["pra_training"], kinds["pra_previous"]) == ("ordinal", "indicator")
+    month, code = map(fitted.roles.valued.index, ["child_month_elom", "pra_training"])
+    for row in fitted.transform(test).join(test, "child_id").collect():
+        values = row.features["values"]
+        assert row.child_date == written[2] or values[month] == 3 + written.index(row.child_date)
+        assert values[code] == (7 if row.pra_training == "Yes" else None)
+    with pytest.raises(Exception, match="unreadable date in column"):
+        cli.main(["fit", data, model_dir, *options, "--strict-dates"])
+
+
+def test_command_line_lets_tasks_share_a_csv_file(spark, tmp_path, session_conf, monkeypatch):
+    for name in ("child_train", "child_test"):
+        (tmp_path / f"{name}.csv").write_text("child_id,child_age\n" + "someone,50\n" * 1000)
+    session_conf("spark.sql.files.maxPartitionBytes", "2000")
+    scans = []
+    monkeypatch.setattr(cli, "fit_model", lambda survey, *_: scans.append(survey.train))
+    for options in ([], ["--splittable"]):
+        cli.main(["fit", "--csv", str(tmp_path), "unused", *options])
+    assert [(scan.rdd.getNumPartitions(), scan.count()) for scan in scans] == [(1, 1000), (6, 1000)]
 
 
 def test_command_line_reads_plain_spreadsheet_files(spark, small_dir, tmp_path):
@@ -200,6 +267,7 @@ def test_command_line_reads_plain_spreadsheet_files(spark, small_dir, tmp_path):
     cli.main(["explain", str(tmp_path), str(tmp_path / "out"), "--trees", "3"])
     written = {row["child_id"]: row["target"] for row in result_file(tmp_path / "out")}
     assert list(written) == template_ids(small_dir)
+    assert read_table(spark, str(tmp_path / "out"), "unreadable_dates").count() > 0
 
     model_dir, forms = str(tmp_path / "model"), str(tmp_path / "child_test.csv")
     cli.main(["fit", "--csv", str(tmp_path), model_dir, "--trees", "3"])
