@@ -1,12 +1,10 @@
-"""The blocks of text of a page, each with what its markup says about it."""
+"""The visible blocks of text of a page, and the elements that they lie in."""
 
 import re
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-NEUTRAL, CONTENT, SUSPECT, BOILERPLATE = range(4)
-
 # Tag names, grouped by their role in the HTML standard.
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
@@ -16,7 +14,6 @@ _BLOCK_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TEXT_TAGS = "script|style|title|textarea|noscript|iframe|noframes"
-_BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
 _CLOSED_BY_SIBLING = {
     "a": {"a"},
     "li": {"li"},
@@ -27,18 +24,6 @@ _CLOSED_BY_SIBLING = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words that site authors commonly use in class, id and role attributes.
-_CONTENT_WORDS = frozenset("article articlebody content entry main post prose story".split())
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion foot footer gdpr legal login masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
-)
-_STATE_WORDS = frozenset("category has is no tag with without".split())
-
 _MARKUP = re.compile(
     rf"""<(?:
         !--(?:-?>|.*?(?:-->|\Z))
@@ -50,35 +35,52 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+
+class Element(NamedTuple):
+    """An element, with the ``names`` in its class, id and role.
+
+    ``parent`` and ``block``, the nearest block-level element at or above it, are places in the
+    page's list of elements. ``depth`` counts the block-level elements down to it.
+    """
+
+    tag: str
+    names: str
+    parent: int
+    block: int
+    depth: int
+    in_link: bool
+    hidden: bool
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags.
+    """A run of text between block-level tags, most of which lies in the element ``home``.
 
-    ``zone`` is what the enclosing elements claim to be. ``distance`` is the number of steps through
-    the document tree from the block before.
+    ``distance`` is the number of steps through the document tree from the block before.
     """
 
     text: str
     tag: str
-    zone: int
+    home: int
     link_share: float
     distance: int
 
+    @property
+    def prose(self) -> float:
+        """How many characters lie outside links."""
+        return len(self.text) * (1 - self.link_share)
 
-class _Element(NamedTuple):
-    tag: str
-    zone: int
-    in_link: bool
-    hidden: bool
-    block_tag: str
-    block_depth: int
 
+class Page(NamedTuple):
+    """Elements and blocks in page order. The first element stands for the whole page."""
+
+    elements: list[Element]
+    blocks: list[Block]
 
-def text_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order. Unclosed and stray tags are borne with, in linear time."""
-    reader = _BlockReader()
+
+def read_page(html: str) -> Page:
+    """Read any text as HTML in linear time, bearing with unclosed and stray tags."""
+    reader = _Reader()
     position = 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
@@ -91,31 +93,34 @@ def text_blocks(html: str) -> list[Block]:
             reader.open(tag.lower(), attributes)
     reader.read(html[position:])
     reader.end_block()
-    return reader.blocks
+    return Page(reader.elements, reader.blocks)
 
 
-class _BlockReader:
+class _Reader:
     def __init__(self) -> None:
+        self.elements = [Element("", "", 0, 0, 0, False, False)]
         self.blocks: list[Block] = []
-        self._stack = [_Element("", NEUTRAL, False, False, "", 0)]
+        self._current = 0
         self._open: Counter[str] = Counter()
-        self._parts: list[tuple[str, _Element]] = []
+        self._parts: list[tuple[str, int]] = []
         self._last_depth = self._shared_depth = 0
 
     def read(self, text: str) -> None:
-        if not self._stack[-1].hidden:
-            self._parts.append((_decoded(text), self._stack[-1]))
+        if not self.elements[self._current].hidden:
+            self._parts.append((_decoded(text), self._current))
 
     def open(self, tag: str, attributes: str) -> None:
+        elements = self.elements
         if tag in _BLOCK_TAGS:
             self.end_block()
-            if tag != "br" and self._stack[-1].block_tag == "p":
+            if tag != "br" and elements[elements[self._current].block].tag == "p":
                 self.close("p")
-        while self._stack[-1].tag in _CLOSED_BY_SIBLING.get(tag, ()):
-            self.close(self._stack[-1].tag)
+        while elements[self._current].tag in _CLOSED_BY_SIBLING.get(tag, ()):
+            self.close(elements[self._current].tag)
         closes_itself = tag in _UNREAD_TAGS and attributes.endswith("/")
         if tag not in _VOID_TAGS and not closes_itself:
-            self._stack.append(_child(self._stack[-1], tag, attributes))
+            elements.append(self._child(tag, attributes))
+            self._current = len(elements) - 1
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -123,23 +128,37 @@ class _BlockReader:
             self.end_block()
         still_open = self._open[tag]
         while still_open and self._open[tag] == still_open:
-            self._open[self._stack.pop().tag] -= 1
-        self._shared_depth = min(self._shared_depth, self._stack[-1].block_depth)
+            closed = self.elements[self._current]
+            self._open[closed.tag] -= 1
+            self._current = closed.parent
+        self._shared_depth = min(self._shared_depth, self.elements[self._current].depth)
 
     def end_block(self) -> None:
         if not self._parts:
             return
-        parts, self._parts = self._parts, []
+        parts, self._parts, elements = self._parts, [], self.elements
         text = " ".join("".join(part for part, _ in parts).split())
         if not text:
             return
         _, home = max(parts, key=lambda part: len(part[0].strip()))
-        linked = sum(len(part.strip()) for part, element in parts if element.in_link)
-        shared = min(self._shared_depth, home.block_depth)
-        distance = self._last_depth + home.block_depth - 2 * shared
-        link_share = min(linked / len(text), 1.0)
-        self.blocks.append(Block(text, home.block_tag, home.zone, link_share, distance))
-        self._last_depth = self._shared_depth = home.block_depth
+        linked = sum(len(part.strip()) for part, number in parts if elements[number].in_link)
+        around = elements[elements[home].block]
+        distance = self._last_depth + around.depth - 2 * min(self._shared_depth, around.depth)
+        self.blocks.append(Block(text, around.tag, home, min(linked / len(text), 1.0), distance))
+        self._last_depth = self._shared_depth = around.depth
+
+    def _child(self, tag: str, attributes: str) -> Element:
+        parent, is_block = self.elements[self._current], tag in _BLOCK_TAGS
+        named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        return Element(
+            tag,
+            " ".join([named[key] for key in ("class", "id", "role", "itemprop") if key in named]),
+            self._current,
+            len(self.elements) if is_block else parent.block,
+            parent.depth + is_block,
+            parent.in_link or (tag == "a" and "href" in named),
+            parent.hidden or tag in _UNREAD_TAGS or (bool(named) and _hides(named)),
+        )
 
 
 def _decoded(text: str) -> str:
@@ -147,43 +166,6 @@ def _decoded(text: str) -> str:
     return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text)) if "&" in text else text
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
-    named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    hidden = parent.hidden or tag in _UNREAD_TAGS or bool(named) and _hides(named)
-    words = _naming_words(named) if named and tag not in ("html", "body") else frozenset()
-    is_block = tag in _BLOCK_TAGS
-    return _Element(
-        tag,
-        _zone(parent.zone, tag, words),
-        parent.in_link or (tag == "a" and "href" in named),
-        hidden,
-        tag if is_block else parent.block_tag,
-        parent.block_depth + is_block,
-    )
-
-
 def _hides(named: dict[str, str]) -> bool:
     styled_away = _HIDING_STYLE.search(named.get("style", "")) is not None
     return styled_away or "hidden" in named or named.get("aria-hidden") == "true"
-
-
-def _naming_words(named: dict[str, str]) -> frozenset[str]:
-    """The words that say what an element is; a name such as ``has-sidebar`` does not."""
-    names = " ".join(named.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    parted = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
-    return frozenset(word for parts in parted if _STATE_WORDS.isdisjoint(parts) for word in parts)
-
-
-def _zone(outer: int, tag: str, words: frozenset[str]) -> int:
-    """Boilerplate stays so all the way down, except that some sites wrap ``<main>`` in it."""
-    if tag == "main":
-        return CONTENT
-    if outer == BOILERPLATE or tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS:
-        return BOILERPLATE
-    if tag == "form":
-        return BOILERPLATE if outer == CONTENT else SUSPECT
-    if tag == "header" or "header" in words:
-        return outer if outer == CONTENT else SUSPECT
-    if tag == "article" or (words & _CONTENT_WORDS and outer == NEUTRAL):
-        return CONTENT
-    return outer

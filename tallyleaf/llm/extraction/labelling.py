@@ -8,9 +8,11 @@ for differing. The cheapest labelling is a minimum cut (Greig, Porteous and Sehe
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
-from tallyleaf.llm.extraction.blocks import BOILERPLATE, CONTENT, NEUTRAL, SUSPECT, Block
+from tallyleaf.llm.extraction.blocks import Block, Page
 from tallyleaf.llm.extraction.max_flow import source_side
+from tallyleaf.llm.extraction.outline import Place, Zone, places
 
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _SENTENCE_ENDS = tuple(".!?…。\"”")
@@ -21,18 +23,21 @@ _UNITS_PER_NAT = 100
 class CutCosts:
     """The classifier's weights and the cost of a boundary, all in log-odds.
 
-    ``outside_content`` counts against unmarked blocks on a page that marks its content, as far as
-    the marked part holds the page's text. ``boundary`` is paid between adjacent siblings. It halves
-    with each block in between, up to ``reach``, and with each further step through the tree.
+    An unmarked block pays ``outside_densest`` if it lies apart from the bulk of the prose, and
+    ``outside_content`` as far as the page marks its prose as content elsewhere. ``boundary`` is
+    paid between adjacent siblings. It halves with each block in between, up to ``reach``, and with
+    each further step through the tree.
     """
 
     bias: float = -3.2
     log_words: float = 1.0
     sentence_end: float = 0.5
     prose_tag: float = 1.2
-    title: float = 1.5
+    title: float = 3.5
     link_share: float = -6.0
     in_content: float = 3.5
+    in_densest: float = 1.0
+    outside_densest: float = -3.5
     outside_content: float = -4.0
     in_header_or_form: float = -5.0
     in_boilerplate: float = -14.0
@@ -40,20 +45,20 @@ class CutCosts:
     reach: int = 2
 
 
-def content_blocks(blocks: Sequence[Block], costs: CutCosts) -> list[Block]:
+def content_blocks(page: Page, costs: CutCosts) -> list[Block]:
     """The blocks on the content side of the minimum cut."""
-    gains = [round(odds * _UNITS_PER_NAT) for odds in log_odds(blocks, costs)]
-    chosen = source_side(gains, _smoothness_edges(blocks, costs))
-    return [block for block, is_content in zip(blocks, chosen, strict=True) if is_content]
+    gains = [round(odds * _UNITS_PER_NAT) for odds in log_odds(page, costs)]
+    return list(compress(page.blocks, source_side(gains, _smoothness_edges(page.blocks, costs))))
 
 
-def log_odds(blocks: Sequence[Block], costs: CutCosts) -> list[float]:
-    """How much likelier each block is content than boilerplate, judged without its neighbours."""
+def log_odds(page: Page, costs: CutCosts) -> list[float]:
+    """How much likelier each block is content than boilerplate, before any neighbour's label."""
+    placed = list(zip(page.blocks, places(page), strict=True))
     by_zone = {
-        NEUTRAL: costs.outside_content * _marked_share(blocks),
-        CONTENT: costs.in_content,
-        SUSPECT: costs.in_header_or_form,
-        BOILERPLATE: costs.in_boilerplate,
+        Zone.UNMARKED: costs.outside_content * _marked_share(placed),
+        Zone.CONTENT: costs.in_content,
+        Zone.HEADER_OR_FORM: costs.in_header_or_form,
+        Zone.BOILERPLATE: costs.in_boilerplate,
     }
     return [
         costs.bias
@@ -62,8 +67,10 @@ def log_odds(blocks: Sequence[Block], costs: CutCosts) -> list[float]:
         + costs.prose_tag * (block.tag in _PROSE_TAGS)
         + costs.title * (block.tag == "h1")
         + costs.link_share * block.link_share
-        + by_zone[block.zone]
-        for block in blocks
+        + by_zone[place.zone]
+        + costs.in_densest * place.in_densest
+        + costs.outside_densest * (not place.in_densest and place.zone is not Zone.CONTENT)
+        for block, place in placed
     ]
 
 
@@ -72,12 +79,13 @@ def _words(text: str) -> float:
     return max(text.count(" ") + 1, len(text) / 8)
 
 
-def _marked_share(blocks: Sequence[Block]) -> float:
-    """From 0, if no text is marked as content, to 1, if as much is as is left unmarked."""
-    sizes = dict.fromkeys((NEUTRAL, CONTENT, SUSPECT, BOILERPLATE), 0.0)
-    for block in blocks:
-        sizes[block.zone] += len(block.text) * (1 - block.link_share)
-    return min(sizes[CONTENT] / max(sizes[NEUTRAL], 1), 1) ** 0.5
+def _marked_share(placed: Sequence[tuple[Block, Place]]) -> float:
+    """From 0, if no prose is marked as content, to 1, if as much is as is left unmarked."""
+    marked, unmarked = (
+        sum(block.prose for block, place in placed if place.zone is zone)
+        for zone in (Zone.CONTENT, Zone.UNMARKED)
+    )
+    return min(marked / max(unmarked, 1), 1) ** 0.5
 
 
 def _smoothness_edges(blocks: Sequence[Block], costs: CutCosts) -> Iterator[tuple[int, int, int]]:

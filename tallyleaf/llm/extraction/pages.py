@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyleaf.llm.common.frames import whole_text
-from tallyleaf.llm.extraction.blocks import text_blocks
+from tallyleaf.llm.extraction.blocks import read_page
 from tallyleaf.llm.extraction.labelling import CutCosts, content_blocks
 
 
@@ -20,7 +20,7 @@ def extract_main_text(pages: DataFrame, costs: CutCosts = CutCosts()) -> DataFra
 
     @F.arrow_udf("string")
     def main_text(html: pa.Array) -> pa.Array:
-        articles = (content_blocks(text_blocks(page.as_py()), costs) for page in html)
+        articles = (content_blocks(read_page(page.as_py()), costs) for page in html)
         return pa.array(["\n".join(b.text for b in blocks) for blocks in articles], pa.string())
 
     return pages.withColumn("text", main_text(whole_text("html")))

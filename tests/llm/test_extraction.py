@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tallyleaf.llm import jobs
 from tallyleaf.llm.extraction import CutCosts, extract_main_text
-from tallyleaf.llm.extraction.blocks import text_blocks
+from tallyleaf.llm.extraction.blocks import read_page
 from tallyleaf.llm.extraction.labelling import content_blocks, log_odds
 from tallyleaf.llm.extraction.max_flow import source_side
 from tallyleaf.runtime import small_table
@@ -21,7 +21,7 @@ STORY = f"<h1>A title</h1><p>{FIRST}<p>Yes.<h2>More</h2><p>{SECOND}</p>"
 
 
 def main_text(page: str) -> str:
-    return "\n".join(block.text for block in content_blocks(text_blocks(page), CutCosts()))
+    return "\n".join(block.text for block in content_blocks(read_page(page), CutCosts()))
 
 
 @settings(deadline=None)
@@ -52,16 +52,19 @@ def test_the_cut_is_the_smallest_best_labelling(gains, edges):
         f"<title>{NOISE}</title><script>a='<p>{NOISE}</p>'</script><!-- <p>{NOISE} -->"
         f"<form><article>{STORY}<svg/><style>p{{}}</style></span></article></form>",
         f"<article>{STORY.replace('<h1>A title</h1>', '<header><h1>A title</h1></header>')}",
+        f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{MENU}</div></div>",
+        f"<div class=x1><p>{NOISE}</div><div class=x2>{STORY}</div><div class=x3>"
+        + f"<div><b>A reader</b><p>{NOISE}</p></div>" * 2,
     ],
-    ids=["semantic", "plain", "table", "named", "interrupted", "unread", "headed"],
+    ids="semantic plain table named interrupted unread headed wrapped unnamed".split(),
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == f"A title\n{FIRST}\nYes.\nMore\n{SECOND}"
 
 
 def test_neighbours_keep_a_block_that_the_classifier_doubts():
-    assert log_odds(text_blocks(STORY), CutCosts())[2] < 0
-    assert "Yes." in main_text(STORY)
+    assert log_odds(read_page(STORY), CutCosts())[3] < 0
+    assert main_text(STORY).split("\n")[3] == "More"
 
 
 def test_references_and_white_space():
