@@ -1,9 +1,10 @@
 """Near copies: documents whose bags of word shingles mostly overlap.
 
 Documents that agree in a band of their BagMinHash signatures are candidates. They are never paired
-all with all. Each is first verified against one pivot of its bucket, which links most copies. Only
-where a bucket still spans several classes does an exact prefix filter (Xiao et al., 2008) name the
-remaining pairs that could be similar. So no candidate link is lost, however large the bucket.
+all with all. Each is first verified against the most central document of its bucket, which links
+most copies. Only where a bucket still spans several classes does an exact prefix filter (Xiao et
+al., 2008) name the remaining pairs that could be similar. Those are tried in growing waves, and a
+pair is skipped once it is linked some other way. So no candidate link is lost in any bucket.
 """
 
 from collections.abc import Iterator
@@ -31,6 +32,10 @@ from tallyleaf.llm.dedup.bags import Bags, band_keys, signatures, similarities
 
 _TOLERANCE = 1e-12
 
+# About how many holders of a shingle the first wave tries as partners, and how fast that grows.
+_FIRST_WAVE = 64
+_WAVE_GROWTH = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -73,21 +78,29 @@ def _class_roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with scratch_tables(docs.sparkSession) as scratch:
         schema = "doc_id long, digest array<long>, bands array<long>"
         signed = scratch(named.mapInArrow(partial(_sign, similarity), schema))
-        copies = scratch(_led_groups(signed.select("doc_id", "digest"), "digest"))
+        copies = scratch(_followers(signed.select("doc_id", "digest"), "digest", F.min("doc_id")))
         distinct = signed.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
-        banded = distinct.select("doc_id", F.explode("bands").alias("bucket"))
-        members = scratch(_led_groups(banded, "bucket"))
+        shared = scratch(_shared_buckets(distinct))
+        involved = broadcast_if_small(scratch(shared.select("doc_id").distinct()))
+        candidates = scratch(named.join(involved, "doc_id", "left_semi"))
 
-        to_pivots = members.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-        involved = scratch(to_pivots.select(F.explode(F.array("a", "b"))).toDF("doc_id").distinct())
-        candidates = scratch(named.join(broadcast_if_small(involved), "doc_id", "left_semi"))
-        roots = component_roots(_verified(to_pivots, candidates, similarity, scratch), scratch)
+        def linked(pairs: DataFrame, known: DataFrame) -> DataFrame:
+            links = _verified(scratch(pairs.distinct()), candidates, similarity)
+            return component_roots(links.union(known), scratch)
 
+        most_central = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id"))
+        members = scratch(_followers(shared, "bucket", most_central))
+        roots = linked(members.select("pivot", "doc_id"), copies.select("pivot", "doc_id"))
         unsettled = broadcast_if_small(scratch(_unsettled(members, roots)))
         prefixes = scratch(_prefixes(candidates.join(unsettled, "doc_id"), similarity, scratch))
-        links = _verified(_possible_pairs(prefixes, similarity), candidates, similarity, scratch)
-        known = roots.union(copies.select("doc_id", "pivot"))
-        return store(component_roots(links.union(known), scratch))
+        wave = range(_FIRST_WAVE)
+        while (last_turn := prefixes.agg(F.max("turn")).first()[0]) is not None:
+            roots = linked(_possible_pairs(prefixes, wave, similarity), roots)
+            if last_turn < wave.stop:
+                break
+            wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
+            prefixes = scratch(_still_open(prefixes, roots, wave))
+        return store(roots)
 
 
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,17 +111,24 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch([chunk["doc_id"], *hashes], ["doc_id", "digest", "bands"])
 
 
-def _led_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that are not the first with their key, each with the first's id as ``pivot``."""
+def _followers(rows: DataFrame, key: str, pivot: Column) -> DataFrame:
+    """The rows with the id of their key's ``pivot``, an aggregate, leaving out that pivot."""
     groups = Groups(rows, [key], "doc_id")
-    shared = groups.agg(pivot=F.min("doc_id"), rows=F.count("*")).where(F.col("rows") > 1)
+    shared = groups.agg(pivot=pivot, rows=F.count("*")).where(F.col("rows") > 1)
     return groups.join(shared.drop("rows")).where(F.col("doc_id") != F.col("pivot"))
 
 
-def _verified(
-    pairs: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Store
-) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts are similar enough. One ``a`` may be in very many."""
+def _shared_buckets(signed: DataFrame) -> DataFrame:
+    """Each document's buckets that hold others too, and how much ``company`` it has in all."""
+    banded = signed.select("doc_id", F.explode("bands").alias("bucket"))
+    groups = Groups(banded, ["bucket"], "doc_id")
+    shared = groups.join(groups.agg(rows=F.count("*")).where(F.col("rows") > 1))
+    company = F.sum("rows").over(Window.partitionBy("doc_id"))
+    return shared.select("bucket", "doc_id", company.alias("company"))
+
+
+def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of ids whose texts are similar enough. A first id may be in very many of them."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, ["text_a", "text_b"]):
@@ -117,26 +137,40 @@ def _verified(
             yield chunk.select(["a", "b"]).filter(similar)
 
     first, second = (candidates.select("doc_id", "text").toDF(x, f"text_{x}") for x in "ab")
-    by_first = Groups(scratch(pairs.distinct()), ["a"], "b")
+    by_first = Groups(pairs.toDF("a", "b"), ["a"], "b")
     both = by_first.join(by_first.agg().join(first, "a")).join(second, "b")
     return both.mapInArrow(verify, "a long, b long")
 
 
+def _with_classes(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots, F.col("doc_id") == F.col("node"), "left")
+    return joined.withColumn("class_id", F.coalesce("root", "doc_id")).drop("node", "root")
+
+
+def _spans_classes() -> Column:
+    return F.min("class_id") != F.max("class_id")
+
+
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The documents, each with its class so far, of buckets that span classes besides the pivot."""
-    classed = members.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", F.coalesce("root", "doc_id").alias("class_id")
-    )
-    by_bucket = Groups(classed, ["bucket"], "doc_id")
-    mixed = by_bucket.agg(mixed=F.min("class_id") != F.max("class_id")).where("mixed")
+    by_bucket = Groups(_with_classes(members, roots), ["bucket"], "doc_id")
+    mixed = by_bucket.agg(mixed=_spans_classes()).where("mixed")
     return by_bucket.join(mixed).select("doc_id", "class_id").distinct()
 
 
+def _still_open(prefixes: DataFrame, roots: DataFrame, wave: range) -> DataFrame:
+    """The prefixes, with their new classes, of the shingles that may yet link two classes."""
+    by_shingle = Groups(_with_classes(prefixes, roots), ["shingle"], "doc_id")
+    is_open = _spans_classes() & (F.max("turn") >= wave.start)
+    return by_shingle.join(by_shingle.agg(is_open=is_open).where("is_open")).drop("is_open")
+
+
 def _prefixes(docs: DataFrame, similarity: Similarity, scratch: Store) -> DataFrame:
     """The shingles that could be the rarest one that a document shares with a near copy.
 
     Shingles are ordered from rare to common. ``remaining`` counts a document's shingles from this
-    one on, and so bounds its overlap with any document that shares no rarer one.
+    one on, and so bounds its overlap with any document that shares no rarer one. ``turn`` puts the
+    holders of a shingle in a random order.
     """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,26 +183,29 @@ def _prefixes(docs: DataFrame, similarity: Similarity, scratch: Store) -> DataFr
     sets = scratch(docs.mapInArrow(shingle, schema))
     each = sets.withColumns({"size": F.size("all"), "shingle": F.explode("all")}).drop("all")
     by_shingle = Groups(each, ["shingle"], "doc_id")
-    totals = by_shingle.agg(
-        holders=F.count("*"), least_size=F.min("size"), mixed=F.min("class_id") != F.max("class_id")
-    )
+    totals = by_shingle.agg(holders=F.count("*"), least_size=F.min("size"), mixed=_spans_classes())
+    turn = F.floor(F.pmod(F.xxhash64("row_key"), 1 << 40) / (1 << 40) * F.col("holders"))
     commonest_first = Window.partitionBy("doc_id", "row_key").orderBy(F.desc("holders"), "shingle")
     return (
         by_shingle.join(totals.where(F.col("holders") > 1))
         .withColumn("remaining", F.row_number().over(commonest_first))
         .where(F.col("mixed") & _can_reach(F.col("remaining"), "size", "least_size", similarity))
         .where(_can_reach(F.col("remaining"), "size", "remaining", similarity))
-        .select("shingle", "class_id", "doc_id", "size", "remaining")
+        .select("shingle", "class_id", "doc_id", "size", "remaining", turn.alias("turn"))
     )
 
 
-def _possible_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different classes that the bound on their overlap does not rule out.
+def _possible_pairs(prefixes: DataFrame, wave: range, similarity: Similarity) -> DataFrame:
+    """A wave's pairs from different classes that the bound on their overlap does not rule out.
 
     The smaller document of a pair meets a summary of each other class first, and the members only
     of those that it may reach. Documents of one class never meet.
     """
-    other = prefixes.toDF("shingle", "other_class", "other_id", "other_size", "other_remaining")
+    other = (
+        prefixes.where(F.col("turn").between(wave.start, wave.stop - 1))
+        .select("shingle", "class_id", "doc_id", "size", "remaining")
+        .toDF("shingle", "other_class", "other_id", "other_size", "other_remaining")
+    )
     classes = other.groupBy("shingle", "other_class").agg(
         F.min("other_size").alias("least_size"), F.max("other_remaining").alias("most_remaining")
     )
@@ -184,7 +221,7 @@ def _possible_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         .join(other, ["shingle", "other_class"])
         .where(F.col("size") <= F.col("other_size"))
         .where(_can_reach(with_member, "size", "other_size", similarity))
-        .select(F.col("other_id").alias("a"), F.col("doc_id").alias("b"))
+        .select("other_id", "doc_id")
     )
 
 

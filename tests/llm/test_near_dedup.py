@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyleaf.llm import jobs
+from tallyleaf.llm.dedup import near
 from tallyleaf.llm.dedup.bags import Bags, signatures, similarities
 from tallyleaf.llm.dedup.near import Similarity, drop_near_copies, find_near_copies
 from tallyleaf.sources.tables import read_table
@@ -70,6 +71,21 @@ def test_classes_equal_brute_force(spark, similarity):
     assert tuples(found, "doc_id", "class_id") == classes(rows)
 
 
+def test_a_large_group_without_its_original_is_linked_by_few_pairs(spark, monkeypatch):
+    # Three edits just reach the threshold, and then only with a copy that shares one of them.
+    rows = [(n, edited(prose(0, 140), 1 + n % 3, n)) for n in range(1200)]
+    verify, verified = near._verified, []
+
+    def counting(pairs, *arguments):
+        verified.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(near, "_verified", counting)
+    assert tuples(find_near_copies(documents(spark, rows)), "doc_id", "class_id") == classes(rows)
+    assert len(verified) > 2
+    assert sum(verified) < len(rows) ** 2 / 2 / 5
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "É b"), (5, "é  B"), (6, "é b c")]
