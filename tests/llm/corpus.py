@@ -3,8 +3,6 @@
 import random
 from collections.abc import Iterable, Sequence
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,11 +49,3 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
 def ordered(rows: Iterable[tuple]) -> list[tuple]:
     """Rows in a fixed order, nulls or not."""
     return sorted(rows, key=repr)
-
-
-def run_sql(sql: str, folder: str) -> pa.Table:
-    """DuckDB's result over the documents and the benchmark of a folder."""
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return pa.table(connection.sql(sql))

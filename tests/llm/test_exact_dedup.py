@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyleaf.llm import jobs, jobs_sql
 from tallyleaf.llm.dedup.bloom import may_repeat
 from tallyleaf.llm.dedup.exact import drop_copies, find_copies
-from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, ordered, run_sql, tuples
+from tests.compare import assert_same_rows, run_sql
+from tests.llm.corpus import documents, ordered, tuples
 
 LONG = "é" * 500_000
 ROWS = [(1, None), (2, ""), (3, "a"), (4, "A"), (5, "a "), (6, "a"), (6, "a"), (None, "a")]
