@@ -7,7 +7,7 @@ further columns; how they treat nulls, ties and repeated rows is stated with the
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyleaf.llm.common.frames import scratch_tables, spread_small_files, store, whole_text
+from tallyleaf.llm.common.frames import Store, scratch_tables, spread_small_files, store, whole_text
 from tallyleaf.llm.decontamination import drop_contaminated
 from tallyleaf.llm.dedup.exact import drop_copies
 from tallyleaf.llm.dedup.near import drop_near_copies
@@ -52,9 +52,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``; each reads the Parquet of the one before."""
-    docs = spread_small_files(read_table(spark, sf_dir, "documents"))
+    return _write_through(spark, sf_dir, len(STAGES), store)
+
+
+def _write_through(spark: SparkSession, sf_dir: str, n_stages: int, write: Store) -> DataFrame:
+    """The result of the first stages. A stage's input is removed once its output is complete."""
+    if not n_stages:
+        return spread_small_files(read_table(spark, sf_dir, "documents"))
+    _, stage = STAGES[n_stages - 1]
     with scratch_tables(spark) as scratch:
-        for number, (_, stage) in enumerate(STAGES, 1):
-            write = store if number == len(STAGES) else scratch
-            docs = write(stage(spark, docs, sf_dir))
-    return docs
+        return write(stage(spark, _write_through(spark, sf_dir, n_stages - 1, scratch), sf_dir))
