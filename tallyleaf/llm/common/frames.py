@@ -66,6 +66,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def decodable_text(name: str = "text") -> Column:
+    """``whole_text`` with U+FFFD for bytes that are not UTF-8, which Python would refuse."""
+    return F.make_valid_utf8(whole_text(name))
+
+
 def row_key() -> Column:
     """A hash of id and text. With the id, it tells rows apart even if ids are null or reused."""
     return F.xxhash64(F.col("doc_id").cast("long"), whole_text())

@@ -22,6 +22,7 @@ from tallyleaf.llm.common.frames import (
     Groups,
     Store,
     broadcast_if_small,
+    decodable_text,
     keyed_texts,
     scratch_tables,
     store,
@@ -74,7 +75,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def _class_roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document that is not the first of its class (``node``) with that first (``root``)."""
-    named = keyed_texts(docs).where(F.col("doc_id").isNotNull())
+    named = keyed_texts(docs).where(F.isnotnull("doc_id")).withColumn("text", decodable_text())
     with scratch_tables(docs.sparkSession) as scratch:
         schema = "doc_id long, digest array<long>, bands array<long>"
         signed = scratch(named.mapInArrow(partial(_sign, similarity), schema))

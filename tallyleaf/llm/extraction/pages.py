@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyleaf.llm.common.frames import whole_text
+from tallyleaf.llm.common.frames import decodable_text
 from tallyleaf.llm.extraction.blocks import read_page
 from tallyleaf.llm.extraction.labelling import CutCosts, content_blocks
 
@@ -23,4 +23,4 @@ def extract_main_text(pages: DataFrame, costs: CutCosts = CutCosts()) -> DataFra
         articles = (content_blocks(read_page(page.as_py()), costs) for page in html)
         return pa.array(["\n".join(b.text for b in blocks) for blocks in articles], pa.string())
 
-    return pages.withColumn("text", main_text(whole_text("html")))
+    return pages.withColumn("text", main_text(decodable_text("html")))
