@@ -87,10 +87,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every page, with a text model learned from the documents' languages."""
-    model = TextModel.fit(_read(spark, data_dir, "documents"))
-    return identify_languages(extract_main_text(_read(spark, data_dir, "pages")), model)
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page and every document; a row has a ``page_id`` or a ``doc_id``.
+
+    The text model is learned from the documents' ``lang``. A document has no markup or address, so
+    its result rests on its text and shows where that label is in doubt.
+    """
+    docs = _read(spark, data_dir, "documents")
+    pages = extract_main_text(_read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    both = pages.unionByName(docs.select("doc_id", "text"), allowMissingColumns=True)
+    return identify_languages(both, TextModel.fit(docs), ["page_id", "doc_id"])
 
 
 def fit_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityClassifier:

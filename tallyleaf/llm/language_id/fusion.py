@@ -58,24 +58,27 @@ class FusionSettings:
 
 
 def identify_languages(
-    pages: DataFrame, model: TextModel, settings: FusionSettings = FusionSettings()
+    pages: DataFrame,
+    model: TextModel,
+    keys: Sequence[str] = ("page_id",),
+    settings: FusionSettings = FusionSettings(),
 ) -> DataFrame:
-    """The language of each row of ``page_id``, ``url``, ``html`` and extracted ``text``.
+    """The language of each row of ``keys``, ``url``, ``html`` and extracted ``text``.
 
-    Returns ``page_id``, ``url``, ``host``, ``declared``, ``text_lang`` (by the text alone),
-    ``lang`` and its posterior probability ``confidence``. Missing evidence counts for nothing: a
-    null or very short text, an address without a host, and a declaration that is absent or unknown
-    to the model. Ties go to the language that sorts first. A model without languages gives nulls.
-    Repeated rows are separate pages.
+    Returns the keys, ``url``, ``host``, ``declared``, ``text_lang`` (by the text alone), ``lang``
+    and its posterior probability ``confidence``. Missing evidence counts for nothing: a null or
+    very short text, an address without a host, and a declaration that is absent or unknown to the
+    model. Ties go to the language that sorts first. A model without languages gives nulls. Repeated
+    rows are separate pages.
     """
     languages = model.languages
-    evidence = store(_evidence(pages, model))
+    evidence = store(_evidence(pages, keys, model))
     if not languages:
         nothing = dict.fromkeys(["text_lang", "lang"], F.lit(None).cast("string"))
         return _report(evidence.withColumns({**nothing, "confidence": F.lit(None).cast("double")}))
     names = constant_array(languages, "string")
     corpus_prior, trust = _corpus_statistics(evidence, languages, settings)
-    by_host = Groups(evidence, ["host"], F.struct("page_id", "url"))
+    by_host = Groups(evidence, ["host"], "keys")
     counted = by_host.agg(at_host=_total("votes", languages)).where(F.col("host") != "")
     hosts = _with_priors(store(counted), corpus_prior, languages, settings)
     prior = F.coalesce(_refined("domain_prior", "at_host", "votes", settings), corpus_prior)
@@ -96,15 +99,15 @@ def identify_languages(
 
 def _report(fused: DataFrame) -> DataFrame:
     host = F.nullif("host", F.lit("")).alias("host")
-    return fused.select("page_id", "url", host, "declared", "text_lang", "lang", "confidence")
+    return fused.select("keys.*", "url", host, "declared", "text_lang", "lang", "confidence")
 
 
-def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
+def _evidence(pages: DataFrame, keys: Sequence[str], model: TextModel) -> DataFrame:
     """``by_text`` are a text's relative likelihoods. ``votes`` are those summing to 1, or all 0."""
     declared = [F.nullif(F.regexp_extract("html", each, 1), F.lit("")) for each in _DECLARATIONS]
     host = F.lower(F.rtrim(F.regexp_extract(whole_text("url"), _HOST, 1), F.lit(".")))
     read = pages.select(
-        "page_id",
+        F.struct(*keys).alias("keys"),
         "url",
         host.alias("host"),
         F.lower(F.coalesce(*declared)).alias("declared"),

@@ -21,24 +21,24 @@ def damaged_dir(spark, small_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    ("job", "table"),
+    ("job", "tables"),
     [
-        (jobs.main_texts, "pages"),
-        (jobs.page_languages, "pages"),
-        (jobs.source_mix, "documents"),
-        (jobs.benchmark_overlap, "documents"),
-        (jobs.language_model_scores, "documents"),
-        (jobs.secret_findings, "documents"),
-        (jobs.quality_scores, "documents"),
-        (jobs.exact_copies, "documents"),
-        (jobs.near_copy_classes, "documents"),
-        (jobs.repeated_passages, "documents"),
+        (jobs.main_texts, ["pages"]),
+        (jobs.languages, ["pages", "documents"]),
+        (jobs.source_mix, ["documents"]),
+        (jobs.benchmark_overlap, ["documents"]),
+        (jobs.language_model_scores, ["documents"]),
+        (jobs.secret_findings, ["documents"]),
+        (jobs.quality_scores, ["documents"]),
+        (jobs.exact_copies, ["documents"]),
+        (jobs.near_copy_classes, ["documents"]),
+        (jobs.repeated_passages, ["documents"]),
     ],
 )
-def test_a_job_gives_every_row_again_after_losing_its_executors(spark, damaged_dir, job, table):
+def test_a_job_gives_every_row_again_after_losing_its_executors(spark, damaged_dir, job, tables):
     result = job(spark, damaged_dir)
     before = result.toArrow()
-    assert before.num_rows == read_table(spark, damaged_dir, table).count()
+    assert before.num_rows == sum(read_table(spark, damaged_dir, name).count() for name in tables)
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     host = environment.blockManager().blockManagerId().host()
     environment.mapOutputTracker().removeOutputsOnHost(host)
