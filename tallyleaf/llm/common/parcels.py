@@ -3,15 +3,21 @@
 A Spark row of three numbers takes some 36 bytes. Sorted and packed, the same entry takes about 4.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from tallyleaf.llm.common.arrays import runs
+from tallyleaf.llm.common.arrays import mix, runs
 
 MAIL = "address long, sender long, parcel binary"
 
+# No task packs for more receivers than this, so that a parcel holds thousands of entries.
+FAN_OUT = 512
+
 _HEADER = np.dtype([("width", "<u1"), ("is_sorted", "?"), ("length", "<u4")])
 
 
@@ -47,31 +53,69 @@ def unpack(parcel: bytes) -> np.ndarray:
     return matrix
 
 
-def unpack_all(parcels: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
-    """``unpack`` for each value of an Arrow column."""
-    return [unpack(parcel.as_py()) for parcel in parcels]
-
+def opened(mail: pa.Table) -> np.ndarray:
+    """The entries of all parcels among some rows of ``MAIL``, as one matrix."""
+    return np.concatenate([unpack(parcel.as_py()) for parcel in mail["parcel"]], axis=1)
 
-def address_order(address: np.ndarray) -> np.ndarray:
-    """The rows in the order in which ``pack_by`` packs them."""
-    return np.argsort(address.astype(np.min_scalar_type(address.max(initial=0))), kind="stable")
 
+@dataclass(frozen=True)
+class Post:
+    """Carries entries from tasks to addresses, in parcels that stay large however many there are.
 
-def pack_by(address: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[tuple[int, bytes]]:
-    """Each address with a parcel of the rows that go there, in their present order."""
-    order = address_order(address)
-    for start, length in zip(*runs(address[order]), strict=True):
-        rows = order[start : start + length]
-        yield int(address[rows[0]]), pack([values[rows] for values in columns])
-
+    Sent directly, parcels would number senders times addresses and shrink to single entries. So
+    with many addresses they take several ``hops``. On each, a relay merges what ``fan_out`` senders
+    have for a share of the addresses and divides it among as many narrower shares.
+    """
 
-def mail(sender: int, parcels: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
-    """Addressed parcels as rows of the schema ``MAIL``."""
-    addressed = list(parcels)
-    return pa.record_batch(
-        {
-            "address": pa.array([address for address, _ in addressed], pa.int64()),
-            "sender": pa.array([sender] * len(addressed), pa.int64()),
-            "parcel": pa.array([parcel for _, parcel in addressed], pa.binary()),
-        }
-    )
+    senders: int
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def between(cls, senders: int, addresses: int) -> "Post":
+        """The shortest route between about so many senders and addresses."""
+        hops = math.ceil(math.log(max(addresses, 2), FAN_OUT))
+        return cls(max(senders, 1), math.ceil(max(addresses, 2) ** (1 / hops)), hops)
+
+    def send(
+        self, sender: int, address: np.ndarray, columns: Sequence[np.ndarray]
+    ) -> pa.RecordBatch:
+        """In a task: entries with their addresses, as rows of ``MAIL`` for ``deliver``."""
+        lane = _scrambled(np.array([sender])).item() % self.senders
+        return self._packed(1, lane, address, columns)
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """The same entries as rows of ``MAIL`` that bear their final ``address``."""
+        for hop in range(2, self.hops + 1):
+            sent = self._relayed(sent, hop)
+        return sent
+
+    def _relayed(self, sent: DataFrame, hop: int) -> DataFrame:
+        def relay(mail: pa.Table) -> pa.Table:
+            *columns, address = opened(mail)
+            lane = mail["sender"][0].as_py() // self.fan_out
+            return pa.table(self._packed(hop, lane, address, columns))
+
+        return sent.groupBy("address").applyInArrow(relay, MAIL)
+
+    def _packed(
+        self, hop: int, lane: int, address: np.ndarray, columns: Sequence[np.ndarray]
+    ) -> pa.RecordBatch:
+        if hop < self.hops:
+            shares, columns = self.fan_out**hop, [*columns, address]
+            address = lane // self.fan_out * shares + _scrambled(address) % shares
+        narrow = address.astype(np.min_scalar_type(address.max(initial=0)))
+        order = np.argsort(narrow, kind="stable")
+        firsts, _ = runs(address[order])
+        parcels = [pack([each[rows] for each in columns]) for rows in np.split(order, firsts)[1:]]
+        return pa.record_batch(
+            {
+                "address": address[order[firsts]],
+                "sender": np.full(len(firsts), lane),
+                "parcel": pa.array(parcels, pa.binary()),
+            }
+        )
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    return (mix(numbers.astype(np.uint64)) >> 1).view(np.int64)

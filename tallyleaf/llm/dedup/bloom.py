@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyleaf.llm.common.arrays import GOLDEN, mix
-from tallyleaf.llm.common.parcels import MAIL, mail, pack_by, unpack_all
+from tallyleaf.llm.common.parcels import MAIL, Post, opened
 
 MAX_FILTER_BYTES = 128 << 20
 
 _PROBES = 4
 _BITS_PER_ROW = 32
-_BATCHES_AT_ONCE = 50
+_BATCHES_AT_ONCE, _ROWS_PER_BATCH = 50, 10_000
 
 # Powers of two: the bits of a slice, the fewest slices, and the bits always folded into one.
 _SLICE_POWER, _MIN_SLICES_POWER, _MIN_FOLD_POWER = 25, 6, 2
@@ -34,19 +34,19 @@ def may_repeat(rows: DataFrame, hashed: Column, max_bytes: int = MAX_FILTER_BYTE
     This reads ``rows`` for the first pass; evaluating the test is the second. Up to one row per
     byte of filter, under 1% of the single rows pass. Beyond that more do, but no repeat ever fails.
     """
-    power = math.ceil(math.log2(max(rows.count(), 1024) * _BITS_PER_ROW))
+    n_rows = rows.count()
+    power = math.ceil(math.log2(max(n_rows, 1024) * _BITS_PER_ROW))
     slice_power = min(_SLICE_POWER, power - _MIN_SLICES_POWER)
     fold_power = max(power - int(math.log2(max_bytes * 8)), _MIN_FOLD_POWER)
     if fold_power + 3 > slice_power:
         raise ValueError(f"a filter of {max_bytes} bytes cannot hold a byte for each slice")
-    folded = (
-        rows.select(hashed.alias("hash"))
-        .mapInArrow(partial(_set_bits, power, slice_power), MAIL)
-        .groupBy("address")
-        .applyInArrow(
-            lambda parcels: _bits_set_twice(parcels, slice_power, fold_power),
-            "address long, bits binary",
-        )
+    post = Post.between(n_rows // (_BATCHES_AT_ONCE * _ROWS_PER_BATCH), 1 << (power - slice_power))
+    sent = rows.select(hashed.alias("hash")).mapInArrow(
+        partial(_set_bits, post, power, slice_power), MAIL
+    )
+    by_slice = post.deliver(sent).groupBy("address")
+    folded = by_slice.applyInArrow(
+        lambda mail: _bits_set_twice(mail, slice_power, fold_power), "address long, bits binary"
     )
     bits = np.zeros((1 << (power - slice_power), 1 << (slice_power - fold_power - 3)), np.uint8)
     for part in folded.collect():
@@ -67,19 +67,19 @@ def _positions(hashes: np.ndarray, power: int) -> np.ndarray:
 
 
 def _set_bits(
-    power: int, slice_power: int, batches: Iterator[pa.RecordBatch]
+    post: Post, power: int, slice_power: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Tell each slice which bits these rows set, each once, and whether they set it again."""
     while some := [batch["hash"].to_numpy() for batch in islice(batches, _BATCHES_AT_ONCE)]:
         positions, times = np.unique(_positions(np.concatenate(some), power), return_counts=True)
         slices, within = np.divmod(positions, 1 << slice_power)
-        yield mail(0, pack_by(slices, [within, times > 1]))
+        yield post.send(positions.sum(), slices, [within, times > 1])
 
 
-def _bits_set_twice(parcels: pa.Table, slice_power: int, fold_power: int) -> pa.Table:
-    once, twice = np.zeros((2, 1 << slice_power), bool)
-    for positions, again in unpack_all(parcels["parcel"]):
-        twice[positions] |= once[positions] | (again > 0)
-        once[positions] = True
-    folded = np.packbits(twice.reshape(-1, 1 << fold_power).any(axis=1), bitorder="little")
-    return pa.table({"address": parcels["address"][:1], "bits": [folded.tobytes()]})
+def _bits_set_twice(mail: pa.Table, slice_power: int, fold_power: int) -> pa.Table:
+    positions, again = opened(mail)
+    distinct, senders = np.unique(positions, return_counts=True)
+    twice = np.zeros(1 << (slice_power - fold_power), bool)
+    twice[np.concatenate([positions[again > 0], distinct[senders > 1]]) >> fold_power] = True
+    bits = np.packbits(twice, bitorder="little").tobytes()
+    return pa.table({"address": mail["address"][:1], "bits": [bits]})

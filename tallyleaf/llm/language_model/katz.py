@@ -19,7 +19,7 @@ from tallyleaf.llm.common.frames import (
     shard_count,
     store,
 )
-from tallyleaf.llm.common.parcels import MAIL
+from tallyleaf.llm.common.parcels import MAIL, Post
 from tallyleaf.llm.language_model import tasks
 from tallyleaf.llm.language_model.estimates import SHARD_STRIDE, ShardLayout, Unigrams, discounts
 from tallyleaf.llm.language_model.tokens import WordBlocks
@@ -111,9 +111,11 @@ def _fit(
         blocks = scratch(words.numbered(vocabulary))
     unigrams = _unigrams(vocabulary, settings)
     layout = ShardLayout(unigrams, shard_count(spark, unigrams.n_tokens, settings.task_tokens))
-    counts = blocks.mapInArrow(partial(tasks.mail_counts, layout, settings.order), MAIL)
-    summed = counts.groupBy("address").applyInArrow(
-        lambda parcels: tasks.sum_counts(parcels, settings.trusted_above), tasks.NGRAMS
+    post = Post.between(blocks.count(), layout.shards)
+    sent = blocks.mapInArrow(partial(tasks.mail_counts, post, layout, settings.order), MAIL)
+    by_shard = post.deliver(sent).groupBy("address")
+    summed = by_shard.applyInArrow(
+        lambda mail: tasks.sum_counts(mail, settings.trusted_above), tasks.NGRAMS
     )
     ngrams = store(summed, table_path(folder, "ngrams"))
     shares = _discounts_by_length(ngrams, settings)
@@ -166,25 +168,27 @@ def _score(model: KatzModel, blocks: DataFrame, scratch: Store) -> DataFrame:
     """A shard that is asked about very many tokens is copied into lanes that share the blocks."""
     layout, shares, settings = model.layout, model.shares, model.settings
     loads = blocks.mapInArrow(partial(tasks.shard_loads, layout), "shard long, load long")
-    needed = F.ceil(F.sum("load") / (2 * settings.task_tokens)).alias("lanes")
-    busy = broadcast_if_small(scratch(loads.groupBy("shard").agg(needed).where("lanes > 1")))
-    lanes = F.coalesce("lanes", F.lit(1))
+    needed = loads.groupBy("shard").agg(F.ceil(F.sum("load") / (2 * settings.task_tokens)))
+    busy = broadcast_if_small(scratch(needed.toDF("address", "lanes").where("lanes > 1")))
+    lanes, n_blocks = F.coalesce("lanes", F.lit(1)), blocks.count()
+    out, back = Post.between(n_blocks, layout.shards), Post.between(n_blocks, n_blocks)
+    sent = blocks.mapInArrow(partial(tasks.mail_questions, out, layout, settings.order), MAIL)
     questions = (
-        blocks.mapInArrow(partial(tasks.mail_questions, layout, settings.order), MAIL)
-        .withColumnRenamed("address", "shard")
-        .join(busy, "shard", "left")
+        out.deliver(sent)
+        .join(busy, "address", "left")
         .withColumn("lane", F.pmod(F.xxhash64("sender"), lanes))
     )
     tables = (
         _rows_by_shard(blocks.sparkSession, model)
-        .join(busy, "shard", "left")
+        .withColumnRenamed("shard", "address")
+        .join(busy, "address", "left")
         .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     )
-    asked, known = (side.drop("lanes").groupBy("shard", "lane") for side in (questions, tables))
+    asked, known = (side.drop("lanes").groupBy("address", "lane") for side in (questions, tables))
     answers = asked.cogroup(known).applyInArrow(
-        lambda parcels, rows: tasks.answer_questions(parcels, rows, layout.unigrams, shares), MAIL
+        lambda mail, rows: tasks.answer_questions(mail, rows, layout.unigrams, shares, back), MAIL
     )
-    scores = answers.groupBy("address").applyInArrow(tasks.sum_answers, tasks.SCORES)
+    scores = back.deliver(answers).groupBy("address").applyInArrow(tasks.sum_answers, tasks.SCORES)
     documents = blocks.mapInArrow(partial(tasks.summarise, layout.unigrams), tasks.SUMMARIES)
     return store(documents.join(scores, ["block", "place"]).drop("block", "place"))
 

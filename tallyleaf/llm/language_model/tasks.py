@@ -14,7 +14,7 @@ from tallyleaf.llm.common.arrays import (
     runs,
     sort_key,
 )
-from tallyleaf.llm.common.parcels import mail, pack, pack_by, unpack, unpack_all
+from tallyleaf.llm.common.parcels import Post, opened, pack, unpack
 from tallyleaf.llm.language_model.estimates import ShardLayout, Unigrams, discounted
 from tallyleaf.llm.language_model.tokens import UNKNOWN, Block
 
@@ -29,17 +29,17 @@ _UNIT = 2.0**-32
 Batches = Iterator[pa.RecordBatch]
 
 
-def mail_counts(layout: ShardLayout, order: int, batches: Batches) -> Batches:
+def mail_counts(post: Post, layout: ShardLayout, order: int, batches: Batches) -> Batches:
     """Send each block's distinct n-grams, with their counts there, to their shards."""
     for block in Block.each(batches):
         learned = np.repeat(block.learned, block.lengths)
         *ngrams, counts = _counted([column[learned] for column in block.ngrams(order)])
-        yield mail(block.number, pack_by(layout.shard_of(ngrams), [*ngrams, counts]))
+        yield post.send(block.number, layout.shard_of(ngrams), [*ngrams, counts])
 
 
-def sum_counts(parcels: pa.Table, trusted_above: int) -> pa.Table:
+def sum_counts(mail: pa.Table, trusted_above: int) -> pa.Table:
     """A shard's longest n-grams, and for each length from 2 how many have each low count."""
-    *ngrams, counts = np.concatenate(unpack_all(parcels["parcel"]), axis=1)
+    *ngrams, counts = opened(mail)
     table = _counted(ngrams, counts)
     width = trusted_above + 2
     times_seen = [
@@ -47,7 +47,7 @@ def sum_counts(parcels: pa.Table, trusted_above: int) -> pa.Table:
         for level in _levels(table)
     ]
     row = {"ngrams": [pack(table)], "times_seen": [np.concatenate(times_seen)]}
-    return pa.table({"shard": parcels["address"][:1], **row})
+    return pa.table({"shard": mail["address"][:1], **row})
 
 
 def context_parts(layout: ShardLayout, shares: Sequence[np.ndarray], batches: Batches) -> Batches:
@@ -86,32 +86,33 @@ def shard_loads(layout: ShardLayout, batches: Batches) -> Batches:
         yield pa.record_batch(counted.flatten(), ["shard", "load"])
 
 
-def mail_questions(layout: ShardLayout, order: int, batches: Batches) -> Batches:
+def mail_questions(post: Post, layout: ShardLayout, order: int, batches: Batches) -> Batches:
     """Send each document's distinct n-grams, with its place in the block, to their shards."""
     for block in Block.each(batches):
         columns = _counted([*block.ngrams(order), owners(block.lengths)])
-        yield mail(block.number, pack_by(layout.shard_of(columns[:order]), columns))
+        sender = np.full(len(columns[0]), block.number)
+        yield post.send(block.number, layout.shard_of(columns[:order]), [*columns, sender])
 
 
 def answer_questions(
-    asked: pa.Table, model: pa.Table, unigrams: Unigrams, shares: Sequence[np.ndarray]
+    asked: pa.Table, model: pa.Table, unigrams: Unigrams, shares: Sequence[np.ndarray], back: Post
 ) -> pa.Table:
     """Tell each block what this shard's n-grams add to the scores of its documents."""
     if not len(asked):
-        return pa.table(mail(0, []))
-    parcels = unpack_all(asked["parcel"])
-    *ngrams, places, times = np.concatenate(parcels, axis=1)
+        return asked.select(["address", "sender", "parcel"])
+    *ngrams, places, times, blocks = opened(asked)
     probabilities = _probabilities(ngrams, model, unigrams, shares)
     costs = np.rint(-np.log10(probabilities) / _UNIT).astype(np.int64) * times
-    cuts = offsets_of([parcel.shape[1] for parcel in parcels])[1:-1]
-    replies = map(pack, map(_sum_by_place, np.split(places, cuts), np.split(costs, cuts)))
-    return pa.table(mail(0, zip(asked["sender"].to_pylist(), replies, strict=True)))
+    blocks, *sums = _sum_by_document(blocks, places, costs)
+    sender = asked["address"][0].as_py() << 24 | asked["lane"][0].as_py()
+    return pa.table(back.send(sender, blocks, sums))
 
 
-def sum_answers(parcels: pa.Table) -> pa.Table:
+def sum_answers(mail: pa.Table) -> pa.Table:
     """The scores of one block's documents."""
-    places, costs = _sum_by_place(*np.concatenate(unpack_all(parcels["parcel"]), axis=1))
-    block = np.full(len(places), parcels["address"][0].as_py())
+    places, costs = opened(mail)
+    block = np.full(len(places), mail["address"][0].as_py())
+    block, places, costs = _sum_by_document(block, places, costs)
     return pa.table({"block": block, "place": places, "score": -costs * _UNIT})
 
 
@@ -137,7 +138,7 @@ def _probabilities(
     asked: Sequence[np.ndarray], model: pa.Table, unigrams: Unigrams, shares: Sequence[np.ndarray]
 ) -> np.ndarray:
     """Katz's recursion: a seen n-gram keeps its discounted count, and any other backs off."""
-    stored = unpack_all(model["ngrams"].drop_null())
+    stored = [unpack(each.as_py()) for each in model["ngrams"].drop_null()]
     levels = _levels(stored[0] if stored else np.zeros((len(asked) + 1, 0), np.int64))
 
     def probability(ngrams: Sequence[np.ndarray]) -> np.ndarray:
@@ -185,8 +186,9 @@ def _matched(
     return [np.append(column, default)[places] for column in values]
 
 
-def _sum_by_place(places: np.ndarray, costs: np.ndarray) -> list[np.ndarray]:
-    totals = np.zeros(places.max() + 1, np.int64)
-    np.add.at(totals, places, costs)
-    present = np.flatnonzero(np.bincount(places))
-    return [present, totals[present]]
+def _sum_by_document(*columns: np.ndarray) -> list[np.ndarray]:
+    """Columns of block, place and cost, with one row per document in that order."""
+    by_document = pa.table(columns, ["block", "place", "cost"]).group_by(["block", "place"], False)
+    sums = by_document.aggregate([("cost", "sum")])
+    ordered = sums.sort_by([("block", "ascending"), ("place", "ascending")])
+    return [ordered[name].to_numpy() for name in ("block", "place", "cost_sum")]

@@ -4,7 +4,7 @@ A block is a few megabytes of documents in one row. It asks the vocabulary for e
 words once, so the commonest word costs one entry per block. Words are known by a 64-bit hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,15 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyleaf.llm.common.arrays import list_array, offsets_of, ranges
 from tallyleaf.llm.common.frames import Store, shard_count, whole_text
-from tallyleaf.llm.common.parcels import (
-    MAIL,
-    address_order,
-    mail,
-    pack,
-    pack_by,
-    unpack,
-    unpack_all,
-)
+from tallyleaf.llm.common.parcels import MAIL, Post, opened, pack, unpack
 from tallyleaf.llm.common.utf8 import Texts, chunks
 from tallyleaf.operators.ordering import number_rows
 
@@ -81,37 +73,42 @@ class WordBlocks:
         schema = f"{_DOCUMENTS}, n_words long, words binary, codes binary"
         cut = rows.mapInArrow(partial(_cut_blocks, 6 * task_tokens), schema)
         self._blocks = scratch(cut.withColumn("block", F.monotonically_increasing_id()))
-        entries = self._blocks.agg(F.sum("n_words")).first()[0] or 0
-        self._shards = shard_count(docs.sparkSession, entries, task_tokens / 3)
+        n_blocks, entries = self._blocks.agg(F.count("*"), F.sum("n_words")).first()
+        self._shards = shard_count(docs.sparkSession, entries or 0, task_tokens / 3)
+        self._to_shards = Post.between(n_blocks, self._shards)
+        self._to_blocks = Post.between(self._shards, n_blocks)
 
     def vocabulary(self, scratch: Store) -> DataFrame:
         """Each ``word`` of the documents to learn from, its ``count``, and its ``id``.
 
         Ids run from 1 in order of falling count.
         """
-        by_shard = self._mailed_words().groupBy("address")
+        by_shard = self._mailed(_counts).groupBy("address")
         counted = by_shard.applyInArrow(_sum, "word long, count long")
         return number_rows(scratch(counted), [F.desc("count"), "word"], "id")
 
     def numbered(self, vocabulary: DataFrame) -> DataFrame:
         """The blocks with their ``tokens`` as ids, ``UNKNOWN`` where the vocabulary has none."""
-        shards = self._shards
-        known = vocabulary.select(F.pmod("word", shards).alias("address"), "word", "id")
-        asked = self._mailed_words().groupBy("address").cogroup(known.groupBy("address"))
-        replies = asked.applyInArrow(_look_up, MAIL).groupBy("address")
-        blocks = self._blocks.select("block", *_DOCUMENT_COLUMNS, "words", "codes")
-        return (
-            blocks.groupBy("block")
-            .cogroup(replies)
-            .applyInArrow(
-                lambda block, answers: _number_tokens(block, answers, shards),
-                f"block long, {_DOCUMENTS}, tokens binary",
-            )
-        )
+        back = self._to_blocks
+        known = vocabulary.select(F.pmod("word", self._shards).alias("address"), "word", "id")
+        asked = self._mailed(_questions).groupBy("address").cogroup(known.groupBy("address"))
+        sent = asked.applyInArrow(lambda mail, ids: _look_up(mail, ids, back), MAIL)
+        answers = back.deliver(sent)
+        blocks = self._blocks.select("block", *_DOCUMENT_COLUMNS, "codes").groupBy("block")
+        schema = f"block long, {_DOCUMENTS}, tokens binary"
+        return blocks.cogroup(answers.groupBy("address")).applyInArrow(_number_tokens, schema)
+
+    def _mailed(self, entries: Callable[..., list[np.ndarray]]) -> DataFrame:
+        """Each block's ``entries`` at the shards of the words in their last column."""
+        post, shards = self._to_shards, self._shards
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, words in zip(batch["block"].to_pylist(), batch["words"], strict=True):
+                    columns = entries(block, *unpack(words.as_py()))
+                    yield post.send(block, columns[-1] % shards, columns)
 
-    def _mailed_words(self) -> DataFrame:
-        words = self._blocks.select("block", "words").toDF("sender", "vocabulary")
-        return words.mapInArrow(partial(_mail_words, self._shards), MAIL)
+        return post.deliver(self._blocks.select("block", "words").mapInArrow(send, MAIL))
 
 
 def _cut_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,33 +139,32 @@ def _token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, words.counts + 1
 
 
-def _mail_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for sender, vocabulary in zip(batch["sender"], batch["vocabulary"], strict=True):
-            words, counts = unpack(vocabulary.as_py())
-            yield mail(sender.as_py(), pack_by(words % shards, [words, counts]))
+def _counts(_: int, words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    return [counts[counts > 0], words[counts > 0]]
+
+
+def _questions(block: int, words: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
+    return [np.arange(len(words)), np.full(len(words), block), words]
 
 
-def _sum(parcels: pa.Table) -> pa.Table:
-    words, counts = np.concatenate(unpack_all(parcels["parcel"]), axis=1)
-    seen = pa.table({"word": words, "count": counts}).filter(counts > 0)
+def _sum(mail: pa.Table) -> pa.Table:
+    seen = pa.table(list(opened(mail)), ["count", "word"])
     totals = seen.group_by("word", use_threads=False).aggregate([("count", "sum")])
     return totals.rename_columns({"count_sum": "count"})
 
 
-def _look_up(key: tuple, asked: pa.Table, known: pa.Table) -> pa.Table:
-    words = [columns[0] for columns in unpack_all(asked["parcel"])]
-    places = pc.index_in(pa.chunked_array(words, pa.int64()), known["word"].combine_chunks())
+def _look_up(asked: pa.Table, known: pa.Table, back: Post) -> pa.Table:
+    if not len(asked):
+        return asked
+    codes, blocks, words = opened(asked)
+    places = pc.index_in(pa.array(words), known["word"].combine_chunks())
     ids = known["id"].take(places).fill_null(UNKNOWN).to_numpy()
-    answers = np.split(ids, offsets_of([len(each) for each in words])[1:])[:-1]
-    replies = zip(asked["sender"].to_pylist(), (pack([each]) for each in answers), strict=True)
-    return pa.table(mail(key[0].as_py(), replies))
+    return pa.table(back.send(asked["address"][0].as_py(), blocks, [codes, ids]))
 
 
-def _number_tokens(block: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
-    words, codes = (unpack(block[name][0].as_py())[0] for name in ("words", "codes"))
-    ids = np.empty_like(words)
-    in_order = unpack_all(answers.sort_by("sender")["parcel"])
-    ids[address_order(words % shards)] = np.concatenate(in_order, axis=1)[0]
-    tokens = pa.array([pack([ids[codes]])])
+def _number_tokens(block: pa.Table, answers: pa.Table) -> pa.Table:
+    codes, found = opened(answers)
+    ids = np.empty_like(found)
+    ids[codes] = found
+    tokens = pa.array([pack(ids[unpack(block["codes"][0].as_py())])])
     return block.select(["block", *_DOCUMENT_COLUMNS]).append_column("tokens", tokens)

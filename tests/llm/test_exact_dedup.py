@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyleaf.llm import jobs, jobs_sql
+from tallyleaf.llm.common import parcels
 from tallyleaf.llm.dedup.bloom import may_repeat
 from tallyleaf.llm.dedup.exact import drop_copies, find_copies
 from tests.compare import assert_same_rows, run_sql
@@ -15,7 +16,9 @@ ROWS += [(None, "alone"), (7, LONG), (8, LONG), (9, LONG + "!")]
 ROWS += [(n, "hot" if n % 3 else f"text {n}") for n in range(100, 1000)]
 
 
-def test_the_filter_passes_every_repeat_and_few_others(spark):
+@pytest.mark.parametrize("fan_out", [512, 8])
+def test_the_filter_passes_every_repeat_and_few_others(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     rows = spark.range(60_000, numPartitions=5).select((F.col("id") % 55_000).alias("value"))
     passed = rows.where(may_repeat(rows, F.xxhash64("value")))
     assert passed.where("value < 5000").count() == 10_000
