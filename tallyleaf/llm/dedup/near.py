@@ -25,6 +25,7 @@ from tallyleaf.llm.common.frames import (
     decodable_text,
     keyed_texts,
     scratch_tables,
+    shard_count,
     store,
     texts,
 )
@@ -37,6 +38,9 @@ _TOLERANCE = 1e-12
 _FIRST_WAVE = 64
 _WAVE_GROWTH = 16
 
+# Tables of ids are far smaller than the texts that a session's shuffles are sized for.
+_DOCUMENTS_PER_FILE = 10_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -79,28 +83,33 @@ def _class_roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with scratch_tables(docs.sparkSession) as scratch:
         schema = "doc_id long, digest array<long>, bands array<long>"
         signed = scratch(named.mapInArrow(partial(_sign, similarity), schema))
-        copies = scratch(_followers(signed.select("doc_id", "digest"), "digest", F.min("doc_id")))
+        files = shard_count(docs.sparkSession, signed.count(), _DOCUMENTS_PER_FILE)
+
+        def compact(ids: DataFrame) -> DataFrame:
+            return scratch(ids.coalesce(files))
+
+        copies = compact(_followers(signed.select("doc_id", "digest"), "digest", F.min("doc_id")))
         distinct = signed.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
-        shared = scratch(_shared_buckets(distinct))
-        involved = broadcast_if_small(scratch(shared.select("doc_id").distinct()))
+        shared = compact(_shared_buckets(distinct))
+        involved = broadcast_if_small(compact(shared.select("doc_id").distinct()))
         candidates = scratch(named.join(involved, "doc_id", "left_semi"))
 
         def linked(pairs: DataFrame, known: DataFrame) -> DataFrame:
-            links = _verified(scratch(pairs.distinct()), candidates, similarity)
-            return component_roots(links.union(known), scratch)
+            links = _verified(compact(pairs.distinct()), candidates, similarity)
+            return component_roots(links.union(known), compact)
 
         most_central = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id"))
-        members = scratch(_followers(shared, "bucket", most_central))
+        members = compact(_followers(shared, "bucket", most_central))
         roots = linked(members.select("pivot", "doc_id"), copies.select("pivot", "doc_id"))
-        unsettled = broadcast_if_small(scratch(_unsettled(members, roots)))
-        prefixes = scratch(_prefixes(candidates.join(unsettled, "doc_id"), similarity, scratch))
+        unsettled = broadcast_if_small(compact(_unsettled(members, roots)))
+        prefixes = compact(_prefixes(candidates.join(unsettled, "doc_id"), similarity, scratch))
         wave = range(_FIRST_WAVE)
         while (last_turn := prefixes.agg(F.max("turn")).first()[0]) is not None:
             roots = linked(_possible_pairs(prefixes, wave, similarity), roots)
             if last_turn < wave.stop:
                 break
             wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
-            prefixes = scratch(_still_open(prefixes, roots, wave))
+            prefixes = compact(_still_open(prefixes, roots, wave))
         return store(roots)
 
 
@@ -144,7 +153,7 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -
 
 
 def _with_classes(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots, F.col("doc_id") == F.col("node"), "left")
+    joined = rows.join(broadcast_if_small(roots), F.col("doc_id") == F.col("node"), "left")
     return joined.withColumn("class_id", F.coalesce("root", "doc_id")).drop("node", "root")
 
 
