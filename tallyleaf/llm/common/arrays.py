@@ -70,12 +70,15 @@ def sort_key(columns: Sequence[np.ndarray]) -> np.ndarray:
     return key
 
 
-def group_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """One row of each group of equal rows, in sorted order, and the group number of every row."""
-    distinct, group = np.unique(sort_key(columns), return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
-    examples[group] = np.arange(len(group))
-    return examples, group
+def sorted_rows(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Rows of non-negative integers in order. Those that fit one number are sorted as that."""
+    widths = [int(values.max(initial=0)).bit_length() for values in columns]
+    if sum(widths) > 63:
+        order = np.argsort(sort_key(columns))
+        return [values[order] for values in columns]
+    shifts = sum(widths) - np.cumsum(widths)
+    keys = np.sort(sum(values << shift for values, shift in zip(columns, shifts, strict=True)))
+    return [keys >> shift & (1 << width) - 1 for shift, width in zip(shifts, widths, strict=True)]
 
 
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

@@ -7,12 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyleaf.llm.common.arrays import (
-    group_rows,
     matrix_array,
     offsets_of,
     owners,
     runs,
     sort_key,
+    sorted_rows,
 )
 from tallyleaf.llm.common.parcels import Post, opened, pack, unpack
 from tallyleaf.llm.language_model.estimates import ShardLayout, Unigrams, discounted
@@ -158,9 +158,10 @@ def _probabilities(
 
 def _counted(columns: Sequence[np.ndarray], weights: np.ndarray | None = None) -> list[np.ndarray]:
     """The distinct rows in sorted order, with their count or summed weight as a last column."""
-    examples, group = group_rows(columns)
-    totals = np.bincount(group, weights, len(examples)).astype(np.int64)
-    return [*(column[examples] for column in columns), totals]
+    ordered = sorted_rows(columns if weights is None else [*columns, weights])
+    firsts, counts = runs(*ordered[: len(columns)])
+    totals = counts if weights is None else np.add.reduceat(ordered[-1], firsts)
+    return [*(column[firsts] for column in ordered[: len(columns)]), totals]
 
 
 def _levels(table: Sequence[np.ndarray]) -> list[list[np.ndarray]]:
