@@ -7,7 +7,7 @@ the neighbours of one node have to fit in a task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyleaf.llm.common.frames import Groups, Store
+from tallyleaf.llm.common.frames import MAX_BROADCAST_ROWS, Groups, Store
 
 
 def component_roots(links: DataFrame, store: Store) -> DataFrame:
@@ -22,6 +22,23 @@ def component_roots(links: DataFrame, store: Store) -> DataFrame:
     return edges
 
 
+def with_more_links(roots: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """``component_roots`` after further stored links. Only the roots that they join take part."""
+    merged = component_roots(to_roots(to_roots(links, "a", roots), "b", roots), store)
+    return store(to_roots(roots, "root", merged).union(merged))
+
+
+def to_roots(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in one column, however often each occurs, by their roots."""
+    table = roots.toDF(name, "_root")
+    if roots.count() <= MAX_BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(table), name, "left")
+    else:
+        by_node = Groups(rows, [name], F.struct(*rows.columns))
+        joined = by_node.join(by_node.agg().join(table, name), "left")
+    return joined.withColumn(name, F.coalesce("_root", name)).select(*rows.columns)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "other"))
 

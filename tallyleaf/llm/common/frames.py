@@ -129,6 +129,7 @@ class Groups:
 
     def join(self, totals: DataFrame, how: str = "inner") -> DataFrame:
         """The rows with the columns of ``totals``, which must stem from ``agg``."""
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-        copies = totals.withColumn("_salt", every_salt).where(F.getbit("salts", "_salt") == 1)
-        return self._rows.join(copies.drop("salts"), [*self._keys, "_salt"], how).drop("_salt")
+        every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+        in_use = F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1)
+        copies = totals.withColumn("_salt", F.explode(in_use)).drop("salts")
+        return self._rows.join(copies, [*self._keys, "_salt"], how).drop("_salt")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyleaf.llm.common.arrays import list_array, matrix_array, offsets_of
-from tallyleaf.llm.common.components import component_roots
+from tallyleaf.llm.common.components import component_roots, to_roots, with_more_links
 from tallyleaf.llm.common.frames import (
     Groups,
     Store,
@@ -96,11 +96,12 @@ def _class_roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         def linked(pairs: DataFrame, known: DataFrame) -> DataFrame:
             links = _verified(compact(pairs.distinct()), candidates, similarity)
-            return component_roots(links.union(known), compact)
+            return with_more_links(known, compact(links), compact)
 
         most_central = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id"))
         members = compact(_followers(shared, "bucket", most_central))
-        roots = linked(members.select("pivot", "doc_id"), copies.select("pivot", "doc_id"))
+        roots = component_roots(copies.select("pivot", "doc_id").toDF("a", "b"), compact)
+        roots = linked(members.select("pivot", "doc_id"), roots)
         unsettled = broadcast_if_small(compact(_unsettled(members, roots)))
         prefixes = compact(_prefixes(candidates.join(unsettled, "doc_id"), similarity, scratch))
         wave = range(_FIRST_WAVE)
@@ -153,8 +154,7 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -
 
 
 def _with_classes(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(broadcast_if_small(roots), F.col("doc_id") == F.col("node"), "left")
-    return joined.withColumn("class_id", F.coalesce("root", "doc_id")).drop("node", "root")
+    return to_roots(rows.withColumn("class_id", F.col("doc_id")), "class_id", roots)
 
 
 def _spans_classes() -> Column:
