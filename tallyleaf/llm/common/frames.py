@@ -14,7 +14,7 @@ from tallyleaf.runtime import default_setting, hadoop_path, new_folder, parallel
 MAX_BROADCAST_ROWS = 1_000_000
 
 _SALTS = 64
-_SMALL_FILE_BYTES = 64 << 20
+_SPREAD_BYTES_PER_CORE = 16 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -41,14 +41,13 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
 def spread_small_files(df: DataFrame) -> DataFrame:
     """Deal a table of a few small files over all cores; any other table is left as it is."""
-    spark = df.sparkSession
-    names = df.inputFiles()
-    if not 0 < len(names) < parallelism(spark):
+    names, cores = df.inputFiles(), parallelism(df.sparkSession)
+    if not 0 < 2 * len(names) <= cores:
         return df
-    located = (hadoop_path(spark, name) for name in names)
+    located = (hadoop_path(df.sparkSession, name) for name in names)
     sizes = [files.getFileStatus(path).getLen() for files, path in located if files.exists(path)]
-    is_small = len(sizes) == len(names) and max(sizes) <= _SMALL_FILE_BYTES
-    return df.repartition(parallelism(spark)) if is_small else df
+    is_small = len(sizes) == len(names) and sum(sizes) <= cores * _SPREAD_BYTES_PER_CORE
+    return df.repartition(cores) if is_small else df
 
 
 def shard_count(spark: SparkSession, amount: float, per_shard: float) -> int:
