@@ -13,7 +13,7 @@ def find_copies(docs: DataFrame, filter_bytes: int = MAX_FILTER_BYTES) -> DataFr
     """Each row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if they are identical, null counting as empty. Of equal texts the largest id is
-    kept, null being the least. Repeated rows each count towards the group and share their verdict.
+    kept, null being the least. Repeated rows each count towards the group and share their result.
     ``filter_bytes`` bounds the broadcast filter and changes no result.
     """
     digests = store(texts(docs).select("doc_id", F.sha2("text", 256).alias("text_sha256")))

@@ -100,7 +100,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityClassifier:
-    """Learn the folder's quality labels, but for a fifth that is held out to judge the result."""
+    """Learn the folder's quality labels, but for a fifth that is held out to measure accuracy."""
     return QualityClassifier.fit(docs, read_table(spark, data_dir, "labels").where(~_in_fold(0, 5)))
 
 

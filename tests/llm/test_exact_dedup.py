@@ -37,7 +37,7 @@ def test_copies_equal_brute_force_even_with_a_full_filter(spark, filter_bytes):
     assert tuples(find_copies(docs, filter_bytes), "*") == ordered(expected)
     kept = drop_copies(docs, filter_bytes)
     assert kept.columns == docs.columns
-    staying = {row for row, verdict in zip(ROWS, expected, strict=True) if verdict[3]}
+    staying = {row for row, result in zip(ROWS, expected, strict=True) if result[3]}
     assert tuples(kept, "doc_id", "text") == ordered(staying)
 
 
