@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyleaf.llm.common.frames import (
+    Groups,
     Store,
     broadcast_if_small,
     scratch_tables,
@@ -87,6 +88,29 @@ class KatzModel:
             vocabulary = read_table(spark, self.folder, "vocabulary")
             return _score(self, scratch(words.numbered(vocabulary)), scratch)
 
+    def rows_by_shard(self, spark: SparkSession) -> DataFrame:
+        """All that each shard needs for scoring: its counts, and some of the contexts.
+
+        A context that is one word, once or repeated, goes to every shard of that word. Any other
+        goes only where it or a successor was counted, so however many contexts end in a common
+        word, a shard gets at most two for each of its n-grams.
+        """
+        ngrams = read_table(spark, self.folder, "ngrams").select("shard", "ngrams")
+        contexts = read_table(spark, self.folder, "contexts")
+        shard = (F.element_at("context", -1) * SHARD_STRIDE + F.col("split")) % self.layout.shards
+        placed = (
+            contexts.where(F.array_min("context") == F.array_max("context"))
+            .withColumn("split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
+            .select(shard.alias("shard"), "context", "total", "backoff")
+        )
+        if self.settings.order > 2:
+            find_places = partial(tasks.context_places, self.layout)
+            places = ngrams.mapInArrow(find_places, tasks.CONTEXT_PLACES).distinct()
+            by_context = Groups(places, ["context"], "shard")
+            varied = by_context.join(by_context.agg().join(contexts, "context"))
+            placed = placed.union(varied.select(*placed.columns))
+        return ngrams.unionByName(placed, allowMissingColumns=True)
+
 
 def fit_and_score(
     docs: DataFrame,
@@ -179,7 +203,7 @@ def _score(model: KatzModel, blocks: DataFrame, scratch: Store) -> DataFrame:
         .withColumn("lane", F.pmod(F.xxhash64("sender"), lanes))
     )
     tables = (
-        _rows_by_shard(blocks.sparkSession, model)
+        model.rows_by_shard(blocks.sparkSession)
         .withColumnRenamed("shard", "address")
         .join(busy, "address", "left")
         .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
@@ -191,16 +215,3 @@ def _score(model: KatzModel, blocks: DataFrame, scratch: Store) -> DataFrame:
     scores = back.deliver(answers).groupBy("address").applyInArrow(tasks.sum_answers, tasks.SCORES)
     documents = blocks.mapInArrow(partial(tasks.summarise, layout.unigrams), tasks.SUMMARIES)
     return store(documents.join(scores, ["block", "place"]).drop("block", "place"))
-
-
-def _rows_by_shard(spark: SparkSession, model: KatzModel) -> DataFrame:
-    """Each shard's counts, and every context that has successors there."""
-    split = F.explode(F.sequence(F.lit(0), F.col("splits") - 1))
-    shard = (F.element_at("context", -1) * SHARD_STRIDE + F.col("split")) % model.layout.shards
-    contexts = (
-        read_table(spark, model.folder, "contexts")
-        .withColumn("split", split)
-        .select(shard.alias("shard"), "context", "total", "backoff")
-    )
-    ngrams = read_table(spark, model.folder, "ngrams").select("shard", "ngrams")
-    return ngrams.unionByName(contexts, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """What a task does with one block of documents or one shard of n-grams."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyleaf.llm.common.arrays import (
+    changes,
     matrix_array,
     offsets_of,
     owners,
@@ -20,6 +22,7 @@ from tallyleaf.llm.language_model.tokens import UNKNOWN, Block
 
 NGRAMS = "shard long, ngrams binary, times_seen array<long>"
 CONTEXT_PARTS = "context array<long>, splits long, seen long, freed double, lower double"
+CONTEXT_PLACES = "context array<long>, shard long"
 SUMMARIES = "block long, place long, doc_id long, n_tokens long, n_known long, add_one_score double"
 SCORES = "block long, place long, score double"
 
@@ -79,6 +82,18 @@ def context_parts(layout: ShardLayout, shares: Sequence[np.ndarray], batches: Ba
                 )
 
 
+def context_places(layout: ShardLayout, batches: Batches) -> Batches:
+    """The shards that need each context of varied words: its own, and those of its successors."""
+    for batch in batches:
+        for stored in batch["ngrams"]:
+            for *ngrams, _ in _levels(unpack(stored.as_py()))[1:]:
+                firsts = changes(*ngrams[:-1]) & _is_varied(ngrams[:-1])
+                *context, successor = (column[firsts] for column in ngrams)
+                spelled = matrix_array(np.stack(context, axis=1))
+                for holder in (context, [*context, successor]):
+                    yield pa.record_batch({"context": spelled, "shard": layout.shard_of(holder)})
+
+
 def shard_loads(layout: ShardLayout, batches: Batches) -> Batches:
     """How many of each block's tokens each shard will be asked about."""
     for block in Block.each(batches):
@@ -101,8 +116,8 @@ def answer_questions(
     if not len(asked):
         return asked.select(["address", "sender", "parcel"])
     *ngrams, places, times, blocks = opened(asked)
-    probabilities = _probabilities(ngrams, model, unigrams, shares)
-    costs = np.rint(-np.log10(probabilities) / _UNIT).astype(np.int64) * times
+    factors = _factors(ngrams, model, unigrams, shares)
+    costs = np.rint(-np.log10(factors) / _UNIT).astype(np.int64) * times
     blocks, *sums = _sum_by_document(blocks, places, costs)
     sender = asked["address"][0].as_py() << 24 | asked["lane"][0].as_py()
     return pa.table(back.send(sender, blocks, sums))
@@ -134,26 +149,43 @@ def summarise(unigrams: Unigrams, batches: Batches) -> Batches:
         )
 
 
-def _probabilities(
+def _factors(
     asked: Sequence[np.ndarray], model: pa.Table, unigrams: Unigrams, shares: Sequence[np.ndarray]
 ) -> np.ndarray:
-    """Katz's recursion: a seen n-gram keeps its discounted count, and any other backs off."""
+    """What each n-gram multiplies the probability of its text by.
+
+    This is Katz's recursion: a seen n-gram keeps its discounted count, and any other backs off. A
+    shard lacks the varied contexts that have no successor in it. So their backoff weights are paid
+    a token early, where the context itself is the n-gram, and refunded wherever they are known.
+    """
     stored = [unpack(each.as_py()) for each in model["ngrams"].drop_null()]
     levels = _levels(stored[0] if stored else np.zeros((len(asked) + 1, 0), np.int64))
 
+    def total_and_backoff(context: Sequence[np.ndarray]) -> list[np.ndarray]:
+        rows = model.filter(pc.equal(pc.list_value_length(model["context"]), len(context)))
+        known = pc.list_flatten(rows["context"]).to_numpy().reshape(-1, len(context)).T
+        weights = [rows["total"].to_numpy(), rows["backoff"].to_numpy()]
+        return _matched(known, context, weights, default=1.0)
+
     def probability(ngrams: Sequence[np.ndarray]) -> np.ndarray:
         length = len(ngrams) - 1
         if not length:
             return unigrams.probabilities(ngrams[0])
         *seen, counts = levels[length - 1]
         (kept,) = _matched(seen, ngrams, [discounted(counts, shares[length - 1])])
-        rows = model.filter(pc.equal(pc.list_value_length(model["context"]), length))
-        contexts = pc.list_flatten(rows["context"]).to_numpy().reshape(-1, length).T
-        weights = [rows["total"].to_numpy(), rows["backoff"].to_numpy()]
-        total, backoff = _matched(contexts, ngrams[:-1], weights, default=1.0)
+        total, backoff = total_and_backoff(ngrams[:-1])
         return np.where(kept > 0, kept / total, backoff * probability(ngrams[1:]))
 
-    return probability(asked)
+    def paid_early(context: Sequence[np.ndarray]) -> np.ndarray | int:
+        tails = (context[start:] for start in range(len(context) - 1))
+        return math.prod(np.where(_is_varied(t), total_and_backoff(t)[1], 1.0) for t in tails)
+
+    return probability(asked) * (paid_early(asked[1:]) / paid_early(asked[:-1]))
+
+
+def _is_varied(context: Sequence[np.ndarray]) -> np.ndarray:
+    """Whether each row has different words. The context at the start of a text never has."""
+    return np.any(np.not_equal(context, context[-1]), axis=0)
 
 
 def _counted(columns: Sequence[np.ndarray], weights: np.ndarray | None = None) -> list[np.ndarray]:
