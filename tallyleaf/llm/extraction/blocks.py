@@ -56,7 +56,8 @@ class Element(NamedTuple):
 class Block(NamedTuple):
     """A run of text between block-level tags, most of which lies in the element ``home``.
 
-    ``distance`` is the number of steps through the document tree from the block before.
+    ``distance`` is the number of steps through the document tree from the block before. A block
+    ``has_lead_in`` if it opens in another element than its home, as with a name in bold.
     """
 
     text: str
@@ -64,6 +65,7 @@ class Block(NamedTuple):
     home: int
     link_share: float
     distance: int
+    has_lead_in: bool
 
     @property
     def prose(self) -> float:
@@ -144,7 +146,9 @@ class _Reader:
         linked = sum(len(part.strip()) for part, number in parts if elements[number].in_link)
         around = elements[elements[home].block]
         distance = self._last_depth + around.depth - 2 * min(self._shared_depth, around.depth)
-        self.blocks.append(Block(text, around.tag, home, min(linked / len(text), 1.0), distance))
+        opening = next(number for part, number in parts if part.strip())
+        link_share = min(linked / len(text), 1.0)
+        self.blocks.append(Block(text, around.tag, home, link_share, distance, opening != home))
         self._last_depth = self._shared_depth = around.depth
 
     def _child(self, tag: str, attributes: str) -> Element:

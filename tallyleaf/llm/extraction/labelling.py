@@ -14,7 +14,7 @@ from tallyleaf.llm.extraction.blocks import Block, Page
 from tallyleaf.llm.extraction.max_flow import source_side
 from tallyleaf.llm.extraction.outline import Place, Zone, places
 
-_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_PROSE_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 _SENTENCE_ENDS = tuple(".!?…。\"”")
 _UNITS_PER_NAT = 100
 
@@ -23,10 +23,11 @@ _UNITS_PER_NAT = 100
 class CutCosts:
     """The classifier's weights and the cost of a boundary, all in log-odds.
 
-    An unmarked block pays ``outside_densest`` if it lies apart from the bulk of the prose, and
-    ``outside_content`` as far as the page marks its prose as content elsewhere. ``boundary`` is
-    paid between adjacent siblings. It halves with each block in between, up to ``reach``, and with
-    each further step through the tree.
+    An unmarked block pays ``outside_core`` if it lies apart from the bulk of the prose, and
+    ``outside_content`` as far as the page marks its prose as content elsewhere. An ``insert``
+    is loose text around a link on a page that is written in paragraphs. ``boundary`` is paid
+    between adjacent siblings. It halves with each block in between, up to ``reach``, and with each
+    further step through the tree. Only the share ``unlike`` is paid between prose and other tags.
     """
 
     bias: float = -3.2
@@ -35,14 +36,16 @@ class CutCosts:
     prose_tag: float = 1.2
     title: float = 3.5
     link_share: float = -6.0
+    insert: float = -7.0
     in_content: float = 3.5
-    in_densest: float = 1.0
-    outside_densest: float = -3.5
+    in_core: float = 1.0
+    outside_core: float = -3.5
     outside_content: float = -4.0
     in_header_or_form: float = -5.0
     in_boilerplate: float = -14.0
     boundary: float = 2.0
     reach: int = 2
+    unlike: float = 0.25
 
 
 def content_blocks(page: Page, costs: CutCosts) -> list[Block]:
@@ -60,6 +63,7 @@ def log_odds(page: Page, costs: CutCosts) -> list[float]:
         Zone.HEADER_OR_FORM: costs.in_header_or_form,
         Zone.BOILERPLATE: costs.in_boilerplate,
     }
+    in_paragraphs = _is_written_in_paragraphs([block for block, place in placed if place.in_core])
     return [
         costs.bias
         + costs.log_words * math.log1p(min(_words(block.text), 200))
@@ -67,9 +71,10 @@ def log_odds(page: Page, costs: CutCosts) -> list[float]:
         + costs.prose_tag * (block.tag in _PROSE_TAGS)
         + costs.title * (block.tag == "h1")
         + costs.link_share * block.link_share
+        + costs.insert * (in_paragraphs and block.tag == "div" and block.link_share > 0.05)
         + by_zone[place.zone]
-        + costs.in_densest * place.in_densest
-        + costs.outside_densest * (not place.in_densest and place.zone is not Zone.CONTENT)
+        + costs.in_core * place.in_core
+        + costs.outside_core * (not place.in_core and place.zone is not Zone.CONTENT)
         for block, place in placed
     ]
 
@@ -79,6 +84,11 @@ def _words(text: str) -> float:
     return max(text.count(" ") + 1, len(text) / 8)
 
 
+def _is_written_in_paragraphs(blocks: Sequence[Block]) -> bool:
+    paragraphs, loose = (sum(b.prose for b in blocks if b.tag == tag) for tag in ("p", "div"))
+    return paragraphs > loose
+
+
 def _marked_share(placed: Sequence[tuple[Block, Place]]) -> float:
     """From 0, if no prose is marked as content, to 1, if as much is as is left unmarked."""
     marked, unmarked = (
@@ -93,5 +103,7 @@ def _smoothness_edges(blocks: Sequence[Block], costs: CutCosts) -> Iterator[tupl
         distance = 2
         for gap in range(min(costs.reach, second)):
             distance = max(distance, blocks[second - gap].distance)
-            cost = costs.boundary * 0.5 ** (gap + distance - 2)
-            yield second - gap - 1, second, round(cost * _UNITS_PER_NAT)
+            first, cost = second - gap - 1, costs.boundary * 0.5 ** (gap + distance - 2)
+            if (blocks[first].tag in _PROSE_TAGS) != (blocks[second].tag in _PROSE_TAGS):
+                cost *= costs.unlike
+            yield first, second, round(cost * _UNITS_PER_NAT)

@@ -1,11 +1,11 @@
 """What the structure of a page says about each of its blocks."""
 
 import re
-from collections.abc import Sequence
 from enum import Enum, auto
 from typing import NamedTuple
 
-from tallyleaf.llm.extraction.blocks import Block, Element, Page
+from tallyleaf.llm.extraction.blocks import Element, Page
+from tallyleaf.llm.extraction.core import core_blocks
 
 _BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
 
@@ -22,9 +22,6 @@ _BOILERPLATE_WORDS = frozenset(
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-# How much a block's prose counts for the element around it, and for the one around that.
-_NEARNESS = (1.0, 0.6)
-
 
 class Zone(Enum):
     """What the elements around a block claim to be."""
@@ -36,10 +33,10 @@ class Zone(Enum):
 
 
 class Place(NamedTuple):
-    """A block's zone, and whether it lies in the element that gathers the most prose closely."""
+    """A block's zone, and whether it lies where the shape of the page puts the article."""
 
     zone: Zone
-    in_densest: bool
+    in_core: bool
 
 
 def places(page: Page) -> list[Place]:
@@ -50,13 +47,8 @@ def places(page: Page) -> list[Place]:
         zone = _zone(zones[element.parent], element)
         is_misnamed = number in wrappers and zone is not Zone.CONTENT
         zones.append(zones[element.parent] if is_misnamed else zone)
-    eligible = [block for block in page.blocks if zones[block.home] is not Zone.BOILERPLATE]
-    densest = _densest(elements, eligible)
-    inside = {densest}
-    for number in range(densest + 1, len(elements)):
-        if elements[number].parent in inside:
-            inside.add(number)
-    return [Place(zones[block.home], block.home in inside) for block in page.blocks]
+    core = core_blocks(page, [zones[block.home] is not Zone.BOILERPLATE for block in page.blocks])
+    return [Place(zones[block.home], at in core) for at, block in enumerate(page.blocks)]
 
 
 def _wrappers(page: Page) -> set[int]:
@@ -74,19 +66,6 @@ def _wrappers(page: Page) -> set[int]:
     return {n for n in titled if 2 * prose[n] > prose[0] and page.elements[n].tag != "header"}
 
 
-def _densest(elements: Sequence[Element], blocks: Sequence[Block]) -> int:
-    gathered = [0.0] * len(elements)
-    for block in blocks:
-        around = elements[block.home].block
-        if block.tag in ("div", "td"):
-            gathered[around] += block.prose
-        for nearness in _NEARNESS:
-            if around:
-                around = elements[elements[around].parent].block
-                gathered[around] += nearness * block.prose
-    return gathered.index(max(gathered))
-
-
 def _zone(outer: Zone, element: Element) -> Zone:
     """Boilerplate stays so all the way down, except that some sites wrap ``<main>`` in it."""
     tag = element.tag

@@ -14,6 +14,7 @@ from tallyleaf.llm.extraction.max_flow import source_side
 from tallyleaf.runtime import small_table
 from tallyleaf.sources.tables import read_table
 from tests.llm.corpus import ordered, prose, tuples
+from tests.llm.sites import Site
 
 FIRST, SECOND, NOISE = (prose(seed, 40) + " end." for seed in range(3))
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
@@ -55,13 +56,30 @@ def test_the_cut_is_the_smallest_best_labelling(gains, edges):
         f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{MENU}</div></div>",
         f"<div class=x1><p>{NOISE}</div><div class=x2>{STORY}</div><div class=x3>"
         + f"<div><b>A reader</b><p>{NOISE}</p></div>" * 2,
+        f"<div>{STORY}<div>" + f"<div><a href=u>A reader</a><p>{NOISE}</p></div>" * 30,
+        f"<div><div><h1>Site</h1>{MENU}</div><div>{STORY}</div><div><p>{NOISE}</p>{MENU}</div>",
     ],
-    ids="semantic plain table named interrupted unread headed wrapped unnamed".split(),
+    ids="semantic plain table named interrupted unread headed wrapped unnamed thread logo".split(),
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == f"A title\n{FIRST}\nYes.\nMore\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    ("style", "share"), [("semantic", 1), ("named", 1), ("unnamed", 0.95), ("table", 0.95)]
+)
+def test_drawn_pages_give_exactly_their_article(style, share):
+    drawn = [Site(style, seed).page() for seed in range(1000, 1300)]
+    assert sum(main_text(page) == article for page, article in drawn) >= share * len(drawn)
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from("<div> </div> <h1> </h1> <p> <li> <b> </b> <nav> x".split())))
+def test_any_run_of_tags_gives_some_of_its_blocks(pieces):
+    page = read_page("".join(pieces))
+    assert set(content_blocks(page, CutCosts())) <= set(page.blocks)
+
+
 def test_neighbours_keep_a_block_that_the_classifier_doubts():
     assert log_odds(read_page(STORY), CutCosts())[3] < 0
     assert main_text(STORY).split("\n")[3] == "More"
