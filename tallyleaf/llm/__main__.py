@@ -4,6 +4,8 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from tallyleaf.llm import jobs
 from tallyleaf.runtime import build_session
 from tallyleaf.sources.tables import write_table
@@ -15,6 +17,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         name: job
         for name, job in inspect.getmembers(jobs, inspect.isfunction)
         if list(inspect.signature(job).parameters) == ["spark", "data_dir"]
+        and inspect.signature(job).return_annotation is DataFrame
     }
     parser = argparse.ArgumentParser(prog="tallyleaf.llm")
     parser.add_argument("job", choices=by_name)

@@ -99,15 +99,16 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(both, TextModel.fit(docs), ["page_id", "doc_id"])
 
 
-def fit_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityClassifier:
+def fit_quality(spark: SparkSession, data_dir: str) -> QualityClassifier:
     """Learn the folder's quality labels, but for a fifth that is held out to measure accuracy."""
-    return QualityClassifier.fit(docs, read_table(spark, data_dir, "labels").where(~_in_fold(0, 5)))
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, 5))
+    return QualityClassifier.fit(_read(spark, data_dir, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and whether it passes."""
     docs = _read(spark, data_dir, "documents")
-    score = fit_quality(spark, docs, data_dir).score()
+    score = fit_quality(spark, data_dir).score()
     scored = docs.select("doc_id", _in_fold(0, 5).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 

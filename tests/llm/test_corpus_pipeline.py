@@ -45,6 +45,12 @@ def test_each_stage_drops_what_was_planted_for_it(spark, folder):
     assert {row.epoch for row in mixed} == {1, 2, 3}
 
 
+def test_the_quality_stage_judges_documents_that_have_no_labels(spark, folder):
+    docs = documents(spark, [(900, prose(900, 150)), (901, JUNK[0][1])])
+    kept = corpus_pipeline.keep_good_quality(spark, docs, folder)
+    assert [row.doc_id for row in kept.collect()] == [900]
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     docs = store(read_table(spark, folder, "documents").limit(0))
     for _, stage in corpus_pipeline.STAGES:
