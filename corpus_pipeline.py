@@ -1,8 +1,9 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
-``labels`` and the ``benchmark``. The first four return some of their rows unchanged, with any
-further columns; how they treat nulls, ties and repeated rows is stated with their operators.
+``documents``, their ``labels`` and the ``benchmark``. The first four return some of their rows
+unchanged, with any further columns; how they treat nulls, ties and repeated rows is stated with
+their operators.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ from tallyleaf.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learned from the labels rejects."""
-    return fit_quality(spark, docs, sf_dir).keep(docs)
+    """Drop what a classifier rejects. It learns from the folder, so ``docs`` need no labels."""
+    return fit_quality(spark, sf_dir).keep(docs)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
