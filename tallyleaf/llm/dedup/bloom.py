@@ -1,8 +1,8 @@
 """A Bloom filter of the hashes that a table may hold more than once.
 
-Every hash sets a few bits, and a second array notes the bits that were set again. A repeated hash
-finds all of its bits there. Tasks build the arrays slice by slice, so they may have any length.
-Only the second is collected, with neighbouring bits folded together until it fits a fixed size.
+A first filter takes every hash. Tasks build it slice by slice, so it may have any length, and all
+bits of a hash lie in one slice. A repeated hash finds each of its bits set twice there. Only such
+suspects enter the second filter, which has a bounded size and is the one that is broadcast.
 """
 
 import math
@@ -31,8 +31,9 @@ _SLICE_POWER, _MIN_SLICES_POWER, _MIN_FOLD_POWER = 25, 6, 2
 def may_repeat(rows: DataFrame, hashed: Column, max_bytes: int = MAX_FILTER_BYTES) -> Column:
     """A test that passes every row whose 64-bit hash occurs twice in ``rows``, and few others.
 
-    This reads ``rows`` for the first pass; evaluating the test is the second. Up to one row per
-    byte of filter, under 1% of the single rows pass. Beyond that more do, but no repeat ever fails.
+    This reads ``rows`` for the first pass; evaluating the test is the second. With two bytes of
+    filter for each distinct repeated hash, under 1% of the single rows pass, and those take almost
+    no room. With fewer bytes more of them pass, but no repeat ever fails.
     """
     n_rows = rows.count()
     power = math.ceil(math.log2(max(n_rows, 1024) * _BITS_PER_ROW))
@@ -40,46 +41,50 @@ def may_repeat(rows: DataFrame, hashed: Column, max_bytes: int = MAX_FILTER_BYTE
     fold_power = max(power - int(math.log2(max_bytes * 8)), _MIN_FOLD_POWER)
     if fold_power + 3 > slice_power:
         raise ValueError(f"a filter of {max_bytes} bytes cannot hold a byte for each slice")
-    post = Post.between(n_rows // (_BATCHES_AT_ONCE * _ROWS_PER_BATCH), 1 << (power - slice_power))
-    sent = rows.select(hashed.alias("hash")).mapInArrow(
-        partial(_set_bits, post, power, slice_power), MAIL
-    )
+    n_slices = 1 << (power - slice_power)
+    post = Post.between(n_rows // (_BATCHES_AT_ONCE * _ROWS_PER_BATCH), n_slices)
+    sent = rows.select(hashed.alias("hash")).mapInArrow(partial(_to_slices, post, n_slices), MAIL)
     by_slice = post.deliver(sent).groupBy("address")
     folded = by_slice.applyInArrow(
-        lambda mail: _bits_set_twice(mail, slice_power, fold_power), "address long, bits binary"
+        lambda mail: _suspects(mail, slice_power, fold_power), "address long, bits binary"
     )
-    bits = np.zeros((1 << (power - slice_power), 1 << (slice_power - fold_power - 3)), np.uint8)
+    bits = np.zeros((n_slices, 1 << (slice_power - fold_power - 3)), np.uint8)
     for part in folded.collect():
         bits[part.address] = np.frombuffer(part.bits, np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(bits.ravel())
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
 
     @F.arrow_udf("boolean")
-    def all_bits_set(hashes: pa.Array) -> pa.Array:
-        positions = _positions(hashes.to_numpy(), power - fold_power)
-        return pa.array((shared.value[positions >> 3] >> (positions & 7) & 1).all(axis=1))
+    def all_bits_set(column: pa.Array) -> pa.Array:
+        hashes = column.to_numpy()
+        positions = _positions(hashes, slice_power) >> fold_power
+        found = shared.value[hashes[:, None] % n_slices, positions >> 3]
+        return pa.array((found >> (positions & 7) & 1).all(axis=1))
 
     return all_bits_set(hashed)
 
 
-def _positions(hashes: np.ndarray, power: int) -> np.ndarray:
+def _positions(hashes: np.ndarray, slice_power: int) -> np.ndarray:
     probes = hashes.view(np.uint64)[:, None] + np.arange(_PROBES, dtype=np.uint64) * GOLDEN
-    return (mix(probes) >> (64 - power)).view(np.int64)
+    return (mix(probes) >> (64 - slice_power)).view(np.int64)
 
 
-def _set_bits(
-    post: Post, power: int, slice_power: int, batches: Iterator[pa.RecordBatch]
+def _to_slices(
+    post: Post, n_slices: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Tell each slice which bits these rows set, each once, and whether they set it again."""
+    """Tell each slice which hashes these rows have, each once, and whether they have it again."""
     while some := [batch["hash"].to_numpy() for batch in islice(batches, _BATCHES_AT_ONCE)]:
-        positions, times = np.unique(_positions(np.concatenate(some), power), return_counts=True)
-        slices, within = np.divmod(positions, 1 << slice_power)
-        yield post.send(positions.sum(), slices, [within, times > 1])
-
-
-def _bits_set_twice(mail: pa.Table, slice_power: int, fold_power: int) -> pa.Table:
-    positions, again = opened(mail)
-    distinct, senders = np.unique(positions, return_counts=True)
-    twice = np.zeros(1 << (slice_power - fold_power), bool)
-    twice[np.concatenate([positions[again > 0], distinct[senders > 1]]) >> fold_power] = True
-    bits = np.packbits(twice, bitorder="little").tobytes()
+        hashes, times = np.unique(np.concatenate(some), return_counts=True)
+        yield post.send(hashes.sum(), hashes % n_slices, [hashes, times > 1])
+
+
+def _suspects(mail: pa.Table, slice_power: int, fold_power: int) -> pa.Table:
+    """One slice of the second filter, each bit of which stands for several of the first."""
+    hashes, again = opened(mail)
+    positions = _positions(hashes, slice_power)
+    distinct, times = np.unique(positions, return_counts=True)
+    set_twice = np.zeros(1 << slice_power, bool)
+    set_twice[distinct[times > 1]] = True
+    second = np.zeros(1 << (slice_power - fold_power), bool)
+    second[positions[set_twice[positions].all(axis=1) | (again > 0)] >> fold_power] = True
+    bits = np.packbits(second, bitorder="little").tobytes()
     return pa.table({"address": mail["address"][:1], "bits": [bits]})

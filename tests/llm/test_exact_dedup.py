@@ -25,6 +25,13 @@ def test_the_filter_passes_every_repeat_and_few_others(spark, monkeypatch, fan_o
     assert passed.where("value >= 5000").count() < 500
 
 
+def test_single_rows_do_not_fill_the_filter(spark):
+    rows = spark.range(2_004_000).select((F.col("id") % 2_000_000).alias("value"))
+    passed = rows.where(may_repeat(rows, F.xxhash64("value"), max_bytes=8192))
+    assert passed.where("value < 4000").count() == 8000
+    assert passed.where("value >= 4000").count() < 20_000
+
+
 @pytest.mark.parametrize("filter_bytes", [64, 1 << 20])
 def test_copies_equal_brute_force_even_with_a_full_filter(spark, filter_bytes):
     expected = []
