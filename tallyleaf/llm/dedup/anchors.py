@@ -1,6 +1,6 @@
 """Cutting texts into segments such that equal windows always get the same anchor.
 
-A window is a string of a fixed length. Its anchor is the quarter of it that starts where a hash of
+A window is a string of a fixed length. Its anchor is the stretch of it that starts where a hash of
 the next few bytes is least, and so depends on the window's content alone (Schleimer et al., 2003).
 Consecutive windows mostly share their anchor. A run of them is a segment.
 """
@@ -25,9 +25,9 @@ class Segments(NamedTuple):
     anchor: np.ndarray
 
 
-def segments(texts: Texts, window: int) -> Segments:
+def segments(texts: Texts, window: int, anchor_share: float) -> Segments:
     """The segments of each text. Every window of ``window`` bytes belongs to exactly one."""
-    anchor_bytes = max(window // 4, 1)
+    anchor_bytes = max(int(window * anchor_share), 1)
     firsts, anchors = _anchor_changes(texts.data, window, anchor_bytes)
     stops = np.maximum(texts.offsets[1:] - window + 1, texts.offsets[:-1])
     cuts = np.sort(np.concatenate([firsts, texts.offsets, stops]))

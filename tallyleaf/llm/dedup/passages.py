@@ -7,12 +7,13 @@ once. Each task then sorts the suffixes of its buckets and compares neighbours b
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +32,15 @@ from tallyleaf.llm.common.frames import (
 )
 from tallyleaf.llm.common.spans import SPANS, number_runs, span
 from tallyleaf.llm.common.utf8 import Texts, chunks
-from tallyleaf.llm.dedup.anchors import segments
+from tallyleaf.llm.dedup.anchors import Segments, segments
 from tallyleaf.llm.dedup.suffix_array import repeated_windows
 
+# How much of a window its anchor covers: at first, and each time that its bucket is overfull.
+_ANCHOR_SHARES = (0.25, 0.8, 0.96, 1.0)
+
+_Batches = Iterator[pa.RecordBatch]
+_Cutter = Callable[[Texts], Segments]
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -55,8 +62,7 @@ def cut_repeated_passages(
     U+FFFD in ``text``. A null text counts as empty, and a null id is an id like any other.
     """
     with scratch_tables(docs.sparkSession) as scratch:
-        places = scratch(_shared_segments(keyed_texts(docs), settings.min_bytes, scratch))
-        repeats = _repeats(_thin_crowded_buckets(places, settings, scratch), settings)
+        repeats = _repeats(_bucketed_segments(keyed_texts(docs), settings, scratch), settings)
         merged = number_runs(repeats).groupBy("doc_id", "row_key", "run")
         found = store(
             merged.agg(span(F.min("start"), F.max("end")).alias("span"))
@@ -75,34 +81,68 @@ def cut_repeated_passages(
     ).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _shared_segments(docs: DataFrame, window: int, scratch: Store) -> DataFrame:
-    """Each document's distinct segments whose anchor occurs again, with their ``starts`` there."""
-    counted = docs.mapInArrow(partial(_count_anchors, window), "row_key long, anchor long, n long")
-    by_anchor = Groups(scratch(counted), ["anchor"], "row_key")
+def _bucketed_segments(docs: DataFrame, settings: PassageSettings, scratch: Store) -> DataFrame:
+    """The segments that may hold a repeated window, in buckets that each fit a task.
+
+    An overfull bucket, such as a common line's, is cut again by longer anchors. Those reach into
+    the varied text around the line, so most occur once and their windows go no further. The last
+    anchor is the whole window, which leaves one distinct segment in a bucket.
+    """
+    pieces = docs.withColumns({"piece": F.col("row_key"), "starts": F.array(F.lit(0))})
+    fitting = []
+    for share in _ANCHOR_SHARES:
+        cut = partial(segments, window=settings.min_bytes, anchor_share=share)
+        places = scratch(_shared_segments(pieces, cut, scratch))
+        sizes = places.groupBy("bucket").agg(F.count_distinct("digest").alias("segments"))
+        overfull = sizes.where(F.col("segments") > settings.bucket_segments)
+        if share == 1 or (overfull := scratch(overfull)).isEmpty():
+            break
+        overfull = broadcast_if_small(overfull)
+        fitting.append(places.join(overfull, "bucket", "left_anti"))
+        pieces = places.join(overfull, "bucket", "left_semi").select(
+            "doc_id",
+            "row_key",
+            F.col("segment").alias("text"),
+            F.xxhash64("row_key", "digest").alias("piece"),
+            "starts",
+        )
+    return reduce(DataFrame.unionByName, fitting, places)
+
+
+def _shared_segments(pieces: DataFrame, cut: _Cutter, scratch: Store) -> DataFrame:
+    """Each piece's distinct segments whose anchor occurs again, and their ``starts``.
+
+    A piece is a ``text`` that lies at each of its own ``starts`` in a document.
+    """
+    counted = pieces.mapInArrow(partial(_count_anchors, cut), "piece long, anchor long, n long")
+    by_anchor = Groups(scratch(counted), ["anchor"], "piece")
     shared = by_anchor.join(by_anchor.agg(total=F.sum("n")).where(F.col("total") > 1))
-    wanted = scratch(shared.groupBy("row_key").agg(F.collect_set("anchor").alias("anchors")))
+    wanted = scratch(shared.groupBy("piece").agg(F.collect_set("anchor").alias("anchors")))
     schema = "doc_id long, row_key long, bucket long, segment binary, starts array<int>"
-    cut = docs.join(wanted, "row_key").mapInArrow(partial(_cut_segments, window), schema)
-    return cut.withColumns({"digest": F.xxhash64("segment"), "size": F.length("segment")})
+    places = pieces.join(wanted, "piece").mapInArrow(partial(_cut_segments, cut), schema)
+    return places.withColumns({"digest": F.xxhash64("segment"), "size": F.length("segment")})
 
 
-def _count_anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_anchors(cut: _Cutter, batches: _Batches) -> _Batches:
     for chunk in chunks(batches):
-        found = segments(Texts.of(chunk["text"]), window)
+        found = cut(Texts.of(chunk["text"]))
         order = np.lexsort([found.anchor, found.owner])
         firsts, times = runs(found.owner[order], found.anchor[order])
-        keys = chunk["row_key"].take(found.owner[order[firsts]])
-        yield pa.record_batch({"row_key": keys, "anchor": found.anchor[order[firsts]], "n": times})
+        owner, anchor = found.owner[order[firsts]], found.anchor[order[firsts]]
+        times = times * pc.list_value_length(chunk["starts"]).to_numpy()[owner]
+        yield pa.record_batch({"piece": chunk["piece"].take(owner), "anchor": anchor, "n": times})
 
 
-def _cut_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_segments(cut: _Cutter, batches: _Batches) -> _Batches:
     for chunk in chunks(batches):
-        found = segments(Texts.of(chunk["text"]), window)
+        found = cut(Texts.of(chunk["text"]))
         wanted = np.isin(found.anchor, chunk["anchors"].flatten().to_numpy())
         contents = chunk["text"].cast(pa.large_binary()).to_pylist()
+        origins = chunk["starts"].to_pylist()
         starts = defaultdict(list)
         for owner, start, end, anchor in np.stack(found, axis=1)[wanted].tolist():
-            starts[owner, anchor, contents[owner][start:end]].append(start)
+            segment = contents[owner][start:end]
+            starts[owner, anchor, segment] += [origin + start for origin in origins[owner]]
         rows = pa.array([owner for owner, _, _ in starts], pa.int64())
         yield (
             chunk.select(["doc_id", "row_key"])
@@ -113,27 +153,6 @@ def _cut_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         )
 
 
-def _thin_crowded_buckets(
-    places: DataFrame, settings: PassageSettings, scratch: Store
-) -> DataFrame:
-    """Deal the windows of an overfull bucket, such as a common line's, by their whole content."""
-    sizes = places.groupBy("bucket").agg(F.count_distinct("digest").alias("segments"))
-    crowded = scratch(sizes.where(F.col("segments") > settings.bucket_segments))
-    if crowded.isEmpty():
-        return places
-    crowded = broadcast_if_small(crowded)
-    skip = F.col("skip")
-    window = F.substring("segment", skip + 1, settings.min_bytes)
-    windows = (
-        places.join(crowded, "bucket", "left_semi")
-        .withColumn("skip", F.explode(F.sequence(F.lit(0), F.col("size") - settings.min_bytes)))
-        .withColumns({"segment": window, "starts": F.transform("starts", lambda at: at + skip)})
-        .withColumns(dict.fromkeys(["bucket", "digest"], F.xxhash64("segment")))
-        .withColumn("size", F.lit(settings.min_bytes))
-    )
-    return places.join(crowded, "bucket", "left_anti").unionByName(windows.drop("skip"))
-
-
 def _repeats(places: DataFrame, settings: PassageSettings) -> DataFrame:
     """The repeated stretches of each document, which may overlap."""
     total = places.agg(F.sum("size")).first()[0] or 0

@@ -4,11 +4,16 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyleaf.llm import jobs
+from tallyleaf.llm.common.utf8 import Texts
+from tallyleaf.llm.dedup import passages
+from tallyleaf.llm.dedup.anchors import segments
 from tallyleaf.llm.dedup.passages import PassageSettings, cut_repeated_passages
 from tallyleaf.llm.dedup.suffix_array import COVER, PERIOD, sorted_buckets
 from tallyleaf.sources.tables import read_table
@@ -30,6 +35,10 @@ def cut(rows, length):
         yield doc_id, len(content), spans, bytes(itertools.compress(content, stays))
 
 
+def listed(found):
+    return ordered((r.doc_id, r.n_bytes, list(map(tuple, r.spans)), bytes(r.kept)) for r in found)
+
+
 def test_the_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
@@ -43,6 +52,22 @@ def test_buckets_concatenate_to_the_suffix_array(stretches):
     assert order == sorted(range(len(content)), key=lambda start: content[start:])
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.sampled_from(PIECES), max_size=40).map(b"".join), min_size=1, max_size=4),
+    st.integers(1, 25),
+    st.sampled_from([0.25, 0.8, 0.96, 1.0]),
+)
+def test_each_window_lies_in_one_segment_and_equal_ones_share_an_anchor(contents, window, share):
+    found = segments(Texts.of(pa.array(contents, pa.binary())), window, share)
+    places, anchors = [], {}
+    for owner, start, end, anchor in np.stack(found, axis=1).tolist():
+        for at in range(start, end - window + 1):
+            places.append((owner, at))
+            assert anchors.setdefault(contents[owner][at : at + window], anchor) == anchor
+    assert places == [(n, at) for n, c in enumerate(contents) for at in range(len(c) - window + 1)]
+
+
 @pytest.mark.parametrize(
     "chosen",
     [PassageSettings(), PassageSettings(200, 20_000, 3), PassageSettings(21, 50_000)],
@@ -59,11 +84,28 @@ def test_removal_equals_brute_force(spark, chosen):
     texts += [edited(prose(70, 200), n % 4, n) for n in range(20)]
     rows = [*enumerate(texts), (None, prose(80, 40_000) + passage), *[(999, prose(90, 50))] * 2]
     found = cut_repeated_passages(documents(spark, rows), chosen).collect()
-    listed = [(r.doc_id, r.n_bytes, list(map(tuple, r.spans)), bytes(r.kept)) for r in found]
-    assert ordered(listed) == ordered(cut(rows, chosen.min_bytes))
+    assert listed(found) == ordered(cut(rows, chosen.min_bytes))
     assert all(row.text == row.kept.decode(errors="replace") for row in found)
 
 
+def test_common_text_fills_no_bucket_and_moves_few_bytes(spark, monkeypatch):
+    line, passage = prose(1, 12), prose(2, 30)
+    texts = [f"{prose(n, 30)}{line}{prose(-n, 30)[::-1]}{passage}{n}" for n in range(10, 410)]
+    rows = [*enumerate(texts), (999, texts[0] * 3)]
+    sort, buckets = passages._repeats, []
+
+    def measuring(places, *arguments):
+        sizes = F.count_distinct("segment").alias("segments"), F.sum("size").alias("bytes")
+        buckets.extend(places.groupBy("bucket").agg(*sizes).collect())
+        return sort(places, *arguments)
+
+    monkeypatch.setattr(passages, "_repeats", measuring)
+    found = cut_repeated_passages(documents(spark, rows), PassageSettings(bucket_segments=20))
+    assert listed(found.collect()) == ordered(cut(rows, 200))
+    assert max(bucket.segments for bucket in buckets) <= 20
+    assert sum(bucket.bytes for bucket in buckets) < 8 * sum(map(len, texts))
+
+
 def test_an_empty_table(spark):
     assert cut_repeated_passages(documents(spark, [])).collect() == []
 
