@@ -1,6 +1,7 @@
 """Finding and removing benchmark passages in training text, with built-in functions only."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -55,10 +56,8 @@ def find_overlap(
     A null or empty text has no words, in either table. An item with a null id hits but is not
     listed, and a repeated item counts once. Repeated documents each get their row.
     """
-    scans = [
-        _scan(docs, part, lead, marks_documents=number == 0)
-        for number, (part, lead) in enumerate(_window_parts(benchmark, rule))
-    ]
+    parts, leads = _window_parts(benchmark, rule)
+    scans = [_scan(docs, part, leads, marks_documents=n == 0) for n, part in enumerate(parts)]
     found = reduce(DataFrame.unionByName, scans)
     runs = (
         number_runs(found)
@@ -109,8 +108,11 @@ def cut_overlap(
     return joined.withColumn("text", text).select(*map(quoted, docs.columns))
 
 
-def _window_parts(benchmark: DataFrame, rule: OverlapRule) -> list[tuple[DataFrame, int]]:
-    """The distinct windows in parts small enough to broadcast, and how many words lead one."""
+def _window_parts(benchmark: DataFrame, rule: OverlapRule) -> tuple[list[DataFrame], list[int]]:
+    """The distinct windows in parts small enough to broadcast, and the lengths of their leads.
+
+    A window's lead is its first four words, or all that it has.
+    """
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item"), words(whole_text()).alias("words")
     ).where(F.size("words") > 0)
@@ -123,30 +125,34 @@ def _window_parts(benchmark: DataFrame, rule: OverlapRule) -> list[tuple[DataFra
         .agg(F.collect_set("item").alias("items"))
     )
     size = F.octet_length("window") + F.octet_length(F.array_join("items", " " * 16))
-    rows, total, shortest = windows.agg(F.count("*"), F.sum(size), F.min("length")).first()
+    lead = F.least("length", F.lit(_LEAD_WORDS))
+    rows, total, leads = windows.agg(F.count("*"), F.sum(size), F.collect_set(lead)).first()
     parts = math.ceil(max(rows / MAX_BROADCAST_ROWS, (total or 1) / rule.broadcast_bytes))
     part = F.pmod(F.xxhash64("window"), parts)
-    lead = min(shortest or 1, _LEAD_WORDS)
-    return [(windows.where(part == number), lead) for number in range(parts)]
+    return [windows.where(part == number) for number in range(parts)], sorted(leads)
 
 
-def _scan(docs: DataFrame, windows: DataFrame, lead: int, marks_documents: bool) -> DataFrame:
+def _scan(
+    docs: DataFrame, windows: DataFrame, leads: Sequence[int], marks_documents: bool
+) -> DataFrame:
     """One row per occurrence of a window and, if asked, one without a span per document.
 
-    The hash of the ``lead`` words at each position is looked up among those that open a window.
-    Only there is the whole window spelled out, and verified against the benchmark's own words.
+    At each position, the hash of the next words is looked up among the leads of each length. Only
+    there is the whole window spelled out, and verified against the benchmark's own words. So a
+    one-word item does not make every common word a reason to spell out longer windows.
     """
-    opening = F.xxhash64(F.slice(F.split("window", " "), 1, lead)).alias("opening")
+    opening = F.xxhash64(F.slice(F.split("window", " "), 1, _LEAD_WORDS)).alias("opening")
     openings = windows.select(opening, "length").distinct()
     tokenised = keyed_texts(docs).select("doc_id", "row_key", words(F.col("text")).alias("words"))
     # Position -1 stands for the document itself.
     start = F.col("start")
     positions = tokenised.withColumn("start", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)))
-    here = F.when(start >= 0, F.xxhash64(*[F.get("words", start + n) for n in range(lead)]))
+    hashes = [F.xxhash64(*[F.get("words", start + n) for n in range(lead)]) for lead in leads]
+    here = F.when(start >= 0, F.array(*hashes).cast("array<long>"))
     fits = start + F.col("length") <= F.size("words")
     spelled = F.when(fits, F.array_join(F.slice("words", start + 1, F.col("length")), " "))
     return (
-        positions.withColumn("opening", here)
+        positions.withColumn("opening", F.explode_outer(here))
         .join(F.broadcast(openings), "opening", "left")
         .withColumn("window", spelled)
         .join(F.broadcast(windows.select("window", "items")), "window", "left")

@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, documents, ordered, prose, tuples
 
 ITEMS = [(2, prose(1, 30)), (10, prose(1, 14)), (10, prose(1, 14)), (3, "É é"), (4, None)]
-ITEMS += [(5, "?"), (None, "nameless item here"), (6, "la la la")]
+ITEMS += [(5, "?"), (None, "nameless item here"), (6, "la la la"), (7, "X"), (8, "la la a b")]
 DOCS = [
     *enumerate(ODD_TEXTS),
     (10, f"{prose(2, 50)} {prose(1, 30).upper().replace(' ', ',_')} {prose(3, 9)} {prose(1, 13)}"),
@@ -17,6 +17,7 @@ DOCS = [
     (12, f"{prose(1, 13)} {prose(4, 247)}"),
     (13, f"{prose(1, 13)} {prose(4, 248)}"),
     (14, "é É"),
+    (16, "x la la a b x la la"),
     *[(15, "Nameless item, here!")] * 2,
     (15, "another text under that id"),
     (None, "la " * 50_000),
