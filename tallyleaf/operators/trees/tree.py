@@ -56,12 +56,20 @@ class Tree:
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row reaches."""
-        feature, threshold, left, value = self._arrays
+        *_, value = self._arrays
+        return value[self._reached(columns)]
+
+    def leaves(self, columns: np.ndarray) -> np.ndarray:
+        """The number of the leaf that each row reaches."""
+        return np.array(sorted(self.nodes))[self._reached(columns)]
+
+    def _reached(self, columns: np.ndarray) -> np.ndarray:
+        feature, threshold, left, _ = self._arrays
         rows = np.arange(columns.shape[1])
         at = np.zeros_like(rows)
         for _ in range(self.depth):
             at = left[at] + (columns.take(feature[at] * len(rows) + rows) > threshold[at])
-        return value[at]
+        return at
 
     @cached_property
     def _arrays(self) -> tuple[np.ndarray, ...]:
