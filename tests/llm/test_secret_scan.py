@@ -63,6 +63,19 @@ def test_random_keys_without_a_known_shape_are_found(spark, alphabet):
     assert sum(whole) >= 291
 
 
+@pytest.mark.parametrize("case", [str.lower, str.upper])
+def test_keys_of_letters_in_one_case_are_found_but_not_words(spark, case):
+    draw = random.Random(0)
+    # Made-up keys: random ones of 20 to 40 letters, and one that is spelled like a word.
+    keys = ["".join(draw.choices(string.ascii_lowercase, k=20 + n % 21)) for n in range(300)]
+    keys = [*map(case, [*keys, "bacedifoguhyjakelimonupyrasetivowuzy"])]
+    words = ["abstractsingletonproxyfactorybean", "donaudampfschifffahrtsgesellschaft"]
+    *found, in_words = found_in(spark, [*(f"é {key} here" for key in keys), case(" ".join(words))])
+    whole = [[span[1] for span in spans] == [key] for spans, key in zip(found, keys, strict=True)]
+    assert sum(whole) >= 285 and whole[-1]
+    assert in_words == []
+
+
 def test_harmless_strings_are_left_alone(spark):
     texts = [
         "3F2504E0-4F89-41D3-9A0C-0305E82C3301 sha384-oqVuAfXRKap7fdgcCY5uykM6R9GqQ8Kuxy9rx7HN",
