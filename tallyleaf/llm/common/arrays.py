@@ -86,6 +86,19 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def lists_by_key(keys: np.ndarray, columns: Sequence[np.ndarray]) -> list[pa.Array]:
+    """Arrow columns with a row for each distinct key: the key, and its part of every column."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    firsts, _ = runs(keys[order])
+    offsets = np.append(firsts, len(keys))
+    return [pa.array(keys[order[firsts]]), *(list_array(each[order], offsets) for each in columns)]
+
+
+def flattened(table: pa.Table, names: Sequence[str]) -> list[np.ndarray]:
+    """The values of some columns of lists, row after row."""
+    return [table[name].combine_chunks().flatten().to_numpy() for name in names]
+
+
 def matrix_array(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow column of lists."""
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

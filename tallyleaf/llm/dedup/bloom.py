@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyleaf.llm.common.arrays import GOLDEN, mix
-from tallyleaf.llm.common.parcels import MAIL, Post, opened
+from tallyleaf.llm.common.arrays import GOLDEN, flattened, lists_by_key, mix
 
 MAX_FILTER_BYTES = 128 << 20
 
@@ -42,15 +41,15 @@ def may_repeat(rows: DataFrame, hashed: Column, max_bytes: int = MAX_FILTER_BYTE
     if fold_power + 3 > slice_power:
         raise ValueError(f"a filter of {max_bytes} bytes cannot hold a byte for each slice")
     n_slices = 1 << (power - slice_power)
-    post = Post.between(n_rows // (_BATCHES_AT_ONCE * _ROWS_PER_BATCH), n_slices)
-    sent = rows.select(hashed.alias("hash")).mapInArrow(partial(_to_slices, post, n_slices), MAIL)
-    by_slice = post.deliver(sent).groupBy("address")
-    folded = by_slice.applyInArrow(
-        lambda mail: _suspects(mail, slice_power, fold_power), "address long, bits binary"
+    counted = rows.select(hashed.alias("hash")).mapInArrow(
+        partial(_to_slices, n_slices), "slice long, hashes array<long>, counts array<long>"
+    )
+    folded = counted.groupBy("slice").applyInArrow(
+        lambda part: _suspects(part, slice_power, fold_power), "slice long, bits binary"
     )
     bits = np.zeros((n_slices, 1 << (slice_power - fold_power - 3)), np.uint8)
     for part in folded.collect():
-        bits[part.address] = np.frombuffer(part.bits, np.uint8)
+        bits[part.slice] = np.frombuffer(part.bits, np.uint8)
     shared = rows.sparkSession.sparkContext.broadcast(bits)
 
     @F.arrow_udf("boolean")
@@ -68,23 +67,22 @@ def _positions(hashes: np.ndarray, slice_power: int) -> np.ndarray:
     return (mix(probes) >> (64 - slice_power)).view(np.int64)
 
 
-def _to_slices(
-    post: Post, n_slices: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Tell each slice which hashes these rows have, each once, and whether they have it again."""
+def _to_slices(n_slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell each slice which hashes these rows have, each once, and how often they have it."""
     while some := [batch["hash"].to_numpy() for batch in islice(batches, _BATCHES_AT_ONCE)]:
         hashes, times = np.unique(np.concatenate(some), return_counts=True)
-        yield post.send(hashes.sum(), hashes % n_slices, [hashes, times > 1])
+        by_slice = lists_by_key(hashes % n_slices, [hashes, times])
+        yield pa.record_batch(by_slice, ["slice", "hashes", "counts"])
 
 
-def _suspects(mail: pa.Table, slice_power: int, fold_power: int) -> pa.Table:
+def _suspects(counted: pa.Table, slice_power: int, fold_power: int) -> pa.Table:
     """One slice of the second filter, each bit of which stands for several of the first."""
-    hashes, again = opened(mail)
+    hashes, counts = flattened(counted, ["hashes", "counts"])
     positions = _positions(hashes, slice_power)
     distinct, times = np.unique(positions, return_counts=True)
     set_twice = np.zeros(1 << slice_power, bool)
     set_twice[distinct[times > 1]] = True
     second = np.zeros(1 << (slice_power - fold_power), bool)
-    second[positions[set_twice[positions].all(axis=1) | (again > 0)] >> fold_power] = True
+    second[positions[set_twice[positions].all(axis=1) | (counts > 1)] >> fold_power] = True
     bits = np.packbits(second, bitorder="little").tobytes()
-    return pa.table({"address": mail["address"][:1], "bits": [bits]})
+    return pa.table({"slice": counted["slice"][:1], "bits": [bits]})

@@ -1,6 +1,6 @@
 """Fitting and applying the model, as Spark jobs over its three partitioned tables.
 
-``vocabulary`` numbers the words, ``ngrams`` holds the counts in one packed row per shard, and
+``vocabulary`` numbers the words, ``ngrams`` holds a row of word ids and a count per n-gram, and
 ``contexts`` holds each context's total and backoff weight. Nothing is pruned. To score, n-grams
 travel to their shards, and only one sum per document and shard travels back.
 """
@@ -20,7 +20,6 @@ from tallyleaf.llm.common.frames import (
     shard_count,
     store,
 )
-from tallyleaf.llm.common.parcels import MAIL, Post
 from tallyleaf.llm.language_model import tasks
 from tallyleaf.llm.language_model.estimates import SHARD_STRIDE, ShardLayout, Unigrams, discounts
 from tallyleaf.llm.language_model.tokens import WordBlocks
@@ -95,7 +94,7 @@ class KatzModel:
         goes only where it or a successor was counted, so however many contexts end in a common
         word, a shard gets at most two for each of its n-grams.
         """
-        ngrams = read_table(spark, self.folder, "ngrams").select("shard", "ngrams")
+        ngrams = read_table(spark, self.folder, "ngrams")
         contexts = read_table(spark, self.folder, "contexts")
         shard = (F.element_at("context", -1) * SHARD_STRIDE + F.col("split")) % self.layout.shards
         placed = (
@@ -104,12 +103,16 @@ class KatzModel:
             .select(shard.alias("shard"), "context", "total", "backoff")
         )
         if self.settings.order > 2:
-            find_places = partial(tasks.context_places, self.layout)
-            places = ngrams.mapInArrow(find_places, tasks.CONTEXT_PLACES).distinct()
-            by_context = Groups(places, ["context"], "shard")
+            layout, order = self.layout, self.settings.order
+            places = ngrams.groupBy("shard").applyInArrow(
+                lambda rows: tasks.context_places(rows, layout, order), tasks.CONTEXT_PLACES
+            )
+            by_context = Groups(places.distinct(), ["context"], "shard")
             varied = by_context.join(by_context.agg().join(contexts, "context"))
             placed = placed.union(varied.select(*placed.columns))
-        return ngrams.unionByName(placed, allowMissingColumns=True)
+        # Long runs of null lists are very slow to hand to Python, so n-grams get an empty context.
+        counts = ngrams.withColumn("context", F.array().cast("array<long>"))
+        return counts.unionByName(placed, allowMissingColumns=True)
 
 
 def fit_and_score(
@@ -135,32 +138,40 @@ def _fit(
         blocks = scratch(words.numbered(vocabulary))
     unigrams = _unigrams(vocabulary, settings)
     layout = ShardLayout(unigrams, shard_count(spark, unigrams.n_tokens, settings.task_tokens))
-    post = Post.between(blocks.count(), layout.shards)
-    sent = blocks.mapInArrow(partial(tasks.mail_counts, post, layout, settings.order), MAIL)
-    by_shard = post.deliver(sent).groupBy("address")
-    summed = by_shard.applyInArrow(
-        lambda mail: tasks.sum_counts(mail, settings.trusted_above), tasks.NGRAMS
+    order = settings.order
+    count_blocks = partial(tasks.block_counts, layout, order)
+    counted = blocks.mapInArrow(count_blocks, _ngram_schema(order, "array<long>"))
+    summed = counted.groupBy("shard").applyInArrow(
+        lambda rows: tasks.sum_counts(rows, order), _ngram_schema(order, "long")
     )
     ngrams = store(summed, table_path(folder, "ngrams"))
     shares = _discounts_by_length(ngrams, settings)
-    parts = ngrams.mapInArrow(partial(tasks.context_parts, layout, shares), tasks.CONTEXT_PARTS)
+    parts = ngrams.groupBy("shard").applyInArrow(
+        lambda rows: tasks.context_parts(rows, layout, shares), tasks.CONTEXT_PARTS
+    )
     store(_contexts(parts, settings.order), table_path(folder, "contexts"))
     saved = {"settings": asdict(settings), "shards": layout.shards}
     write_document(spark, {**saved, "shares": [each.tolist() for each in shares]}, folder, "model")
     return KatzModel(folder, settings, layout, shares), blocks
 
 
+def _ngram_schema(order: int, kind: str) -> str:
+    return ", ".join(["shard long", *(f"{name} {kind}" for name in tasks.ngram_columns(order))])
+
+
 def _unigrams(vocabulary: DataFrame, settings: KatzSettings) -> Unigrams:
     times_seen = vocabulary.groupBy("count").agg(F.count("*")).collect()
     return Unigrams.of(dict(times_seen), settings.trusted_above)
 
 
 def _discounts_by_length(ngrams: DataFrame, settings: KatzSettings) -> list[np.ndarray]:
-    times_seen = np.zeros((settings.order - 1, settings.trusted_above + 2), np.int64)
-    totals = ngrams.select(F.posexplode("times_seen")).groupBy("pos").sum("col")
-    for place, total in totals.collect():
-        times_seen.flat[place] = total
-    return [discounts(dict(enumerate(row)), settings.trusted_above) for row in times_seen]
+    *words, _ = tasks.ngram_columns(settings.order)
+    total = F.sum("count").alias("count")
+    shorter = [ngrams.groupBy(words[-length:]).agg(total) for length in range(2, settings.order)]
+    is_low = F.col("count") <= settings.trusted_above + 1
+    low = (level.where(is_low) for level in [*shorter, ngrams])
+    times_seen = (dict(level.groupBy("count").agg(F.count("*")).collect()) for level in low)
+    return [discounts(each, settings.trusted_above) for each in times_seen]
 
 
 def _contexts(parts: DataFrame, order: int) -> DataFrame:
@@ -193,25 +204,23 @@ def _score(model: KatzModel, blocks: DataFrame, scratch: Store) -> DataFrame:
     layout, shares, settings = model.layout, model.shares, model.settings
     loads = blocks.mapInArrow(partial(tasks.shard_loads, layout), "shard long, load long")
     needed = loads.groupBy("shard").agg(F.ceil(F.sum("load") / (2 * settings.task_tokens)))
-    busy = broadcast_if_small(scratch(needed.toDF("address", "lanes").where("lanes > 1")))
-    lanes, n_blocks = F.coalesce("lanes", F.lit(1)), blocks.count()
-    out, back = Post.between(n_blocks, layout.shards), Post.between(n_blocks, n_blocks)
-    sent = blocks.mapInArrow(partial(tasks.mail_questions, out, layout, settings.order), MAIL)
+    busy = broadcast_if_small(scratch(needed.toDF("shard", "lanes").where("lanes > 1")))
+    lanes = F.coalesce("lanes", F.lit(1))
+    schema = f"{_ngram_schema(settings.order, 'array<long>')}, place array<int>, block long"
     questions = (
-        out.deliver(sent)
-        .join(busy, "address", "left")
-        .withColumn("lane", F.pmod(F.xxhash64("sender"), lanes))
+        blocks.mapInArrow(partial(tasks.block_questions, layout, settings.order), schema)
+        .join(busy, "shard", "left")
+        .withColumn("lane", F.pmod(F.xxhash64("block"), lanes))
     )
     tables = (
         model.rows_by_shard(blocks.sparkSession)
-        .withColumnRenamed("shard", "address")
-        .join(busy, "address", "left")
+        .join(busy, "shard", "left")
         .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     )
-    asked, known = (side.drop("lanes").groupBy("address", "lane") for side in (questions, tables))
-    answers = asked.cogroup(known).applyInArrow(
-        lambda mail, rows: tasks.answer_questions(mail, rows, layout.unigrams, shares, back), MAIL
+    asked, known = (side.drop("lanes").groupBy("shard", "lane") for side in (questions, tables))
+    costs = asked.cogroup(known).applyInArrow(
+        lambda some, rows: tasks.answer_questions(some, rows, layout.unigrams, shares), tasks.COSTS
     )
-    scores = back.deliver(answers).groupBy("address").applyInArrow(tasks.sum_answers, tasks.SCORES)
+    scores = costs.groupBy("block", "place").agg((-F.sum("cost") * tasks.UNIT).alias("score"))
     documents = blocks.mapInArrow(partial(tasks.summarise, layout.unigrams), tasks.SUMMARIES)
     return store(documents.join(scores, ["block", "place"]).drop("block", "place"))

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 from tallyleaf.llm.common.arrays import (
     changes,
+    flattened,
+    lists_by_key,
     matrix_array,
     offsets_of,
     owners,
@@ -16,82 +18,78 @@ from tallyleaf.llm.common.arrays import (
     sort_key,
     sorted_rows,
 )
-from tallyleaf.llm.common.parcels import Post, opened, pack, unpack
 from tallyleaf.llm.language_model.estimates import ShardLayout, Unigrams, discounted
 from tallyleaf.llm.language_model.tokens import UNKNOWN, Block
 
-NGRAMS = "shard long, ngrams binary, times_seen array<long>"
 CONTEXT_PARTS = "context array<long>, splits long, seen long, freed double, lower double"
 CONTEXT_PLACES = "context array<long>, shard long"
 SUMMARIES = "block long, place long, doc_id long, n_tokens long, n_known long, add_one_score double"
-SCORES = "block long, place long, score double"
+COSTS = "block long, place long, cost long"
 
 # Log-probabilities are summed as whole multiples of this, so no order of addition shows.
-_UNIT = 2.0**-32
+UNIT = 2.0**-32
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def mail_counts(post: Post, layout: ShardLayout, order: int, batches: Batches) -> Batches:
-    """Send each block's distinct n-grams, with their counts there, to their shards."""
+def ngram_columns(order: int) -> list[str]:
+    """The names under which an n-gram's word ids and its count are kept."""
+    return [*(f"word_{n}" for n in range(1, order + 1)), "count"]
+
+
+def block_counts(layout: ShardLayout, order: int, batches: Batches) -> Batches:
+    """Each block's distinct n-grams with their counts there, as a row of lists per shard."""
     for block in Block.each(batches):
         learned = np.repeat(block.learned, block.lengths)
-        *ngrams, counts = _counted([column[learned] for column in block.ngrams(order)])
-        yield post.send(block.number, layout.shard_of(ngrams), [*ngrams, counts])
+        columns = _counted([column[learned] for column in block.ngrams(order)])
+        by_shard = lists_by_key(layout.shard_of(columns[:order]), columns)
+        yield pa.record_batch(by_shard, ["shard", *ngram_columns(order)])
 
 
-def sum_counts(mail: pa.Table, trusted_above: int) -> pa.Table:
-    """A shard's longest n-grams, and for each length from 2 how many have each low count."""
-    *ngrams, counts = opened(mail)
+def sum_counts(counted: pa.Table, order: int) -> pa.Table:
+    """A shard's longest n-grams, one in a row."""
+    *ngrams, counts = flattened(counted, ngram_columns(order))
     table = _counted(ngrams, counts)
-    width = trusted_above + 2
-    times_seen = [
-        np.bincount(np.minimum(level[-1], width), minlength=width + 1)[:width]
-        for level in _levels(table)
-    ]
-    row = {"ngrams": [pack(table)], "times_seen": [np.concatenate(times_seen)]}
-    return pa.table({"shard": mail["address"][:1], **row})
+    shard = np.full(len(table[0]), counted["shard"][0].as_py())
+    return pa.table([shard, *table], ["shard", *ngram_columns(order)])
 
 
-def context_parts(layout: ShardLayout, shares: Sequence[np.ndarray], batches: Batches) -> Batches:
-    """What each shard adds to a context: its count, the part that is discounted, and ``lower``.
+def context_parts(shard: pa.Table, layout: ShardLayout, shares: Sequence[np.ndarray]) -> pa.Table:
+    """What a shard adds to a context: its count, the part that is discounted, and ``lower``.
 
     That is the mass of the same successors one level down: their probability if that level is the
     unigrams, and their discounted count otherwise.
     """
-    for batch in batches:
-        for stored in batch["ngrams"]:
-            shorter = None
-            levels = _levels(unpack(stored.as_py()))
-            for (*ngrams, counts), share in zip(levels, shares, strict=True):
-                if shorter is None:
-                    lower = layout.unigrams.probabilities(ngrams[-1])
-                else:
-                    lower = _matched(shorter[:-1], ngrams[1:], shorter[-1:])[0]
-                kept = discounted(counts, share)
-                shorter = [*ngrams, kept]
-                firsts, _ = runs(*ngrams[:-1])
-                yield pa.record_batch(
-                    {
-                        "context": matrix_array(np.stack(ngrams[:-1], axis=1)[firsts]),
-                        "splits": layout.splits(ngrams[-2][firsts]),
-                        "seen": np.add.reduceat(counts, firsts),
-                        "freed": np.add.reduceat(counts - kept, firsts),
-                        "lower": np.add.reduceat(lower, firsts),
-                    }
-                )
-
-
-def context_places(layout: ShardLayout, batches: Batches) -> Batches:
+    parts, shorter = [], None
+    for (*ngrams, counts), share in zip(_levels(shard, len(shares) + 1), shares, strict=True):
+        if shorter is None:
+            lower = layout.unigrams.probabilities(ngrams[-1])
+        else:
+            lower = _matched(shorter[:-1], ngrams[1:], shorter[-1:])[0]
+        kept = discounted(counts, share)
+        shorter = [*ngrams, kept]
+        firsts, _ = runs(*ngrams[:-1])
+        part = {
+            "context": matrix_array(np.stack(ngrams[:-1], axis=1)[firsts]),
+            "splits": layout.splits(ngrams[-2][firsts]),
+            "seen": np.add.reduceat(counts, firsts),
+            "freed": np.add.reduceat(counts - kept, firsts),
+            "lower": np.add.reduceat(lower, firsts),
+        }
+        parts.append(pa.table(part))
+    return pa.concat_tables(parts)
+
+
+def context_places(shard: pa.Table, layout: ShardLayout, order: int) -> pa.Table:
     """The shards that need each context of varied words: its own, and those of its successors."""
-    for batch in batches:
-        for stored in batch["ngrams"]:
-            for *ngrams, _ in _levels(unpack(stored.as_py()))[1:]:
-                firsts = changes(*ngrams[:-1]) & _is_varied(ngrams[:-1])
-                *context, successor = (column[firsts] for column in ngrams)
-                spelled = matrix_array(np.stack(context, axis=1))
-                for holder in (context, [*context, successor]):
-                    yield pa.record_batch({"context": spelled, "shard": layout.shard_of(holder)})
+    places = []
+    for *ngrams, _ in _levels(shard, order)[1:]:
+        firsts = changes(*ngrams[:-1]) & _is_varied(ngrams[:-1])
+        *context, successor = (column[firsts] for column in ngrams)
+        spelled = matrix_array(np.stack(context, axis=1))
+        for holder in (context, [*context, successor]):
+            places.append(pa.table({"context": spelled, "shard": layout.shard_of(holder)}))
+    return pa.concat_tables(places)
 
 
 def shard_loads(layout: ShardLayout, batches: Batches) -> Batches:
@@ -101,34 +99,28 @@ def shard_loads(layout: ShardLayout, batches: Batches) -> Batches:
         yield pa.record_batch(counted.flatten(), ["shard", "load"])
 
 
-def mail_questions(post: Post, layout: ShardLayout, order: int, batches: Batches) -> Batches:
-    """Send each document's distinct n-grams, with its place in the block, to their shards."""
+def block_questions(layout: ShardLayout, order: int, batches: Batches) -> Batches:
+    """Each document's distinct n-grams with its place in the block, as a row of lists per shard."""
     for block in Block.each(batches):
-        columns = _counted([*block.ngrams(order), owners(block.lengths)])
-        sender = np.full(len(columns[0]), block.number)
-        yield post.send(block.number, layout.shard_of(columns[:order]), [*columns, sender])
+        *ngrams, places, counts = _counted([*block.ngrams(order), owners(block.lengths)])
+        by_shard = lists_by_key(layout.shard_of(ngrams), [*ngrams, counts, places.astype(np.int32)])
+        number = np.full(len(by_shard[0]), block.number)
+        names = ["shard", *ngram_columns(order), "place", "block"]
+        yield pa.record_batch([*by_shard, number], names)
 
 
 def answer_questions(
-    asked: pa.Table, model: pa.Table, unigrams: Unigrams, shares: Sequence[np.ndarray], back: Post
+    asked: pa.Table, model: pa.Table, unigrams: Unigrams, shares: Sequence[np.ndarray]
 ) -> pa.Table:
-    """Tell each block what this shard's n-grams add to the scores of its documents."""
+    """What this shard's n-grams take from the score of each document, in multiples of ``UNIT``."""
     if not len(asked):
-        return asked.select(["address", "sender", "parcel"])
-    *ngrams, places, times, blocks = opened(asked)
+        return pa.table([asked["block"]] * 3, ["block", "place", "cost"])
+    *ngrams, times, places = flattened(asked, [*ngram_columns(len(shares) + 1), "place"])
+    blocks = np.repeat(asked["block"].to_numpy(), pc.list_value_length(asked["place"]).to_numpy())
     factors = _factors(ngrams, model, unigrams, shares)
-    costs = np.rint(-np.log10(factors) / _UNIT).astype(np.int64) * times
-    blocks, *sums = _sum_by_document(blocks, places, costs)
-    sender = asked["address"][0].as_py() << 24 | asked["lane"][0].as_py()
-    return pa.table(back.send(sender, blocks, sums))
-
-
-def sum_answers(mail: pa.Table) -> pa.Table:
-    """The scores of one block's documents."""
-    places, costs = opened(mail)
-    block = np.full(len(places), mail["address"][0].as_py())
-    block, places, costs = _sum_by_document(block, places, costs)
-    return pa.table({"block": block, "place": places, "score": -costs * _UNIT})
+    costs = np.rint(-np.log10(factors) / UNIT).astype(np.int64) * times
+    sums = _sum_by_document(blocks, places.astype(np.int64), costs)
+    return pa.table(sums, ["block", "place", "cost"])
 
 
 def summarise(unigrams: Unigrams, batches: Batches) -> Batches:
@@ -158,8 +150,7 @@ def _factors(
     shard lacks the varied contexts that have no successor in it. So their backoff weights are paid
     a token early, where the context itself is the n-gram, and refunded wherever they are known.
     """
-    stored = [unpack(each.as_py()) for each in model["ngrams"].drop_null()]
-    levels = _levels(stored[0] if stored else np.zeros((len(asked) + 1, 0), np.int64))
+    levels = _levels(model, len(asked))
 
     def total_and_backoff(context: Sequence[np.ndarray]) -> list[np.ndarray]:
         rows = model.filter(pc.equal(pc.list_value_length(model["context"]), len(context)))
@@ -196,9 +187,10 @@ def _counted(columns: Sequence[np.ndarray], weights: np.ndarray | None = None) -
     return [*(column[firsts] for column in ordered[: len(columns)]), totals]
 
 
-def _levels(table: Sequence[np.ndarray]) -> list[list[np.ndarray]]:
+def _levels(shard: pa.Table, order: int) -> list[list[np.ndarray]]:
     """The counted n-grams of each length from 2, summed from the longest."""
-    levels = [list(table)]
+    *ngrams, counts = (shard[name].drop_null().to_numpy() for name in ngram_columns(order))
+    levels = [_counted(ngrams, counts)]
     while len(levels[0]) > 3:
         levels.insert(0, _counted(levels[0][1:-1], levels[0][-1]))
     return levels

@@ -4,7 +4,7 @@ A block is a few megabytes of documents in one row. It asks the vocabulary for e
 words once, so the commonest word costs one entry per block. Words are known by a 64-bit hash.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,9 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyleaf.llm.common.arrays import list_array, offsets_of, ranges
-from tallyleaf.llm.common.frames import Store, shard_count, whole_text
-from tallyleaf.llm.common.parcels import MAIL, Post, opened, pack, unpack
+from tallyleaf.llm.common.arrays import list_array, matrix_array, offsets_of, ranges
+from tallyleaf.llm.common.frames import Store, whole_text
 from tallyleaf.llm.common.utf8 import Texts, chunks
 from tallyleaf.operators.ordering import number_rows
 
@@ -47,7 +46,7 @@ class Block:
                     batch["doc_ids"][row].values,
                     batch["learned"][row].values.to_numpy(zero_copy_only=False),
                     batch["lengths"][row].values.to_numpy(),
-                    unpack(batch["tokens"][row].as_py())[0],
+                    batch["tokens"][row].values.to_numpy(),
                 )
 
     def ngrams(self, order: int) -> list[np.ndarray]:
@@ -70,45 +69,27 @@ class WordBlocks:
             F.coalesce(learn_from, F.lit(False)).alias("learned"),
             whole_text().alias("text"),
         )
-        schema = f"{_DOCUMENTS}, n_words long, words binary, codes binary"
+        schema = f"{_DOCUMENTS}, words array<long>, counts array<long>, codes array<int>"
         cut = rows.mapInArrow(partial(_cut_blocks, 6 * task_tokens), schema)
         self._blocks = scratch(cut.withColumn("block", F.monotonically_increasing_id()))
-        n_blocks, entries = self._blocks.agg(F.count("*"), F.sum("n_words")).first()
-        self._shards = shard_count(docs.sparkSession, entries or 0, task_tokens / 3)
-        self._to_shards = Post.between(n_blocks, self._shards)
-        self._to_blocks = Post.between(self._shards, n_blocks)
 
     def vocabulary(self, scratch: Store) -> DataFrame:
         """Each ``word`` of the documents to learn from, its ``count``, and its ``id``.
 
         Ids run from 1 in order of falling count.
         """
-        by_shard = self._mailed(_counts).groupBy("address")
-        counted = by_shard.applyInArrow(_sum, "word long, count long")
+        entries = self._blocks.select(F.inline(F.arrays_zip("words", "counts")))
+        by_word = entries.where("counts > 0").groupBy(F.col("words").alias("word"))
+        counted = by_word.agg(F.sum("counts").alias("count"))
         return number_rows(scratch(counted), [F.desc("count"), "word"], "id")
 
     def numbered(self, vocabulary: DataFrame) -> DataFrame:
         """The blocks with their ``tokens`` as ids, ``UNKNOWN`` where the vocabulary has none."""
-        back = self._to_blocks
-        known = vocabulary.select(F.pmod("word", self._shards).alias("address"), "word", "id")
-        asked = self._mailed(_questions).groupBy("address").cogroup(known.groupBy("address"))
-        sent = asked.applyInArrow(lambda mail, ids: _look_up(mail, ids, back), MAIL)
-        answers = back.deliver(sent)
-        blocks = self._blocks.select("block", *_DOCUMENT_COLUMNS, "codes").groupBy("block")
-        schema = f"block long, {_DOCUMENTS}, tokens binary"
-        return blocks.cogroup(answers.groupBy("address")).applyInArrow(_number_tokens, schema)
-
-    def _mailed(self, entries: Callable[..., list[np.ndarray]]) -> DataFrame:
-        """Each block's ``entries`` at the shards of the words in their last column."""
-        post, shards = self._to_shards, self._shards
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, words in zip(batch["block"].to_pylist(), batch["words"], strict=True):
-                    columns = entries(block, *unpack(words.as_py()))
-                    yield post.send(block, columns[-1] % shards, columns)
-
-        return post.deliver(self._blocks.select("block", "words").mapInArrow(send, MAIL))
+        asked = self._blocks.select("block", F.posexplode("words").alias("code", "word"))
+        known = asked.join(vocabulary, "word").select("block", "code", "id")
+        blocks = self._blocks.select(F.col("block").alias("block"), *_DOCUMENT_COLUMNS, "codes")
+        both = blocks.groupBy("block").cogroup(known.groupBy("block"))
+        return both.applyInArrow(_number_tokens, f"block long, {_DOCUMENTS}, tokens array<long>")
 
 
 def _cut_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,9 +105,9 @@ def _cut_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 "doc_ids": list_array(block["doc_id"], whole),
                 "learned": list_array(block["learned"], whole),
                 "lengths": list_array(lengths, whole),
-                "n_words": [len(words)],
-                "words": [pack([words, np.bincount(codes[learned], minlength=len(words))])],
-                "codes": [pack([codes])],
+                "words": matrix_array(words[None]),
+                "counts": matrix_array(np.bincount(codes[learned], minlength=len(words))[None]),
+                "codes": matrix_array(codes[None]),
             }
         )
 
@@ -139,32 +120,9 @@ def _token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, words.counts + 1
 
 
-def _counts(_: int, words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    return [counts[counts > 0], words[counts > 0]]
-
-
-def _questions(block: int, words: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
-    return [np.arange(len(words)), np.full(len(words), block), words]
-
-
-def _sum(mail: pa.Table) -> pa.Table:
-    seen = pa.table(list(opened(mail)), ["count", "word"])
-    totals = seen.group_by("word", use_threads=False).aggregate([("count", "sum")])
-    return totals.rename_columns({"count_sum": "count"})
-
-
-def _look_up(asked: pa.Table, known: pa.Table, back: Post) -> pa.Table:
-    if not len(asked):
-        return asked
-    codes, blocks, words = opened(asked)
-    places = pc.index_in(pa.array(words), known["word"].combine_chunks())
-    ids = known["id"].take(places).fill_null(UNKNOWN).to_numpy()
-    return pa.table(back.send(asked["address"][0].as_py(), blocks, [codes, ids]))
-
-
-def _number_tokens(block: pa.Table, answers: pa.Table) -> pa.Table:
-    codes, found = opened(answers)
-    ids = np.empty_like(found)
-    ids[codes] = found
-    tokens = pa.array([pack(ids[unpack(block["codes"][0].as_py())])])
+def _number_tokens(block: pa.Table, known: pa.Table) -> pa.Table:
+    codes = block["codes"][0].values.to_numpy()
+    ids = np.full(codes.max() + 1, UNKNOWN, np.int64)
+    ids[known["code"].to_numpy()] = known["id"].to_numpy()
+    tokens = matrix_array(ids[codes][None])
     return block.select(["block", *_DOCUMENT_COLUMNS]).append_column("tokens", tokens)
