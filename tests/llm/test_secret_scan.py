@@ -37,16 +37,24 @@ def test_known_shapes(spark):
     texts = [f'😀 API_Key" : "{HEX}"', f"{access[:-1]} x{access}", "token=short"]
     texts += ["to\N{KELVIN SIGN}en=abcdefg", "secret=changeme", "token=token=abcdef", HEX[:19]]
     assert found_in(spark, texts) == [
-        [("assign", HEX), ("hex", HEX)],
+        [("assign", f'API_Key" : "{HEX}'), ("hex", HEX)],
         [("access", access)],
         [],
         [],
-        [("assign", "changeme")],
-        [("assign", "token=abcdef")],
+        [("assign", "secret=changeme")],
+        [("assign", "token=token=abcdef")],
         [],
     ]
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    docs = documents(spark, [(1, f"é Token = '{HEX}'")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43"
+    expected = (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert jobs.secret_findings(spark, str(tmp_path)).collect() == [expected]
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [
@@ -107,7 +115,7 @@ def test_supplied_documents_match_plain_patterns(spark, medium_dir):
     found = {row.doc_id: row for row in jobs.secret_findings(spark, medium_dir).collect()}
     for doc in read_table(spark, medium_dir, "documents").collect():
         spans = sorted(
-            (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, (pattern, least)) in enumerate(patterns.items())
             for match in re.finditer(pattern, doc.text)
             if len(match[1]) >= least
