@@ -17,10 +17,10 @@ _SALTS = 64
 _SPREAD_BYTES_PER_CORE = 16 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 
-def store(df: DataFrame, path: str | None = None) -> DataFrame:
+def store(df: DataFrame, path: str | None = None, **options: str) -> DataFrame:
     """Compute ``df`` once into a new table in the shared folder, and return a scan of it.
 
     The table outlives any executor, so the shuffle files behind it are released at once.
@@ -28,7 +28,7 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     spark = df.sparkSession
     path = path or new_folder(spark, "corpus")
     with default_setting(spark, _SHUFFLE_CLEANUP, "true"):
-        df.write.parquet(path, compression="zstd")
+        df.write.options(**options).parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -36,7 +36,7 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A ``store`` whose tables are removed again at the end of the block."""
     with scratch_folder(spark, "corpus-scratch") as folder:
-        yield lambda df: store(df, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda df, **options: store(df, f"{folder}/{uuid.uuid4().hex}", **options)
 
 
 def spread_small_files(df: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@
 travel to their shards, and only one sum per document and shard travels back.
 """
 
+import math
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +24,13 @@ from tallyleaf.llm.common.frames import (
 )
 from tallyleaf.llm.language_model import tasks
 from tallyleaf.llm.language_model.estimates import SHARD_STRIDE, ShardLayout, Unigrams, discounts
-from tallyleaf.llm.language_model.tokens import WordBlocks
-from tallyleaf.runtime import new_folder
+from tallyleaf.llm.language_model.tokens import WordBlocks, block_by_block
+from tallyleaf.runtime import new_folder, parallelism
 from tallyleaf.sources.tables import read_document, read_table, table_path, write_document
 
+# Scoring shuffles about three times the input, so a large model is asked a half at a time.
+_MAX_PASSES = 2
+
 
 @dataclass(frozen=True)
 class KatzSettings:
@@ -85,7 +90,7 @@ class KatzModel:
         with scratch_tables(spark) as scratch:
             words = WordBlocks(docs, F.lit(False), self.settings.task_tokens, scratch)
             vocabulary = read_table(spark, self.folder, "vocabulary")
-            return _score(self, scratch(words.numbered(vocabulary)), scratch)
+            return _score(self, words.numbered(vocabulary, scratch), scratch)
 
     def rows_by_shard(self, spark: SparkSession) -> DataFrame:
         """All that each shard needs for scoring: its counts, and some of the contexts.
@@ -135,7 +140,7 @@ def _fit(
     with scratch_tables(spark) as brief:
         words = WordBlocks(docs, learn_from, settings.task_tokens, brief)
         vocabulary = store(words.vocabulary(brief), table_path(folder, "vocabulary"))
-        blocks = scratch(words.numbered(vocabulary))
+        blocks = words.numbered(vocabulary, scratch)
     unigrams = _unigrams(vocabulary, settings)
     layout = ShardLayout(unigrams, shard_count(spark, unigrams.n_tokens, settings.task_tokens))
     order = settings.order
@@ -144,7 +149,8 @@ def _fit(
     summed = counted.groupBy("shard").applyInArrow(
         lambda rows: tasks.sum_counts(rows, order), _ngram_schema(order, "long")
     )
-    ngrams = store(summed, table_path(folder, "ngrams"))
+    with block_by_block(spark):
+        ngrams = store(summed, table_path(folder, "ngrams"))
     shares = _discounts_by_length(ngrams, settings)
     parts = ngrams.groupBy("shard").applyInArrow(
         lambda rows: tasks.context_parts(rows, layout, shares), tasks.CONTEXT_PARTS
@@ -201,19 +207,33 @@ def _contexts(parts: DataFrame, order: int) -> DataFrame:
 
 def _score(model: KatzModel, blocks: DataFrame, scratch: Store) -> DataFrame:
     """A shard that is asked about very many tokens is copied into lanes that share the blocks."""
-    layout, shares, settings = model.layout, model.shares, model.settings
+    spark, layout, settings = blocks.sparkSession, model.layout, model.settings
     loads = blocks.mapInArrow(partial(tasks.shard_loads, layout), "shard long, load long")
     needed = loads.groupBy("shard").agg(F.ceil(F.sum("load") / (2 * settings.task_tokens)))
-    busy = broadcast_if_small(scratch(needed.toDF("shard", "lanes").where("lanes > 1")))
+    n_passes = min(math.ceil(layout.shards / (2 * parallelism(spark))), _MAX_PASSES)
+    cuts = [layout.shards * n // n_passes for n in range(n_passes + 1)]
+    documents = blocks.mapInArrow(partial(tasks.summarise, layout.unigrams), tasks.SUMMARIES)
+    with block_by_block(spark):
+        busy = broadcast_if_small(scratch(needed.toDF("shard", "lanes").where("lanes > 1")))
+        costs = [scratch(_costs(model, blocks, busy, range(*ends))) for ends in pairwise(cuts)]
+        score = (-F.sum("cost") * tasks.UNIT).alias("score")
+        scores = reduce(DataFrame.union, costs).groupBy("block", "place").agg(score)
+        return store(documents.join(scores, ["block", "place"]).drop("block", "place"))
+
+
+def _costs(model: KatzModel, blocks: DataFrame, busy: DataFrame, shards: range) -> DataFrame:
+    """What the n-grams of some shards take from the score of each document."""
+    layout, shares, settings = model.layout, model.shares, model.settings
     lanes = F.coalesce("lanes", F.lit(1))
     schema = f"{_ngram_schema(settings.order, 'array<long>')}, place array<int>, block long"
     questions = (
-        blocks.mapInArrow(partial(tasks.block_questions, layout, settings.order), schema)
+        blocks.mapInArrow(partial(tasks.block_questions, layout, settings.order, shards), schema)
         .join(busy, "shard", "left")
         .withColumn("lane", F.pmod(F.xxhash64("block"), lanes))
     )
     tables = (
         model.rows_by_shard(blocks.sparkSession)
+        .where(F.col("shard").between(shards[0], shards[-1]))
         .join(busy, "shard", "left")
         .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     )
@@ -221,6 +241,4 @@ def _score(model: KatzModel, blocks: DataFrame, scratch: Store) -> DataFrame:
     costs = asked.cogroup(known).applyInArrow(
         lambda some, rows: tasks.answer_questions(some, rows, layout.unigrams, shares), tasks.COSTS
     )
-    scores = costs.groupBy("block", "place").agg((-F.sum("cost") * tasks.UNIT).alias("score"))
-    documents = blocks.mapInArrow(partial(tasks.summarise, layout.unigrams), tasks.SUMMARIES)
-    return store(documents.join(scores, ["block", "place"]).drop("block", "place"))
+    return costs.groupBy("block").applyInArrow(tasks.sum_costs, tasks.DOCUMENT_COSTS)

@@ -24,7 +24,8 @@ from tallyleaf.llm.language_model.tokens import UNKNOWN, Block
 CONTEXT_PARTS = "context array<long>, splits long, seen long, freed double, lower double"
 CONTEXT_PLACES = "context array<long>, shard long"
 SUMMARIES = "block long, place long, doc_id long, n_tokens long, n_known long, add_one_score double"
-COSTS = "block long, place long, cost long"
+COSTS = "block long, place array<long>, cost array<long>"
+DOCUMENT_COSTS = "block long, place long, cost long"
 
 # Log-probabilities are summed as whole multiples of this, so no order of addition shows.
 UNIT = 2.0**-32
@@ -99,10 +100,15 @@ def shard_loads(layout: ShardLayout, batches: Batches) -> Batches:
         yield pa.record_batch(counted.flatten(), ["shard", "load"])
 
 
-def block_questions(layout: ShardLayout, order: int, batches: Batches) -> Batches:
-    """Each document's distinct n-grams with its place in the block, as a row of lists per shard."""
+def block_questions(layout: ShardLayout, order: int, shards: range, batches: Batches) -> Batches:
+    """For each of ``shards`` a row of lists: every document's distinct n-grams, and its place."""
     for block in Block.each(batches):
-        *ngrams, places, counts = _counted([*block.ngrams(order), owners(block.lengths)])
+        columns = [*block.ngrams(order), owners(block.lengths)]
+        shard = layout.shard_of(columns[:order])
+        asked = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
+        if not len(asked):
+            continue
+        *ngrams, places, counts = _counted([column[asked] for column in columns])
         by_shard = lists_by_key(layout.shard_of(ngrams), [*ngrams, counts, places.astype(np.int32)])
         number = np.full(len(by_shard[0]), block.number)
         names = ["shard", *ngram_columns(order), "place", "block"]
@@ -112,15 +118,25 @@ def block_questions(layout: ShardLayout, order: int, batches: Batches) -> Batche
 def answer_questions(
     asked: pa.Table, model: pa.Table, unigrams: Unigrams, shares: Sequence[np.ndarray]
 ) -> pa.Table:
-    """What this shard's n-grams take from the score of each document, in multiples of ``UNIT``."""
+    """What this shard's n-grams take from the score of each document, in multiples of ``UNIT``.
+
+    Like the questions, the answers are a row of lists per block.
+    """
     if not len(asked):
-        return pa.table([asked["block"]] * 3, ["block", "place", "cost"])
+        return pa.table([asked["block"], *[asked["count"]] * 2], ["block", "place", "cost"])
     *ngrams, times, places = flattened(asked, [*ngram_columns(len(shares) + 1), "place"])
     blocks = np.repeat(asked["block"].to_numpy(), pc.list_value_length(asked["place"]).to_numpy())
     factors = _factors(ngrams, model, unigrams, shares)
     costs = np.rint(-np.log10(factors) / UNIT).astype(np.int64) * times
-    sums = _sum_by_document(blocks, places.astype(np.int64), costs)
-    return pa.table(sums, ["block", "place", "cost"])
+    blocks, *sums = _sum_by_document(blocks, places.astype(np.int64), costs)
+    return pa.table(lists_by_key(blocks, sums), ["block", "place", "cost"])
+
+
+def sum_costs(answers: pa.Table) -> pa.Table:
+    """The answers of all shards to one block, as a row per document."""
+    places, costs = flattened(answers, ["place", "cost"])
+    blocks = np.full(len(places), answers["block"][0].as_py())
+    return pa.table(_sum_by_document(blocks, places, costs), ["block", "place", "cost"])
 
 
 def summarise(unigrams: Unigrams, batches: Batches) -> Batches:

@@ -5,19 +5,21 @@ words once, so the commonest word costs one entry per block. Words are known by
 """
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyleaf.llm.common.arrays import list_array, matrix_array, offsets_of, ranges
-from tallyleaf.llm.common.frames import Store, whole_text
+from tallyleaf.llm.common.frames import Store, scratch_tables, whole_text
 from tallyleaf.llm.common.utf8 import Texts, chunks
 from tallyleaf.operators.ordering import number_rows
+from tallyleaf.runtime import default_setting
 
 UNKNOWN = 0
 
@@ -25,6 +27,9 @@ _END_OF_TEXT = 0
 _DOCUMENTS = "doc_ids array<long>, learned array<boolean>, lengths array<long>"
 _DOCUMENT_COLUMNS = ["doc_ids", "learned", "lengths"]
 
+# Parquet is written and read by hundreds of rows, which here would be all the blocks of a task.
+_ONE_ROW_PER_GROUP = {"parquet.block.row.count.limit": "1"}
+
 
 @dataclass(frozen=True)
 class Block:
@@ -71,7 +76,8 @@ class WordBlocks:
         )
         schema = f"{_DOCUMENTS}, words array<long>, counts array<long>, codes array<int>"
         cut = rows.mapInArrow(partial(_cut_blocks, 6 * task_tokens), schema)
-        self._blocks = scratch(cut.withColumn("block", F.monotonically_increasing_id()))
+        blocks = cut.withColumn("block", F.monotonically_increasing_id())
+        self._blocks = scratch(blocks, **_ONE_ROW_PER_GROUP)
 
     def vocabulary(self, scratch: Store) -> DataFrame:
         """Each ``word`` of the documents to learn from, its ``count``, and its ``id``.
@@ -83,13 +89,21 @@ class WordBlocks:
         counted = by_word.agg(F.sum("counts").alias("count"))
         return number_rows(scratch(counted), [F.desc("count"), "word"], "id")
 
-    def numbered(self, vocabulary: DataFrame) -> DataFrame:
-        """The blocks with their ``tokens`` as ids, ``UNKNOWN`` where the vocabulary has none."""
+    def numbered(self, vocabulary: DataFrame, scratch: Store) -> DataFrame:
+        """Store the blocks with ``tokens`` as ids, ``UNKNOWN`` where the vocabulary has none."""
         asked = self._blocks.select("block", F.posexplode("words").alias("code", "word"))
         known = asked.join(vocabulary, "word").select("block", "code", "id")
         blocks = self._blocks.select(F.col("block").alias("block"), *_DOCUMENT_COLUMNS, "codes")
-        both = blocks.groupBy("block").cogroup(known.groupBy("block"))
-        return both.applyInArrow(_number_tokens, f"block long, {_DOCUMENTS}, tokens array<long>")
+        schema = f"block long, {_DOCUMENTS}, tokens array<long>"
+        # Storing the ids releases the shuffle of their join before that of the blocks begins.
+        with scratch_tables(vocabulary.sparkSession) as brief:
+            both = blocks.groupBy("block").cogroup(brief(known).groupBy("block"))
+            return scratch(both.applyInArrow(_number_tokens, schema), **_ONE_ROW_PER_GROUP)
+
+
+def block_by_block(spark: SparkSession) -> AbstractContextManager:
+    """Hand full blocks to Python one at a time. Their batches lie outside the JVM's heap."""
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
 
 
 def _cut_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
