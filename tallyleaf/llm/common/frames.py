@@ -8,14 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyleaf.runtime import default_setting, hadoop_path, new_folder, parallelism, scratch_folder
+from tallyleaf.runtime import hadoop_path, new_folder, parallelism, scratch_folder, store_table
 
 # Some 60 MB as a hash table of a few numbers per row.
 MAX_BROADCAST_ROWS = 1_000_000
 
 _SALTS = 64
 _SPREAD_BYTES_PER_CORE = 16 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[..., DataFrame]
 
@@ -25,11 +24,7 @@ def store(df: DataFrame, path: str | None = None, **options: str) -> DataFrame:
 
     The table outlives any executor, so the shuffle files behind it are released at once.
     """
-    spark = df.sparkSession
-    path = path or new_folder(spark, "corpus")
-    with default_setting(spark, _SHUFFLE_CLEANUP, "true"):
-        df.write.options(**options).parquet(path, compression="zstd")
-    return spark.read.schema(df.schema).parquet(path)
+    return store_table(df, path or new_folder(df.sparkSession, "corpus"), **options)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 import logging
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from tallyleaf.operators.neighbours.kernel import Block, Matches
 from tallyleaf.operators.neighbours.tasks import space_of
 from tallyleaf.plans import imputation
 from tallyleaf.questionnaire import MEASURES
+from tallyleaf.runtime import shared_folder
 from tallyleaf.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -138,6 +140,19 @@ def test_many_large_groups_lose_no_donors(spark, monkeypatch, max_cells):
     np.testing.assert_allclose(as_points(imputer.transform(df)), expected, rtol=0, atol=1e-9)
 
 
+def test_batches_keep_each_shuffle_in_proportion_to_the_input(spark, monkeypatch, caplog):
+    monkeypatch.setattr(index, "_MIN_BATCH_VISITS", 1)
+    train = awkward_points(10, 300)
+    df = as_frame(spark, train)
+    imputer = KnnImputer.fit(df, NAMES, "id", settings=MANY_BLOCKS)
+    with caplog.at_level(logging.DEBUG, blocks.__name__):
+        filled = as_points(imputer.transform(df))
+    np.testing.assert_allclose(filled, brute_force.imputed(train, train), rtol=0, atol=1e-9)
+    routed = [record.args[0] for record in caplog.records if record.name == blocks.__name__]
+    assert max(routed) <= 2 * len(train) < sum(routed)
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("tallyleaf/search-*"))
+
+
 def test_no_block_outgrows_its_bound_and_every_pair_meets_once(spark):
     cell = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 99)
     rows, salt = spark.range(6000).withColumns({"cell": cell, "group": F.lit(0)}), F.xxhash64("id")
