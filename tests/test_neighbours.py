@@ -330,3 +330,9 @@ def test_mixed_job_writes_whole_tables_with_numbers_first(spark, awkward_dir, tm
     assert stored.column_names[:24] == list(MEASURES)
     for field in stored.schema:
         assert stored[field.name].null_count == 0 or pa.types.is_timestamp(field.type)
+
+
+def test_mixed_job_keeps_its_wide_rows_only_as_a_compressed_table(spark, small_dir):
+    cells = imputation.impute_mixed(spark, small_dir)
+    assert {name.endswith(".zstd.parquet") for name in cells.inputFiles()} == {True}
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("tallyleaf/forms-*"))
