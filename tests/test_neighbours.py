@@ -164,6 +164,14 @@ def test_no_block_outgrows_its_bound_and_every_pair_meets_once(spark):
     assert donors @ queries == sum(n**2 for n in counts.values())
 
 
+@pytest.mark.parametrize("n_queries", [270_000, 1_620_000])
+def test_more_queries_make_more_tasks_rather_than_larger_ones(n_queries):
+    sizes = [(cell, n_queries, 20_000) for cell in range(144)]
+    splits, n_tasks = blocks._split_cells(sizes, ONE_BLOCK.block_rows, cores=12)
+    by_block = [n_queries / split.tiles for split in splits for _ in range(split.tiles)]
+    assert np.bincount(np.arange(len(by_block)) % n_tasks, by_block).max() <= 500_000
+
+
 def test_further_passes_cut_cells_until_they_fit_and_bound_their_donors(spark, monkeypatch):
     monkeypatch.setattr(layout, "_PARTS_PER_PASS", 2)
     fitted = DonorIndex.fit(as_frame(spark, awkward_points(1, 1500)), NAMES, "id", 5, MANY_BLOCKS)
