@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -33,6 +34,9 @@ SESSION_DEFAULTS = {
 # Some 100 MB for rows of a hundred features.
 ROWS_PER_PARTITION = 125_000
 
+# Compressed columns of this size are some 100 MB as shuffled rows.
+_SPREAD_BYTES_PER_TASK = 8 << 20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -128,10 +132,14 @@ def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small scan, ahead of costly per-row work.
 
     A table of many files or of many splits keeps all cores busy as it is, and is not shuffled.
+    A few large files give each core several shares, so that no task grows with them.
     """
-    cores = parallelism(df.sparkSession)
-    is_small = scan_splits(df) <= 2 * cores and len(df.inputFiles()) < cores
-    return df.repartition(cores) if is_small else df
+    cores, names = parallelism(df.sparkSession), df.inputFiles()
+    if len(names) >= cores or scan_splits(df) > 2 * cores:
+        return df
+    located = (hadoop_path(df.sparkSession, unquote(name)) for name in names)
+    size = sum(files.getFileStatus(path).getLen() for files, path in located if files.exists(path))
+    return df.repartition(cores * max(math.ceil(size / _SPREAD_BYTES_PER_TASK / cores), 1))
 
 
 def scan_splits(df: DataFrame) -> int:

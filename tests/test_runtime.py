@@ -49,6 +49,14 @@ def test_only_scans_of_few_files_are_spread(spark, small_dir, tmp_path):
     assert runtime.spread(many_files) is many_files
 
 
+def test_a_larger_file_is_spread_over_more_tasks(spark, monkeypatch, tmp_path):
+    cores, folder = runtime.parallelism(spark), tmp_path / "one file"
+    spark.range(10_000, numPartitions=1).write.parquet(str(folder))
+    (size,) = (part.stat().st_size for part in folder.glob("*.parquet"))
+    monkeypatch.setattr(runtime, "_SPREAD_BYTES_PER_TASK", size / cores / 2.5)
+    assert runtime.spread(spark.read.parquet(str(folder))).rdd.getNumPartitions() == 3 * cores
+
+
 def test_stored_examples_get_more_partitions_as_they_grow(spark, monkeypatch):
     monkeypatch.setattr(runtime, "ROWS_PER_PARTITION", 100)
     cores = runtime.parallelism(spark)
