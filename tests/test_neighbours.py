@@ -1,6 +1,5 @@
 import logging
 from dataclasses import replace
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyleaf import runtime
 from tallyleaf.operators.imputation import KnnImputer, MixedImputer
 from tallyleaf.operators.neighbours import (
     DonorIndex,
@@ -25,7 +25,6 @@ from tallyleaf.operators.neighbours.kernel import Block, Matches
 from tallyleaf.operators.neighbours.tasks import space_of
 from tallyleaf.plans import imputation
 from tallyleaf.questionnaire import MEASURES
-from tallyleaf.runtime import shared_folder
 from tallyleaf.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -140,7 +139,8 @@ def test_many_large_groups_lose_no_donors(spark, monkeypatch, max_cells):
     np.testing.assert_allclose(as_points(imputer.transform(df)), expected, rtol=0, atol=1e-9)
 
 
-def test_batches_keep_each_shuffle_in_proportion_to_the_input(spark, monkeypatch, caplog):
+def test_batches_keep_each_shuffle_in_proportion_to_the_input(spark, monkeypatch, caplog, tmp_path):
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
     monkeypatch.setattr(index, "_MIN_BATCH_VISITS", 1)
     train = awkward_points(10, 300)
     df = as_frame(spark, train)
@@ -150,7 +150,7 @@ def test_batches_keep_each_shuffle_in_proportion_to_the_input(spark, monkeypatch
     np.testing.assert_allclose(filled, brute_force.imputed(train, train), rtol=0, atol=1e-9)
     routed = [record.args[0] for record in caplog.records if record.name == blocks.__name__]
     assert max(routed) <= 2 * len(train) < sum(routed)
-    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("tallyleaf/search-*"))
+    assert not list(tmp_path.glob("tallyleaf/search-*"))
 
 
 def test_no_block_outgrows_its_bound_and_every_pair_meets_once(spark):
@@ -340,7 +340,10 @@ def test_mixed_job_writes_whole_tables_with_numbers_first(spark, awkward_dir, tm
         assert stored[field.name].null_count == 0 or pa.types.is_timestamp(field.type)
 
 
-def test_mixed_job_keeps_its_wide_rows_only_as_a_compressed_table(spark, small_dir):
+def test_mixed_job_keeps_its_wide_rows_only_as_a_compressed_table(
+    spark, small_dir, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
     cells = imputation.impute_mixed(spark, small_dir)
     assert {name.endswith(".zstd.parquet") for name in cells.inputFiles()} == {True}
-    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("tallyleaf/forms-*"))
+    assert not list(tmp_path.glob("tallyleaf/forms-*"))
