@@ -6,8 +6,8 @@ are ranked by squared distance rounded to nine decimals, then by id.
 
 ``index`` holds the Spark jobs. ``layout`` and ``cells`` decide where each donor is kept,
 ``regions`` where a query has to look, and ``blocks`` brings the two together in bounded blocks.
-``tasks`` hands a block to ``kernel``, which ranks its donors using ``boxes``, ``sketches`` and
-``distances``. ``offers`` puts together what several blocks found for a query.
+``tasks`` hands a block to ``kernel``, which ranks its donors using ``sieve``, ``boxes``,
+``sketches`` and ``distances``. ``offers`` puts together what several blocks found for a query.
 """
 
 from tallyleaf.operators.neighbours.index import DonorIndex, SearchSettings, knn_join
